@@ -1,3 +1,10 @@
 """FX spot rates and portfolio valuation on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few pandas functions travel with their tasks, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """Strict reading of JSON documents that arrive as text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def finite_number(text: str) -> Column:
     return F.expr(
         f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
     )
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of the DDL type ``kind``; unlike ``lit`` it takes one call to the JVM."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -1,6 +1,7 @@
 """UTC calendar arithmetic on microseconds since the epoch."""
 
-from datetime import UTC, datetime, timedelta
+import itertools
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +18,20 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def weekdays_before(day: date, count: int) -> list[date]:
+    """The last ``count`` Mondays to Fridays before a day, newest first."""
+    earlier = (day - back * DAY for back in itertools.count(1))
+    return list(itertools.islice((each for each in earlier if each.weekday() < 5), count))
+
+
+def as_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a datetime without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a datetime without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.expr(f"timestamp_micros({micros(aware - _EPOCH)})")
+    """A timestamp literal for ``as_utc(moment)``."""
+    return F.expr(f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})")
 
 
 def _floored(timestamp: str, width: timedelta) -> str:

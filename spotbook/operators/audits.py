@@ -1,25 +1,13 @@
 """Checks of the rules that a relational database would enforce and Parquet cannot."""
 
 import functools
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from spotbook.conventions import CURRENCY_CODE_LENGTH
 from spotbook.operators.joins import lookup
 from spotbook.operators.positions import IS_SPOT, with_fx_side
-from spotbook.sources import tables
-from spotbook.sources.tables import Table
-
-# Foreign keys: the referring table and column, and the table whose id it must be.
-FOREIGN_KEYS = (
-    (tables.POSITIONS, "investor_id", tables.INVESTORS),
-    (tables.FX_POSITIONS, "position_id", tables.POSITIONS),
-    (tables.VALUATION_HEADERS, "investor_id", tables.INVESTORS),
-    (tables.VALUATION_LINES, "portfolio_valuation_id", tables.VALUATION_HEADERS),
-    (tables.VALUATION_LINES, "position_id", tables.POSITIONS),
-    (tables.VALUATION_DETAILS, "position_valuation_id", tables.VALUATION_LINES),
-)
+from spotbook.sources.tables import FOREIGN_KEYS, Table, TableSource
 
 
 def position_violations(positions: DataFrame, fx_positions: DataFrame) -> DataFrame:
@@ -42,14 +30,14 @@ def position_violations(positions: DataFrame, fx_positions: DataFrame) -> DataFr
     )
 
 
-def orphan_rows(read: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per row and foreign key that points nowhere; ``read`` supplies the tables."""
+def orphan_rows(source: TableSource) -> DataFrame:
+    """One row per row and foreign key that points nowhere."""
 
     def orphans(child: Table, column: str, parent: Table) -> DataFrame:
-        rows = read(child)
+        rows = source.read(child)
         own_key = rows.columns[0]
         references = rows.selectExpr(f"{own_key} AS child_id", f"{column} AS missing_id")
-        targets = read(parent).selectExpr("id AS missing_id")
+        targets = source.read(parent).selectExpr("id AS missing_id")
         if column == own_key:
             broken = references.join(targets, "missing_id", "anti")
         else:

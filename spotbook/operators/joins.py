@@ -167,3 +167,8 @@ class Arrivals:
         if not fits_broadcast(self.rows, self.key_bytes):
             return nearby
         return nearby.join(F.broadcast(self.rows.select(*self.keys)), list(self.keys), "semi")
+
+    def unseen_in(self, stored: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """The batch, or ``rows`` made from it, without the keys that a stored table holds."""
+        rows = self.rows if rows is None else rows
+        return rows.join(self.counterparts(stored), list(self.keys), "anti")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from spotbook.conventions import FX_SPOT
 from spotbook.functions import money
 from spotbook.functions.times import utc_day, utc_month
+from spotbook.operators.joins import lookup
 from spotbook.operators.series import running_totals
+from spotbook.sources.tables import FX_POSITIONS, POSITIONS, TableSource
 
 IS_SPOT = f"asset_type = '{FX_SPOT}'"
 FX_COLUMNS = ("base_currency", "quote_currency", "position_amount", "entry_rate")
@@ -22,6 +24,22 @@ def spot_positions(positions: DataFrame, fx_positions: DataFrame) -> DataFrame:
     return with_fx_side(positions.where(IS_SPOT), fx_positions)
 
 
+def read_spot_positions(source: TableSource) -> DataFrame:
+    """``spot_positions`` of a dataset or a warehouse snapshot."""
+    return spot_positions(source.read(POSITIONS), source.read(FX_POSITIONS))
+
+
+def without_spot_positions(
+    positions: DataFrame, fx_positions: DataFrame, investors: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both position tables without the spot positions of each distinct ``investor_id`` given."""
+    chosen = investors.selectExpr("investor_id", "true AS chosen")
+    marked = lookup(positions, chosen, "investor_id", "left", spread_by="id")
+    goes = F.expr(f"chosen IS NOT NULL AND {IS_SPOT}")
+    gone = marked.where(goes).selectExpr("id AS position_id")
+    return marked.where(~goes).drop("chosen"), fx_positions.join(gone, "position_id", "anti")
+
+
 def summarise_holdings(flat_positions: DataFrame) -> DataFrame:
     """Number, net amount and date range of each investor's positions in each symbol."""
     return flat_positions.groupBy("investor_id", "symbol").agg(

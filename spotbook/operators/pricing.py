@@ -13,7 +13,7 @@ columns and gain:
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_CLOSE, MAX_RATE_AGE, USD
@@ -28,7 +28,22 @@ from spotbook.operators.series import per_weekday
 
 VALUATION_KEY = ["investor_id", "valuation_date"]
 
-_POSITION_COLUMNS = ("position_id", "investor_id", "symbol", *FX_COLUMNS)
+POSITION_COLUMNS = ("position_id", "investor_id", "symbol", *FX_COLUMNS)
+# What the totals, the refusals and the stored history need of a line.
+LINE_COLUMNS = (
+    *VALUATION_KEY,
+    "position_id",
+    "symbol",
+    "quote_currency",
+    "current_rate",
+    "quoted_at",
+    "rate_status",
+    "leg_quoted_at",
+    "leg_status",
+    "priced",
+    "market_value_usd",
+    "unrealized_pnl_usd",
+)
 
 _OUTCOME = """
     CASE WHEN bool_or(rate_status = 'missing') THEN 'missing_rate'
@@ -50,6 +65,12 @@ def usd_quotes(rates: DataFrame) -> DataFrame:
     )
 
 
+def needed_symbols() -> Column:
+    """Generator: each ``symbol`` whose rate may go into a position's value."""
+    legs = f"quote_currency || '/{USD}', '{USD}/' || quote_currency"
+    return F.expr(f"explode(array(symbol, {legs})) AS symbol")
+
+
 def with_usd_leg(
     rows: DataFrame, book: DataFrame, currency: str, by: Sequence[str] = (), *, spread_by: str
 ) -> DataFrame:
@@ -73,6 +94,11 @@ def with_usd_leg(
     )
 
 
+def in_usd(amount: str, leg: str = "leg_rate") -> Column:
+    """An amount converted by the row's leg, as an unrounded double."""
+    return F.expr(f"if(leg_inverted, double({amount}) / {leg}, double({amount}) * {leg})")
+
+
 def with_rates(
     rows: DataFrame,
     book: DataFrame,
@@ -130,14 +156,13 @@ def lines_on_request(
     valuations = wanted.select(*VALUATION_KEY).dropna().distinct()
     held = checkpoint(
         many_to_many(
-            spot.select(*_POSITION_COLUMNS),
+            spot.select(*POSITION_COLUMNS),
             valuations,
             "investor_id",
             spread_by=("position_id", "valuation_date"),
         )
     )
-    symbols = f"array(symbol, quote_currency || '/{USD}', '{USD}/' || quote_currency)"
-    needed = held.selectExpr("valuation_date", f"explode({symbols}) AS symbol")
+    needed = held.select("valuation_date", needed_symbols())
     book = rates_at_instants(needed, rates, "valuation_date", sparse=True)
     return price_lines(held, book, max_age, by=["valuation_date"])
 
@@ -156,7 +181,7 @@ def daily_lines(
     """
     book = rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day)
     opened = spot.select(
-        *_POSITION_COLUMNS, cutoff_day("position_date", MARKET_CLOSE).alias("opened")
+        *POSITION_COLUMNS, cutoff_day("position_date", MARKET_CLOSE).alias("opened")
     )
     days = per_weekday(
         cluster_by(opened, "investor_id", spread_by="position_id"),

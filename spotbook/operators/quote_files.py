@@ -1,13 +1,12 @@
 """Landed quote files: parsing, de-duplication and checks against their names and the rates table."""
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_SYMBOL_LENGTH
-from spotbook.functions.documents import finite_number, json_object, json_text
+from spotbook.functions.documents import constant, finite_number, json_object, json_text
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
 from spotbook.functions.times import micros, micros_between, parse_utc, utc_day, utc_digits
 from spotbook.operators.joins import Arrivals, lookup, reusable
@@ -83,7 +82,7 @@ def files_after_marks(files: DataFrame, rates: DataFrame) -> DataFrame:
     if not listed:
         return files
     if len(listed) <= _MAX_INLINE_MARKS:
-        by_key = F.from_json(F.lit(json.dumps(dict(listed))), "map<string,string>")
+        by_key = constant(dict(listed), "map<string,string>")
         return files.where(is_newer(by_key[named_symbol_key("file_name")]))
     keyed = files.withColumn("_key", named_symbol_key("file_name"))
     marked = lookup(keyed, marks, "_key", "left", spread_by="file_name")

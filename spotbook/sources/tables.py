@@ -1,6 +1,9 @@
 """Names and declared schemas of all tables. No reader infers a schema."""
 
 from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame
 
 from spotbook.functions import money
 
@@ -20,6 +23,13 @@ class Table:
         return self.schema.replace(money.STORED, money.TOTAL) if self.wide_amounts else self.schema
 
 
+class TableSource(Protocol):
+    """Anything that tables can be read from: a dataset, a warehouse or a snapshot of one."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table."""
+
+
 # Inputs: feeds and requests.
 
 FEED_PROFILES = Table(
@@ -84,6 +94,16 @@ HISTORY_TABLES = (VALUATION_HEADERS, VALUATION_LINES, VALUATION_DETAILS)
 BOOK_TABLES = (RATES, *PORTFOLIO_TABLES, *HISTORY_TABLES)
 INPUT_TABLES = (FEED_PROFILES, FEED_RESPONSES, QUOTE_FILES, POSITION_REQUESTS, INVESTOR_REQUESTS)
 
+# Foreign keys: the referring table and column, and the table whose id it must be.
+FOREIGN_KEYS = (
+    (POSITIONS, "investor_id", INVESTORS),
+    (FX_POSITIONS, "position_id", POSITIONS),
+    (VALUATION_HEADERS, "investor_id", INVESTORS),
+    (VALUATION_LINES, "portfolio_valuation_id", VALUATION_HEADERS),
+    (VALUATION_LINES, "position_id", POSITIONS),
+    (VALUATION_DETAILS, "position_valuation_id", VALUATION_LINES),
+)
+
 # What jobs set aside, always with the reason.
 
 FAILED_RESPONSES = Table(
@@ -91,6 +111,8 @@ FAILED_RESPONSES = Table(
     """response_id bigint, profile_name string, pair string, received_at timestamp,
     http_status int, status string, message string""",
 )
+UNREADABLE_PROFILES = Table("unreadable_profiles", "profile_name string, base_rates_json string")
+LATE_QUOTES = Table("late_quotes", f"{RATES.schema}, file_name string, landed_at timestamp")
 QUARANTINED_FILES = Table(
     "quarantined_files", "file_name string, landed_at timestamp, body string, reason string"
 )
@@ -114,9 +136,18 @@ APPLIED_AMENDMENTS = Table(
     "applied_amendments", "request_id bigint, position_id bigint, received_at timestamp"
 )
 APPLIED_RENAMES = Table("applied_renames", f"{INVESTOR_REQUESTS.schema}, investor_id bigint")
+VALUATION_ANSWERS = Table(
+    "valuation_answers",
+    """request_id bigint, investor_id bigint, status string, total_value_usd decimal(38,8),
+    total_pnl_usd decimal(38,8)""",
+)
 
 # Derived tables that batch and streaming jobs keep current.
 
+BASE_RATES = Table(
+    "base_rates", "profile_name string, symbol string, base_rate double, defaulted boolean"
+)
+TIMELY_QUOTES = Table("timely_quotes", RATES.schema)
 FILE_ARCHIVE = Table(
     "file_archive",
     f"{QUOTE_FILES.schema}, profile string, day date",
@@ -153,14 +184,12 @@ MARKING_RATES = Table("marking_rates", RATES.schema)
 PORTFOLIO_VALUES = Table(
     "portfolio_values",
     """investor_id bigint, total_value_usd decimal(38,8), total_pnl_usd decimal(38,8),
-    oldest_quoted_at timestamp, investor_block bigint""",
-    partition_by=("investor_block",),
+    oldest_quoted_at timestamp""",
 )
 HOLDINGS = Table(
     "holdings",
     """investor_id bigint, symbol string, position_count bigint, added_count bigint,
-    total_amount decimal(38,8), investor_block bigint""",
-    partition_by=("investor_block",),
+    total_amount decimal(38,8)""",
 )
 FEED_ERRORS = Table(
     "feed_errors", "response_id bigint, profile_name string, pair string, received_at timestamp"

@@ -14,7 +14,9 @@ the later one fails with ``FileExistsError`` and can be run again.
 import bisect
 import copy
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,6 +31,11 @@ from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.scratch import scratch_path
 from spotbook.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
+# What a job reports: the number of rows that it wrote, by table name.
+RowCounts = Counter[str]
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
@@ -96,19 +103,26 @@ class Snapshot:
         """True if the table was imported or has written rows."""
         return table.name in self._state["imports"] or bool(self._state["folders"].get(table.name))
 
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold a table's written rows."""
+        base = f"{self.warehouse.root}/{table.name}"
+        return [f"{base}/{folder}" for folder in self._state["folders"].get(table.name, [])]
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table; a table never written is empty."""
+        if not (path := self._state["imports"].get(table.name)):
+            return self.read_written(table)
+        imported = self.warehouse.spark.read.schema(table.warehouse_schema).parquet(path)
+        return imported.unionByName(self.read_written(table)) if self.folders(table) else imported
+
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows that jobs wrote, without those of the export that the table started from."""
         spark, schema = self.warehouse.spark, table.warehouse_schema
-        parts = []
-        if imported := self._state["imports"].get(table.name):
-            parts.append(spark.read.schema(schema).parquet(imported))
-        if folders := self._state["folders"].get(table.name):
-            base = f"{self.warehouse.root}/{table.name}"
-            reader = spark.read.schema(f"{schema}, write string").option("basePath", base)
-            parts.append(reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write"))
-        if len(parts) == 2:
-            return parts[0].unionByName(parts[1])
-        return parts[0] if parts else empty_frame(spark, schema)
+        if not (folders := self.folders(table)):
+            return empty_frame(spark, schema)
+        base = f"{self.warehouse.root}/{table.name}"
+        reader = spark.read.schema(f"{schema}, write string").option("basePath", base)
+        return reader.parquet(*folders).drop("write")
 
 
 @dataclass(frozen=True)
@@ -143,14 +157,14 @@ class Transaction(Snapshot):
         """Replace the partitions that ``rows`` fall in, and those named ``column=value`` in ``also``."""
         self._writes.append(_Write(table, rows, replaces_partitions=frozenset(also)))
 
-    def commit(self) -> dict[Table, int]:
+    def commit(self) -> RowCounts:
         """Write all changes side by side, publish them and return the rows written per table."""
         write = inheritable_thread_target(self.warehouse.spark)(self._write)
         with ThreadPoolExecutor() as pool:
             results = list(pool.map(write, self._writes))
 
         state = {**copy.deepcopy(self._state), "counters": self.counters}
-        written: dict[Table, int] = {}
+        written: RowCounts = Counter()
         for change, (count, added) in zip(self._writes, results):
             name = change.table.name
             kept = state["folders"].pop(name, [])
@@ -162,11 +176,12 @@ class Transaction(Snapshot):
                 kept = [folder for folder in kept if _partition_of(folder) not in replaced]
             if kept or added:
                 state["folders"][name] = kept + added
-            written[change.table] = written.get(change.table, 0) + count
+            written[name] += count
 
         if state != self._state:
             path = self.warehouse.version_path(self.version + 1)
             self.warehouse.files.publish_text(path, json.dumps(state))
+        logger.info("Rows written to %s: %s", self.warehouse.root, dict(written))
         return written
 
     def _write(self, change: _Write) -> tuple[int, list[str]]:
