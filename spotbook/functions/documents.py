@@ -2,10 +2,10 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -13,17 +13,16 @@ def json_object(text: str, fields: str) -> Column:
     """Parse text that is exactly one complete JSON object into ``struct<fields>``, else null.
 
     Declare a field as ``variant`` to keep its JSON type, or to tell a null value from a missing
-    key. Use the result directly in ``select`` or ``withColumn``: it is a one-row generator, which
-    keeps the optimiser from repeating the parse inside every later filter.
-
-    ``from_json`` stops at the first closing brace and would accept anything after it, so the text
-    is put in an envelope whose last field is reached only if nothing trails the object.
+    key. ``from_json`` stops at the first closing brace and would accept anything after it, so the
+    text is put in an envelope whose last field is reached only if nothing trails the object.
     """
-    envelope = f"""concat('{{"documents":[', {text}, '],"complete":true}}')"""
-    schema = f"documents array<struct<{fields}>>, complete boolean"
-    only_document = "CASE WHEN e.complete AND size(e.documents) = 1 THEN e.documents[0] END"
-    parsed = f"from_json({envelope}, '{schema}', {_STRICT})"
-    return F.expr(f"explode(transform(array({parsed}), e -> {only_document}))")
+    envelope = F.expr(f"""concat('{{"documents":[', {text}, '],"complete":true}}')""")
+    parsed = F.from_json(envelope, f"documents array<struct<{fields}>>, complete boolean", _STRICT)
+
+    def only_document(read: Column) -> Column:
+        return F.when(read.complete & (F.size(read.documents) == 1), read.documents[0])
+
+    return F.transform(F.array(parsed), only_document)[0]
 
 
 def json_text(variant: str) -> Column:
@@ -42,3 +41,14 @@ def finite_number(text: str) -> Column:
 def constant(value: list | dict, kind: str) -> Column:
     """A nested literal of the DDL type ``kind``; unlike ``lit`` it takes one call to the JVM."""
     return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute.
+
+    The optimiser copies a column's expression into every filter on it. Passing the values through
+    a one-row generator stops that, so each is computed once.
+    """
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    parsed = rows.withColumn("_parsed", fields)
+    return parsed.selectExpr("* EXCEPT (_parsed)", "inline(array(_parsed))")

@@ -32,12 +32,23 @@ def product_units(amount: str, rate: str) -> Column:
     return F.expr(f"{_units(amount)} * {_units(rate)}")
 
 
+def from_product_units(units: str) -> Column:
+    """A sum of ``product_units`` as an amount, rounded to 8 decimals."""
+    return F.expr(_from_hundredfold(f"{units} * 0.00000000000001"))
+
+
 def converted(amount: str, price: str, usd_rate: str = "1", inverted: str = "false") -> Column:
     """``amount * price`` times ``usd_rate``, or divided by it where ``inverted``, to 8 decimals."""
+    # Usual rates fit these narrow types, with which Spark's own result has exactly 8 decimals.
+    usual = f"{amount} * try_cast({price} AS decimal(17,8))"
+    leg = f"try_cast({usd_rate} AS decimal(15,8))"
+    quick = f"if({inverted}, {usual} / {leg}, {usual} * {leg})"
+
     product = f"{_units(amount)} * {_units(price)}"
     divided = f"{product} / cast({usd_rate} * 100000000000000 AS decimal(27,0))"
     multiplied = f"{product} * ({usd_rate} * 0.00000000000001)"
-    return F.expr(_from_hundredfold(f"if({inverted}, {divided}, {multiplied})"))
+    general = _from_hundredfold(f"if({inverted}, {divided}, {multiplied})")
+    return F.expr(f"coalesce({quick}, {general})")
 
 
 def difference(minuend: str, subtrahend: str) -> Column:

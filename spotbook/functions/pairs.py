@@ -11,17 +11,17 @@ _REGULAR_NAME = r"(?s)\A(.*)_(\d{20})\.json\z"
 
 def base_currency(symbol: str) -> Column:
     """Text before the first slash, or the whole symbol if it has none."""
-    return F.expr(f"split_part({symbol}, '/', 1)")
+    return F.expr(f"substring_index({symbol}, '/', 1)")
 
 
 def quote_currency(symbol: str) -> Column:
     """Text between the first slash and the next, or empty if there is no slash."""
-    return F.expr(f"split_part({symbol}, '/', 2)")
+    return F.expr(f"substring_index(substring_index({symbol} || '/', '/', 2), '/', -1)")
 
 
 def is_pair(symbol: str) -> Column:
     """True if the symbol has exactly one slash."""
-    return F.expr(f"octet_length({symbol}) - octet_length(replace({symbol}, '/', '')) = 1")
+    return F.expr(f"contains({symbol}, '/') AND substring_index({symbol}, '/', 2) = {symbol}")
 
 
 def symbol_key(symbol: str) -> Column:
@@ -31,7 +31,7 @@ def symbol_key(symbol: str) -> Column:
 
 def landing_name(symbol: str, quoted_at: str) -> Column:
     """The regular file name of a quote."""
-    return F.format_string("%s_%s.json", symbol_key(symbol), utc_digits(quoted_at))
+    return F.concat(symbol_key(symbol), F.lit("_"), utc_digits(quoted_at), F.lit(".json"))
 
 
 def _name_part(file_name: str, group: int) -> Column:

@@ -10,6 +10,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01'"
 _UTC_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
@@ -18,6 +19,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def days_of(first_day: date, last_day: date) -> list[date]:
+    """Every day of a range, both ends included."""
+    return [first_day + offset * DAY for offset in range((last_day - first_day).days + 1)]
+
+
 def weekdays_before(day: date, count: int) -> list[date]:
     """The last ``count`` Mondays to Fridays before a day, newest first."""
     earlier = (day - back * DAY for back in itertools.count(1))
@@ -29,6 +35,18 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def stretched_over_weekends(limit: timedelta, at: datetime) -> timedelta:
+    """The longest span ending at ``at`` of which at most ``limit`` falls on UTC weekdays."""
+    start = end = as_utc(at)
+    while True:
+        midnight = start - ((start - _EPOCH) % DAY or DAY)
+        if midnight.weekday() < 5:
+            if start - midnight > limit:
+                return end - start + limit
+            limit -= start - midnight
+        start = midnight
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal for ``as_utc(moment)``."""
     return F.expr(f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})")
@@ -81,6 +99,17 @@ def is_weekday(day: str) -> Column:
     return F.expr(f"weekday({day}) < 5")
 
 
+def weekday_count(day: str, last_day: date) -> Column:
+    """The number of Mondays to Fridays from a date through ``last_day``; not positive if none."""
+
+    def weekdays_until(end: str) -> str:
+        weeks = f"(unix_date({end}) - weekday({end}) + {_EPOCH.weekday()}) div 7"
+        return f"({weeks} * 5 + least(weekday({end}), 5))"
+
+    after_last = f"DATE '{last_day + DAY}'"
+    return F.expr(f"int({weekdays_until(after_last)} - {weekdays_until(day)})")
+
+
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from ``start`` to ``end``, negative if the end is earlier."""
     return F.expr(f"unix_micros({end}) - unix_micros({start})")
@@ -109,9 +138,22 @@ def weekday_micros_between(start: str, end: str) -> Column:
     return F.expr(f"{weekday_clock(end)} - {weekday_clock(start)}")
 
 
+def _utc_clock(timestamp: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), {_EPOCH_CLOCK})"
+
+
+def utc_clock(timestamp: str) -> Column:
+    """An instant as a UTC time without a zone."""
+    return F.expr(_utc_clock(timestamp))
+
+
+def from_utc_clock(clock: str) -> Column:
+    """A UTC time without a zone as an instant."""
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH_CLOCK}, {clock}))")
+
+
 def _utc_text(timestamp: str) -> str:
-    wall_clock = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
-    return f"string({wall_clock})"
+    return f"string({_utc_clock(timestamp)})"
 
 
 def utc_text(timestamp: str) -> Column:

@@ -11,21 +11,20 @@ from spotbook.sources.tables import FOREIGN_KEYS, Table
 from spotbook.sources.warehouse import Transaction
 
 
-def with_fresh_ids(
-    transaction: Transaction, table: Table, rows: DataFrame, column: str = "id"
-) -> Numbered:
+def with_fresh_ids(transaction: Transaction, table: Table, rows: DataFrame) -> Numbered:
     """Give rows ids that ``table`` never had, and reserve them in the transaction."""
     counter = f"{table.name}.id"
     if counter not in transaction.counters:
         transaction.counters[counter] = _highest_id(transaction, table)
-    numbered = number_rows(rows, column, after=transaction.counters[counter])
+    numbered = number_rows(rows, table.id_column, after=transaction.counters[counter])
     transaction.counters[counter] = numbered.last_id
     return numbered
 
 
 def _highest_id(transaction: Transaction, table: Table) -> int:
     """References count too: a new row must not adopt the orphans of a deleted one."""
-    holders = [(table, "id"), *((child, name) for child, name, to in FOREIGN_KEYS if to == table)]
+    references = [(child, name) for child, name, parent in FOREIGN_KEYS if parent == table]
+    holders = [(table, table.id_column), *references]
     ids = [transaction.read(each).select(name) for each, name in holders if transaction.has(each)]
     if not ids:
         return 0

@@ -14,7 +14,13 @@ from spotbook.operators.profiles import base_rates_by_profile, unreadable_docume
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import parse_responses, response_quotes
 from spotbook.sources.landing import Landing
-from spotbook.sources.tables import BASE_RATES, FAILED_RESPONSES, UNREADABLE_PROFILES
+from spotbook.sources.rate_service import RateService
+from spotbook.sources.tables import (
+    BASE_RATES,
+    FAILED_RESPONSES,
+    FEED_RESPONSES,
+    UNREADABLE_PROFILES,
+)
 from spotbook.sources.warehouse import RowCounts, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +50,19 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, landing: Landing)
     return Counter({LANDED_QUOTES: count, **transaction.commit()})
 
 
+def poll_service(
+    warehouse: Warehouse, profiles: DataFrame, service: RateService, landing: Landing
+) -> RowCounts:
+    """Ask the service once for the profiles' tickers, log its answers and land the quotes."""
+    transaction = warehouse.begin()
+    responses = with_fresh_ids(transaction, FEED_RESPONSES, service.poll(profiles)).rows
+    parsed = parse_responses(responses)
+    count = landing.add_bundle(response_quotes(parsed), _FEED_LABEL)
+    transaction.append(FEED_RESPONSES, responses)
+    transaction.append(FAILED_RESPONSES, parsed.where("status <> 'quote'"))
+    return Counter({LANDED_QUOTES: count, **transaction.commit()})
+
+
 def newer_revisions(quotes: DataFrame, landed: DataFrame) -> DataFrame:
     """The quotes that are not in ``landed``, or only with a lower ``landed_revision``."""
     revisions = landed.groupBy(*QUOTE_KEY).agg(F.expr("max(revision) AS landed_revision"))

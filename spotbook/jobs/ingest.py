@@ -19,7 +19,7 @@ from spotbook.operators.quote_files import (
     highest_per_key,
     parse_quote_files,
 )
-from spotbook.sources.database import RatesDatabase
+from spotbook.sources.database import Database
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import FILE_ARCHIVE, QUARANTINED_FILES, RATES
 from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
@@ -71,12 +71,14 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> RowCounts:
         "profile": F.expr("coalesce(nullif(url_encode(profile_name), ''), '%')"),
         "day": utc_day("landed_at"),
     }
+    # Unlike repartition, rebalancing splits a busy profile's day over several tasks.
+    packed = files.withColumns(folders).hint("rebalance", *folders)
     transaction = warehouse.begin()
-    transaction.replace_partitions(FILE_ARCHIVE, files.withColumns(folders))
+    transaction.replace_partitions(FILE_ARCHIVE, packed)
     return transaction.commit()
 
 
-def sync_rates(rates: DataFrame, database: RatesDatabase, attempts: int = 3) -> DataFrame:
+def sync_rates(rates: DataFrame, database: Database, attempts: int = 3) -> DataFrame:
     """Insert the rates that the database lacks, those not finite as null, and return them.
 
     A task that is run again after it has committed would insert its keys twice and fail. So a
@@ -84,16 +86,16 @@ def sync_rates(rates: DataFrame, database: RatesDatabase, attempts: int = 3) ->
     """
 
     def missing(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.join(database.read(rates.sparkSession), QUOTE_KEY, "anti"))
+        return checkpoint(rows.join(database.read(rates.sparkSession, RATES), QUOTE_KEY, "anti"))
 
     finite = F.expr("if(abs(rate) < double('inf'), rate, NULL)")
     inserted = pending = missing(rates.withColumn("rate", finite))
     for attempt in range(1, attempts):
         try:
-            database.append(pending)
+            database.append_rates(pending)
             return inserted
         except (Py4JJavaError, PySparkException):
             logger.warning("Append %d of %d failed", attempt, attempts, exc_info=True)
             pending = missing(pending)
-    database.append(pending)
+    database.append_rates(pending)
     return inserted

@@ -7,7 +7,8 @@ from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.history import latest_position_values
 from spotbook.operators.positions import FX_COLUMNS, read_spot_positions, with_fx_side
 from spotbook.operators.reports import report_lines
-from spotbook.sources.tables import FX_POSITIONS, HISTORY_TABLES, POSITIONS, TableSource
+from spotbook.sources.tables import BY_NAME, FX_POSITIONS, HISTORY_TABLES, POSITIONS, TableSource
+from spotbook.sources.warehouse import Snapshot
 
 POSITIONS_VIEW = "v_fx_spot_positions"
 LATEST_VALUATIONS_VIEW = "v_fx_spot_latest_valuations"
@@ -40,3 +41,11 @@ def register_latest_valuations_view(source: TableSource) -> DataFrame:
     view = latest_position_values(*map(source.read, HISTORY_TABLES), read_spot_positions(source))
     view.createOrReplaceTempView(LATEST_VALUATIONS_VIEW)
     return view
+
+
+def register_all(snapshot: Snapshot) -> None:
+    """Offer every table that a warehouse has under its own name, and both views."""
+    for table in filter(snapshot.has, BY_NAME.values()):
+        snapshot.read(table).createOrReplaceTempView(table.name)
+    register_positions_view(snapshot)
+    register_latest_valuations_view(snapshot)

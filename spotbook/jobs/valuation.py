@@ -5,19 +5,22 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import DAY, utc_day
+from spotbook.functions.times import days_of
 from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
 from spotbook.jobs.ingest import ingest_quotes
 from spotbook.operators import pricing
+from spotbook.operators.backfill import daily_totals
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import lookup
-from spotbook.operators.positions import read_spot_positions
+from spotbook.operators.positions import read_spot_positions, spot_positions
 from spotbook.operators.pricing import VALUATION_KEY
 from spotbook.operators.requests import request_outcomes, valuation_requests
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import (
     DAILY_VALUATIONS,
+    FX_POSITIONS,
     INVESTORS,
+    POSITIONS,
     RATES,
     REFUSED_VALUATIONS,
     VALUATION_ANSWERS,
@@ -28,16 +31,30 @@ from spotbook.sources.tables import (
 from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
 
+class UnknownInvestorError(LookupError):
+    """No investor has the name that a valuation was asked for."""
+
+
 def value_portfolios(
-    warehouse: Warehouse, at: datetime, max_age: timedelta = MAX_RATE_AGE
+    warehouse: Warehouse,
+    at: datetime,
+    max_age: timedelta = MAX_RATE_AGE,
+    investor_name: str | None = None,
 ) -> RowCounts:
-    """Store a valuation of every portfolio at an instant, or the reasons for refusing it.
+    """Store a valuation of every portfolio, or of one, at an instant, or why it is refused.
 
     Investors who have a valuation for that instant keep it.
     """
     transaction = warehouse.begin()
-    spot, rates = read_spot_positions(transaction), transaction.read(RATES)
-    _stage_valuations(transaction, pricing.lines_at(spot, rates, at, max_age))
+    investors, spot = transaction.read(INVESTORS), read_spot_positions(transaction)
+    if investor_name is not None:
+        investor = investors.where(investors.full_name == investor_name).first()
+        if investor is None:
+            raise UnknownInvestorError(f"there is no investor named {investor_name!r}")
+        spot = spot.where(spot.investor_id == investor.id)
+    lines = _stage_history(transaction, pricing.lines_at(spot, transaction.read(RATES), at, max_age))
+    refused = pricing.refusals(lines, investors)
+    append_unseen(transaction, REFUSED_VALUATIONS, refused, [*VALUATION_KEY, "reason", "subject"])
     return transaction.commit()
 
 
@@ -69,24 +86,15 @@ def backfill_valuations(
 ) -> RowCounts:
     """Rebuild the closing valuations of a range of days; days outside it stay as they are."""
     transaction = warehouse.begin()
-    spot, rates = read_spot_positions(transaction), transaction.read(RATES)
-    lines = pricing.daily_lines(spot, rates, first_day, last_day, max_age)
-    valued = pricing.valued_portfolios(lines, transaction.read(INVESTORS))
-    days = (first_day + offset * DAY for offset in range((last_day - first_day).days + 1))
-    transaction.replace_partitions(
-        DAILY_VALUATIONS,
-        valued.withColumn("day", utc_day("valuation_date")),
-        also=(f"day={day}" for day in days),
-    )
+    known = transaction.read(INVESTORS).selectExpr("id AS investor_id")
+    positions = lookup(transaction.read(POSITIONS), known, "investor_id", "semi", spread_by="id")
+    spot = spot_positions(positions, transaction.read(FX_POSITIONS))
+    valued = daily_totals(spot, transaction.read(RATES), first_day, last_day, max_age)
+    days = [f"day={day}" for day in days_of(first_day, last_day)]
+    transaction.replace_partitions(DAILY_VALUATIONS, valued, also=days)
     return transaction.commit()
 
 
-def _stage_valuations(transaction: Transaction, lines: DataFrame) -> None:
-    lines = _stage_history(transaction, lines)
-    refused = pricing.refusals(lines, transaction.read(INVESTORS))
-    append_unseen(transaction, REFUSED_VALUATIONS, refused, [*VALUATION_KEY, "reason", "subject"])
-
-
 def _stage_history(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Add header, lines and details of each new, fully priced valuation; return all the lines."""
     lines = with_fresh_ids(transaction, VALUATION_LINES, lines.select(*pricing.LINE_COLUMNS)).rows

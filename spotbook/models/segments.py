@@ -1,16 +1,12 @@
 """Investor segments by k-means on the mix of base currencies that each investor trades."""
 
-from collections import defaultdict
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.documents import constant
 from spotbook.operators.checkpoints import checkpoint
 
-# The mean share of each currency, per segment.
-Means = dict[int, dict[str, float]]
-
 
 def currency_mixes(spot: DataFrame) -> DataFrame:
     """Per investor, the ``mix`` of base currencies by count and the ``favourite`` among them."""
@@ -35,49 +31,59 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
     which Spark ML's KMeans cannot be given. It ends once at most the share ``max_misplaced`` of
     investors is nearer to another segment's mean.
     """
-    mixes = checkpoint(currency_mixes(spot))
-    by_popularity = mixes.groupBy("favourite").count().orderBy(F.desc("count"), "favourite")
-    commonest = [row.favourite for row in by_popularity.take(segments - 1)]
-    segment = F.array_position(constant(commonest, "array<string>"), F.col("favourite"))
+    investors = checkpoint(currency_mixes(spot))
+    mixes = checkpoint(investors.groupBy("mix", "favourite").count())
+    by_popularity = mixes.groupBy("favourite").agg(F.sum("count").alias("fans"))
+    commonest = by_popularity.orderBy(F.desc("fans"), "favourite").take(segments - 1)
+    favourites = constant([row.favourite for row in commonest], "array<string>")
+    segment = F.array_position(favourites, F.col("favourite")).cast("int")
+
+    sums = _share_sums(mixes.withColumns({"nearest": segment, "misplaced": F.lit(False)}))
     while True:
-        assigned = mixes.withColumn("segment", segment.cast("int"))
-        distances = _distances(_segment_means(assigned))
-        scored = assigned.withColumn("distances", distances).withColumn(
-            "squared_distance", F.expr("filter(distances, d -> d.segment = segment)[0].distance")
+        distances = _distances(sums, segments)
+        placing = {"segment": segment, "distances": distances}
+        verdict = {
+            "nearest": _nearest(F.col("distances")),
+            "misplaced": F.expr("array_min(distances) < distances[segment]"),
+        }
+        sums = _share_sums(mixes.withColumns(placing).withColumns(verdict))
+        if sums["misplaced"].sum() <= max_misplaced * sums["shares"].sum():
+            return investors.withColumns(placing).selectExpr(
+                "investor_id", "position_count", "segment", "distances[segment] AS squared_distance"
+            )
+        segment = _nearest(distances)
+
+
+def _share_sums(mixes: DataFrame) -> pd.DataFrame:
+    """Investors' shares added up per ``nearest`` segment and currency; each investor adds 1 in all."""
+    sums = (
+        mixes.selectExpr("nearest", "misplaced", "count", "inline(mix)")
+        .groupBy("nearest", "code")
+        .agg(
+            F.expr("sum(count * share) AS shares"),
+            F.expr("sum(if(misplaced, count * share, 0)) AS misplaced"),
         )
-        misplaced = scored.agg(F.expr("avg(int(array_min(distances).distance < squared_distance))"))
-        if (misplaced.first()[0] or 0) <= max_misplaced:
-            return scored.select("investor_id", "position_count", "segment", "squared_distance")
-        segment = F.array_min(distances)["segment"]
-
-
-def _segment_means(assigned: DataFrame) -> Means:
-    """Every mix adds up to 1, so the shares of a segment add up to its number of investors."""
-    sums = assigned.selectExpr("segment", "inline(mix)").groupBy("segment", "code").sum("share")
-    totals: Means = defaultdict(dict)
-    for segment, code, share in sums.collect():
-        totals[segment][code] = share
-    sizes = {segment: round(sum(shares.values())) for segment, shares in totals.items()}
-    return {
-        segment: {code: share / sizes[segment] for code, share in shares.items()}
-        for segment, shares in totals.items()
-    }
-
-
-def _distances(means: Means) -> Column:
-    """The mix's squared ``distance`` to each ``segment``, visiting only the currencies it holds."""
-    centres = [
-        {"segment": segment, "shares": shares, "square": sum(s * s for s in shares.values())}
-        for segment, shares in means.items()
-    ]
-
-    def to_centre(centre: Column) -> Column:
-        def add(total: Column, held: Column) -> Column:
-            usual = F.coalesce(centre.shares[held.code], F.lit(0.0))
-            return total + held.share * (held.share - 2 * usual)
-
-        distance = F.greatest(F.aggregate("mix", centre.square, add), F.lit(0.0))
-        return F.struct(distance.alias("distance"), centre.segment.alias("segment"))
-
-    kind = "array<struct<segment int, shares map<string,double>, square double>>"
-    return F.transform(constant(centres, kind), to_centre)
+    )
+    return pd.DataFrame(sums.collect(), columns=sums.columns)
+
+
+def _distances(sums: pd.DataFrame, segments: int) -> Column:
+    """The mix's squared distance to each segment's mean, visiting only the currencies it holds.
+
+    An empty segment is given the mean 0, so it can win investors who are far from all others.
+    """
+    shares = sums.pivot(index="code", columns="nearest", values="shares")
+    means = (shares / shares.sum().round()).reindex(columns=range(segments)).astype(float).fillna(0)
+    by_code = constant(means.T.to_dict("list"), "map<string,array<double>>")
+    squares = constant(means.pow(2).sum().tolist(), "array<double>")
+
+    def add(totals: Column, held: Column) -> Column:
+        share, usual = held.share, by_code[held.code]
+        return F.zip_with(totals, usual, lambda total, mean: total + share * (share - 2 * mean))
+
+    return F.transform(F.aggregate("mix", squares, add), lambda total: F.greatest(total, F.lit(0.0)))
+
+
+def _nearest(distances: Column) -> Column:
+    ranked = F.transform(distances, lambda distance, place: F.struct(distance, place.alias("place")))
+    return F.array_min(ranked)["place"]

@@ -3,12 +3,32 @@
 import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotbook.conventions import CURRENCY_CODE_LENGTH
+from spotbook.conventions import CURRENCY_CODE_LENGTH, MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH
 from spotbook.operators.joins import lookup
 from spotbook.operators.positions import IS_SPOT, with_fx_side
+from spotbook.sources import tables
 from spotbook.sources.tables import FOREIGN_KEYS, Table, TableSource
 
+# The keys of each table, and the conditions that each of its rows should meet.
+UNIQUE_KEYS = {
+    tables.RATES: ["symbol, quoted_at"],
+    tables.INVESTORS: ["id", "full_name"],
+    tables.POSITIONS: ["id"],
+    tables.FX_POSITIONS: ["position_id"],
+    tables.VALUATION_HEADERS: ["id", "investor_id, valuation_date"],
+    tables.VALUATION_LINES: ["id", "portfolio_valuation_id, position_id"],
+    tables.VALUATION_DETAILS: ["position_valuation_id"],
+}
+ROW_CHECKS = {
+    tables.RATES: [f"length(symbol) <= {MAX_SYMBOL_LENGTH}", "rate IS NOT NULL"],
+    tables.INVESTORS: [f"length(full_name) <= {MAX_NAME_LENGTH}"],
+    tables.POSITIONS: [IS_SPOT, "investor_id IS NOT NULL", "position_date IS NOT NULL"],
+    tables.FX_POSITIONS: ["position_amount IS NOT NULL", "entry_rate > 0"],
+    tables.VALUATION_DETAILS: ["current_rate > 0"],
+}
+
 
 def position_violations(positions: DataFrame, fx_positions: DataFrame) -> DataFrame:
     """One row per stored position and rule that it breaks."""
@@ -34,8 +54,7 @@ def orphan_rows(source: TableSource) -> DataFrame:
     """One row per row and foreign key that points nowhere."""
 
     def orphans(child: Table, column: str, parent: Table) -> DataFrame:
-        rows = source.read(child)
-        own_key = rows.columns[0]
+        rows, own_key = source.read(child), child.id_column
         references = rows.selectExpr(f"{own_key} AS child_id", f"{column} AS missing_id")
         targets = source.read(parent).selectExpr("id AS missing_id")
         if column == own_key:
@@ -47,3 +66,33 @@ def orphan_rows(source: TableSource) -> DataFrame:
         )
 
     return functools.reduce(DataFrame.union, (orphans(*key) for key in FOREIGN_KEYS))
+
+
+def constraint_report(source: TableSource) -> DataFrame:
+    """Per key and row check, the rows checked and those that break it.
+
+    A key is broken by every row that repeats another's, and by every row with a null in it.
+    """
+
+    def key_report(table: Table, key: str) -> DataFrame:
+        columns = key.split(", ")
+        whole = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        counts = source.read(table).groupBy(*columns).count()
+        return counts.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'UNIQUE ({key})' AS rule",
+            "count AS checked",
+            f"count - int({whole}) AS broken",
+        )
+
+    def row_report(table: Table, checks: list[str]) -> DataFrame:
+        verdicts = ", ".join(f'"{check}", 1L, bigint(({check}) IS NOT TRUE)' for check in checks)
+        return source.read(table).selectExpr(f"'{table.name}'", f"stack({len(checks)}, {verdicts})")
+
+    reports = [key_report(table, key) for table, keys in UNIQUE_KEYS.items() for key in keys]
+    reports += [row_report(table, checks) for table, checks in ROW_CHECKS.items()]
+    return (
+        functools.reduce(DataFrame.union, reports)
+        .groupBy("table_name", "rule")
+        .agg(F.expr("sum(checked) AS row_count"), F.expr("sum(broken) AS violation_count"))
+    )

@@ -6,13 +6,14 @@ pairs, however many quotes there are. Periods are worked on in parallel.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spotbook.conventions import USD
 from spotbook.functions.pairs import base_currency, is_pair, quote_currency
 from spotbook.functions.times import HOUR, slice_start
 from spotbook.operators.bars import closes, daily_closes
+from spotbook.operators.joins import shuffle_partitions
 
 
 def links(period_closes: DataFrame) -> DataFrame:
@@ -27,13 +28,18 @@ def links(period_closes: DataFrame) -> DataFrame:
 def chained_usd_rates(rates: DataFrame) -> DataFrame:
     """Each day's USD rate of every currency, along the shortest chain of pairs that reaches USD."""
     schema = "day date, currency string, hops int, via string, usd_rate double"
-    return links(daily_closes(rates)).groupBy("day").applyInPandas(_shortest_chains, schema)
+    return _links_by_day(rates).applyInPandas(_shortest_chains, schema)
 
 
 def fitted_usd_rates(rates: DataFrame) -> DataFrame:
     """Each day's USD rates that agree best with all its closes, by least squares on logarithms."""
     schema = "day date, currency string, usd_rate double, link_count bigint"
-    return links(daily_closes(rates)).groupBy("day").applyInPandas(_least_squares_rates, schema)
+    return _links_by_day(rates).applyInPandas(_least_squares_rates, schema)
+
+
+def _links_by_day(rates: DataFrame) -> GroupedData:
+    """The links are few but costly, so they are not left to be coalesced into one task."""
+    return links(daily_closes(rates)).repartition(shuffle_partitions(rates), "day").groupBy("day")
 
 
 def _reach_from_usd(day: pd.DataFrame) -> dict[str, tuple[int, str | None, float]]:
@@ -83,43 +89,51 @@ def best_round_trips(rates: DataFrame) -> DataFrame:
     """Each hour's most gainful trip of two to four conversions from USD back to USD.
 
     A trip is one way out to a turning currency and another way, reversed, back. The best way back
-    is always one of the two that buy least when taken forwards, so trips are never enumerated.
+    is the one that buys least when taken forwards. At most two routes share a way, so it is among
+    the three that buy least, and trips are never enumerated.
     """
-    cheapest_first = """OVER (PARTITION BY hour_start, currency ORDER BY worst.amount, way
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    back = f"""if(way = nth_value(way, 1) {cheapest_first},
-                  nth_value(worst, 2) {cheapest_first}, nth_value(worst, 1) {cheapest_first})"""
-    trip = "struct(best.amount / back.amount AS best_gain, best.route || reverse(back.route) AS route)"
+    hourly = links(closes(rates, slice_start("quoted_at", HOUR).alias("hour_start")))
+    least_first = """OVER (PARTITION BY hour_start, currency ORDER BY worst.amount, way, last
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    options = [f"nth_value(struct(way, worst, last), {place}) {least_first}" for place in (1, 2, 3)]
+    back = " ".join(f"WHEN ({option}).way <> way THEN {option}" for option in options)
+    route = "array_compact(array(best.first, last, back.last, back.worst.first))"
+    best_first = "OVER (PARTITION BY hour_start ORDER BY best_gain DESC, currency, way, last)"
     return (
-        _ways_from_usd(links(closes(rates, slice_start("quoted_at", HOUR).alias("hour_start"))))
-        .groupBy("hour_start", "currency", "way")
-        .agg(
-            F.expr("max(struct(amount, route)) AS best"),
-            F.expr("min(struct(amount, route)) AS worst"),
-        )
-        .withColumn("back", F.expr(back))
+        _ways_from_usd(hourly.repartition(shuffle_partitions(rates), "hour_start"))
+        .withColumn("back", F.expr(f"CASE {back} END"))
         .where("back IS NOT NULL")
-        .groupBy("hour_start")
-        .agg(F.expr(f"max({trip}) AS trip"))
-        .select("hour_start", "trip.*")
+        .withColumn("best_gain", F.expr("best.amount / back.worst.amount"))
+        .withColumn("place", F.expr(f"row_number() {best_first}"))
+        .where("place = 1")
+        .selectExpr("hour_start", "best_gain", f"{route} AS route")
     )
 
 
 def _ways_from_usd(hourly_links: DataFrame) -> DataFrame:
-    """The ``amount`` of each ``currency`` that one USD buys in one or two conversions.
+    """The ``best`` and ``worst`` amount of each ``currency`` that one USD buys by each route.
 
-    ``way`` is the symbol of a single conversion, or the currency between two. Routes of different
-    ways share neither a symbol nor a currency before their end.
+    A route is a ``last`` conversion, perhaps after a ``first``. Its ``way`` is the currency between
+    the two, or the symbol of a single one. Different ways share no symbol and no stopover.
     """
     directions = "stack(2, base, quote, close_rate, quote, base, 1 / close_rate)"
-    conversions = hourly_links.selectExpr(
-        "hour_start", "symbol", f"{directions} AS (source, currency, amount)"
-    ).where(f"currency <> '{USD}'")
-    direct = conversions.where(f"source = '{USD}'").selectExpr(
-        "hour_start", "currency", "symbol AS way", "amount", "array(symbol) AS route"
-    )
-    stopovers = direct.selectExpr("hour_start", "currency AS source", "amount AS held", "route")
-    onward = conversions.join(stopovers, ["hour_start", "source"]).selectExpr(
-        "hour_start", "currency", "source", "held * amount", "array_append(route, symbol)"
+    from_usd = f"if(target = '{USD}', struct(1 / amount AS amount, symbol AS first), NULL)"
+
+    def bought(extreme: str) -> str:
+        held = f"{extreme}({from_usd}) OVER (PARTITION BY hour_start, source)"
+        onward = f"struct(({held}).amount * amount AS amount, ({held}).first AS first)"
+        return f"if(target = '{USD}', struct(1 / amount AS amount, NULL AS first), {onward})"
+
+    return (
+        hourly_links.selectExpr("hour_start", "symbol", f"{directions} AS (source, target, amount)")
+        .where(f"source <> '{USD}'")
+        .selectExpr(
+            "hour_start",
+            f"if(target = '{USD}', source, target) AS currency",
+            f"if(target = '{USD}', symbol, source) AS way",
+            "symbol AS last",
+            f"{bought('max')} AS best",
+            f"{bought('min')} AS worst",
+        )
+        .where("best.amount IS NOT NULL")
     )
-    return direct.union(onward)

@@ -6,15 +6,19 @@ A side is broadcast only after its size was checked against the session's
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
 
+from spotbook.functions.times import slice_start
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 
 _FIELD_BYTES = 12
-_SALTS_PER_PARTITION = 4
+_DECIMAL_BYTES = 24
+_SHARES_PER_PARTITION = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -30,13 +34,21 @@ def fits_broadcast(rows: DataFrame, size: int) -> bool:
 
 def size_in_bytes(rows: DataFrame) -> str:
     """A SQL aggregate that measures the frame, counting the real length of texts and arrays."""
-    terms = [str(_FIELD_BYTES * len(rows.schema))]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"{_FIELD_BYTES} * coalesce(array_size(`{field.name}`), 0)")
-    return f"coalesce(sum({' + '.join(terms)}), 0)"
+    row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return f"coalesce(sum({row}), 0)"
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        element = _value_bytes("element", kind.elementType)
+        content = f"aggregate({value}, 0L, (size, element) -> size + {element})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
+    else:
+        return str(_DECIMAL_BYTES if isinstance(kind, DecimalType) else _FIELD_BYTES)
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"
 
 
 def _planned_small(rows: DataFrame) -> bool:
@@ -74,56 +86,63 @@ def lookup(
     if fits_broadcast(table, table_bytes):
         return facts.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(facts, keys)
-    salted, copies = _salted(facts, hot, keys, spread_by), _copied(table, hot, keys)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salting = _Salting.of(facts, keys, spread_by)
+    return salting.salt(facts).join(salting.copy(table), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many(
     left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]
 ) -> DataFrame:
     """Inner join for a key that may be hot on either side; its matches are split into a grid."""
-    hot_left, hot_right = _hot_keys(left, [key]), _hot_keys(right, [key])
-    left = _copied(_salted(left, hot_left, [key], spread_by[0], "_row"), hot_right, [key], "_col")
-    right = _copied(_salted(right, hot_right, [key], spread_by[1], "_col"), hot_left, [key], "_row")
-    cell, partitions = [key, "_row", "_col"], shuffle_partitions(left)
-    joined = left.repartition(partitions, *cell).join(right.repartition(partitions, *cell), cell)
-    return joined.drop("_row", "_col")
+    rows = _Salting.of(left, [key], spread_by[0], "_row")
+    columns = _Salting.of(right, [key], spread_by[1], "_column")
+    cell, partitions = [key, rows.name, columns.name], shuffle_partitions(left)
+    left = columns.copy(rows.salt(left)).repartition(partitions, *cell)
+    right = rows.copy(columns.salt(right)).repartition(partitions, *cell)
+    return left.join(right, cell).drop(rows.name, columns.name)
 
 
 def cluster_by(rows: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """Repartition so that each key's rows lie together, but a hot key's go to many tasks."""
-    salted = _salted(rows, _hot_keys(rows, [key]), [key], spread_by)
-    return salted.repartition(shuffle_partitions(rows), key, "_salt").drop("_salt")
+    salted = _Salting.of(rows, [key], spread_by).salt(rows)
+    spread = salted.repartition(shuffle_partitions(rows), key, "_salt").drop("_salt")
+    return spread.sortWithinPartitions(key)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that hold more than one of ``shares`` equal shares, with the shares that each fills.
+@dataclass(frozen=True)
+class _Salting:
+    """The hot keys of one side of a join, with the number of salts that each is spread over."""
 
-    There are fewer than ``shares`` such keys whatever the data, so they can be broadcast.
-    """
-    shares = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    counts, measured = checkpoint_with(counts, total="coalesce(sum(_rows), 0)")
-    share = measured["total"] // shares + 1
-    hot = counts.where(f"_rows > {share}").selectExpr(*keys, f"ceil(_rows / {share}) AS _salts")
-    return F.broadcast(hot)
+    hot: DataFrame
+    keys: list[str]
+    spread_by: str
+    name: str
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str], spread_by: str, name: str = "_salt") -> Self:
+        """A key is hot if it fills more than one of ``shares`` equal shares, and gets a salt for each.
 
-def _salted(
-    rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: str, name: str = "_salt"
-) -> DataFrame:
-    """Give each row one salt. It is a hash, so a task that is run again routes rows the same way."""
-    matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
-    spread = f"xxhash64({spread_by})"
-    salt = F.expr(f"if({matches_nothing}, {spread}, pmod({spread}, coalesce(_salts, 1)))")
-    return rows.join(hot, keys, "left").withColumn(name, salt).drop("_salts")
+        There are fewer than ``shares`` such keys whatever the data, so they can be broadcast.
+        """
+        shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
+        counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        share = counts.agg(F.sum("_rows") / shares).scalar()
+        salts = counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
+        return cls(F.broadcast(checkpoint(salts.where("_salts > 1"))), keys, spread_by, name)
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt. It is a hash, so a task that is run again routes rows alike."""
+        matches_nothing = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        spread = f"xxhash64({self.spread_by})"
+        salt = F.expr(f"if({matches_nothing}, {spread}, pmod({spread}, coalesce(_salts, 1)))")
+        return self._with(rows, salt)
 
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row of the other side for every salt of its key."""
+        return self._with(rows, F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
 
-def _copied(rows: DataFrame, hot: DataFrame, keys: list[str], name: str = "_salt") -> DataFrame:
-    """Repeat each row for every salt that its key has on the other side of a join."""
-    salts = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return rows.join(hot, keys, "left").withColumn(name, salts).drop("_salts")
+    def _with(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self.hot, self.keys, "left").withColumn(self.name, salt).drop("_salts")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -138,35 +157,37 @@ class Arrivals:
     """A checkpointed batch of timed rows, measured so that it can be held against a huge table."""
 
     rows: DataFrame
-    count: int
     keys: tuple[str, ...]
+    time: str
     key_bytes: int
     period: str
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Arrivals":
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Self:
         """Measure a batch in which rows of equal ``keys`` also have an equal ``time``."""
         rows, measured = checkpoint_with(
             rows,
-            count="count(*)",
             key_bytes=size_in_bytes(rows.select(*keys)),
             first=f"coalesce(min(unix_micros({time})), 0)",
             last=f"coalesce(max(unix_micros({time})), 0)",
         )
         bounds = "timestamp_micros({first}) AND timestamp_micros({last})".format(**measured)
         period = f"{time} BETWEEN {bounds}"
-        return cls(rows, measured["count"], tuple(keys), measured["key_bytes"], period)
+        return cls(rows, tuple(keys), time, measured["key_bytes"], period)
 
     def counterparts(self, stored: DataFrame) -> DataFrame:
         """The part of a stored table that can share keys with the batch.
 
-        The scan skips what lies outside the batch's period. A small batch also filters by its
-        keys, so that the stored table is never shuffled for the sake of a few new rows.
+        The scan skips what lies outside the batch's period. A small batch then filters by its keys
+        and a large one by its minutes, so the stored table is not shuffled for a few late rows.
         """
         nearby = stored.where(self.period)
-        if not fits_broadcast(self.rows, self.key_bytes):
-            return nearby
-        return nearby.join(F.broadcast(self.rows.select(*self.keys)), list(self.keys), "semi")
+        if fits_broadcast(self.rows, self.key_bytes):
+            return nearby.join(F.broadcast(self.rows.select(*self.keys)), list(self.keys), "semi")
+        minute = slice_start(self.time, timedelta(minutes=1)).alias("_minute")
+        minutes = self.rows.select(minute).distinct()
+        found = lookup(nearby.select("*", minute), minutes, "_minute", "semi", spread_by=self.time)
+        return found.drop("_minute")
 
     def unseen_in(self, stored: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         """The batch, or ``rows`` made from it, without the keys that a stored table holds."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotbook.conventions import FX_SPOT
 from spotbook.functions import money
 from spotbook.functions.times import utc_day, utc_month
-from spotbook.operators.joins import lookup
+from spotbook.operators.joins import lookup, reusable
 from spotbook.operators.series import running_totals
 from spotbook.sources.tables import FX_POSITIONS, POSITIONS, TableSource
 
@@ -75,6 +75,46 @@ def running_holdings(spot: DataFrame) -> DataFrame:
     )
 
 
+def fifo_results(spot: DataFrame) -> DataFrame:
+    """Per holding, the P&L realised in the quote currency when the oldest lots are closed first.
+
+    Under that rule the first units bought always meet the first units sold, whichever came first.
+    So each fill's matched part follows from a running total, and no two lots are ever paired.
+    """
+    holding = ["investor_id", "symbol"]
+    fills = reusable(
+        spot.where("position_amount <> 0").selectExpr(
+            *holding,
+            "position_id",
+            "position_date",
+            "entry_rate",
+            "position_amount > 0 AS bought",
+            "abs(position_amount) AS size",
+        )
+    )
+    sides = "least(sum(if(bought, size, 0)), sum(if(bought, 0, size))) AS matched_amount"
+    matched = fills.groupBy(*holding).agg(F.expr(sides))
+    queued = running_totals(
+        fills, [*holding, "bought"], ["position_date", "position_id"], {"so_far": "size"}
+    )
+    closed = f"cast(greatest(least(matched_amount - so_far + size, size), 0) AS {money.STORED})"
+    proceeds = money.product_units("if(bought, -closed, closed)", "entry_rate")
+    open_cost = "sum(double(size - closed) * entry_rate)"
+    return (
+        lookup(queued, matched, holding, spread_by="position_id")
+        .withColumn("closed", F.expr(closed))
+        .withColumn("proceeds", proceeds)
+        .groupBy(*holding)
+        .agg(
+            money.total("if(bought, closed, 0)").alias("matched_amount"),
+            money.from_product_units("sum(proceeds)").alias("realised_pnl"),
+            money.total("if(bought, size, -size)").alias("open_amount"),
+            F.expr("count_if(closed < size) AS open_lot_count"),
+            F.expr(f"try_divide({open_cost}, sum(size - closed)) AS open_entry_rate"),
+        )
+    )
+
+
 def estimate_holders(positions: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Distinct investors per symbol and month, and over all months where ``month`` is null.
 

@@ -11,20 +11,19 @@ columns and gain:
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.conventions import MARKET_CLOSE, MAX_RATE_AGE, USD
+from spotbook.conventions import MAX_RATE_AGE, USD
 from spotbook.functions import money
-from spotbook.functions.times import cutoff_day, day_at, hours_between, instant
+from spotbook.functions.times import hours_between, instant
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.freshness import rate_status
-from spotbook.operators.joins import cluster_by, lookup, many_to_many, reusable
+from spotbook.operators.joins import lookup, many_to_many, reusable
 from spotbook.operators.positions import FX_COLUMNS
-from spotbook.operators.rates import latest_rates, rates_at_cutoffs, rates_at_instants
-from spotbook.operators.series import per_weekday
+from spotbook.operators.rates import latest_rates, rates_at_instants
 
 VALUATION_KEY = ["investor_id", "valuation_date"]
 
@@ -71,13 +70,11 @@ def needed_symbols() -> Column:
     return F.expr(f"explode(array(symbol, {legs})) AS symbol")
 
 
-def with_usd_leg(
-    rows: DataFrame, book: DataFrame, currency: str, by: Sequence[str] = (), *, spread_by: str
-) -> DataFrame:
-    """Add the leg of the column ``currency``: its direct pair however old, else its inverse pair."""
-    legs = (
+def usd_legs(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The leg of each ``currency``: its direct pair however old, else its inverse pair."""
+    return (
         usd_quotes(book)
-        .groupBy(*by, F.expr(f"currency AS {currency}"))
+        .groupBy(*by, "currency")
         .agg(
             F.expr("min_by(rate, inverted) AS leg_market_rate"),
             F.expr(f"cast(min_by(rate, inverted) AS {money.STORED}) AS leg_rate"),
@@ -85,6 +82,13 @@ def with_usd_leg(
             F.expr("min_by(quoted_at, inverted) AS leg_quoted_at"),
         )
     )
+
+
+def with_usd_leg(
+    rows: DataFrame, book: DataFrame, currency: str, by: Sequence[str] = (), *, spread_by: str
+) -> DataFrame:
+    """Add the leg of the column ``currency``, or nulls if it has none; that of USD itself is 1."""
+    legs = usd_legs(book, by).withColumnRenamed("currency", currency)
     usd_itself = {"leg_market_rate": "1", "leg_rate": "1", "leg_inverted": "false"}
     return lookup(rows, legs, [*by, currency], "left", spread_by=spread_by).withColumns(
         {
@@ -128,17 +132,22 @@ def with_rates(
     )
 
 
-def price_lines(
-    spot: DataFrame, book: DataFrame, max_age: timedelta | None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Turn positions into lines; with an age limit they must carry their ``valuation_date``."""
+def with_figures(rated: DataFrame) -> DataFrame:
+    """Add value and P&L to positions that have been through ``with_rates``."""
     prices = {"market_value_usd": "current_rate", "unrealized_pnl_usd": "current_rate - entry_rate"}
     priced = F.col("priced")
     figures = {
         name: F.when(priced, money.converted("position_amount", price, "leg_rate", "leg_inverted"))
         for name, price in prices.items()
     }
-    return with_rates(spot, book, max_age, by, spread_by="position_id").withColumns(figures)
+    return rated.withColumns(figures)
+
+
+def price_lines(
+    spot: DataFrame, book: DataFrame, max_age: timedelta | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn positions into lines; with an age limit they must carry their ``valuation_date``."""
+    return with_figures(with_rates(spot, book, max_age, by, spread_by="position_id"))
 
 
 def lines_at(
@@ -167,35 +176,6 @@ def lines_on_request(
     return price_lines(held, book, max_age, by=["valuation_date"])
 
 
-def daily_lines(
-    spot: DataFrame,
-    rates: DataFrame,
-    first_day: date,
-    last_day: date,
-    max_age: timedelta = MAX_RATE_AGE,
-) -> DataFrame:
-    """Lines at the close of every weekday in a range, for the positions opened by then.
-
-    Positions are grouped by investor before they are repeated per day, so their totals add up
-    inside each task and the far more numerous lines need no shuffle.
-    """
-    book = rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day)
-    opened = spot.select(
-        *POSITION_COLUMNS, cutoff_day("position_date", MARKET_CLOSE).alias("opened")
-    )
-    days = per_weekday(
-        cluster_by(opened, "investor_id", spread_by="position_id"),
-        f"greatest(opened, DATE '{first_day}')",
-        f"DATE '{last_day}'",
-    )
-    return price_lines(
-        days.withColumn("valuation_date", day_at("day", MARKET_CLOSE)),
-        book.withColumnRenamed("cutoff_at", "valuation_date"),
-        max_age,
-        by=["valuation_date"],
-    )
-
-
 def portfolio_outcomes(lines: DataFrame) -> DataFrame:
     """Per investor and instant, the totals if every line is priced, else the first obstacle."""
     whole = F.expr("bool_and(priced)")
@@ -239,42 +219,3 @@ def refusals(lines: DataFrame, investors: DataFrame) -> DataFrame:
         .withColumn("hours_old", hours_between("quoted_at", "valuation_date"))
     )
     return of_known_investors(obstacles, investors)
-
-
-def held_symbol_status(
-    spot: DataFrame, rates: DataFrame, at: datetime, max_age: timedelta = MAX_RATE_AGE
-) -> DataFrame:
-    """Latest rate, age and status of every symbol that somebody holds."""
-    return (
-        spot.groupBy("symbol")
-        .agg(F.expr("count(*) AS position_count"), instant(at).alias("at"))
-        .join(latest_rates(rates, at), "symbol", "left")
-        .select(
-            "symbol",
-            "position_count",
-            "rate",
-            "quoted_at",
-            hours_between("quoted_at", "at").alias("hours_old"),
-            rate_status("rate", "quoted_at", "at", max_age).alias("status"),
-        )
-    )
-
-
-def conversion_table(
-    spot: DataFrame, rates: DataFrame, at: datetime, max_age: timedelta = MAX_RATE_AGE
-) -> DataFrame:
-    """USD price, source pair and status of USD and of every quote currency that somebody holds."""
-    usd = spot.sparkSession.sql(f"SELECT '{USD}' AS currency")
-    currencies = spot.selectExpr("quote_currency AS currency").union(usd).distinct()
-    source = f"if(leg_inverted, '{USD}/' || currency, currency || '/{USD}')"
-    return (
-        with_usd_leg(currencies, latest_rates(rates, at), "currency", spread_by="currency")
-        .withColumn("at", instant(at))
-        .select(
-            "currency",
-            F.expr(f"if(leg_quoted_at IS NULL, NULL, {source}) AS source_symbol"),
-            F.expr("if(leg_inverted, 1 / leg_market_rate, leg_market_rate) AS usd_rate"),
-            F.expr("leg_quoted_at AS quoted_at"),
-            rate_status("leg_rate", "leg_quoted_at", "at", max_age).alias("status"),
-        )
-    )

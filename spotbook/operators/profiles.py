@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_OPEN
-from spotbook.functions.documents import finite_number, json_object
+from spotbook.functions.documents import finite_number, json_object, with_parsed
 from spotbook.functions.times import day_at, utc_day
 from spotbook.operators.series import per_weekday
 
@@ -15,9 +15,8 @@ DEFAULT_BASE_RATE = 1.0
 
 
 def _documents(profiles: DataFrame) -> DataFrame:
-    return profiles.where("base_rates_json IS NOT NULL").withColumn(
-        "document", json_object("base_rates_json", DOCUMENT_FIELDS)
-    )
+    documented = profiles.where("base_rates_json IS NOT NULL")
+    return with_parsed(documented, document=json_object("base_rates_json", DOCUMENT_FIELDS))
 
 
 def unreadable_documents(profiles: DataFrame) -> DataFrame:

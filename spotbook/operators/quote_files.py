@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_SYMBOL_LENGTH
-from spotbook.functions.documents import constant, finite_number, json_object, json_text
+from spotbook.functions.documents import constant, finite_number, json_object, json_text, with_parsed
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
 from spotbook.functions.times import micros, micros_between, parse_utc, utc_day, utc_digits
 from spotbook.operators.joins import Arrivals, lookup, reusable
@@ -17,8 +17,15 @@ LATE_AFTER = timedelta(hours=24)
 
 _MAX_INLINE_MARKS = 1_000
 
+# The layout in which feeds write a quote. Nearly all files have it, and their fields can be cut out
+# at a fraction of the cost of a JSON parser, which reads the rest.
+_USUAL_LAYOUT = (
+    rf'\A\{{"symbol": ?"[\w/]{{1,{MAX_SYMBOL_LENGTH}}}", ?"date": ?"[\d :.-]*", ?'
+    r'"rate": ?(0|[1-9]\d{0,20})(\.\d{1,20})?\}\z'
+)
+
 _STATUS = """
-    CASE WHEN document IS NULL THEN 'malformed'
+    CASE WHEN NOT usual AND document IS NULL THEN 'malformed'
          WHEN symbol IS NULL THEN 'bad_symbol'
          WHEN quoted_at IS NULL THEN 'bad_date'
          WHEN rate IS NULL THEN 'bad_rate'
@@ -30,19 +37,25 @@ def parse_quote_files(files: DataFrame) -> DataFrame:
 
     Each field is read alone and is null if it is invalid; ``status`` names the first such field.
     """
+
+    def field(if_usual: str, otherwise: Column) -> Column:
+        return F.when(F.col("usual"), F.expr(if_usual)).otherwise(otherwise)
+
+    def quoted_text(place: int) -> str:
+        return f"""substring_index(substring_index(body, '"', {2 * place}), '"', -1)"""
+
+    named = files.where("endswith(file_name, '.json')")
+    sorted_out = with_parsed(named, usual=F.col("body").rlike(_USUAL_LAYOUT).eqNullSafe(True))
+    read = with_parsed(sorted_out, document=json_object("if(usual, NULL, body)", QUOTE_FIELDS))
     symbol = json_text("document.symbol")
-    typed = F.struct(
-        F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol).alias("symbol"),
-        parse_utc("document.date").alias("quoted_at"),
-        finite_number("document.rate").alias("rate"),
+    fields = with_parsed(
+        read,
+        symbol=field(quoted_text(2), F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol)),
+        date=field(quoted_text(4), F.col("document.date")),
+        rate=field("double(btrim(substring_index(body, ':', -1), '}'))", finite_number("document.rate")),
     )
-    return (
-        files.where("endswith(file_name, '.json')")
-        .withColumn("document", json_object("body", QUOTE_FIELDS))
-        # As a generator the fields are computed once, and not again by each filter on them.
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("status", F.expr(_STATUS))
-        .drop("document")
+    return with_parsed(fields, quoted_at=parse_utc("date")).select(
+        *files.columns, *QUOTE_KEY, "rate", F.expr(_STATUS).alias("status")
     )
 
 

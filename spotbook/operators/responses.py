@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.functions.documents import finite_number, json_object
+from spotbook.functions.documents import finite_number, json_object, with_parsed
 from spotbook.functions.pairs import is_pair
 from spotbook.functions.times import HOUR, longer_than, micros_between, slice_start, utc_day
 
@@ -40,10 +40,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "rate_text": F.expr(f"""try_variant_get({quote}, "$['{RATE_KEY}']", 'string')"""),
         "notice": F.expr(f"coalesce({', '.join(f'answer.{key}' for key in NOTICE_KEYS)})"),
     }
+    answers = with_parsed(responses, answer=json_object("body", fields)).withColumns(facts)
     return (
-        responses.withColumn("answer", json_object("body", fields))
-        .withColumns(facts)
-        .withColumn("number", finite_number("rate_text"))
+        with_parsed(answers, number=finite_number("rate_text"))
         .withColumn("status", F.expr(_STATUS))
         .selectExpr(
             *(name for name in responses.columns if name != "body"),

@@ -25,6 +25,11 @@ def per_weekday(rows: DataFrame, first: str, last: str) -> DataFrame:
     return rows.withColumn("day", days).where(is_weekday("day"))
 
 
+def _per_slice(key: str) -> str:
+    """Spark sorts fastest when the first column decides most comparisons, as this hash does."""
+    return f"PARTITION BY xxhash64({key}, _slice), {key}, _slice"
+
+
 def as_of_join(
     probes: DataFrame,
     series: DataFrame,
@@ -60,7 +65,7 @@ def as_of_join(
     so_far = f"ORDER BY coalesce({at}, {stamp}), _probe NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
         asked.unionByName(known.unionByName(openings), allowMissingColumns=True)
-        .withColumns(filled(f"PARTITION BY {key}, _slice {so_far}"))
+        .withColumns(filled(f"{_per_slice(key)} {so_far}"))
         .where("_probe")
         .drop("_slice", "_probe")
     )
@@ -99,7 +104,7 @@ def with_neighbours(
         .selectExpr(key, "_slice", "inline(_guests)", "true AS _guest")
         .where(f"{stamp} IS NOT NULL")
     )
-    in_slice = f"PARTITION BY {key}, _slice ORDER BY {stamp}"
+    in_slice = f"{_per_slice(key)} ORDER BY {stamp}"
     neighbours = {
         f"{side}_{name}": F.expr(f"{_NEIGHBOURS[side][0]}({name}) OVER ({in_slice})")
         for side in sides

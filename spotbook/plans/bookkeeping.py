@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotbook.jobs import investors as investor_jobs
 from spotbook.jobs import positions as position_jobs
 from spotbook.operators.positions import read_spot_positions, summarise_holdings, with_fx_side
-from spotbook.operators.requests import POSITION_TERMS, check_position_requests
+from spotbook.operators.requests import POSITION_TERMS, check_position_requests, unknown_names
 from spotbook.plans.inputs import read, working_copy
 from spotbook.sources import tables
 from spotbook.sources.tables import (
@@ -26,6 +26,15 @@ def validate_position_requests(spark: SparkSession, folder: str) -> DataFrame:
     return checked.selectExpr("request_id", "size(violations) = 0 AS valid", "violations")
 
 
+def unknown_investor_names(spark: SparkSession, folder: str) -> DataFrame:
+    """List the requested names that match no investor, suggesting whom a typing slip meant."""
+    commands, records = (
+        requests.select("request_id", "investor_name").distinct()
+        for requests in read(spark, folder, INVESTOR_REQUESTS, POSITION_REQUESTS)
+    )
+    return unknown_names(commands.union(records), *read(spark, folder, INVESTORS))
+
+
 def create_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Book the valid new positions of known investors, and return them as stored."""
     warehouse = working_copy(spark, folder, *PORTFOLIO_TABLES)

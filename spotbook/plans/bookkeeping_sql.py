@@ -28,6 +28,22 @@ broken AS (
 SELECT request_id, count(rule) = 0 AS valid, list_sort(list_distinct(list(rule))) AS violations
 FROM position_requests LEFT JOIN broken USING (request_id) GROUP BY request_id"""
 
+UNKNOWN_INVESTOR_NAMES = r"""
+WITH asked AS (
+    SELECT DISTINCT request_id, investor_name FROM investor_requests
+    UNION ALL SELECT DISTINCT request_id, investor_name FROM position_requests),
+strangers AS (
+    SELECT investor_name, count(*) AS request_count
+    FROM asked ANTI JOIN investors ON full_name = investor_name
+    WHERE investor_name IS NOT NULL GROUP BY ALL)
+SELECT investor_name, request_count, count(id) AS lookalike_count,
+       if(count(id) = 1, min(id), NULL) AS suggested_id,
+       if(count(id) = 1, min(full_name), NULL) AS suggested_name
+FROM strangers LEFT JOIN investors
+  ON lower(regexp_replace(full_name, '\s', '', 'g'))
+   = lower(regexp_replace(investor_name, '\s', '', 'g'))
+GROUP BY investor_name, request_count"""
+
 LOAD_INVESTOR_POSITIONS = f"""
 WITH {VALID_REQUESTS}
 SELECT investor_name AS full_name, symbol, id IS NULL AS new_investor, count(*) AS position_count,

@@ -1,8 +1,12 @@
 """How the queries open a folder of exported tables."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spotbook.conventions import MAX_RATE_AGE
 from spotbook.operators.positions import read_spot_positions
+from spotbook.operators.pricing import lines_at
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
 from spotbook.sources.scratch import scratch_path
@@ -25,6 +29,13 @@ def read_spot(spark: SparkSession, folder: str) -> DataFrame:
     return read_spot_positions(Dataset(spark, folder))
 
 
+def current_lines(
+    spark: SparkSession, folder: str, at: datetime, max_age: timedelta = MAX_RATE_AGE
+) -> DataFrame:
+    """Every spot position with its rates at an instant, and its value if they are fresh."""
+    return lines_at(read_spot(spark, folder), read_rates(spark, folder), at, max_age)
+
+
 def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A new warehouse that starts with the tables."""
     return Warehouse.working_copy(Dataset(spark, folder), *tables)

@@ -26,6 +26,11 @@ def running_net_positions(spark: SparkSession, folder: str) -> DataFrame:
     return positions.running_holdings(read_spot(spark, folder))
 
 
+def realised_pnl_fifo(spark: SparkSession, folder: str) -> DataFrame:
+    """Close each holding's oldest lots first, giving its realised P&L and what is still open."""
+    return positions.fifo_results(read_spot(spark, folder))
+
+
 def approx_distinct_holders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many investors opened positions in each pair, per month and over all time."""
     return positions.estimate_holders(*read(spark, folder, POSITIONS))
@@ -44,3 +49,8 @@ def audit_stored_positions(spark: SparkSession, folder: str) -> DataFrame:
 def audit_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Find the position and valuation rows that refer to a row which does not exist."""
     return audits.orphan_rows(Dataset(spark, folder))
+
+
+def audit_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows that break each key and row rule of the books, as Parquet enforces none."""
+    return audits.constraint_report(Dataset(spark, folder))

@@ -8,8 +8,7 @@ from spotbook.functions.times import as_utc
 from spotbook.operators import risk
 from spotbook.operators.growth import money_weighted_growth
 from spotbook.plans.defaults import AS_OF
-from spotbook.plans.inputs import read_rates, read_spot
-from spotbook.plans.valuation import current_lines
+from spotbook.plans.inputs import current_lines, read_rates, read_spot
 
 
 def currency_exposure(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.functions.money import percent
+from spotbook.functions.times import stretched_over_weekends
 from spotbook.jobs import valuation as jobs
-from spotbook.operators import history, pricing
+from spotbook.operators import coverage, history, pricing
 from spotbook.operators.requests import valuation_key_conflicts
-from spotbook.plans.defaults import AS_OF, FIRST_DAY, LAST_FULL_DAY
-from spotbook.plans.inputs import exported_landing, read, read_rates, read_spot, working_copy
+from spotbook.plans.defaults import AS_OF, FIRST_DAY, LAST_FULL_DAY, MONDAY_MORNING
+from spotbook.plans.inputs import (
+    current_lines,
+    exported_landing,
+    read,
+    read_rates,
+    read_spot,
+    working_copy,
+)
 from spotbook.sources import tables
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import HISTORY_TABLES, INVESTORS, VALUATION_HEADERS, VALUATION_LINES
@@ -19,13 +27,6 @@ from spotbook.sources.warehouse import Snapshot
 _PRICING_TABLES = (tables.RATES, *tables.PORTFOLIO_TABLES)
 
 
-def current_lines(
-    spark: SparkSession, folder: str, at: datetime, max_age: timedelta = MAX_RATE_AGE
-) -> DataFrame:
-    """Every spot position with its rates at an instant, and its value if they are fresh."""
-    return pricing.lines_at(read_spot(spark, folder), read_rates(spark, folder), at, max_age)
-
-
 def value_portfolios(
     spark: SparkSession, folder: str, at: datetime = AS_OF, max_age: timedelta = MAX_RATE_AGE
 ) -> DataFrame:
@@ -39,6 +40,13 @@ def value_portfolios(
     )
 
 
+def value_portfolios_after_weekend(
+    spark: SparkSession, folder: str, at: datetime = MONDAY_MORNING
+) -> DataFrame:
+    """Value portfolios with an age limit that leaves the weekend out, so Friday's rates serve."""
+    return value_portfolios(spark, folder, at, stretched_over_weekends(MAX_RATE_AGE, at))
+
+
 def ingest_and_value_portfolios(
     spark: SparkSession, folder: str, at: datetime = AS_OF, landing: Landing | None = None
 ) -> DataFrame:
@@ -96,12 +104,12 @@ def backfill_daily_valuations(
 
 def held_symbol_rate_status(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
     """Give every held pair its latest rate and age, and say whether it is fresh, stale or missing."""
-    return pricing.held_symbol_status(read_spot(spark, folder), read_rates(spark, folder), at)
+    return coverage.held_symbol_status(read_spot(spark, folder), read_rates(spark, folder), at)
 
 
 def usd_conversion_rates(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
     """Build the USD conversion table of all held quote currencies, with its freshness."""
-    return pricing.conversion_table(read_spot(spark, folder), read_rates(spark, folder), at)
+    return coverage.conversion_table(read_spot(spark, folder), read_rates(spark, folder), at)
 
 
 def valuation_refusals(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
@@ -110,6 +118,18 @@ def valuation_refusals(spark: SparkSession, folder: str, at: datetime = AS_OF) -
     return pricing.refusals(lines, *read(spark, folder, INVESTORS)).drop("valuation_date")
 
 
+def rate_outage_impact(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
+    """Count the investors whom each missing or stale rate blocks, to see which to mend first."""
+    return coverage.outage_impact(valuation_refusals(spark, folder, at))
+
+
+def implied_rates_for_blocked_pairs(
+    spark: SparkSession, folder: str, at: datetime = AS_OF
+) -> DataFrame:
+    """Offer each held pair that lacks a fresh rate the one that its fresh USD legs imply."""
+    return coverage.implied_rates(read_spot(spark, folder), read_rates(spark, folder), at)
+
+
 def check_valuation_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find requested valuations that would break the rule of one per investor and instant."""
     inputs = read(spark, folder, tables.INVESTOR_REQUESTS, INVESTORS, VALUATION_HEADERS)

@@ -33,6 +33,18 @@ VALUE_PORTFOLIOS = f"""
 WITH {LINES_NOW}
 SELECT *, 100 * total_pnl_usd::DOUBLE / nullif(total_value_usd, 0) AS pnl_percent FROM portfolios"""
 
+VALUE_PORTFOLIOS_AFTER_WEEKEND = f"""
+WITH {USABLE}, {SPOT},
+held AS (SELECT *, TIMESTAMP '2025-03-10 08:00' AS valuation_date FROM spot),
+{PRICING}
+SELECT investor_id, full_name, valuation_date, count(*) AS position_count,
+       sum(market_value_usd) AS total_value_usd, sum(unrealized_pnl_usd) AS total_pnl_usd,
+       100 * total_pnl_usd::DOUBLE / nullif(total_value_usd, 0) AS pnl_percent
+FROM lines JOIN investors ON id = investor_id
+GROUP BY investor_id, full_name, valuation_date
+HAVING count(market_value_usd) = count(*)
+   AND min(least(quoted_at, leg_quoted_at)) >= TIMESTAMP '2025-03-07 08:00'"""
+
 INGEST_AND_VALUE_PORTFOLIOS = f"""
 WITH {QUOTES}, {STORED},
 updated AS (
@@ -96,6 +108,30 @@ UNION SELECT 'USD', NULL, 1, NULL, 'fresh'"""
 
 VALUATION_REFUSALS = f"WITH {_OBSTACLES} SELECT * FROM obstacles"
 
+RATE_OUTAGE_IMPACT = f"""
+WITH {_OBSTACLES},
+lone AS (SELECT investor_id FROM obstacles GROUP BY ALL HAVING count(*) = 1)
+SELECT reason, subject, hours_old, sum(position_count)::BIGINT AS position_count,
+       count(*) AS investor_count, count(lone.investor_id) AS only_obstacle_count
+FROM obstacles LEFT JOIN lone USING (investor_id) GROUP BY ALL"""
+
+IMPLIED_RATES_FOR_BLOCKED_PAIRS = f"""
+WITH {LINES_NOW},
+latest AS (
+    SELECT symbol, if(max(quoted_at) >= {NOW} - {ONE_DAY}, arg_max(rate, quoted_at), NULL) AS rate
+    FROM usable WHERE quoted_at <= {NOW} GROUP BY symbol),
+offers AS (
+    SELECT 'USD' AS code, 1::DOUBLE AS price, 0 AS choice
+    UNION ALL SELECT symbol[:-5], rate, 1 FROM latest WHERE ends_with(symbol, '/USD')
+    UNION ALL SELECT symbol[5:], 1 / rate, 2 FROM latest WHERE starts_with(symbol, 'USD/')),
+prices AS (SELECT DISTINCT ON (code) * FROM offers WHERE NOT contains(code, '/') ORDER BY choice)
+SELECT symbol, replace(rate_problem, '_rate', '') AS status, count(*) AS position_count,
+       market_rate AS last_rate, base.price / quote.price AS implied_rate
+FROM lines
+LEFT JOIN prices base ON starts_with(symbol, base.code || '/')
+LEFT JOIN prices quote ON symbol = base.code || '/' || quote.code
+WHERE rate_problem IS NOT NULL GROUP BY ALL"""
+
 CHECK_VALUATION_KEY_CONFLICTS = f"""
 WITH {_WANTED}, {HEADERS}
 SELECT investor_id, valuation_date, count(*) AS request_count, min(request_id) AS first_request_id,

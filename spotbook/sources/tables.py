@@ -17,6 +17,11 @@ class Table:
     partition_by: tuple[str, ...] = ()
     wide_amounts: bool = False
 
+    @property
+    def id_column(self) -> str:
+        """The first column, which holds the id in a table that has one."""
+        return self.schema.split()[0]
+
     @property
     def warehouse_schema(self) -> str:
         """The schema in a warehouse, where a large portfolio's USD figures may pass 1e12."""
@@ -204,3 +209,5 @@ FEED_ERROR_BURSTS = Table(
     """profile_name string, started_at timestamp, ended_at timestamp, error_count bigint,
     pair_count bigint""",
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -7,16 +7,18 @@ up each table. Readers follow the newest list and never see the output of a run
     <root>/_versions/7.json
     <root>/<table>/write=<id>[/<partition>=<value>]/part-*.parquet
 
-Nothing is deleted or overwritten. Run one writing job per warehouse at a time: of two that overlap,
-the later one fails with ``FileExistsError`` and can be run again.
+Nothing is deleted or overwritten. Jobs may run side by side; of two that change the same table, the
+later one fails and can be run again. Between applications this relies on a rename that never
+overwrites, as on HDFS. Elsewhere, let one application at a time write to a warehouse.
 """
 
 import bisect
 import copy
 import json
 import logging
+import threading
 import uuid
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,6 +38,8 @@ logger = logging.getLogger(__name__)
 # What a job reports: the number of rows that it wrote, by table name.
 RowCounts = Counter[str]
 
+_PUBLISHING = threading.Lock()
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
@@ -125,13 +129,31 @@ class Snapshot:
         return reader.parquet(*folders).drop("write")
 
 
+class ConflictError(RuntimeError):
+    """Another job changed the same table first; nothing was published, so just run again."""
+
+
 @dataclass(frozen=True)
 class _Write:
     table: Table
     rows: DataFrame
-    replaces_table: bool = False
+    drops_import: bool = False
+    drops_folders: bool = False
     replaces_partitions: frozenset[str] | None = None
 
+    def apply(self, state: dict, added: list[str]) -> None:
+        name = self.table.name
+        kept = state["folders"].pop(name, [])
+        if self.drops_import:
+            state["imports"].pop(name, None)
+        if self.drops_folders:
+            kept = []
+        if self.replaces_partitions is not None:
+            replaced = self.replaces_partitions | set(map(_partition_of, added))
+            kept = [folder for folder in kept if _partition_of(folder) not in replaced]
+        if kept or added:
+            state["folders"][name] = kept + added
+
 
 class Transaction(Snapshot):
     """Changes that become visible together on ``commit``; reads see the state before them.
@@ -142,7 +164,8 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.counters: dict[str, int] = dict(self._state["counters"])
+        self._counted: dict[str, int] = {}
+        self.counters = ChainMap(self._counted, self._state["counters"])
         self._writes: list[_Write] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -151,48 +174,50 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._writes.append(_Write(table, rows, replaces_table=True))
+        self._writes.append(_Write(table, rows, drops_import=True, drops_folders=True))
+
+    def replace_written(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what ``read_written`` returns."""
+        self._writes.append(_Write(table, rows, drops_folders=True))
 
     def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and those named ``column=value`` in ``also``."""
+        """Replace the partitions that ``rows`` fall in, and each ``column=value`` in ``also``."""
         self._writes.append(_Write(table, rows, replaces_partitions=frozenset(also)))
 
     def commit(self) -> RowCounts:
         """Write all changes side by side, publish them and return the rows written per table."""
-        write = inheritable_thread_target(self.warehouse.spark)(self._write)
+        in_thread = inheritable_thread_target(self.warehouse.spark)
         with ThreadPoolExecutor() as pool:
-            results = list(pool.map(write, self._writes))
+            started = [pool.submit(in_thread(self._write), change) for change in self._writes]
+        results = [write.result() for write in started]
 
-        state = {**copy.deepcopy(self._state), "counters": self.counters}
         written: RowCounts = Counter()
-        for change, (count, added) in zip(self._writes, results):
-            name = change.table.name
-            kept = state["folders"].pop(name, [])
-            if change.replaces_table:
-                state["imports"].pop(name, None)
-                kept = []
-            elif change.replaces_partitions is not None:
-                replaced = change.replaces_partitions | set(map(_partition_of, added))
-                kept = [folder for folder in kept if _partition_of(folder) not in replaced]
-            if kept or added:
-                state["folders"][name] = kept + added
-            written[name] += count
-
-        if state != self._state:
-            path = self.warehouse.version_path(self.version + 1)
-            self.warehouse.files.publish_text(path, json.dumps(state))
+        with _PUBLISHING:
+            newest = self.warehouse.snapshot()
+            if self._footprint(newest._state) != self._footprint(self._state):
+                raise ConflictError(f"{self.warehouse.root} changed since version {self.version}")
+            state = copy.deepcopy(newest._state)
+            state["counters"].update(self._counted)
+            for change, (count, added) in zip(self._writes, results):
+                change.apply(state, added)
+                written[change.table.name] += count
+            if state != newest._state:
+                path = self.warehouse.version_path(newest.version + 1)
+                self.warehouse.files.publish_text(path, json.dumps(state))
         logger.info("Rows written to %s: %s", self.warehouse.root, dict(written))
         return written
 
+    def _footprint(self, state: dict) -> list:
+        """What a version says about the tables and counters that this transaction changes."""
+        names = [*(change.table.name for change in self._writes), *self._counted]
+        return [state[part].get(name) for part in sorted(state) for name in names]
+
     def _write(self, change: _Write) -> tuple[int, list[str]]:
         """Write to a new folder; return the row count and the innermost folders holding rows."""
         table, rows = change.table, change.rows
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         rows = rows.to(StructType.fromDDL(table.warehouse_schema))
-        if table.partition_by:
-            # Unlike repartition, rebalancing splits a hot partition over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         tally = Observation()
         counted = rows.observe(tally, F.expr("count(*) AS rows"))
         counted.write.partitionBy(*table.partition_by).parquet(path)

@@ -29,12 +29,17 @@ from spotbook.streaming.runner import start_stream
 
 
 def start_landing(
-    warehouse: Warehouse, responses: DataFrame, landing: Landing, every: timedelta | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    landing: Landing,
+    every: timedelta | None = None,
+    name: str = "landing",
 ) -> StreamingQuery:
     """Land the quotes, set the failures aside, and keep each pair's counts in ``feed_status``.
 
     A batch that stops between landing and committing lands its quotes again under the same
-    revisions, which readers of the landing folder see once.
+    revisions, which readers of the landing folder see once. Streams of different responses need
+    different names.
     """
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
@@ -51,7 +56,7 @@ def start_landing(
         status = _feed_status(transaction.read(tables.FEED_STATUS), fresh, failed)
         transaction.replace(tables.FEED_STATUS, status)
 
-    return start_stream(warehouse, "landing", responses, stage, every)
+    return start_stream(warehouse, name, responses, stage, every)
 
 
 def _feed_status(known: DataFrame, quotes: DataFrame, failed: DataFrame) -> DataFrame:

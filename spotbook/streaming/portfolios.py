@@ -23,8 +23,6 @@ from spotbook.sources.tables import (
 from spotbook.sources.warehouse import Transaction, Warehouse
 from spotbook.streaming.runner import start_stream
 
-_FOLD_AFTER_BATCHES = 32
-
 
 def start_marking(
     warehouse: Warehouse, rates: DataFrame, every: timedelta | None = None
@@ -72,18 +70,18 @@ def _marked(spot: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def start_position_intake(
-    warehouse: Warehouse, requests: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse, requests: DataFrame, every: timedelta | None = None, fold_at: int = 32
 ) -> StreamingQuery:
     """Book new positions as they arrive and add them to the holdings; see ``current_holdings``.
 
-    A batch appends only its own subtotals, so its cost does not grow with the book. Now and then
-    the subtotals are folded into one row per holding.
+    A batch appends only its own subtotals, so its cost does not grow with the book. Once there are
+    ``fold_at`` sets of subtotals, they are folded into one row per holding.
     """
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
         if not transaction.has(HOLDINGS):
             transaction.append(HOLDINGS, _subtotals(read_spot_positions(transaction), added=False))
-        elif len(transaction.folders(HOLDINGS)) >= _FOLD_AFTER_BATCHES:
+        elif len(transaction.folders(HOLDINGS)) >= fold_at:
             transaction.replace(HOLDINGS, current_holdings(transaction))
         booked = stage_position_requests(transaction, checkpoint(batch))
         transaction.append(HOLDINGS, _subtotals(booked, added=True))

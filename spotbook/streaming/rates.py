@@ -56,7 +56,7 @@ def start_hourly_bars(
         )
         stored = transaction.read(HOURLY_BARS).where(F.col("month").isin(touched["months"]))
         merged = merge_bars(stored.unionByName(bars), "hour_start", "month")
-        transaction.replace_partitions(HOURLY_BARS, merged)
+        transaction.replace_partitions(HOURLY_BARS, merged.hint("rebalance", "month"))
 
     return start_stream(warehouse, "hourly_bars", rates, stage, every)
 

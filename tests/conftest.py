@@ -1,4 +1,4 @@
-"""Fixtures: one Spark session, the sample data, and an empty warehouse."""
+"""Fixtures: Spark sessions, folders of tables, and an empty warehouse."""
 
 import os
 from pathlib import Path
@@ -7,41 +7,58 @@ import pytest
 
 from spotbook.session import build_session
 from spotbook.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # The tables are tiny, so the optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("spotbook-tests", "local[4]", settings)
+    session = build_session("spotbook-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def large_spark(spark):
+    """A session in which every table counts as large, so joins take the path they take at scale."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    return export(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every table count as large, so that joins take the path they take at scale."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

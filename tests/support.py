@@ -1,21 +1,26 @@
 """Building small frames and comparing results."""
 
-import importlib
+import contextlib
+import importlib.util
+import itertools
+import json
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spotbook import plans
+from spotbook.plans.catalog import QUERIES
+from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.tables import BOOK_TABLES, INPUT_TABLES, Table
 from spotbook.sources.warehouse import Warehouse
 
@@ -64,6 +69,18 @@ def fill(warehouse: Warehouse, contents: dict[Table, list[tuple]]) -> None:
     transaction.commit()
 
 
+def land_file(folder: Path, symbol: str, moment: datetime, rate: float, name: str = "") -> Path:
+    """Write one quote file, under its regular name unless another is given."""
+    path = folder / (name or f"{symbol.replace('/', '_')}_{moment:%Y%m%d%H%M%S%f}.json")
+    path.write_text(json.dumps({"symbol": symbol, "date": str(moment), "rate": rate}))
+    return path
+
+
+def answer(rate: str) -> str:
+    """The body with which the rate service quotes a rate."""
+    return json.dumps({"Realtime Currency Exchange Rate": {"5. Exchange Rate": rate}})
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -72,16 +89,33 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Each query whose ``*_sql`` module has a statement of the same name, with that statement."""
+def sql_statements() -> dict[str, str]:
+    """By query name, the statement of the same name in the ``*_sql`` module beside the query."""
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                if isinstance(sql, str) and callable(query := getattr(queries, name.lower(), None)):
-                    found[name.lower()] = (query, sql)
-    return found
+    for name, query in QUERIES.items():
+        if importlib.util.find_spec(module := f"{query.__module__}_sql"):
+            found[name] = getattr(importlib.import_module(module), name.upper(), None)
+    return {name: sql for name, sql in found.items() if sql}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextlib.contextmanager
+def stopping_before_publishing(after: int = 0) -> Iterator[None]:
+    """Let ``after`` commits pass, and stop the job in the next once its data files are written."""
+    publish, calls = FileSystem.publish_text, itertools.count()
+
+    def publish_or_stop(*arguments) -> None:
+        if next(calls) >= after:
+            raise InterruptedError("stopped by the test")
+        publish(*arguments)
+
+    with mock.patch.object(FileSystem, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -94,6 +128,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_order)
 
 
+def grouped(result: DataFrame | pa.Table) -> dict[object, list[tuple]]:
+    """The rows by their first column, without it."""
+    groups = itertools.groupby(rows_of(result), key=lambda row: row[0])
+    return {key: [row[1:] for row in rows] for key, rows in groups}
+
+
 def _order(row: tuple) -> list:
     """Nulls first; floats only break ties, so rounding noise cannot change the order."""
     exact = [(0, 0) if v is None or isinstance(v, float) else (1, v) for v in row]

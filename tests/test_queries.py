@@ -1,16 +1,52 @@
-"""Every query that SQL can state, against that statement."""
+"""Every query against its SQL, on the sample, on odd rows and on empty tables."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, queries_with_sql, run_sql
+from spotbook.plans.catalog import QUERIES
+from tests.support import assert_same_rows, plan_of, run_sql, sql_statements
+
+SQL = sql_statements()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, large_spark, sample, odd, empty):
+    """Result and plan per test. Small queries mostly wait for planning, so they run side by side."""
+    inputs = {"sample": (spark, sample), "odd": (large_spark, odd), "empty": (spark, empty)}
+
+    def run(name: str, data: str):
+        result = QUERIES[name](*inputs[data])
+        return plan_of(result), result.toArrow()
+
+    cases = {
+        (test.callspec.params["name"], test.callspec.params["data"]): None
+        for test in request.session.items
+        if test.module is request.module
+    }
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}, inputs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", SQL)
+def test_matches_its_sql(outcomes, name, data):
+    results, inputs = outcomes
+    expected = run_sql(inputs[data][1], SQL[name])
+    assert expected.num_rows or data == "empty"
+    assert_same_rows(results[name, data].result()[1], expected)
+
 
-QUERIES = queries_with_sql()
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_gives_nothing_for_nothing(outcomes, name, data):
+    assert outcomes[0][name, data].result()[1].num_rows == 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample(spark, samples, name):
-    query, sql = QUERIES[name]
-    folder = str(samples / "sf0.01")
-    expected = run_sql(folder, sql)
-    assert expected.num_rows
-    assert_same_rows(query(spark, folder), expected)
+@pytest.mark.parametrize("data", ["odd"])
+@pytest.mark.parametrize("name", SQL)
+def test_plan_has_no_cross_join_and_no_row_at_a_time_python(outcomes, name, data):
+    plan = outcomes[0][name, data].result()[0]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
