@@ -148,8 +148,8 @@ def utc_clock(timestamp: str) -> Column:
 
 
 def from_utc_clock(clock: str) -> Column:
-    """A UTC time without a zone as an instant."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH_CLOCK}, {clock}))")
+    """A UTC time without a zone as an instant, also in the hour that the session's zone skips."""
+    return F.expr(f"timestamp_seconds(cast({clock} - {_EPOCH_CLOCK} AS decimal(18,6)))")
 
 
 def _utc_text(timestamp: str) -> str:

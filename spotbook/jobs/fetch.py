@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_OPEN
 from spotbook.functions.times import day_at
-from spotbook.jobs.common import append_unseen
+from spotbook.jobs.common import append_unseen, with_fresh_ids
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.profiles import base_rates_by_profile, unreadable_documents
 from spotbook.operators.quote_files import QUOTE_KEY

@@ -49,8 +49,9 @@ def stage_new_rates(
 ) -> None:
     """Add the files' unseen quotes to a transaction; ``one_per_key`` chooses among copies."""
     parsed = stage_quarantine(transaction, files)
-    quotes = one_per_key(parsed.rows.where("status = 'ok'"))
-    transaction.append(RATES, parsed.unseen_in(transaction.read(RATES), quotes))
+    if parsed.count:
+        quotes = one_per_key(parsed.rows.where("status = 'ok'"))
+        transaction.append(RATES, parsed.unseen_in(transaction.read(RATES), quotes))
 
 
 def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:
@@ -58,9 +59,10 @@ def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:
     only_bad_bodies = F.expr("if(status = 'ok', NULL, body)")
     parsed = parse_quote_files(files.select("file_name", "landed_at", "body"))
     arrivals = Arrivals.of(parsed.withColumn("body", only_bad_bodies), QUOTE_KEY, "quoted_at")
-    identity = ["file_name", "landed_at", "body"]
-    invalid = arrivals.rows.where("status <> 'ok'").selectExpr(*identity, "status AS reason")
-    append_unseen(transaction, QUARANTINED_FILES, invalid.distinct(), identity)
+    if arrivals.count:
+        identity = ["file_name", "landed_at", "body"]
+        invalid = arrivals.rows.where("status <> 'ok'").selectExpr(*identity, "status AS reason")
+        append_unseen(transaction, QUARANTINED_FILES, invalid.distinct(), identity)
     return arrivals
 
 

@@ -9,6 +9,7 @@ from spotbook.operators.joins import upsert
 from spotbook.operators.positions import without_spot_positions
 from spotbook.operators.requests import commands, decide_renames, name_problem
 from spotbook.sources.tables import (
+    APPLIED_CLEARS,
     APPLIED_RENAMES,
     FX_POSITIONS,
     INVESTORS,
@@ -51,6 +52,8 @@ def rename_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
         renames = unseen(transaction, decided, renames, ["request_id"])
     investors = transaction.read(INVESTORS)
     decisions = checkpoint(decide_renames(renames, investors))
+    if decisions.isEmpty():
+        return RowCounts()
     applied = decisions.where("reason IS NULL")
     changes = applied.selectExpr(
         "investor_id AS id", "new_name AS full_name", "requested_at AS updated_at"
@@ -63,9 +66,16 @@ def rename_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
 
 
 def clear_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
-    """Delete the spot positions of the investors in ``CLEAR`` requests; their history stays."""
+    """Delete the spot positions of the investors in ``CLEAR`` requests; their history stays.
+
+    Each request acts once, so a rerun spares the positions that were opened since.
+    """
     transaction = warehouse.begin()
-    names = commands(requests, "CLEAR").selectExpr("investor_name AS full_name").distinct()
+    new = checkpoint(unseen(transaction, APPLIED_CLEARS, commands(requests, "CLEAR"), ["request_id"]))
+    if new.isEmpty():
+        return RowCounts()
+    transaction.append(APPLIED_CLEARS, new)
+    names = new.selectExpr("investor_name AS full_name").distinct()
     cleared = transaction.read(INVESTORS).join(names, "full_name", "semi")
     positions, fx_positions = without_spot_positions(
         transaction.read(POSITIONS),

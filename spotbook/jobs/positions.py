@@ -91,9 +91,9 @@ def amend_positions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
         .where("in_force IS NULL OR in_force < struct(received_at, request_id)")
         .selectExpr("*", "position_id AS id", "received_at AS updated_at")
     )
-    transaction.replace(POSITIONS, upsert(transaction.read(POSITIONS), changes, "id"))
-    for table in (FX_POSITIONS, APPLIED_AMENDMENTS):
-        transaction.replace(table, upsert(transaction.read(table), changes, "position_id"))
+    if not changes.isEmpty():
+        for table in (POSITIONS, FX_POSITIONS, APPLIED_AMENDMENTS):
+            transaction.replace(table, upsert(transaction.read(table), changes, table.id_column))
     _stage_rejected(transaction, checked)
     return transaction.commit()
 

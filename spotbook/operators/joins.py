@@ -157,6 +157,7 @@ class Arrivals:
     """A checkpointed batch of timed rows, measured so that it can be held against a huge table."""
 
     rows: DataFrame
+    count: int
     keys: tuple[str, ...]
     time: str
     key_bytes: int
@@ -167,13 +168,14 @@ class Arrivals:
         """Measure a batch in which rows of equal ``keys`` also have an equal ``time``."""
         rows, measured = checkpoint_with(
             rows,
+            count="count(*)",
             key_bytes=size_in_bytes(rows.select(*keys)),
             first=f"coalesce(min(unix_micros({time})), 0)",
             last=f"coalesce(max(unix_micros({time})), 0)",
         )
         bounds = "timestamp_micros({first}) AND timestamp_micros({last})".format(**measured)
         period = f"{time} BETWEEN {bounds}"
-        return cls(rows, tuple(keys), time, measured["key_bytes"], period)
+        return cls(rows, measured["count"], tuple(keys), time, measured["key_bytes"], period)
 
     def counterparts(self, stored: DataFrame) -> DataFrame:
         """The part of a stored table that can share keys with the batch.

@@ -140,6 +140,7 @@ BOOKED_REQUESTS = Table("booked_requests", "request_id bigint, position_id bigin
 APPLIED_AMENDMENTS = Table(
     "applied_amendments", "request_id bigint, position_id bigint, received_at timestamp"
 )
+APPLIED_CLEARS = Table("applied_clears", INVESTOR_REQUESTS.schema)
 APPLIED_RENAMES = Table("applied_renames", f"{INVESTOR_REQUESTS.schema}, investor_id bigint")
 VALUATION_ANSWERS = Table(
     "valuation_answers",
