@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spotbook.functions.times import utc_digits
 
 # A regular quote file is named <symbol key>_<yyyyMMddHHmmssSSSSSS>.json.
-_REGULAR_NAME = r"(?s)\A(.*)_(\d{20})\.json\z"
+_ENDING = r"_\d{20}\.json"
+_ENDING_LENGTH = len("_yyyyMMddHHmmssSSSSSS.json")
 
 
 def base_currency(symbol: str) -> Column:
@@ -34,16 +35,15 @@ def landing_name(symbol: str, quoted_at: str) -> Column:
     return F.concat(symbol_key(symbol), F.lit("_"), utc_digits(quoted_at), F.lit(".json"))
 
 
-def _name_part(file_name: str, group: int) -> Column:
-    part = f"regexp_extract({file_name}, r'{_REGULAR_NAME}', {group})"
-    return F.expr(f"CASE WHEN {file_name} RLIKE r'{_REGULAR_NAME}' THEN {part} END")
+def _if_regular(file_name: str, part: str) -> Column:
+    return F.expr(f"if(right({file_name}, {_ENDING_LENGTH}) RLIKE r'{_ENDING}', {part}, NULL)")
 
 
 def named_symbol_key(file_name: str) -> Column:
     """Symbol key in a regular file name; null for any other name."""
-    return _name_part(file_name, 1)
+    return _if_regular(file_name, f"left({file_name}, length({file_name}) - {_ENDING_LENGTH})")
 
 
 def named_digits(file_name: str) -> Column:
     """The 20 time digits in a regular file name; null for any other name."""
-    return _name_part(file_name, 2)
+    return _if_regular(file_name, f"substr({file_name}, 1 - {_ENDING_LENGTH}, 20)")

@@ -1,11 +1,11 @@
 """Steps that several jobs share."""
 
 import functools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.ids import Numbered, number_rows
 from spotbook.sources.tables import FOREIGN_KEYS, Table
 from spotbook.sources.warehouse import Transaction
@@ -32,18 +32,13 @@ def _highest_id(transaction: Transaction, table: Table) -> int:
     return used.agg(F.expr("greatest(max(id), 0)")).first()[0]
 
 
-def unseen(
-    transaction: Transaction, table: Table, rows: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The rows whose key the table lacks; nulls in a key count as equal."""
+def unseen(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key the table lacks; among themselves their keys must be distinct."""
     if not transaction.has(table):
         return rows
-    stored = transaction.read(table).selectExpr(*(f"{name} AS _{name}" for name in key))
-    return rows.join(stored, F.expr(" AND ".join(f"{name} <=> _{name}" for name in key)), "anti")
+    return Arrivals.of(rows, table.key, time=table.key[0]).unseen_in(transaction.read(table))
 
 
-def append_unseen(
-    transaction: Transaction, table: Table, rows: DataFrame, key: Sequence[str]
-) -> None:
+def append_unseen(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key the table lacks, so that a rerun records nothing twice."""
-    transaction.append(table, unseen(transaction, table, rows, key))
+    transaction.append(table, unseen(transaction, table, rows))

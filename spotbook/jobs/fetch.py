@@ -46,7 +46,7 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, landing: Landing)
 
     transaction = warehouse.begin()
     failed = parsed.where("status <> 'quote'").distinct()
-    append_unseen(transaction, FAILED_RESPONSES, failed, ["response_id"])
+    append_unseen(transaction, FAILED_RESPONSES, failed)
     return Counter({LANDED_QUOTES: count, **transaction.commit()})
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.times import utc_day
 from spotbook.jobs.common import append_unseen
+from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint
-from spotbook.operators.joins import Arrivals
 from spotbook.operators.quote_files import (
     QUOTE_KEY,
     files_after_marks,
@@ -60,9 +60,10 @@ def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:
     parsed = parse_quote_files(files.select("file_name", "landed_at", "body"))
     arrivals = Arrivals.of(parsed.withColumn("body", only_bad_bodies), QUOTE_KEY, "quoted_at")
     if arrivals.count:
-        identity = ["file_name", "landed_at", "body"]
-        invalid = arrivals.rows.where("status <> 'ok'").selectExpr(*identity, "status AS reason")
-        append_unseen(transaction, QUARANTINED_FILES, invalid.distinct(), identity)
+        invalid = arrivals.rows.where("status <> 'ok'").selectExpr(
+            "file_name", "landed_at", "body", "xxhash64(body) AS checksum", "status AS reason"
+        )
+        append_unseen(transaction, QUARANTINED_FILES, invalid.distinct())
     return arrivals
 
 

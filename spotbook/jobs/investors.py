@@ -25,7 +25,7 @@ def open_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     checked = commands(requests, "OPEN").withColumn("reason", name_problem("investor_name"))
     stage_new_investors(transaction, checked.where("reason IS NULL"), "requested_at")
     unusable = checked.where("reason IS NOT NULL")
-    append_unseen(transaction, REJECTED_INVESTOR_REQUESTS, unusable, ["request_id"])
+    append_unseen(transaction, REJECTED_INVESTOR_REQUESTS, unusable)
     return transaction.commit()
 
 
@@ -49,7 +49,7 @@ def rename_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     transaction = warehouse.begin()
     renames = commands(requests, "RENAME")
     for decided in (APPLIED_RENAMES, REJECTED_INVESTOR_REQUESTS):
-        renames = unseen(transaction, decided, renames, ["request_id"])
+        renames = unseen(transaction, decided, renames)
     investors = transaction.read(INVESTORS)
     decisions = checkpoint(decide_renames(renames, investors))
     if decisions.isEmpty():
@@ -71,7 +71,7 @@ def clear_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     Each request acts once, so a rerun spares the positions that were opened since.
     """
     transaction = warehouse.begin()
-    new = checkpoint(unseen(transaction, APPLIED_CLEARS, commands(requests, "CLEAR"), ["request_id"]))
+    new = checkpoint(unseen(transaction, APPLIED_CLEARS, commands(requests, "CLEAR")))
     if new.isEmpty():
         return RowCounts()
     transaction.append(APPLIED_CLEARS, new)

@@ -32,7 +32,7 @@ def create_positions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
 def stage_position_requests(transaction: Transaction, requests: DataFrame) -> DataFrame:
     """Add the work of ``create_positions`` to a transaction and return the positions booked."""
     new = requests.where("position_id IS NULL").distinct()
-    unbooked = unseen(transaction, BOOKED_REQUESTS, new, ["request_id"])
+    unbooked = unseen(transaction, BOOKED_REQUESTS, new)
     checked = records.check_position_requests(unbooked, transaction.read(INVESTORS))
     return _stage_checked(transaction, checked)
 
@@ -117,4 +117,4 @@ def _stage_checked(transaction: Transaction, checked: DataFrame) -> DataFrame:
 
 def _stage_rejected(transaction: Transaction, checked: DataFrame) -> None:
     rejected = records.rejected(checked)
-    append_unseen(transaction, REJECTED_POSITION_REQUESTS, rejected, ["request_id"])
+    append_unseen(transaction, REJECTED_POSITION_REQUESTS, rejected)

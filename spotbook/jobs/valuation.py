@@ -15,6 +15,7 @@ from spotbook.operators.joins import lookup
 from spotbook.operators.positions import read_spot_positions, spot_positions
 from spotbook.operators.pricing import VALUATION_KEY
 from spotbook.operators.requests import request_outcomes, valuation_requests
+from spotbook.operators.sizes import as_stored
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import (
     DAILY_VALUATIONS,
@@ -54,7 +55,7 @@ def value_portfolios(
         spot = spot.where(spot.investor_id == investor.id)
     lines = _stage_history(transaction, pricing.lines_at(spot, transaction.read(RATES), at, max_age))
     refused = pricing.refusals(lines, investors)
-    append_unseen(transaction, REFUSED_VALUATIONS, refused, [*VALUATION_KEY, "reason", "subject"])
+    append_unseen(transaction, REFUSED_VALUATIONS, refused)
     return transaction.commit()
 
 
@@ -73,7 +74,7 @@ def value_on_request(
     """Answer each new ``VALUE`` request at its own instant, and store the valuations that succeed."""
     transaction = warehouse.begin()
     named = valuation_requests(requests, transaction.read(INVESTORS))
-    wanted = checkpoint(unseen(transaction, VALUATION_ANSWERS, named, ["request_id"]))
+    wanted = checkpoint(unseen(transaction, VALUATION_ANSWERS, named))
     spot, rates = read_spot_positions(transaction), transaction.read(RATES)
     lines = _stage_history(transaction, pricing.lines_on_request(spot, rates, wanted, max_age))
     answers = request_outcomes(wanted, pricing.portfolio_outcomes(lines))
@@ -86,7 +87,7 @@ def backfill_valuations(
 ) -> RowCounts:
     """Rebuild the closing valuations of a range of days; days outside it stay as they are."""
     transaction = warehouse.begin()
-    known = transaction.read(INVESTORS).selectExpr("id AS investor_id")
+    known = as_stored(transaction.read(INVESTORS).selectExpr("id AS investor_id"))
     positions = lookup(transaction.read(POSITIONS), known, "investor_id", "semi", spread_by="id")
     spot = spot_positions(positions, transaction.read(FX_POSITIONS))
     valued = daily_totals(spot, transaction.read(RATES), first_day, last_day, max_age)
@@ -99,10 +100,10 @@ def _stage_history(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Add header, lines and details of each new, fully priced valuation; return all the lines."""
     lines = with_fresh_ids(transaction, VALUATION_LINES, lines.select(*pricing.LINE_COLUMNS)).rows
     valued = pricing.valued_portfolios(lines, transaction.read(INVESTORS))
-    new = unseen(transaction, VALUATION_HEADERS, valued, VALUATION_KEY)
+    new = unseen(transaction, VALUATION_HEADERS, valued)
     headers = with_fresh_ids(transaction, VALUATION_HEADERS, new)
     header_ids = headers.rows.selectExpr(*VALUATION_KEY, "id AS portfolio_valuation_id")
-    linked = lookup(lines, header_ids, VALUATION_KEY, spread_by="id", table_bytes=headers.size)
+    linked = lookup(lines, headers.derive(header_ids), VALUATION_KEY, spread_by="id")
 
     created_at = "current_timestamp() AS created_at"
     transaction.append(VALUATION_HEADERS, headers.rows.selectExpr("*", created_at))

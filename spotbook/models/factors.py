@@ -22,10 +22,10 @@ def return_factors(rates: DataFrame, count: int = 3, min_returns: int = 30) -> D
 
     A factor's sign is chosen so that its largest loading is positive.
     """
-    series, measured = checkpoint_with(
+    series, measures = checkpoint_with(
         return_series(rates, min_returns), symbols="to_json(sort_array(collect_set(symbol)))"
     )
-    symbols, factors = json.loads(measured["symbols"]), []
+    symbols, factors = json.loads(measures["symbols"]), []
     if symbols:
         estimator = PCA(k=min(count, len(symbols)), inputCol="returns")
         model = estimator.fit(_day_vectors(series, symbols))

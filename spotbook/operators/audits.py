@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spotbook.conventions import CURRENCY_CODE_LENGTH, MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH
 from spotbook.operators.joins import lookup
 from spotbook.operators.positions import IS_SPOT, with_fx_side
+from spotbook.operators.sizes import as_stored
 from spotbook.sources import tables
 from spotbook.sources.tables import FOREIGN_KEYS, Table, TableSource
 
@@ -60,7 +61,7 @@ def orphan_rows(source: TableSource) -> DataFrame:
         if column == own_key:
             broken = references.join(targets, "missing_id", "anti")
         else:
-            broken = lookup(references, targets, "missing_id", "anti", spread_by="child_id")
+            broken = lookup(references, as_stored(targets), "missing_id", "anti", spread_by="child_id")
         return broken.selectExpr(
             f"'{child.name}' AS child_table", f"'{column}' AS child_column", "child_id", "missing_id"
         )

@@ -18,9 +18,10 @@ from spotbook.conventions import MARKET_CLOSE, MAX_RATE_AGE, USD
 from spotbook.functions import money, times
 from spotbook.functions.documents import constant
 from spotbook.operators.checkpoints import checkpoint
-from spotbook.operators.joins import cluster_by, lookup, reusable, shuffle_partitions
+from spotbook.operators.joins import cluster_by, lookup, shuffle_partitions
 from spotbook.operators.pricing import POSITION_COLUMNS, usd_legs, with_figures
 from spotbook.operators.rates import rates_at_cutoffs
+from spotbook.operators.sizes import reusable
 
 _ONE = 10**8
 # Up to this size, a figure's floating-point estimate is near enough to be corrected in 64 bits.
@@ -49,7 +50,7 @@ def daily_totals(
     closes = times.weekday_count(f"greatest(opened, DATE '{first_day}')", last_day)
     held = reusable(opened.select(*POSITION_COLUMNS, closes.alias("closes")).where("closes > 0"))
     grouped = checkpoint(cluster_by(held, "investor_id", spread_by="position_id"))
-    book = reusable(rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day))
+    book = checkpoint(rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day))
     positions = _with_closing_rates(grouped, book, max_age)
 
     amount, price = "abs(double(position_amount))", "(coalesce(top_rate, 0) + abs(entry_rate))"

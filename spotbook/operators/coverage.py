@@ -9,8 +9,7 @@ from spotbook.conventions import MAX_RATE_AGE, USD
 from spotbook.functions.pairs import base_currency, is_pair, quote_currency
 from spotbook.functions.times import hours_between, instant
 from spotbook.operators.freshness import rate_status
-from spotbook.operators.joins import reusable
-from spotbook.operators.pricing import in_usd, with_usd_leg
+from spotbook.operators.pricing import book_at, in_usd, with_usd_leg
 from spotbook.operators.rates import latest_rates
 
 
@@ -41,7 +40,7 @@ def conversion_table(
     currencies = spot.selectExpr("quote_currency AS currency").union(usd).distinct()
     source = f"if(leg_inverted, '{USD}/' || currency, currency || '/{USD}')"
     return (
-        with_usd_leg(currencies, latest_rates(rates, at), "currency", spread_by="currency")
+        with_usd_leg(currencies, book_at(rates, at), "currency", spread_by="currency")
         .withColumn("at", instant(at))
         .select(
             "currency",
@@ -70,8 +69,8 @@ def implied_rates(
     spot: DataFrame, rates: DataFrame, at: datetime, max_age: timedelta = MAX_RATE_AGE
 ) -> DataFrame:
     """The held symbols without a fresh rate; ``implied_rate`` is null unless both legs are fresh."""
-    book = reusable(latest_rates(rates, at))
-    blocked = held_symbol_status(spot, book, at, max_age).where("status <> 'fresh'")
+    book = book_at(rates, at)
+    blocked = held_symbol_status(spot, book.rows, at, max_age).where("status <> 'fresh'")
     sides = blocked.select(
         "*",
         instant(at).alias("at"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.times import DAY, micros, micros_between
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
-from spotbook.operators.joins import lookup, size_in_bytes
+from spotbook.operators.joins import lookup
 from spotbook.operators.pricing import in_usd
+from spotbook.operators.sizes import FIELD_BYTES, Sized, measured
 
 # Newton's error is about the square of its last step, so this leaves little but rounding error.
 _SETTLED_STEP = 1e-6
@@ -43,23 +44,22 @@ def money_weighted_growth(lines: DataFrame, min_holding: timedelta = DAY) -> Dat
         F.expr("max(days) AS oldest"),
     )
     # Nor can the oldest position alone outgrow the value; this bound keeps every power finite.
-    unsettled = guesses.selectExpr(
+    start = guesses.selectExpr(
         "investor_id",
         "log_value",
         "least(at_mean_age, (log_value - oldest_log_cost) / oldest) AS log_growth",
     )
-    settled, size = [], None
+    settled, unsettled = [], measured(start)
     for _ in range(_MAX_PASSES):
-        terms = lookup(flows, unsettled, "investor_id", spread_by="position_id", table_bytes=size)
-        improved, measured = checkpoint_with(
-            _newton_step(terms), unsettled="count_if(NOT settled)", size=size_in_bytes(unsettled)
-        )
+        terms = lookup(flows, unsettled, "investor_id", spread_by="position_id")
+        improved, measures = checkpoint_with(_newton_step(terms), left="count_if(NOT settled)")
         settled.append(improved.where("settled"))
-        if not measured["unsettled"]:
+        if not measures["left"]:
             return functools.reduce(DataFrame.union, settled).selectExpr(
                 "investor_id", "position_count", "exp(log_growth) AS daily_growth"
             )
-        unsettled, size = improved.where("NOT settled").select(unsettled.columns), measured["size"]
+        rest = improved.where("NOT settled").select(start.columns)
+        unsettled = Sized(rest, measures["left"] * len(rest.columns) * FIELD_BYTES)
     raise ArithmeticError(f"growth rates did not settle within {_MAX_PASSES} passes")
 
 

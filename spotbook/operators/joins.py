@@ -6,18 +6,14 @@ A side is broadcast only after its size was checked against the session's
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
 
-from spotbook.functions.times import slice_start
-from spotbook.operators.checkpoints import checkpoint, checkpoint_with
+from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.sizes import Sized, measured
 
-_FIELD_BYTES = 12
-_DECIMAL_BYTES = 24
 _SHARES_PER_PARTITION = 4
 
 
@@ -26,68 +22,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """True if ``size`` bytes are within the broadcast limit of the frame's session."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
-def size_in_bytes(rows: DataFrame) -> str:
-    """A SQL aggregate that measures the frame, counting the real length of texts and arrays."""
-    row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return f"coalesce(sum({row}), 0)"
-
-
-def _value_bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
-        content = f"octet_length({value})"
-    elif isinstance(kind, ArrayType):
-        element = _value_bytes("element", kind.elementType)
-        content = f"aggregate({value}, 0L, (size, element) -> size + {element})"
-    elif isinstance(kind, StructType):
-        content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
-    else:
-        return str(_DECIMAL_BYTES if isinstance(kind, DecimalType) else _FIELD_BYTES)
-    return f"{_FIELD_BYTES} + coalesce({content}, 0)"
-
-
-def _planned_small(rows: DataFrame) -> bool:
-    """True if the sizes of the files behind the frame already show it to be small."""
-    planned = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return fits_broadcast(rows, int(planned))
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """A frame for several consumers: checkpointed, unless its input is too small to matter."""
-    return rows if _planned_small(rows) else checkpoint(rows)
-
-
 def lookup(
     facts: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Sized,
     on: str | Sequence[str],
     how: str = "inner",
     *,
     spread_by: str,
-    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``facts``, in which any one key may hold most of the rows.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``spread_by`` is a column of the facts
-    that differs among rows of one key, such as their id. A table of unknown size is checkpointed
-    and measured first; pass ``table_bytes`` if that has been done already.
+    that differs among rows of one key, such as their id. A table of unknown size is measured
+    first. If it is too large to broadcast, the facts' keys are read once more to find the hot ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if table_bytes is None:
-        if _planned_small(table):
-            return facts.join(F.broadcast(table), keys, how)
-        table, measured = checkpoint_with(table, size=size_in_bytes(table))
-        table_bytes = measured["size"]
-    if fits_broadcast(table, table_bytes):
-        return facts.join(F.broadcast(table), keys, how)
-
+    table = table if isinstance(table, Sized) else measured(table)
+    if table.fits_broadcast:
+        return facts.join(F.broadcast(table.rows), keys, how)
     salting = _Salting.of(facts, keys, spread_by)
-    return salting.salt(facts).join(salting.copy(table), [*keys, "_salt"], how).drop("_salt")
+    return salting.salt(facts).join(salting.copy(table.rows), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many(
@@ -150,48 +104,3 @@ def upsert(stored: DataFrame, changes: DataFrame, on: str | Sequence[str]) -> Da
     keys = [on] if isinstance(on, str) else list(on)
     untouched = stored.join(changes.select(*keys), keys, "anti")
     return untouched.unionByName(changes.select(*stored.columns))
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """A checkpointed batch of timed rows, measured so that it can be held against a huge table."""
-
-    rows: DataFrame
-    count: int
-    keys: tuple[str, ...]
-    time: str
-    key_bytes: int
-    period: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Self:
-        """Measure a batch in which rows of equal ``keys`` also have an equal ``time``."""
-        rows, measured = checkpoint_with(
-            rows,
-            count="count(*)",
-            key_bytes=size_in_bytes(rows.select(*keys)),
-            first=f"coalesce(min(unix_micros({time})), 0)",
-            last=f"coalesce(max(unix_micros({time})), 0)",
-        )
-        bounds = "timestamp_micros({first}) AND timestamp_micros({last})".format(**measured)
-        period = f"{time} BETWEEN {bounds}"
-        return cls(rows, measured["count"], tuple(keys), time, measured["key_bytes"], period)
-
-    def counterparts(self, stored: DataFrame) -> DataFrame:
-        """The part of a stored table that can share keys with the batch.
-
-        The scan skips what lies outside the batch's period. A small batch then filters by its keys
-        and a large one by its minutes, so the stored table is not shuffled for a few late rows.
-        """
-        nearby = stored.where(self.period)
-        if fits_broadcast(self.rows, self.key_bytes):
-            return nearby.join(F.broadcast(self.rows.select(*self.keys)), list(self.keys), "semi")
-        minute = slice_start(self.time, timedelta(minutes=1)).alias("_minute")
-        minutes = self.rows.select(minute).distinct()
-        found = lookup(nearby.select("*", minute), minutes, "_minute", "semi", spread_by=self.time)
-        return found.drop("_minute")
-
-    def unseen_in(self, stored: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """The batch, or ``rows`` made from it, without the keys that a stored table holds."""
-        rows = self.rows if rows is None else rows
-        return rows.join(self.counterparts(stored), list(self.keys), "anti")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spotbook.conventions import MAX_RATE_AGE, USD
 from spotbook.functions.pairs import base_currency, is_pair, quote_currency
 from spotbook.functions.times import longer_than, utc_day
-from spotbook.operators.joins import lookup, reusable
+from spotbook.operators.joins import lookup
 from spotbook.operators.pricing import usd_quotes
 from spotbook.operators.rates import usable_rates, with_market_rate
 from spotbook.operators.series import as_of_join, with_neighbours
+from spotbook.operators.sizes import reusable
 
 
 def spikes(rates: DataFrame, jump: float = 0.02) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spotbook.conventions import FX_SPOT
 from spotbook.functions import money
 from spotbook.functions.times import utc_day, utc_month
-from spotbook.operators.joins import lookup, reusable
+from spotbook.operators.joins import lookup
 from spotbook.operators.series import running_totals
+from spotbook.operators.sizes import reusable
 from spotbook.sources.tables import FX_POSITIONS, POSITIONS, TableSource
 
 IS_SPOT = f"asset_type = '{FX_SPOT}'"

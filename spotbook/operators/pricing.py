@@ -21,9 +21,10 @@ from spotbook.functions import money
 from spotbook.functions.times import hours_between, instant
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.freshness import rate_status
-from spotbook.operators.joins import lookup, many_to_many, reusable
+from spotbook.operators.joins import lookup, many_to_many
 from spotbook.operators.positions import FX_COLUMNS
 from spotbook.operators.rates import latest_rates, rates_at_instants
+from spotbook.operators.sizes import Sized, measured
 
 VALUATION_KEY = ["investor_id", "valuation_date"]
 
@@ -52,6 +53,11 @@ _OUTCOME = """
          ELSE 'valued' END"""
 
 
+def book_at(rates: DataFrame, at: datetime) -> Sized:
+    """Each symbol's latest usable rate at an instant."""
+    return measured(latest_rates(rates, at))
+
+
 def usd_quotes(rates: DataFrame) -> DataFrame:
     """The rates of ``C/USD`` and ``USD/C``, with ``currency`` C and whether they are ``inverted``."""
     rest = f"length(symbol) - {len(USD) + 1}"
@@ -85,10 +91,10 @@ def usd_legs(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_usd_leg(
-    rows: DataFrame, book: DataFrame, currency: str, by: Sequence[str] = (), *, spread_by: str
+    rows: DataFrame, book: Sized, currency: str, by: Sequence[str] = (), *, spread_by: str
 ) -> DataFrame:
     """Add the leg of the column ``currency``, or nulls if it has none; that of USD itself is 1."""
-    legs = usd_legs(book, by).withColumnRenamed("currency", currency)
+    legs = book.derive(usd_legs(book.rows, by).withColumnRenamed("currency", currency), growth=2)
     usd_itself = {"leg_market_rate": "1", "leg_rate": "1", "leg_inverted": "false"}
     return lookup(rows, legs, [*by, currency], "left", spread_by=spread_by).withColumns(
         {
@@ -103,37 +109,8 @@ def in_usd(amount: str, leg: str = "leg_rate") -> Column:
     return F.expr(f"if(leg_inverted, double({amount}) / {leg}, double({amount}) * {leg})")
 
 
-def with_rates(
-    rows: DataFrame,
-    book: DataFrame,
-    max_age: timedelta | None,
-    by: Sequence[str] = (),
-    *,
-    spread_by: str,
-) -> DataFrame:
-    """Add both rates and their status at ``valuation_date``; ``by`` are the book's further keys."""
-    book = reusable(book)
-    own = book.selectExpr(
-        *by,
-        "symbol",
-        "quoted_at",
-        "rate AS market_rate",
-        f"cast(rate AS {money.STORED}) AS current_rate",
-    )
-    rows = lookup(rows, own, [*by, "symbol"], "left", spread_by=spread_by)
-    statuses = {
-        "rate_status": rate_status("quoted_at", "quoted_at", "valuation_date", max_age),
-        "leg_status": rate_status("leg_inverted", "leg_quoted_at", "valuation_date", max_age),
-    }
-    return (
-        with_usd_leg(rows, book, "quote_currency", by, spread_by=spread_by)
-        .withColumns(statuses)
-        .withColumn("priced", F.expr("rate_status = 'fresh' AND leg_status = 'fresh'"))
-    )
-
-
 def with_figures(rated: DataFrame) -> DataFrame:
-    """Add value and P&L to positions that have been through ``with_rates``."""
+    """Add value and P&L to positions that carry their two rates and ``priced``."""
     prices = {"market_value_usd": "current_rate", "unrealized_pnl_usd": "current_rate - entry_rate"}
     priced = F.col("priced")
     figures = {
@@ -144,10 +121,24 @@ def with_figures(rated: DataFrame) -> DataFrame:
 
 
 def price_lines(
-    spot: DataFrame, book: DataFrame, max_age: timedelta | None, by: Sequence[str] = ()
+    spot: DataFrame, book: Sized, max_age: timedelta | None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn positions into lines; with an age limit they must carry their ``valuation_date``."""
-    return with_figures(with_rates(spot, book, max_age, by, spread_by="position_id"))
+    """Turn positions into lines; ``by`` are the book's keys besides the symbol.
+
+    With an age limit, the positions must carry their ``valuation_date``.
+    """
+    current_rate = f"cast(rate AS {money.STORED}) AS current_rate"
+    own = book.rows.selectExpr(*by, "symbol", "quoted_at", "rate AS market_rate", current_rate)
+    rated = lookup(spot, book.derive(own, 2), [*by, "symbol"], "left", spread_by="position_id")
+    statuses = {
+        "rate_status": rate_status("quoted_at", "quoted_at", "valuation_date", max_age),
+        "leg_status": rate_status("leg_inverted", "leg_quoted_at", "valuation_date", max_age),
+    }
+    return with_figures(
+        with_usd_leg(rated, book, "quote_currency", by, spread_by="position_id")
+        .withColumns(statuses)
+        .withColumn("priced", F.expr("rate_status = 'fresh' AND leg_status = 'fresh'"))
+    )
 
 
 def lines_at(
@@ -155,7 +146,7 @@ def lines_at(
 ) -> DataFrame:
     """One line per position at a single instant."""
     dated = spot.withColumn("valuation_date", instant(at))
-    return price_lines(dated, latest_rates(rates, at), max_age)
+    return price_lines(dated, book_at(rates, at), max_age)
 
 
 def lines_on_request(
@@ -173,7 +164,7 @@ def lines_on_request(
     )
     needed = held.select("valuation_date", needed_symbols())
     book = rates_at_instants(needed, rates, "valuation_date", sparse=True)
-    return price_lines(held, book, max_age, by=["valuation_date"])
+    return price_lines(held, measured(book), max_age, by=["valuation_date"])
 
 
 def portfolio_outcomes(lines: DataFrame) -> DataFrame:
@@ -200,6 +191,7 @@ def valued_portfolios(lines: DataFrame, investors: DataFrame) -> DataFrame:
 
 def valued_lines(lines: DataFrame, investors: DataFrame) -> DataFrame:
     """The lines of ``valued_portfolios``."""
+    lines = checkpoint(lines.select(*LINE_COLUMNS))
     valued = valued_portfolios(lines, investors).select(*VALUATION_KEY)
     return lookup(lines, valued, VALUATION_KEY, "semi", spread_by="position_id")
 

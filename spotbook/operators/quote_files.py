@@ -9,7 +9,9 @@ from spotbook.conventions import MAX_SYMBOL_LENGTH
 from spotbook.functions.documents import constant, finite_number, json_object, json_text, with_parsed
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
 from spotbook.functions.times import micros, micros_between, parse_utc, utc_day, utc_digits
-from spotbook.operators.joins import Arrivals, lookup, reusable
+from spotbook.operators.arrivals import Arrivals
+from spotbook.operators.joins import lookup
+from spotbook.operators.sizes import measured
 
 QUOTE_KEY = ["symbol", "quoted_at"]
 QUOTE_FIELDS = "symbol variant, date string, rate string"
@@ -82,7 +84,7 @@ def files_after_marks(files: DataFrame, rates: DataFrame) -> DataFrame:
     A short list of marks becomes part of the filter, which Spark then applies to the folder's
     listing, so that skipped files are never opened. A longer list is joined instead.
     """
-    marks = reusable(
+    marks = measured(
         rates.groupBy(symbol_key("symbol").alias("_key")).agg(
             utc_digits("max(quoted_at)").alias("_mark")
         )
@@ -91,7 +93,7 @@ def files_after_marks(files: DataFrame, rates: DataFrame) -> DataFrame:
     def is_newer(mark: Column) -> Column:
         return F.coalesce(named_digits("file_name") > mark, F.lit(True))
 
-    listed = marks.take(_MAX_INLINE_MARKS + 1)
+    listed = marks.rows.take(_MAX_INLINE_MARKS + 1)
     if not listed:
         return files
     if len(listed) <= _MAX_INLINE_MARKS:

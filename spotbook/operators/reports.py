@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.money import amount_text, percent_text
 from spotbook.operators.history import latest_headers, with_detail, with_header
-from spotbook.operators.joins import reusable
+from spotbook.operators.sizes import measured
 
 # Layouts of a position's line and of the portfolio summary.
 POSITION_LINE = "%s: Amount %s Entry: %s Current: %s Value: $%s USD P&L: $%s USD (%s)"
@@ -20,7 +20,7 @@ def report_lines(
     The summary has a null ``position_id``. Its P&L covers all lines, also those of positions that
     were deleted since.
     """
-    latest = reusable(latest_headers(headers))
+    latest = measured(latest_headers(headers))
     current = with_header(lines, latest, "investor_id")
     position_text = F.format_string(
         POSITION_LINE,
@@ -45,7 +45,7 @@ def report_lines(
     )
     pnl = current.groupBy("investor_id").agg(F.expr("sum(unrealized_pnl_usd) AS pnl"))
     summaries = (
-        latest.join(pnl, "investor_id", "left")
+        latest.rows.join(pnl, "investor_id", "left")
         .fillna(0, ["pnl"])
         .select("investor_id", summary_text.alias("line"))
     )

@@ -101,8 +101,8 @@ def return_correlations(
     The matrix is computed in tiles of two blocks of symbols each. Only whole series are shuffled,
     never a row per day and two symbols, and a task's share stays the same as symbols are added.
     """
-    series, measured = checkpoint_with(return_series(rates, min_days), symbols="count(*)")
-    blocks = max(1, math.ceil(measured["symbols"] / symbols_per_block))
+    series, measures = checkpoint_with(return_series(rates, min_days), symbols="count(*)")
+    blocks = max(1, math.ceil(measures["symbols"] / symbols_per_block))
     return (
         series.withColumn("block", F.expr(f"pmod(hash(symbol), {blocks})"))
         .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))

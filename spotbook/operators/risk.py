@@ -16,8 +16,7 @@ from spotbook.functions import money
 from spotbook.functions.times import instant, weekdays_before
 from spotbook.operators.freshness import rate_status
 from spotbook.operators.joins import lookup
-from spotbook.operators.pricing import in_usd, with_usd_leg
-from spotbook.operators.rates import latest_rates
+from spotbook.operators.pricing import book_at, in_usd, with_usd_leg
 from spotbook.operators.returns import daily_returns
 
 
@@ -38,7 +37,7 @@ def net_exposures(
     )
     fresh = rate_status("leg_rate", "leg_quoted_at", "at", max_age) == "fresh"
     return (
-        with_usd_leg(net, latest_rates(rates, at), "currency", spread_by="investor_id")
+        with_usd_leg(net, book_at(rates, at), "currency", spread_by="investor_id")
         .withColumn("at", instant(at))
         .select(*net.columns, F.when(fresh, in_usd("net_amount")).alias("net_usd"))
     )

@@ -78,7 +78,7 @@ def value_requested_portfolios(
     """Serve valuation requests by name, each at its own instant, saying why one cannot be met."""
     warehouse = working_copy(spark, folder, *_PRICING_TABLES)
     jobs.value_on_request(warehouse, *read(spark, folder, tables.INVESTOR_REQUESTS), max_age)
-    return warehouse.read(tables.VALUATION_ANSWERS)
+    return warehouse.read(tables.VALUATION_ANSWERS).drop("valuation_date")
 
 
 def save_valuation_history(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:

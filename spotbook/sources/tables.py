@@ -10,10 +10,15 @@ from spotbook.functions import money
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its schema as DDL text and the columns that its folders are split by."""
+    """A table's name, its schema as DDL text and the columns that its folders are split by.
+
+    Where jobs must not append a row twice, ``key`` identifies it. The key's first column is a time,
+    so that new rows need only be compared with the stored ones of their period.
+    """
 
     name: str
     schema: str
+    key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     wide_amounts: bool = False
 
@@ -82,6 +87,7 @@ VALUATION_HEADERS = Table(
     "portfolio_valuations",
     """id bigint, investor_id bigint, valuation_date timestamp, total_value_usd decimal(20,8),
     created_at timestamp""",
+    key=("valuation_date", "investor_id"),
     wide_amounts=True,
 )
 VALUATION_LINES = Table(
@@ -109,43 +115,56 @@ FOREIGN_KEYS = (
     (VALUATION_DETAILS, "position_valuation_id", VALUATION_LINES),
 )
 
+_RESPONSE_KEY = ("received_at", "response_id")
+_RECORD_KEY = ("received_at", "request_id")
+_COMMAND_KEY = ("requested_at", "request_id")
+
 # What jobs set aside, always with the reason.
 
 FAILED_RESPONSES = Table(
     "failed_responses",
     """response_id bigint, profile_name string, pair string, received_at timestamp,
     http_status int, status string, message string""",
+    key=_RESPONSE_KEY,
 )
 UNREADABLE_PROFILES = Table("unreadable_profiles", "profile_name string, base_rates_json string")
 LATE_QUOTES = Table("late_quotes", f"{RATES.schema}, file_name string, landed_at timestamp")
 QUARANTINED_FILES = Table(
-    "quarantined_files", "file_name string, landed_at timestamp, body string, reason string"
+    "quarantined_files",
+    "file_name string, landed_at timestamp, body string, checksum bigint, reason string",
+    key=("landed_at", "file_name", "checksum"),
 )
 REJECTED_POSITION_REQUESTS = Table(
-    "rejected_position_requests", f"{POSITION_REQUESTS.schema}, reasons array<string>"
+    "rejected_position_requests",
+    f"{POSITION_REQUESTS.schema}, reasons array<string>",
+    key=_RECORD_KEY,
 )
 REJECTED_INVESTOR_REQUESTS = Table(
-    "rejected_investor_requests", f"{INVESTOR_REQUESTS.schema}, reason string"
+    "rejected_investor_requests", f"{INVESTOR_REQUESTS.schema}, reason string", key=_COMMAND_KEY
 )
 REFUSED_VALUATIONS = Table(
     "refused_valuations",
     """investor_id bigint, valuation_date timestamp, reason string, subject string,
     position_count bigint, quoted_at timestamp, hours_old double""",
+    key=(*VALUATION_HEADERS.key, "reason", "subject"),
 )
 
 # Ledgers of work done, by which a rerun knows what to leave out.
 
 LANDED_RESPONSES = Table("landed_responses", "symbol string, quoted_at timestamp, revision bigint")
-BOOKED_REQUESTS = Table("booked_requests", "request_id bigint, position_id bigint")
-APPLIED_AMENDMENTS = Table(
-    "applied_amendments", "request_id bigint, position_id bigint, received_at timestamp"
+BOOKED_REQUESTS = Table(
+    "booked_requests", "position_id bigint, request_id bigint, received_at timestamp", _RECORD_KEY
+)
+APPLIED_AMENDMENTS = Table("applied_amendments", BOOKED_REQUESTS.schema)
+APPLIED_CLEARS = Table("applied_clears", INVESTOR_REQUESTS.schema, key=_COMMAND_KEY)
+APPLIED_RENAMES = Table(
+    "applied_renames", f"{INVESTOR_REQUESTS.schema}, investor_id bigint", key=_COMMAND_KEY
 )
-APPLIED_CLEARS = Table("applied_clears", INVESTOR_REQUESTS.schema)
-APPLIED_RENAMES = Table("applied_renames", f"{INVESTOR_REQUESTS.schema}, investor_id bigint")
 VALUATION_ANSWERS = Table(
     "valuation_answers",
-    """request_id bigint, investor_id bigint, status string, total_value_usd decimal(38,8),
-    total_pnl_usd decimal(38,8)""",
+    """request_id bigint, investor_id bigint, valuation_date timestamp, status string,
+    total_value_usd decimal(38,8), total_pnl_usd decimal(38,8)""",
+    key=("valuation_date", "request_id"),
 )
 
 # Derived tables that batch and streaming jobs keep current.

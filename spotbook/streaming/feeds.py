@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spotbook.jobs.common import unseen
 from spotbook.jobs.fetch import newer_revisions
+from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint
-from spotbook.operators.joins import Arrivals
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import (
     BURST_GAP,
@@ -43,12 +44,12 @@ def start_landing(
     """
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
-        parsed = Arrivals.of(parse_responses(batch), ["response_id"], "received_at")
-        quotes = Arrivals.of(response_quotes(parsed.rows), QUOTE_KEY, "quoted_at")
+        parsed = checkpoint(parse_responses(batch))
+        quotes = Arrivals.of(response_quotes(parsed), QUOTE_KEY, "quoted_at")
         landed = quotes.counterparts(transaction.read(tables.LANDED_RESPONSES))
         fresh = checkpoint(newer_revisions(quotes.rows, landed))
-        failed = parsed.rows.where("status <> 'quote'").distinct()
-        failed = parsed.unseen_in(transaction.read(tables.FAILED_RESPONSES), failed)
+        failed = parsed.where("status <> 'quote'").distinct()
+        failed = unseen(transaction, tables.FAILED_RESPONSES, failed)
 
         landing.add_bundle(fresh, "stream")
         transaction.append(tables.LANDED_RESPONSES, fresh)
@@ -95,8 +96,7 @@ def start_error_bursts(
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
         turned_away = classify_responses(batch).where("turned_away")
-        arrivals = Arrivals.of(turned_away, ["response_id"], "received_at")
-        errors = arrivals.unseen_in(transaction.read(tables.FEED_ERRORS))
+        errors = checkpoint(unseen(transaction, tables.FEED_ERRORS, turned_away))
         spans = checkpoint(error_spans(errors, transaction.read(tables.FEED_ERROR_SPANS), gap))
         transaction.append(tables.FEED_ERRORS, errors)
         transaction.replace(tables.FEED_ERROR_SPANS, spans)

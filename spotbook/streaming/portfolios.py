@@ -13,6 +13,7 @@ from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import lookup, upsert
 from spotbook.operators.positions import read_spot_positions
 from spotbook.operators.rates import latest_rates
+from spotbook.operators.sizes import measured
 from spotbook.sources.tables import (
     HOLDINGS,
     INVESTORS,
@@ -57,7 +58,7 @@ def _portfolios_using(spot: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _marked(spot: DataFrame, marks: DataFrame) -> DataFrame:
     return (
-        pricing.price_lines(spot, marks, max_age=None)
+        pricing.price_lines(spot, measured(marks), max_age=None)
         .groupBy("investor_id")
         .agg(
             money.total("market_value_usd").alias("total_value_usd"),

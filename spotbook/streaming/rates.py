@@ -79,11 +79,11 @@ def start_stale_rate_alerts(
     )
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
-        spans, measured = checkpoint_with(
+        spans, measures = checkpoint_with(
             quoted_spans(batch, max_age, transaction.read(QUOTED_SPANS)),
             clock="coalesce(max(unix_micros(last_at)), 0)",
         )
-        alerts = silences(spans, F.timestamp_micros(F.lit(measured["clock"])), max_age).selectExpr(
+        alerts = silences(spans, F.timestamp_micros(F.lit(measures["clock"])), max_age).selectExpr(
             "symbol", "stale_from AS alert_at", "stale_until AS cleared_at"
         )
         transaction.replace(QUOTED_SPANS, spans)

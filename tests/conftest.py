@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tables are tiny, so the optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(scratch / "shared"),

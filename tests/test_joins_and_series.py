@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.ids import number_rows
-from spotbook.operators.joins import Arrivals, cluster_by, lookup, many_to_many
+from spotbook.operators.joins import cluster_by, lookup, many_to_many
 from spotbook.operators.series import as_of_join, running_totals, with_neighbours
 from spotbook.plans.rates import daily_rate_bars, recent_rates_per_pair
 from tests.support import frame, plan_of, rows_of

@@ -173,6 +173,7 @@ def test_a_load_replaces_spot_positions_only_and_can_be_repeated(book):
 
 def test_a_late_amendment_does_not_undo_a_newer_one(book):
     requests = records(book, record(5, "Cy", "50", 6), record(6, "Cy", "x", 6), record(7, "", "1", 7))
+    positions.amend_positions(book, records(book, record(3, "Cy", "30", 6)))
     positions.amend_positions(book, requests)
     amended = rows_of(book.read(POSITIONS))
     positions.amend_positions(book, requests.union(records(book, record(4, "Cy", "40", 6))))
