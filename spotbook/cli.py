@@ -101,6 +101,10 @@ class Run:
     def _every(self) -> timedelta | None:
         return None if self.arguments.every is None else timedelta(seconds=self.arguments.every)
 
+    @property
+    def _stream_name(self) -> str:
+        return f"{self.arguments.command}.{self.arguments.profile}"
+
     def init(self) -> None:
         """Start the warehouse from exported tables, which stay where they are."""
         export = Dataset(self._spark, self.arguments.folder)
@@ -112,7 +116,8 @@ class Run:
 
     def poll(self) -> RowCounts:
         """Ask the rate service for a profile's tickers and land the quotes."""
-        service, profiles = self.config.require("rate_service"), self._profile()
+        service = self.config.require("rate_service")
+        profiles = self._of_profile(self._inputs.read(tables.FEED_PROFILES))
         while True:
             written = fetch.poll_service(self._warehouse, profiles, service, self._landing)
             if self._every is None:
@@ -121,7 +126,8 @@ class Run:
 
     def land(self) -> RowCounts:
         """Land the quotes among a profile's logged responses."""
-        return fetch.land_responses(self._warehouse, self._profile(FEED_RESPONSES), self._landing)
+        responses = self._of_profile(self._inputs.read(FEED_RESPONSES))
+        return fetch.land_responses(self._warehouse, responses, self._landing)
 
     def land_daily(self) -> RowCounts:
         """Land a daily series per pair, compounded from its base rate."""
@@ -171,10 +177,10 @@ class Run:
 
     def stream_land(self) -> None:
         """Land a profile's quotes as its responses arrive."""
-        responses = self._inputs.watch(FEED_RESPONSES)
-        own = responses.where(responses.profile_name == self.arguments.profile)
-        name = f"landing.{self.arguments.profile}"
-        feeds.start_landing(self._warehouse, own, self._landing, self._every, name).awaitTermination()
+        responses = self._of_profile(self._inputs.watch(FEED_RESPONSES))
+        feeds.start_landing(
+            self._warehouse, responses, self._landing, self._every, self._stream_name
+        ).awaitTermination()
 
     def table_job(self) -> RowCounts:
         """One of ``_TABLE_JOBS``."""
@@ -189,10 +195,9 @@ class Run:
     def landing_stream(self) -> None:
         """One of ``_LANDING_STREAMS``."""
         start = _LANDING_STREAMS[self.arguments.command]
-        start(self._warehouse, self._landing, self._every).awaitTermination()
+        start(self._warehouse, self._landing, self._every, self._stream_name).awaitTermination()
 
-    def _profile(self, table: tables.Table = tables.FEED_PROFILES) -> DataFrame:
-        rows = self._inputs.read(table)
+    def _of_profile(self, rows: DataFrame) -> DataFrame:
         return rows.where(rows.profile_name == self.arguments.profile)
 
     def _deliver(self, result: DataFrame) -> None:

@@ -54,12 +54,17 @@ def hourly_volatilities(levels: DataFrame, min_moves: int = 10) -> DataFrame:
 def score_quotes(quotes: DataFrame, rates: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Add ``expected_rate``, ``score`` (in standard deviations), ``verdict`` and ``anomalous``.
 
-    The verdict is ``unusable_rate``, ``too_little_history``, ``outlier`` or ``normal``. A quote is
-    compared with earlier hours only, so it cannot vouch for itself if it is stored already.
+    The quotes should be distinct. The verdict is ``unusable_rate``, ``too_little_history``,
+    ``outlier`` or ``normal``. A quote is compared with earlier hours only, so it cannot vouch for
+    itself if it is stored already.
     """
     levels = checkpoint(hourly_levels(rates))
+    by_hour = quotes.withColumn("hour", slice_start("quoted_at", HOUR))
+    hours = by_hour.select("symbol", "hour").distinct()
     known = levels.select("symbol", "known_at", "level", "level_at")
-    placed = as_of_join(quotes, known, "symbol", at="quoted_at", stamp="known_at")
+    expectations = as_of_join(hours, known, "symbol", at="hour", stamp="known_at").join(
+        hourly_volatilities(levels), "symbol"
+    )
     move = _hourly_move(f"if({USABLE_RATE}, ln(rate), NULL)", "quoted_at")
     verdict = f"""
         CASE WHEN ({USABLE_RATE}) IS NOT TRUE THEN 'unusable_rate'
@@ -67,7 +72,7 @@ def score_quotes(quotes: DataFrame, rates: DataFrame, threshold: float = 6.0) ->
              WHEN score > {threshold} THEN 'outlier'
              ELSE 'normal' END"""
     return (
-        lookup(placed, hourly_volatilities(levels), "symbol", "left", spread_by="quoted_at")
+        lookup(by_hour, expectations, ["symbol", "hour"], "left", spread_by="quoted_at, rate")
         .select(
             *quotes.columns,
             F.exp("level").alias("expected_rate"),

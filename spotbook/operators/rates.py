@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.pairs import base_currency, quote_currency, symbol_key
 from spotbook.functions.times import cutoff_day, day_at, instant, utc_digits
+from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import lookup
 from spotbook.operators.series import as_of_join, per_weekday
 
@@ -35,7 +36,7 @@ def rates_at_instants(
     wanted: DataFrame, rates: DataFrame, at: str, sparse: bool = False
 ) -> DataFrame:
     """The latest usable rate for each distinct ``symbol`` and instant ``at`` that has one."""
-    probes = wanted.select("symbol", at).distinct()
+    probes = checkpoint(wanted.select("symbol", at).distinct())
     series = usable_rates(rates)
     found = as_of_join(probes, series, "symbol", at=at, stamp="quoted_at", sparse=sparse)
     return found.where("rate IS NOT NULL")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.documents import finite_number, json_object, with_parsed
 from spotbook.functions.pairs import is_pair
-from spotbook.functions.times import HOUR, longer_than, micros_between, slice_start, utc_day
+from spotbook.functions.times import longer_than, micros_between, slice_start, utc_day
+from spotbook.operators.series import balanced_slices
 
 # Keys in the service's JSON answers: the quote, the rate inside it, and the two kinds of notice.
 QUOTE_KEY = "Realtime Currency Exchange Rate"
@@ -71,22 +72,22 @@ def response_quotes(parsed: DataFrame) -> DataFrame:
 def daily_feed_health(responses: DataFrame) -> DataFrame:
     """Calls, quotes, HTTP errors and the longest wait between quotes per profile, pair and day.
 
-    Waits are measured inside each hour first and then between the hours, so that no task has to
-    sort a busy pair's whole day.
+    Waits are measured inside slices of time first and then between the slices, so that no task has
+    to sort a busy pair's whole day.
     """
-    feed = "profile_name, pair"
-    previous_quote = f"lag(quoted_at) OVER (PARTITION BY {feed}, hour ORDER BY quoted_at)"
-    previous_hour = f"lag(last_at) OVER (PARTITION BY {feed}, day ORDER BY first_at)"
-    hours = (
+    feed_day = "profile_name, pair, day"
+    previous_quote = f"lag(quoted_at) OVER (PARTITION BY slice, {feed_day} ORDER BY quoted_at)"
+    previous_slice = f"lag(last_at) OVER (PARTITION BY {feed_day} ORDER BY first_at)"
+    times = {
+        "day": utc_day("received_at"),
+        "slice": balanced_slices(responses, "received_at")("received_at"),
+        "quoted_at": F.expr("if(status = 'quote', received_at, NULL)"),
+    }
+    slices = (
         classify_responses(responses)
-        .withColumns(
-            {
-                "hour": slice_start("received_at", HOUR),
-                "quoted_at": F.expr("if(status = 'quote', received_at, NULL)"),
-            }
-        )
+        .withColumns(times)
         .withColumn("wait", micros_between(previous_quote, "quoted_at"))
-        .groupBy("profile_name", "pair", "hour")
+        .groupBy("slice", "profile_name", "pair", "day")
         .agg(
             F.expr("count(*) AS responses"),
             F.expr("count(quoted_at) AS quotes"),
@@ -97,8 +98,7 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
         )
     )
     return (
-        hours.withColumn("day", utc_day("hour"))
-        .withColumn("wait_before", micros_between(previous_hour, "first_at"))
+        slices.withColumn("wait_before", micros_between(previous_slice, "first_at"))
         .groupBy("profile_name", "pair", "day")
         .agg(
             F.expr("sum(responses) AS response_count"),

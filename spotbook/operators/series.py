@@ -5,17 +5,19 @@ is cut into slices, what crosses the slices' edges is worked out on one summary
 the windows over the rows themselves are partitioned by key and slice.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.functions.times import HOUR, is_weekday, slice_start
+from spotbook.functions.times import is_weekday
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import lookup, shuffle_partitions
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Slices are 2 ** bits microseconds wide: from 19 hours down to 4 milliseconds.
+_SLICE_BITS = (36, 30, 24, 18, 12)
+
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _NEIGHBOURS = {"previous": ("lag", "max_by"), "next": ("lead", "min_by")}
 
 
@@ -25,30 +27,50 @@ def per_weekday(rows: DataFrame, first: str, last: str) -> DataFrame:
     return rows.withColumn("day", days).where(is_weekday("day"))
 
 
+def balanced_slices(rows: DataFrame, stamp: str) -> Callable[[str], Column]:
+    """Cut time so that no slice holds more than one task's share of the rows.
+
+    The result maps a timestamp column to the start of its slice, in microseconds. Slices that are
+    too full are cut finer, again and again if need be; there are fewer of them than partitions.
+    """
+    crowded_at: dict[int, list[int]] = {}
+
+    def slice_of(timestamp: str) -> Column:
+        starts = {bits: f"(unix_micros({timestamp}) & {-(2**bits)})" for bits in _SLICE_BITS}
+        uncut = [
+            f"if({starts[bits]} IN ({', '.join(map(str, crowded))}), NULL, {starts[bits]})"
+            for bits, crowded in crowded_at.items()
+        ]
+        return F.expr(f"coalesce({', '.join([*uncut, starts[_SLICE_BITS[len(uncut)]]])})")
+
+    for bits in _SLICE_BITS[:-1]:
+        counts = rows.dropna(subset=[stamp]).groupBy(slice_of(stamp).alias("start")).count()
+        share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+        too_full = F.col("count") > F.greatest(share, F.lit(2 ** _SLICE_BITS[-1]))
+        if not (crowded := counts.where(too_full).collect()):
+            break
+        crowded_at[bits] = [row.start for row in crowded]
+    return slice_of
+
+
 def _per_slice(key: str) -> str:
     """Spark sorts fastest when the first column decides most comparisons, as this hash does."""
     return f"PARTITION BY xxhash64({key}, _slice), {key}, _slice"
 
 
 def as_of_join(
-    probes: DataFrame,
-    series: DataFrame,
-    key: str,
-    *,
-    at: str,
-    stamp: str,
-    width: timedelta = HOUR,
-    sparse: bool = False,
+    probes: DataFrame, series: DataFrame, key: str, *, at: str, stamp: str, sparse: bool = False
 ) -> DataFrame:
     """Give each probe the columns of its key's latest series row with ``stamp`` <= ``at``.
 
-    They are null where there is no such row. ``(key, stamp)`` must identify a series row, and the
-    series must hold no nulls. Set ``sparse`` if the probes cover little of the series' time: rows
-    outside the probed slices are then only aggregated, not shuffled.
+    They are null where there is no such row. Key and time must identify a row on either side, and
+    the series must hold no nulls. Set ``sparse`` if the probes cover little of the series' time:
+    rows outside the probed slices are then only aggregated, not shuffled.
     """
     carried = [name for name in series.columns if name != key]
-    known = series.withColumn("_slice", slice_start(stamp, width))
-    asked = probes.withColumns({"_slice": slice_start(at, width), "_probe": F.lit(True)})
+    slice_of = balanced_slices(series.select(stamp).union(probes.select(at)), stamp)
+    known = series.withColumn("_slice", slice_of(stamp))
+    asked = probes.withColumns({"_slice": slice_of(at), "_probe": F.lit(True)})
 
     def filled(window: str) -> dict:
         return {name: F.expr(f"last({name}, true) OVER ({window})") for name in carried}
@@ -57,7 +79,7 @@ def as_of_join(
         known.unionByName(asked.select(key, "_slice"), allowMissingColumns=True)
         .groupBy(key, "_slice")
         .agg(*(F.expr(f"max_by({name}, {stamp}) AS {name}") for name in carried))
-        .withColumns(filled(f"PARTITION BY {key} ORDER BY _slice {_EARLIER_ROWS}"))
+        .withColumns(filled(f"PARTITION BY {key} ORDER BY _slice {EARLIER_ROWS}"))
     )
     if sparse:
         known = lookup(known, asked.select("_slice").distinct(), "_slice", "semi", spread_by=stamp)
@@ -78,7 +100,6 @@ def with_neighbours(
     stamp: str,
     values: Sequence[str],
     sides: Sequence[str] = ("previous", "next"),
-    width: timedelta = HOUR,
 ) -> DataFrame:
     """Add ``previous_<name>`` and ``next_<name>`` for the stamp and the values of adjacent rows.
 
@@ -86,7 +107,7 @@ def with_neighbours(
     either side as a guest, so a neighbour may be any time away.
     """
     carried = [stamp, *values]
-    sliced = series.withColumn("_slice", slice_start(stamp, width))
+    sliced = series.withColumn("_slice", balanced_slices(series, stamp)(stamp))
     edges = sliced.groupBy(key, "_slice").agg(
         *(
             F.expr(f"{_NEIGHBOURS[side][1]}({name}, {stamp}) AS {side}_{name}")
@@ -136,7 +157,7 @@ def running_totals(
     block_totals = blocks.groupBy(*keys, "_block").agg(
         *(F.expr(f"sum({source}) AS _{name}") for name, source in totals.items())
     )
-    earlier = f"PARTITION BY {key_list} ORDER BY _block {_EARLIER_ROWS}"
+    earlier = f"PARTITION BY {key_list} ORDER BY _block {EARLIER_ROWS}"
     carried_in = {
         name: F.expr(f"cast(sum({name}) OVER ({earlier}) AS {kind})")
         for name, kind in block_totals.dtypes[-len(totals) :]

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotbook.models.anomalies import score_quotes
 from spotbook.models.factors import return_factors
@@ -40,6 +41,9 @@ def segment_investors(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_anomalous_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Score each landed quote against its pair's usual behaviour before a valuation can use it."""
-    quotes = valid_quotes(*read(spark, folder, QUOTE_FILES))
-    quotes = checkpoint(quotes.select("file_name", "landed_at", "symbol", "quoted_at", "rate"))
-    return score_quotes(quotes, read_rates(spark, folder))
+    quotes = (
+        valid_quotes(*read(spark, folder, QUOTE_FILES))
+        .groupBy("symbol", "quoted_at", "rate")
+        .agg(F.expr("count(*) AS file_count"), F.expr("min(landed_at) AS first_landed_at"))
+    )
+    return score_quotes(checkpoint(quotes), read_rates(spark, folder))

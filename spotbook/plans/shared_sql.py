@@ -114,7 +114,13 @@ VALID_REQUESTS = r"""valid_requests AS (
       AND r.entry_rate SIMILAR TO '[+-]?0*\d{1,12}(\.\d{1,8}0*)?')"""
 
 # Prices the positions in ``held``, each at its ``valuation_date``, from the rates in ``usable``.
-PRICING = f"""rated AS (
+PRICING = f"""needed AS (
+    SELECT DISTINCT valuation_date AS instant,
+           unnest([symbol, quote_currency || '/USD', 'USD/' || quote_currency]) AS pair
+    FROM held),
+book AS MATERIALIZED (
+    SELECT * FROM needed ASOF JOIN usable ON symbol = pair AND quoted_at <= instant),
+rated AS (
     SELECT h.*, own.quoted_at, own.rate AS market_rate,
            own.rate::VARCHAR::DECIMAL(20,8) AS current_rate,
            h.quote_currency <> 'USD' AND direct.rate IS NULL AS inverted,
@@ -123,11 +129,11 @@ PRICING = f"""rated AS (
            if(h.quote_currency = 'USD', NULL, coalesce(direct.quoted_at, inverse.quoted_at))
                AS leg_quoted_at
     FROM held h
-    ASOF LEFT JOIN usable own ON own.symbol = h.symbol AND own.quoted_at <= valuation_date
-    ASOF LEFT JOIN usable direct
-        ON direct.symbol = h.quote_currency || '/USD' AND direct.quoted_at <= valuation_date
-    ASOF LEFT JOIN usable inverse
-        ON inverse.symbol = 'USD/' || h.quote_currency AND inverse.quoted_at <= valuation_date),
+    LEFT JOIN book own ON own.pair = h.symbol AND own.instant = valuation_date
+    LEFT JOIN book direct
+        ON direct.pair = h.quote_currency || '/USD' AND direct.instant = valuation_date
+    LEFT JOIN book inverse
+        ON inverse.pair = 'USD/' || h.quote_currency AND inverse.instant = valuation_date),
 lines AS (
     SELECT *,
         CASE WHEN current_rate IS NULL THEN 'missing_rate'

@@ -2,5 +2,6 @@
 
 Each ``start_*`` function returns the running query. With an interval ``every`` it runs until it is
 stopped; without one it works through what has arrived and ends. Started again on the same
-warehouse, it resumes where it stopped.
+warehouse, it resumes where it stopped. To run one kind of stream on several sources, give each its
+own ``name``.
 """

@@ -1,14 +1,17 @@
 """Streams of landed quote files."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotbook.functions.times import micros, micros_between
 from spotbook.jobs.ingest import stage_new_rates
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.quote_files import LATE_AFTER, QUOTE_KEY, first_landed_per_key, valid_quotes
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import LATE_QUOTES, TIMELY_QUOTES
@@ -16,10 +19,12 @@ from spotbook.sources.warehouse import Transaction, Warehouse
 from spotbook.streaming.runner import start_stream
 
 _WATERMARK_SLACK = timedelta(minutes=1)
+_IDENTITY = [*QUOTE_KEY, "late_file"]
+_CARRIED = ["rate", "file_name", "landed_at"]
 
 
 def start_ingest(
-    warehouse: Warehouse, landing: Landing, every: timedelta | None = None
+    warehouse: Warehouse, landing: Landing, every: timedelta | None = None, name: str = "ingest"
 ) -> StreamingQuery:
     """Append each unseen quote to the rates table, from the first file that brings it.
 
@@ -29,13 +34,14 @@ def start_ingest(
     def stage(transaction: Transaction, files: DataFrame) -> None:
         stage_new_rates(transaction, files, first_landed_per_key)
 
-    return start_stream(warehouse, "ingest", landing.watch(warehouse.spark), stage, every)
+    return start_stream(warehouse, name, landing.watch(warehouse.spark), stage, every)
 
 
 def start_dedupe(
     warehouse: Warehouse,
     landing: Landing,
     every: timedelta | None = None,
+    name: str = "dedupe",
     late_after: timedelta = LATE_AFTER,
 ) -> StreamingQuery:
     """Pass each timely quote on once, and set aside those that land far from their own time.
@@ -44,19 +50,27 @@ def start_dedupe(
     watermark, one delay behind, is one delay past the first copy, which is just long enough.
     """
     late = F.abs(micros_between("quoted_at", "landed_at")) > micros(late_after)
-    delay = f"{(late_after + _WATERMARK_SLACK).total_seconds()} seconds"
-    quotes = (
-        valid_quotes(landing.watch(warehouse.spark))
-        .select(*QUOTE_KEY, "rate", "file_name", "landed_at")
-        # A late file is its own key, so it neither hides a timely copy nor is hidden by one.
-        .withColumn("late_file", F.when(late, F.struct("file_name", "landed_at", "rate")))
-        .withWatermark("landed_at", delay)
-        .dropDuplicatesWithinWatermark([*QUOTE_KEY, "late_file"])
+    # A late file is its own key, so it neither hides a timely copy nor is hidden by one.
+    late_file = F.when(late, F.xxhash64("file_name", "landed_at", "rate")).alias("late_file")
+    quotes = valid_quotes(landing.watch(warehouse.spark)).select(*QUOTE_KEY, late_file, *_CARRIED)
+    once = (
+        quotes.mapInArrow(_drop_nearby_copies, quotes.schema)
+        .withWatermark("landed_at", f"{(late_after + _WATERMARK_SLACK).total_seconds()} seconds")
+        .dropDuplicatesWithinWatermark(_IDENTITY)
     )
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        transaction.append(TIMELY_QUOTES, batch.where("late_file IS NULL"))
-        transaction.append(LATE_QUOTES, batch.where("late_file IS NOT NULL"))
+        batch, measures = checkpoint_with(batch, count="count(*)")
+        if measures["count"]:
+            transaction.append(TIMELY_QUOTES, batch.where("late_file IS NULL"))
+            transaction.append(LATE_QUOTES, batch.where("late_file IS NOT NULL"))
 
-    return start_stream(warehouse, "dedupe", quotes, stage, every)
+    return start_stream(warehouse, name, once, stage, every)
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark shuffles a stream before it drops copies, so a flood of them would swamp one task."""
+    for batch in batches:
+        places = pa.table(batch).append_column("place", pa.array(np.arange(len(batch))))
+        firsts = places.group_by(_IDENTITY, use_threads=False).aggregate([("place", "min")])
+        yield batch.take(firsts["place_min"].combine_chunks())

@@ -110,11 +110,15 @@ def test_neighbours_equal_a_window_over_the_whole_key(spark):
     assert rows_of(found, "value", "previous_value", "next_value") == rows_of(expected)
 
 
-def test_one_long_series_is_spread_over_tasks(wide_spark):
-    series = wide_spark.range(9000).selectExpr("'a' AS key", "timestamp_seconds(id * 99) AS t", "id")
-    probes = series.selectExpr("key", "t AS at")
-    assert largest_share(with_neighbours(series, "key", stamp="t", values=["id"])) < 3 / PARTITIONS
-    assert largest_share(as_of_join(probes, series, "key", at="at", stamp="t")) < 3 / PARTITIONS
+@pytest.mark.parametrize("micros", ["id * 99000000", "if(id % 2 = 0, id, id * 99000000)"])
+def test_one_long_series_is_spread_over_tasks_even_if_it_comes_in_a_burst(wide_spark, micros):
+    series = wide_spark.range(90_000).selectExpr("0 AS key", f"timestamp_micros({micros}) AS t", "id")
+    linked = with_neighbours(series, "key", stamp="t", values=["id"])
+    found = as_of_join(series.selectExpr("key", "t AS at"), series, "key", at="at", stamp="t")
+    assert max(largest_share(linked), largest_share(found)) < 3 / PARTITIONS
+    assert found.where("t = at").count() == 90_000
+    expected = series.selectExpr("id", "lag(id) OVER (PARTITION BY key ORDER BY t)")
+    assert linked.select("id", "previous_id").exceptAll(expected).isEmpty()
 
 
 def test_running_totals_equal_a_window_over_the_whole_key(wide_spark):
