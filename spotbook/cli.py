@@ -55,7 +55,7 @@ _ARGUMENTS = {
     "table": {"choices": tables.BY_NAME, "metavar": "table"},
     "query": {"choices": QUERIES, "metavar": "query"},
     "statement": {"help": "Spark SQL"},
-    "--at": {"type": datetime.fromisoformat, "help": "the instant, in UTC by default (default: now)"},
+    "--at": {"type": datetime.fromisoformat, "help": "in UTC unless it has a zone (default: now)"},
     "--max-age-hours": {"type": float, "default": MAX_RATE_AGE / HOUR},
     "--weekday-hours": {"action": "store_true", "help": "let no rate age over the weekend"},
     "--investor": {"help": "value only the investor with exactly this name"},
@@ -114,6 +114,10 @@ class Run:
         """Start the warehouse from the tables of the database."""
         return maintenance.import_database(self._warehouse, self.config.require("database"))
 
+    def export(self) -> None:
+        """Write the warehouse's books to a folder that the ready-made queries can read."""
+        maintenance.export_tables(self._warehouse, Dataset(self._spark, self.arguments.path))
+
     def poll(self) -> RowCounts:
         """Ask the rate service for a profile's tickers and land the quotes."""
         service = self.config.require("rate_service")
@@ -212,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--config", help="the JSON configuration file")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(method: Callable, *arguments: str, name: str = "", about: Callable | None = None) -> None:
+    def add(method: Callable, *arguments: str, name: str = "", about: Callable | None = None):
         summary = (about or method).__doc__.splitlines()[0].replace("``", "")
         name = name or method.__name__.replace("_", "-")
         command = commands.add_parser(name, help=summary, description=summary)
@@ -223,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     timing = ("--at", "--max-age-hours", "--weekday-hours")
     add(Run.init, "folder")
     add(Run.import_database)
+    add(Run.export, "path")
     add(Run.poll, "profile", "--every")
     add(Run.land, "profile")
     add(Run.land_daily, "profile")

@@ -32,7 +32,7 @@ class Config:
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
-        """Read a file, taking ``${NAME}`` from the environment so that secrets can stay out of it."""
+        """Read a file; ``${NAME}`` comes from the environment, so secrets can stay out of it."""
         try:
             parts = json.loads(Path(path).read_text(), object_hook=_with_environment)
             parts["landings"] = {

@@ -55,7 +55,7 @@ def stage_new_rates(
 
 
 def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:
-    """Parse files once, add the invalid ones to the quarantine, and return all with their status."""
+    """Parse files once, quarantine the invalid ones, and return all with their status."""
     only_bad_bodies = F.expr("if(status = 'ok', NULL, body)")
     parsed = parse_quote_files(files.select("file_name", "landed_at", "body"))
     arrivals = Arrivals.of(parsed.withColumn("body", only_bad_bodies), QUOTE_KEY, "quoted_at")

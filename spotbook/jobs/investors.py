@@ -30,9 +30,9 @@ def open_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
 
 
 def stage_new_investors(transaction: Transaction, requests: DataFrame, time: str) -> DataFrame:
-    """Add an investor for each unknown ``investor_name``, dated by its first request; return them."""
+    """Add and return an investor for each unknown ``investor_name``, dated by its first request."""
     newcomers = (
-        requests.groupBy(F.expr("investor_name AS full_name"))
+        requests.groupBy(F.col("investor_name").alias("full_name"))
         .agg(F.min(time).alias("created_at"), F.min(time).alias("updated_at"))
         .join(transaction.read(INVESTORS), "full_name", "anti")
     )

@@ -1,8 +1,11 @@
-"""Filling a warehouse from a database, and keeping its folders few."""
+"""Filling a warehouse from a database, exporting it, and keeping its folders few."""
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 from spotbook.sources.database import Database
+from spotbook.sources.dataset import Dataset
 from spotbook.sources.tables import BOOK_TABLES, Table
 from spotbook.sources.warehouse import RowCounts, Warehouse
 
@@ -18,6 +21,15 @@ def import_database(
     return transaction.commit()
 
 
+def export_tables(
+    warehouse: Warehouse, target: Dataset, tables: Iterable[Table] = BOOK_TABLES
+) -> None:
+    """Write tables, all of one version, to a new export that the ready-made queries can read."""
+    snapshot = warehouse.snapshot()
+    for table in tables:
+        snapshot.read(table).to(StructType.fromDDL(table.schema)).write.parquet(target.path(table))
+
+
 def compact(warehouse: Warehouse, table: Table) -> RowCounts:
     """Merge the folders that many runs or batches have added to a table into one."""
     transaction = warehouse.begin()

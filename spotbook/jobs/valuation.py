@@ -53,7 +53,8 @@ def value_portfolios(
         if investor is None:
             raise UnknownInvestorError(f"there is no investor named {investor_name!r}")
         spot = spot.where(spot.investor_id == investor.id)
-    lines = _stage_history(transaction, pricing.lines_at(spot, transaction.read(RATES), at, max_age))
+    rates = transaction.read(RATES)
+    lines = _stage_history(transaction, pricing.lines_at(spot, rates, at, max_age))
     refused = pricing.refusals(lines, investors)
     append_unseen(transaction, REFUSED_VALUATIONS, refused)
     return transaction.commit()
@@ -71,7 +72,7 @@ def ingest_and_value(
 def value_on_request(
     warehouse: Warehouse, requests: DataFrame, max_age: timedelta = MAX_RATE_AGE
 ) -> RowCounts:
-    """Answer each new ``VALUE`` request at its own instant, and store the valuations that succeed."""
+    """Answer each new ``VALUE`` request at its own instant, storing the valuations that succeed."""
     transaction = warehouse.begin()
     named = valuation_requests(requests, transaction.read(INVESTORS))
     wanted = checkpoint(unseen(transaction, VALUATION_ANSWERS, named))

@@ -84,5 +84,5 @@ def score_quotes(quotes: DataFrame, rates: DataFrame, threshold: float = 6.0) ->
 
 
 def _hourly_move(log_rate: str, at: str) -> Column:
-    """The distance from the level, scaled to one hour; a random walk spreads with the root of time."""
+    """The distance from the level, scaled to an hour; a random walk spreads as the root of time."""
     return F.expr(f"abs({log_rate} - level)") / F.sqrt(hours_between("level_at", at))

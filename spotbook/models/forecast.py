@@ -13,7 +13,7 @@ _RANK_TOLERANCE = 1e-12
 
 
 def forecast_closes(rates: DataFrame, held_out_from: date, lags: int = 5) -> DataFrame:
-    """Fit on the days before ``held_out_from`` and predict each later close from the days before it.
+    """Fit on the days before ``held_out_from``, and predict each later close from its past.
 
     The sums of the normal equations are taken while the examples are written, in the same pass.
     """
@@ -36,7 +36,7 @@ def forecast_closes(rates: DataFrame, held_out_from: date, lags: int = 5) -> Dat
         "day",
         "previous_close",
         (F.col("previous_close") * F.exp(predicted_return)).alias("predicted_close"),
-        F.expr("close_rate AS actual_close"),
+        F.col("close_rate").alias("actual_close"),
     )
 
 

@@ -16,7 +16,7 @@ def currency_mixes(spot: DataFrame) -> DataFrame:
         .count()
         .groupBy("investor_id")
         .agg(
-            F.expr("sum(count) AS position_count"),
+            F.sum("count").alias("position_count"),
             F.expr("sort_array(collect_list(struct(base_currency, count))) AS mix"),
             F.expr("min(struct(-count, base_currency)).base_currency AS favourite"),
         )
@@ -55,7 +55,7 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
 
 
 def _share_sums(mixes: DataFrame) -> pd.DataFrame:
-    """Investors' shares added up per ``nearest`` segment and currency; each investor adds 1 in all."""
+    """Investors' shares summed per ``nearest`` segment and currency; an investor adds 1 in all."""
     sums = (
         mixes.selectExpr("nearest", "misplaced", "count", "inline(mix)")
         .groupBy("nearest", "code")
@@ -81,9 +81,10 @@ def _distances(sums: pd.DataFrame, segments: int) -> Column:
         share, usual = held.share, by_code[held.code]
         return F.zip_with(totals, usual, lambda total, mean: total + share * (share - 2 * mean))
 
-    return F.transform(F.aggregate("mix", squares, add), lambda total: F.greatest(total, F.lit(0.0)))
+    totals = F.aggregate("mix", squares, add)
+    return F.transform(totals, lambda total: F.greatest(total, F.lit(0.0)))
 
 
 def _nearest(distances: Column) -> Column:
-    ranked = F.transform(distances, lambda distance, place: F.struct(distance, place.alias("place")))
+    ranked = F.transform(distances, lambda away, place: F.struct(away, place.alias("place")))
     return F.array_min(ranked)["place"]

@@ -54,17 +54,16 @@ def position_violations(positions: DataFrame, fx_positions: DataFrame) -> DataFr
 def orphan_rows(source: TableSource) -> DataFrame:
     """One row per row and foreign key that points nowhere."""
 
-    def orphans(child: Table, column: str, parent: Table) -> DataFrame:
+    def orphans(child: Table, key: str, parent: Table) -> DataFrame:
         rows, own_key = source.read(child), child.id_column
-        references = rows.selectExpr(f"{own_key} AS child_id", f"{column} AS missing_id")
-        targets = source.read(parent).selectExpr("id AS missing_id")
-        if column == own_key:
-            broken = references.join(targets, "missing_id", "anti")
+        references = rows.selectExpr(f"{own_key} AS child_id", f"{key} AS missing_id")
+        targets = as_stored(source.read(parent).selectExpr("id AS missing_id"))
+        if key == own_key:
+            broken = references.join(targets.rows, "missing_id", "anti")
         else:
-            broken = lookup(references, as_stored(targets), "missing_id", "anti", spread_by="child_id")
-        return broken.selectExpr(
-            f"'{child.name}' AS child_table", f"'{column}' AS child_column", "child_id", "missing_id"
-        )
+            broken = lookup(references, targets, "missing_id", "anti", spread_by="child_id")
+        origin = f"'{child.name}' AS child_table", f"'{key}' AS child_column"
+        return broken.selectExpr(*origin, "child_id", "missing_id")
 
     return functools.reduce(DataFrame.union, (orphans(*key) for key in FOREIGN_KEYS))
 
@@ -95,5 +94,5 @@ def constraint_report(source: TableSource) -> DataFrame:
     return (
         functools.reduce(DataFrame.union, reports)
         .groupBy("table_name", "rule")
-        .agg(F.expr("sum(checked) AS row_count"), F.expr("sum(broken) AS violation_count"))
+        .agg(F.sum("checked").alias("row_count"), F.sum("broken").alias("violation_count"))
     )

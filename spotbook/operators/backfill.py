@@ -2,7 +2,7 @@
 
 Each position is valued and rounded on each day, which makes this the library's largest
 computation. Its results equal those of ``pricing``, but tasks work with numpy on 64-bit counts of
-1e-8, many times faster than on decimals. The rare position too large for that is valued in decimals.
+1e-8, many times faster than on decimals. The rare position too large for that takes the slow way.
 """
 
 import math
@@ -56,7 +56,8 @@ def daily_totals(
     amount, price = "abs(double(position_amount))", "(coalesce(top_rate, 0) + abs(entry_rate))"
     figure = f"{amount} * {price} * coalesce(top_factor, 1)"
     fits = F.expr(f"greatest({figure}, {amount}, {price}, top_leg) < {_MAX_FIGURE}")
-    subtotals = _quick_subtotals(positions.where(fits)).union(_decimal_lines(positions.where(~fits)))
+    usual, huge = positions.where(fits), positions.where(~fits)
+    subtotals = _quick_subtotals(usual).union(_decimal_lines(huge))
 
     days = [str(day) for day in reversed(times.days_of(first_day, last_day)) if day.weekday() < 5]
     partitions = shuffle_partitions(spot)
@@ -68,10 +69,10 @@ def daily_totals(
         .groupBy("day", "part", "investor_id")
         .agg(
             times.day_at("day", MARKET_CLOSE).alias("valuation_date"),
-            F.expr("sum(positions) AS position_count"),
-            F.expr("sum(market_value_usd) AS total_value_usd"),
-            F.expr("sum(unrealized_pnl_usd) AS total_pnl_usd"),
-            F.expr("bool_and(priced) AS priced"),
+            F.sum("positions").alias("position_count"),
+            F.sum("market_value_usd").alias("total_value_usd"),
+            F.sum("unrealized_pnl_usd").alias("total_pnl_usd"),
+            F.bool_and("priced").alias("priced"),
         )
         .where("priced")
         .drop("part", "priced")
@@ -132,7 +133,8 @@ def _decimal_lines(positions: DataFrame) -> DataFrame:
 
 def _quick_subtotals(positions: DataFrame) -> DataFrame:
     """An inverted leg is passed as a negative count."""
-    legs = f"if(quote_currency = '{USD}', array_repeat({_ONE}L, closes), slice(leg_units, 1, closes))"
+    ones = f"array_repeat({_ONE}L, closes)"
+    legs = f"if(quote_currency = '{USD}', {ones}, slice(leg_units, 1, closes))"
     return positions.selectExpr(
         "investor_id",
         "closes",

@@ -20,13 +20,13 @@ def rate_bars(rates: DataFrame, period: Column) -> DataFrame:
         usable_rates(rates)
         .groupBy("symbol", period)
         .agg(
-            F.expr("min_by(rate, quoted_at) AS open_rate"),
-            F.expr("max(rate) AS high_rate"),
-            F.expr("min(rate) AS low_rate"),
-            F.expr("max_by(rate, quoted_at) AS close_rate"),
-            F.expr("count(*) AS quote_count"),
-            F.expr("min(quoted_at) AS opened_at"),
-            F.expr("max(quoted_at) AS closed_at"),
+            F.min_by("rate", "quoted_at").alias("open_rate"),
+            F.max("rate").alias("high_rate"),
+            F.min("rate").alias("low_rate"),
+            F.max_by("rate", "quoted_at").alias("close_rate"),
+            F.count("*").alias("quote_count"),
+            F.min("quoted_at").alias("opened_at"),
+            F.max("quoted_at").alias("closed_at"),
         )
     )
 
@@ -34,19 +34,19 @@ def rate_bars(rates: DataFrame, period: Column) -> DataFrame:
 def merge_bars(bars: DataFrame, *period: str) -> DataFrame:
     """Combine bars that were made from different rates of one symbol and period."""
     return bars.groupBy("symbol", *period).agg(
-        F.expr("min_by(open_rate, opened_at) AS open_rate"),
-        F.expr("max(high_rate) AS high_rate"),
-        F.expr("min(low_rate) AS low_rate"),
-        F.expr("max_by(close_rate, closed_at) AS close_rate"),
-        F.expr("sum(quote_count) AS quote_count"),
-        F.expr("min(opened_at) AS opened_at"),
-        F.expr("max(closed_at) AS closed_at"),
+        F.min_by("open_rate", "opened_at").alias("open_rate"),
+        F.max("high_rate").alias("high_rate"),
+        F.min("low_rate").alias("low_rate"),
+        F.max_by("close_rate", "closed_at").alias("close_rate"),
+        F.sum("quote_count").alias("quote_count"),
+        F.min("opened_at").alias("opened_at"),
+        F.max("closed_at").alias("closed_at"),
     )
 
 
 def closes(rates: DataFrame, period: Column) -> DataFrame:
     """The last usable rate per symbol and ``period``, as ``close_rate``."""
-    last_rate = F.expr("max_by(rate, quoted_at) AS close_rate")
+    last_rate = F.max_by("rate", "quoted_at").alias("close_rate")
     return usable_rates(rates).groupBy("symbol", period).agg(last_rate)
 
 

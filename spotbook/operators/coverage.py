@@ -19,7 +19,7 @@ def held_symbol_status(
     """Latest rate, age and status of every symbol that somebody holds."""
     return (
         spot.groupBy("symbol")
-        .agg(F.expr("count(*) AS position_count"), instant(at).alias("at"))
+        .agg(F.count("*").alias("position_count"), instant(at).alias("at"))
         .join(latest_rates(rates, at), "symbol", "left")
         .select(
             "symbol",
@@ -46,7 +46,7 @@ def conversion_table(
             "currency",
             F.expr(f"if(leg_quoted_at IS NULL, NULL, {source}) AS source_symbol"),
             in_usd("1", "leg_market_rate").alias("usd_rate"),
-            F.expr("leg_quoted_at AS quoted_at"),
+            F.col("leg_quoted_at").alias("quoted_at"),
             rate_status("leg_rate", "leg_quoted_at", "at", max_age).alias("status"),
         )
     )
@@ -58,8 +58,8 @@ def outage_impact(refusals: DataFrame) -> DataFrame:
         refusals.selectExpr("*", "count(*) OVER (PARTITION BY investor_id) AS obstacles")
         .groupBy("reason", "subject", "hours_old")
         .agg(
-            F.expr("sum(position_count) AS position_count"),
-            F.expr("count(*) AS investor_count"),
+            F.sum("position_count").alias("position_count"),
+            F.count("*").alias("investor_count"),
             F.expr("count_if(obstacles = 1) AS only_obstacle_count"),
         )
     )
@@ -68,19 +68,16 @@ def outage_impact(refusals: DataFrame) -> DataFrame:
 def implied_rates(
     spot: DataFrame, rates: DataFrame, at: datetime, max_age: timedelta = MAX_RATE_AGE
 ) -> DataFrame:
-    """The held symbols without a fresh rate; ``implied_rate`` is null unless both legs are fresh."""
+    """The held symbols without a fresh rate, with an ``implied_rate`` if both legs are fresh."""
     book = book_at(rates, at)
     blocked = held_symbol_status(spot, book.rows, at, max_age).where("status <> 'fresh'")
-    sides = blocked.select(
-        "*",
-        instant(at).alias("at"),
-        F.posexplode(F.array(base_currency("symbol"), quote_currency("symbol"))).alias("side", "code"),
-    )
+    codes = F.posexplode(F.array(base_currency("symbol"), quote_currency("symbol")))
+    sides = blocked.select("*", instant(at).alias("at"), codes.alias("side", "code"))
     fresh = rate_status("leg_rate", "leg_quoted_at", "at", max_age) == "fresh"
     implied = "max(price) FILTER (WHERE side = 0) / max(price) FILTER (WHERE side = 1)"
     return (
         with_usd_leg(sides, book, "code", spread_by="symbol")
         .withColumn("price", F.when(fresh & is_pair("symbol"), in_usd("1", "leg_market_rate")))
-        .groupBy("symbol", "status", "position_count", F.expr("rate AS last_rate"))
+        .groupBy("symbol", "status", "position_count", F.col("rate").alias("last_rate"))
         .agg(F.expr(f"{implied} AS implied_rate"))
     )

@@ -61,24 +61,24 @@ def quoted_spans(
     spans = usable_rates(rates).select(
         "symbol",
         times.slice_start("quoted_at", max_age).alias("slice"),
-        F.expr("quoted_at AS first_at"),
-        F.expr("quoted_at AS last_at"),
+        F.col("quoted_at").alias("first_at"),
+        F.col("quoted_at").alias("last_at"),
     )
     return (
         (spans if known is None else spans.unionByName(known))
         .groupBy("symbol", "slice")
-        .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
 
 
 def silences(spans: DataFrame, clock: Column, max_age: timedelta = MAX_RATE_AGE) -> DataFrame:
-    """Periods in which the latest rate of ``quoted_spans`` was too old; open ones end at ``clock``."""
+    """Periods in which the latest rate in ``quoted_spans`` was too old, up to the ``clock``."""
     next_quote = "lead(first_at) OVER (PARTITION BY symbol ORDER BY slice)"
     end = "coalesce(stale_until, clock)"
     return (
         spans.select(
             "symbol",
-            F.expr("last_at AS last_quoted_at"),
+            F.col("last_at").alias("last_quoted_at"),
             times.shifted("last_at", max_age).alias("stale_from"),
             F.expr(f"{next_quote} AS stale_until"),
             clock.alias("clock"),

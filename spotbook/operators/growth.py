@@ -41,7 +41,7 @@ def money_weighted_growth(lines: DataFrame, min_holding: timedelta = DAY) -> Dat
         F.expr("ln(sum(value) / sum(cost)) * sum(cost) / sum(cost * days) AS at_mean_age"),
         F.expr("ln(sum(value)) AS log_value"),
         F.expr("ln(max_by(cost, days)) AS oldest_log_cost"),
-        F.expr("max(days) AS oldest"),
+        F.max("days").alias("oldest"),
     )
     # Nor can the oldest position alone outgrow the value; this bound keeps every power finite.
     start = guesses.selectExpr(
@@ -70,8 +70,8 @@ def _newton_step(terms: DataFrame) -> DataFrame:
         .groupBy("investor_id", "log_value", "log_growth")
         .agg(
             F.expr("ln(sum(share)) * sum(share) / sum(share * days) AS step"),
-            F.expr("max(days) AS oldest"),
-            F.expr("count(*) AS position_count"),
+            F.max("days").alias("oldest"),
+            F.count("*").alias("position_count"),
         )
         .selectExpr(
             "investor_id",

@@ -74,12 +74,12 @@ class _Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], spread_by: str, name: str = "_salt") -> Self:
-        """A key is hot if it fills more than one of ``shares`` equal shares, and gets a salt for each.
+        """A key is hot if it fills several of ``shares`` equal shares, and gets a salt for each.
 
         There are fewer than ``shares`` such keys whatever the data, so they can be broadcast.
         """
         shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
-        counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         share = counts.agg(F.sum("_rows") / shares).scalar()
         salts = counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
         return cls(F.broadcast(checkpoint(salts.where("_salts > 1"))), keys, spread_by, name)

@@ -35,7 +35,7 @@ def usd_prices(rates: DataFrame) -> DataFrame:
     """
     quotes = usd_quotes(usable_rates(rates))
     direct = quotes.where("NOT inverted").groupBy("currency")
-    direct_since = direct.agg(F.expr("min(quoted_at) AS direct_since"))
+    direct_since = direct.agg(F.min("quoted_at").alias("direct_since"))
     return (
         lookup(quotes, direct_since, "currency", "left", spread_by="quoted_at")
         .where("NOT inverted OR direct_since IS NULL OR quoted_at < direct_since")
@@ -64,10 +64,10 @@ def cross_rate_ratios(
         .where("ratio IS NOT NULL")
         .groupBy("symbol", utc_day("quoted_at").alias("day"))
         .agg(
-            F.expr("count(*) AS checked_count"),
+            F.count("*").alias("checked_count"),
             F.expr(f"count_if({breach}) AS breach_count"),
-            F.expr("min(ratio) AS lowest_ratio"),
-            F.expr("max(ratio) AS highest_ratio"),
+            F.min("ratio").alias("lowest_ratio"),
+            F.max("ratio").alias("highest_ratio"),
         )
     )
 

@@ -44,7 +44,7 @@ def without_spot_positions(
 def summarise_holdings(flat_positions: DataFrame) -> DataFrame:
     """Number, net amount and date range of each investor's positions in each symbol."""
     return flat_positions.groupBy("investor_id", "symbol").agg(
-        F.expr("count(*) AS position_count"),
+        F.count("*").alias("position_count"),
         money.total("position_amount").alias("total_amount"),
         utc_day("min(position_date)").alias("earliest_date"),
         utc_day("max(position_date)").alias("latest_date"),
@@ -126,11 +126,11 @@ def estimate_holders(positions: DataFrame, precision_bits: int = 14) -> DataFram
         positions.where(IS_SPOT)
         .groupBy("symbol", utc_month("position_date").alias("month"))
         .agg(
-            F.expr("count(*) AS positions"),
+            F.count("*").alias("positions"),
             F.expr(f"hll_sketch_agg(investor_id, {precision_bits}) AS holders"),
         )
     )
     return monthly.groupingSets([["symbol", "month"], ["symbol"]], "symbol", "month").agg(
-        F.expr("sum(positions) AS position_count"),
+        F.sum("positions").alias("position_count"),
         F.expr("hll_sketch_estimate(hll_union_agg(holders)) AS investor_estimate"),
     )

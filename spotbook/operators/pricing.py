@@ -59,7 +59,7 @@ def book_at(rates: DataFrame, at: datetime) -> Sized:
 
 
 def usd_quotes(rates: DataFrame) -> DataFrame:
-    """The rates of ``C/USD`` and ``USD/C``, with ``currency`` C and whether they are ``inverted``."""
+    """The rates of ``C/USD`` and of the ``inverted`` pairs ``USD/C``, with C as ``currency``."""
     rest = f"length(symbol) - {len(USD) + 1}"
     direct = f"if(endswith(symbol, '/{USD}'), left(symbol, {rest}), NULL)"
     inverse = f"if(startswith(symbol, '{USD}/'), right(symbol, {rest}), NULL)"
@@ -82,10 +82,10 @@ def usd_legs(book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         usd_quotes(book)
         .groupBy(*by, "currency")
         .agg(
-            F.expr("min_by(rate, inverted) AS leg_market_rate"),
+            F.min_by("rate", "inverted").alias("leg_market_rate"),
             F.expr(f"cast(min_by(rate, inverted) AS {money.STORED}) AS leg_rate"),
-            F.expr("min(inverted) AS leg_inverted"),
-            F.expr("min_by(quoted_at, inverted) AS leg_quoted_at"),
+            F.min("inverted").alias("leg_inverted"),
+            F.min_by("quoted_at", "inverted").alias("leg_quoted_at"),
         )
     )
 
@@ -152,7 +152,7 @@ def lines_at(
 def lines_on_request(
     spot: DataFrame, rates: DataFrame, wanted: DataFrame, max_age: timedelta = MAX_RATE_AGE
 ) -> DataFrame:
-    """Lines for each ``investor_id`` and ``valuation_date`` in ``wanted``, at that instant's rates."""
+    """Lines for each ``investor_id`` and ``valuation_date`` wanted, at that instant's rates."""
     valuations = wanted.select(*VALUATION_KEY).dropna().distinct()
     held = checkpoint(
         many_to_many(
@@ -172,7 +172,7 @@ def portfolio_outcomes(lines: DataFrame) -> DataFrame:
     whole = F.expr("bool_and(priced)")
     return lines.groupBy(*VALUATION_KEY).agg(
         F.expr(f"{_OUTCOME} AS status"),
-        F.expr("count(*) AS position_count"),
+        F.count("*").alias("position_count"),
         F.when(whole, money.total("market_value_usd")).alias("total_value_usd"),
         F.when(whole, money.total("unrealized_pnl_usd")).alias("total_pnl_usd"),
     )
@@ -207,7 +207,7 @@ def refusals(lines: DataFrame, investors: DataFrame) -> DataFrame:
         .selectExpr(*VALUATION_KEY, needs)
         .where("status <> 'fresh'")
         .groupBy(*VALUATION_KEY, F.expr("status || kind AS reason"), "subject")
-        .agg(F.expr("count(*) AS position_count"), F.expr("max(quoted_at) AS quoted_at"))
+        .agg(F.count("*").alias("position_count"), F.max("quoted_at").alias("quoted_at"))
         .withColumn("hours_old", hours_between("quoted_at", "valuation_date"))
     )
     return of_known_investors(obstacles, investors)

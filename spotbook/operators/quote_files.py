@@ -1,4 +1,4 @@
-"""Landed quote files: parsing, de-duplication and checks against their names and the rates table."""
+"""Landed quote files: parsing, de-duplication, and checks against their names and stored rates."""
 
 from datetime import timedelta
 
@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_SYMBOL_LENGTH
-from spotbook.functions.documents import constant, finite_number, json_object, json_text, with_parsed
+from spotbook.functions.documents import (
+    constant,
+    finite_number,
+    json_object,
+    json_text,
+    with_parsed,
+)
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
 from spotbook.functions.times import micros, micros_between, parse_utc, utc_day, utc_digits
 from spotbook.operators.arrivals import Arrivals
@@ -50,11 +56,13 @@ def parse_quote_files(files: DataFrame) -> DataFrame:
     sorted_out = with_parsed(named, usual=F.col("body").rlike(_USUAL_LAYOUT).eqNullSafe(True))
     read = with_parsed(sorted_out, document=json_object("if(usual, NULL, body)", QUOTE_FIELDS))
     symbol = json_text("document.symbol")
+    fitting_symbol = F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol)
+    last_number = "double(btrim(substring_index(body, ':', -1), '}'))"
     fields = with_parsed(
         read,
-        symbol=field(quoted_text(2), F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol)),
+        symbol=field(quoted_text(2), fitting_symbol),
         date=field(quoted_text(4), F.col("document.date")),
-        rate=field("double(btrim(substring_index(body, ':', -1), '}'))", finite_number("document.rate")),
+        rate=field(last_number, finite_number("document.rate")),
     )
     return with_parsed(fields, quoted_at=parse_utc("date")).select(
         *files.columns, *QUOTE_KEY, "rate", F.expr(_STATUS).alias("status")
@@ -68,7 +76,7 @@ def valid_quotes(files: DataFrame) -> DataFrame:
 
 def highest_per_key(quotes: DataFrame) -> DataFrame:
     """One quote per symbol and instant. The highest rate wins, so row order never matters."""
-    return quotes.groupBy(*QUOTE_KEY).agg(F.expr("max(rate) AS rate"))
+    return quotes.groupBy(*QUOTE_KEY).agg(F.max("rate").alias("rate"))
 
 
 def first_landed_per_key(quotes: DataFrame) -> DataFrame:
@@ -110,10 +118,10 @@ def duplicate_keys(files: DataFrame) -> DataFrame:
         valid_quotes(files)
         .groupBy(*QUOTE_KEY)
         .agg(
-            F.expr("count(*) AS file_count"),
-            F.expr("count(DISTINCT rate) AS rate_count"),
-            F.expr("min(rate) AS lowest_rate"),
-            F.expr("max(rate) AS kept_rate"),
+            F.count("*").alias("file_count"),
+            F.count_distinct("rate").alias("rate_count"),
+            F.min("rate").alias("lowest_rate"),
+            F.max("rate").alias("kept_rate"),
         )
         .where("file_count > 1")
     )
@@ -132,7 +140,7 @@ def misnamed_files(files: DataFrame) -> DataFrame:
         .withColumn("expected_name", landing_name("symbol", "quoted_at"))
         .where("file_name <> expected_name")
         .groupBy("file_name", "expected_name", problem.alias("problem"))
-        .agg(F.expr("count(*) AS file_count"))
+        .agg(F.count("*").alias("file_count"))
     )
 
 
@@ -144,7 +152,7 @@ def landed_against_stored(files: DataFrame, rates: DataFrame) -> DataFrame:
         landed.rows.join(stored, QUOTE_KEY, "left")
         .groupBy("symbol", utc_day("quoted_at").alias("day"))
         .agg(
-            F.expr("count(*) AS landed_count"),
+            F.count("*").alias("landed_count"),
             F.expr("count_if(loaded IS NULL) AS unloaded_count"),
             F.expr("count_if(rate = stored) AS matching_count"),
             F.expr("count_if(loaded AND NOT rate <=> stored) AS conflicting_count"),
@@ -160,7 +168,7 @@ def landing_delays(files: DataFrame, accuracy: int = 2_000) -> DataFrame:
         .withColumn("delay", micros_between("quoted_at", "landed_at"))
         .groupBy("profile_name", utc_day("landed_at").alias("day"))
         .agg(
-            F.expr("count(*) AS quote_count"),
+            F.count("*").alias("quote_count"),
             F.expr(f"count_if(delay > {micros(LATE_AFTER)}) AS late_count"),
             F.expr(f"{quantiles}[0] AS p50_micros"),
             F.expr(f"{quantiles}[1] AS p90_micros"),
@@ -172,10 +180,10 @@ def landing_delays(files: DataFrame, accuracy: int = 2_000) -> DataFrame:
 def archive_inventory(archive: DataFrame) -> DataFrame:
     """What the file archive holds per profile and day."""
     return archive.groupBy("profile_name", "day").agg(
-        F.expr("count(*) AS file_count"),
-        F.expr("count(DISTINCT file_name) AS name_count"),
+        F.count("*").alias("file_count"),
+        F.count_distinct("file_name").alias("name_count"),
         F.expr("count_if(body IS NULL) AS unreadable_count"),
         F.expr("coalesce(sum(octet_length(body)), 0) AS body_bytes"),
-        F.expr("min(landed_at) AS first_landed_at"),
-        F.expr("max(landed_at) AS last_landed_at"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
     )

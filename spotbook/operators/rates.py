@@ -28,7 +28,7 @@ def latest_rates(rates: DataFrame, at: datetime | None = None) -> DataFrame:
     return (
         usable_rates(rates, at)
         .groupBy("symbol")
-        .agg(F.expr("max(quoted_at) AS quoted_at"), F.expr("max_by(rate, quoted_at) AS rate"))
+        .agg(F.max("quoted_at").alias("quoted_at"), F.max_by("rate", "quoted_at").alias("rate"))
     )
 
 
@@ -63,7 +63,7 @@ def rates_at_cutoffs(
     in_force = (
         usable_rates(rates, datetime.combine(last_day, datetime.min.time()) + time_of_day)
         .groupBy("symbol", cutoff_day("quoted_at", time_of_day).alias("from_day"))
-        .agg(F.expr("max(quoted_at) AS quoted_at"), F.expr("max_by(rate, quoted_at) AS rate"))
+        .agg(F.max("quoted_at").alias("quoted_at"), F.max_by("rate", "quoted_at").alias("rate"))
         .withColumn("through_day", F.expr(f"coalesce({next_change} - 1, {last})"))
     )
     return per_weekday(in_force, f"greatest(from_day, DATE '{first_day}')", "through_day").select(
@@ -80,7 +80,7 @@ def quoted_pairs(rates: DataFrame) -> DataFrame:
             "symbol",
             base_currency("symbol").alias("base_currency"),
             quote_currency("symbol").alias("quote_currency"),
-            F.expr("count AS rate_count"),
+            F.col("count").alias("rate_count"),
         )
     )
 
@@ -89,12 +89,12 @@ def high_water_marks(rates: DataFrame) -> DataFrame:
     """Each symbol's newest stored instant, also spelt the way file names do, to the millisecond."""
     return rates.groupBy("symbol").agg(
         symbol_key("symbol").alias("symbol_key"),
-        F.expr("max(quoted_at) AS last_quoted_at"),
+        F.max("quoted_at").alias("last_quoted_at"),
         utc_digits("max(quoted_at)", _MARK_DIGITS).alias("last_processed"),
     )
 
 
 def most_recent(rates: DataFrame, count: int = 3) -> DataFrame:
-    """Each symbol's newest rows as stored. Every task keeps only its own best before the shuffle."""
+    """Each symbol's newest rows as stored. A task keeps only its own best before the shuffle."""
     recency = "row_number() OVER (PARTITION BY symbol ORDER BY quoted_at DESC) AS recency"
     return rates.selectExpr("symbol", recency, "quoted_at", "rate").where(f"recency <= {count}")

@@ -43,7 +43,7 @@ def report_lines(
         .join(flat_positions.drop("investor_id"), "position_id")
         .select("investor_id", "position_id", position_text.alias("line"))
     )
-    pnl = current.groupBy("investor_id").agg(F.expr("sum(unrealized_pnl_usd) AS pnl"))
+    pnl = current.groupBy("investor_id").agg(F.sum("unrealized_pnl_usd").alias("pnl"))
     summaries = (
         latest.rows.join(pnl, "investor_id", "left")
         .fillna(0, ["pnl"])

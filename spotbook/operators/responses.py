@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spotbook.functions.documents import finite_number, json_object, with_parsed
 from spotbook.functions.pairs import is_pair
 from spotbook.functions.times import longer_than, micros_between, slice_start, utc_day
-from spotbook.operators.series import balanced_slices
+from spotbook.operators.series import Slices
 
 # Keys in the service's JSON answers: the quote, the rate inside it, and the two kinds of notice.
 QUOTE_KEY = "Realtime Currency Exchange Rate"
@@ -56,7 +56,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """``parse_responses`` with each response once; parsing first keeps bodies out of the shuffle."""
+    """``parse_responses`` with each response once; parsing first keeps bodies from the shuffle."""
     return parse_responses(responses).distinct()
 
 
@@ -64,8 +64,8 @@ def response_quotes(parsed: DataFrame) -> DataFrame:
     """One quote per pair and instant, from the last call; its response id is the ``revision``."""
     return (
         parsed.where("status = 'quote'")
-        .groupBy(F.expr("pair AS symbol"), F.expr("received_at AS quoted_at"))
-        .agg(F.expr("max_by(rate, response_id) AS rate"), F.expr("max(response_id) AS revision"))
+        .groupBy(F.col("pair").alias("symbol"), F.col("received_at").alias("quoted_at"))
+        .agg(F.max_by("rate", "response_id").alias("rate"), F.max("response_id").alias("revision"))
     )
 
 
@@ -80,7 +80,7 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
     previous_slice = f"lag(last_at) OVER (PARTITION BY {feed_day} ORDER BY first_at)"
     times = {
         "day": utc_day("received_at"),
-        "slice": balanced_slices(responses, "received_at")("received_at"),
+        "slice": Slices.of(responses, "pair", "received_at").start("received_at"),
         "quoted_at": F.expr("if(status = 'quote', received_at, NULL)"),
     }
     slices = (
@@ -89,21 +89,21 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
         .withColumn("wait", micros_between(previous_quote, "quoted_at"))
         .groupBy("slice", "profile_name", "pair", "day")
         .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("count(quoted_at) AS quotes"),
+            F.count("*").alias("responses"),
+            F.count("quoted_at").alias("quotes"),
             F.expr("count_if(NOT http_status <=> 200) AS http_errors"),
-            F.expr("min(quoted_at) AS first_at"),
-            F.expr("max(quoted_at) AS last_at"),
-            F.expr("max(wait) AS wait_within"),
+            F.min("quoted_at").alias("first_at"),
+            F.max("quoted_at").alias("last_at"),
+            F.max("wait").alias("wait_within"),
         )
     )
     return (
         slices.withColumn("wait_before", micros_between(previous_slice, "first_at"))
         .groupBy("profile_name", "pair", "day")
         .agg(
-            F.expr("sum(responses) AS response_count"),
-            F.expr("sum(quotes) AS quote_count"),
-            F.expr("sum(http_errors) AS http_error_count"),
+            F.sum("responses").alias("response_count"),
+            F.sum("quotes").alias("quote_count"),
+            F.sum("http_errors").alias("http_error_count"),
             F.expr("max(greatest(wait_within, wait_before)) / 1e6 AS longest_wait_seconds"),
         )
     )
@@ -126,9 +126,9 @@ def error_spans(errors: DataFrame, known: DataFrame, gap: timedelta = BURST_GAP)
         added.unionByName(known)
         .groupBy("profile_name", "slice", "pair")
         .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(error_count) AS error_count"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("error_count").alias("error_count"),
         )
     )
 
@@ -138,7 +138,7 @@ def error_bursts(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     in_order = "OVER (PARTITION BY profile_name ORDER BY slice)"
     bursts = (
         spans.groupBy("profile_name", "slice")
-        .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .withColumn("after_pause", longer_than(f"lag(last_at) {in_order}", "first_at", gap))
         .selectExpr("profile_name", "slice", f"count_if(after_pause) {in_order} AS burst")
     )
@@ -146,10 +146,10 @@ def error_bursts(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         spans.join(bursts, ["profile_name", "slice"])
         .groupBy("profile_name", "burst")
         .agg(
-            F.expr("min(first_at) AS started_at"),
-            F.expr("max(last_at) AS ended_at"),
-            F.expr("sum(error_count) AS error_count"),
-            F.expr("count(DISTINCT pair) AS pair_count"),
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.sum("error_count").alias("error_count"),
+            F.count_distinct("pair").alias("pair_count"),
         )
         .drop("burst")
     )

@@ -23,7 +23,7 @@ _CORRELATIONS = "symbol_a string, symbol_b string, day_count bigint, correlation
 
 
 def daily_returns(rates: DataFrame) -> DataFrame:
-    """``log_return`` from each ``previous_close``, however far back, to the day's ``close_rate``."""
+    """``log_return`` from the ``previous_close``, however far back, to a day's ``close_rate``."""
     return (
         daily_closes(rates)
         .withColumn("previous_close", F.expr(f"lag(close_rate) OVER ({BY_DAY})"))
@@ -33,7 +33,7 @@ def daily_returns(rates: DataFrame) -> DataFrame:
 
 
 def return_series(rates: DataFrame, min_returns: int = 1) -> DataFrame:
-    """One row per symbol with enough returns: ``days`` (since 1970) and ``log_returns``, in order."""
+    """A row per symbol with enough returns: ``days`` (since 1970) and ``log_returns``, in order."""
     points = "sort_array(collect_list(struct(unix_date(day) AS day, log_return))) AS points"
     return (
         daily_returns(rates)
@@ -135,7 +135,7 @@ def _correlate_tile(tile: tuple[int, int], series: pd.DataFrame, min_days: int)
 
 
 def _standardised(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Each row centred and scaled to length 1 over its counted days; NaN if it is constant there."""
+    """Each row centred and scaled to length 1 over its counted days; NaN if constant there."""
     values = np.broadcast_to(values, counted.shape)
     per_row = {"axis": 1, "where": counted, "keepdims": True}
     varies = values.max(initial=-np.inf, **per_row) > values.min(initial=np.inf, **per_row)

@@ -33,7 +33,7 @@ def net_exposures(
         spot.withColumns(sides)
         .selectExpr("investor_id", legs)
         .groupBy("investor_id", "currency")
-        .agg(F.expr("count(*) AS leg_count"), money.total("amount").alias("net_amount"))
+        .agg(F.count("*").alias("leg_count"), money.total("amount").alias("net_amount"))
     )
     fresh = rate_status("leg_rate", "leg_quoted_at", "at", max_age) == "fresh"
     return (
@@ -49,9 +49,9 @@ def book_totals(lines: DataFrame) -> DataFrame:
         lines.where("priced")
         .groupBy("base_currency", "quote_currency", "investor_id")
         .agg(
-            F.expr("count(*) AS positions"),
-            F.expr("sum(market_value_usd) AS value"),
-            F.expr("sum(unrealized_pnl_usd) AS pnl"),
+            F.count("*").alias("positions"),
+            F.sum("market_value_usd").alias("value"),
+            F.sum("unrealized_pnl_usd").alias("pnl"),
         )
     )
     level = "CASE grouping_id() WHEN 0 THEN 'pair' WHEN 1 THEN 'base' ELSE 'all' END AS level"
@@ -60,8 +60,8 @@ def book_totals(lines: DataFrame) -> DataFrame:
         .rollup("base_currency", "quote_currency")
         .agg(
             F.expr(level),
-            F.expr("sum(positions) AS position_count"),
-            F.expr("count(DISTINCT investor_id) AS investor_count"),
+            F.sum("positions").alias("position_count"),
+            F.count_distinct("investor_id").alias("investor_count"),
             money.total("value").alias("total_value_usd"),
             money.total("pnl").alias("total_pnl_usd"),
         )

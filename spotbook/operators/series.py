@@ -5,20 +5,25 @@ is cut into slices, what crosses the slices' edges is worked out on one summary
 the windows over the rows themselves are partitioned by key and slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.times import is_weekday
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, shuffle_partitions
 
 # Slices are 2 ** bits microseconds wide: from 19 hours down to 4 milliseconds.
 _SLICE_BITS = (36, 30, 24, 18, 12)
+_NEVER_CROWDED = 2 ** _SLICE_BITS[-1]
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_NEIGHBOURS = {"previous": ("lag", "max_by"), "next": ("lead", "min_by")}
+# Per side: the window function that looks there, and which row of a slice over there is nearest.
+_LOOK = {"previous": "lag", "next": "lead"}
+_NEAREST = {"previous": "max_by", "next": "min_by"}
 
 
 def per_weekday(rows: DataFrame, first: str, last: str) -> DataFrame:
@@ -27,30 +32,48 @@ def per_weekday(rows: DataFrame, first: str, last: str) -> DataFrame:
     return rows.withColumn("day", days).where(is_weekday("day"))
 
 
-def balanced_slices(rows: DataFrame, stamp: str) -> Callable[[str], Column]:
-    """Cut time so that no slice holds more than one task's share of the rows.
+@dataclass(frozen=True)
+class Slices:
+    """A cut of time in which no key has more rows in one slice than a task's fair share.
 
-    The result maps a timestamp column to the start of its slice, in microseconds. Slices that are
-    too full are cut finer, again and again if need be; there are fewer of them than partitions.
+    ``summaries`` has a row per key and ``_slice``. ``crowded`` lists, for each width in turn, the
+    starts of the slices that were too full and are therefore cut finer.
     """
-    crowded_at: dict[int, list[int]] = {}
-
-    def slice_of(timestamp: str) -> Column:
-        starts = {bits: f"(unix_micros({timestamp}) & {-(2**bits)})" for bits in _SLICE_BITS}
-        uncut = [
-            f"if({starts[bits]} IN ({', '.join(map(str, crowded))}), NULL, {starts[bits]})"
-            for bits, crowded in crowded_at.items()
-        ]
-        return F.expr(f"coalesce({', '.join([*uncut, starts[_SLICE_BITS[len(uncut)]]])})")
-
-    for bits in _SLICE_BITS[:-1]:
-        counts = rows.dropna(subset=[stamp]).groupBy(slice_of(stamp).alias("start")).count()
-        share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
-        too_full = F.col("count") > F.greatest(share, F.lit(2 ** _SLICE_BITS[-1]))
-        if not (crowded := counts.where(too_full).collect()):
-            break
-        crowded_at[bits] = [row.start for row in crowded]
-    return slice_of
+
+    summaries: DataFrame
+    crowded: list[list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, stamp: str, *aggregates: Column) -> Self:
+        """Summarise the rows, in finer slices as long as any are crowded.
+
+        There are fewer crowded slices than partitions whatever the data, so they can be collected.
+        """
+        crowded = []
+        while True:
+            groups = rows.groupBy(key, _slice_start(stamp, crowded).alias("_slice"))
+            summaries, measures = checkpoint_with(
+                groups.agg(F.count("*").alias("_rows"), *aggregates),
+                largest="coalesce(max(_rows), 0)",
+                share=f"greatest(sum(_rows) div {shuffle_partitions(rows)}, {_NEVER_CROWDED})",
+            )
+            if measures["largest"] <= measures["share"] or len(crowded) + 1 == len(_SLICE_BITS):
+                return cls(summaries, crowded)
+            too_full = summaries.where(f"_rows > {measures['share']}").select("_slice")
+            crowded.append([start for (start,) in too_full.collect()])
+
+    def start(self, timestamp: str) -> Column:
+        """The ``_slice`` of an instant."""
+        return _slice_start(timestamp, self.crowded)
+
+
+def _slice_start(timestamp: str, crowded: list[list[int]]) -> Column:
+    starts = [f"(unix_micros({timestamp}) & {-(2**bits)})" for bits in _SLICE_BITS]
+    unless_crowded = [
+        f"if({start} IN ({', '.join(map(str, too_full))}), NULL, {start})"
+        for start, too_full in zip(starts, crowded)
+    ]
+    return F.expr(f"coalesce({', '.join([*unless_crowded, starts[len(crowded)]])})")
 
 
 def _per_slice(key: str) -> str:
@@ -64,32 +87,31 @@ def as_of_join(
     """Give each probe the columns of its key's latest series row with ``stamp`` <= ``at``.
 
     They are null where there is no such row. Key and time must identify a row on either side, and
-    the series must hold no nulls. Set ``sparse`` if the probes cover little of the series' time:
-    rows outside the probed slices are then only aggregated, not shuffled.
+    neither may hold nulls. Set ``sparse`` if the probes cover little of the series' time: rows
+    outside the probed slices are then only aggregated, not shuffled.
     """
     carried = [name for name in series.columns if name != key]
-    slice_of = balanced_slices(series.select(stamp).union(probes.select(at)), stamp)
-    known = series.withColumn("_slice", slice_of(stamp))
-    asked = probes.withColumns({"_slice": slice_of(at), "_probe": F.lit(True)})
+    time = f"coalesce({at}, {stamp})"
+    both = probes.unionByName(series, allowMissingColumns=True)
+    last_row = (F.expr(f"max_by({name}, {stamp}) AS {name}") for name in carried)
+    slices = Slices.of(both, key, time, F.expr(f"count({at}) AS _probes"), *last_row)
+    both = both.withColumn("_slice", slices.start(time))
+    if sparse:
+        probed = slices.summaries.where("_probes > 0").select(key, "_slice")
+        both = lookup(both, probed, probed.columns, "semi", spread_by=time)
 
-    def filled(window: str) -> dict:
+    def filled(window: str) -> dict[str, Column]:
         return {name: F.expr(f"last({name}, true) OVER ({window})") for name in carried}
 
-    openings = (
-        known.unionByName(asked.select(key, "_slice"), allowMissingColumns=True)
-        .groupBy(key, "_slice")
-        .agg(*(F.expr(f"max_by({name}, {stamp}) AS {name}") for name in carried))
-        .withColumns(filled(f"PARTITION BY {key} ORDER BY _slice {EARLIER_ROWS}"))
+    openings = slices.summaries.select(key, "_slice", *carried).withColumns(
+        filled(f"PARTITION BY {key} ORDER BY _slice {EARLIER_ROWS}")
     )
-    if sparse:
-        known = lookup(known, asked.select("_slice").distinct(), "_slice", "semi", spread_by=stamp)
-
-    so_far = f"ORDER BY coalesce({at}, {stamp}), _probe NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    so_far = f"ORDER BY {time}, {at} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
-        asked.unionByName(known.unionByName(openings), allowMissingColumns=True)
+        both.unionByName(openings, allowMissingColumns=True)
         .withColumns(filled(f"{_per_slice(key)} {so_far}"))
-        .where("_probe")
-        .drop("_slice", "_probe")
+        .where(f"{at} IS NOT NULL")
+        .select(*probes.columns, *carried)
     )
 
 
@@ -107,27 +129,27 @@ def with_neighbours(
     either side as a guest, so a neighbour may be any time away.
     """
     carried = [stamp, *values]
-    sliced = series.withColumn("_slice", balanced_slices(series, stamp)(stamp))
-    edges = sliced.groupBy(key, "_slice").agg(
-        *(
-            F.expr(f"{_NEIGHBOURS[side][1]}({name}, {stamp}) AS {side}_{name}")
-            for side in sides
-            for name in carried
-        )
+    edges = (
+        F.expr(f"{_NEAREST[side]}({name}, {stamp}) AS {side}_{name}")
+        for side in sides
+        for name in carried
     )
+    slices = Slices.of(series, key, stamp, *edges)
+    sliced = series.withColumn("_slice", slices.start(stamp))
 
     def guest(side: str) -> str:
         edge = ", ".join(f"{side}_{name} AS {name}" for name in carried)
-        return f"{_NEIGHBOURS[side][0]}(struct({edge})) OVER (PARTITION BY {key} ORDER BY _slice)"
+        return f"{_LOOK[side]}(struct({edge})) OVER (PARTITION BY {key} ORDER BY _slice)"
 
+    nearest = f"array({', '.join(map(guest, sides))})"
     guests = (
-        edges.selectExpr(key, "_slice", f"array({', '.join(map(guest, sides))}) AS _guests")
+        slices.summaries.selectExpr(key, "_slice", f"{nearest} AS _guests")
         .selectExpr(key, "_slice", "inline(_guests)", "true AS _guest")
         .where(f"{stamp} IS NOT NULL")
     )
     in_slice = f"{_per_slice(key)} ORDER BY {stamp}"
     neighbours = {
-        f"{side}_{name}": F.expr(f"{_NEIGHBOURS[side][0]}({name}) OVER ({in_slice})")
+        f"{side}_{name}": F.expr(f"{_LOOK[side]}({name}) OVER ({in_slice})")
         for side in sides
         for name in carried
     }

@@ -49,9 +49,10 @@ def load_investor_positions(spark: SparkSession, folder: str) -> DataFrame:
     position_jobs.load_portfolios(warehouse, *read(spark, folder, POSITION_REQUESTS))
     after = warehouse.snapshot()
     holdings = summarise_holdings(_booked_positions(after))
-    owners = _investors(after).selectExpr("id AS investor_id", "full_name", "is_new AS new_investor")
+    owners = _investors(after).withColumnsRenamed({"id": "investor_id", "is_new": "new_investor"})
     figures = holdings.drop("investor_id", "symbol").columns
-    return holdings.join(owners, "investor_id").select("full_name", "symbol", "new_investor", *figures)
+    named = holdings.join(owners, "investor_id")
+    return named.select("full_name", "symbol", "new_investor", *figures)
 
 
 def amend_positions(spark: SparkSession, folder: str) -> DataFrame:

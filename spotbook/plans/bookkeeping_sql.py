@@ -20,7 +20,8 @@ broken AS (
     UNION SELECT request_id, 'bad_symbol' FROM position_requests
     WHERE symbol <> upper(base_currency) || '/' || upper(quote_currency)
     UNION SELECT request_id, 'bad_number' FROM numbers
-    WHERE text NOT SIMILAR TO '[+-]?\d+(\.\d+)?' OR length(ltrim(split_part(text, '.', 1), '+-0')) > 12
+    WHERE text NOT SIMILAR TO '[+-]?\d+(\.\d+)?'
+       OR length(ltrim(split_part(text, '.', 1), '+-0')) > 12
     UNION SELECT request_id, 'too_many_decimals' FROM numbers
     WHERE text SIMILAR TO '[+-]?\d+(\.\d+)?' AND length(rtrim(split_part(text, '.', 2), '0')) > 8
     UNION SELECT request_id, 'unknown_investor' FROM position_requests
@@ -57,7 +58,8 @@ GROUP BY ALL"""
 AMEND_POSITIONS = f"""
 WITH {VALID_REQUESTS}, {SPOT},
 latest AS (
-    SELECT DISTINCT ON (position_id) * FROM valid_requests ORDER BY received_at DESC, request_id DESC)
+    SELECT DISTINCT ON (position_id) * FROM valid_requests
+    ORDER BY received_at DESC, request_id DESC)
 SELECT position_id AS id, investor_id, {_TERMS}, created_at, updated_at, false AS amended
 FROM spot ANTI JOIN latest USING (position_id)
 UNION ALL
@@ -68,7 +70,7 @@ DELETE_INVESTOR_POSITIONS = """
 WITH cleared AS (
     SELECT id FROM investors
     WHERE full_name IN (SELECT investor_name FROM investor_requests WHERE command = 'CLEAR'))
-SELECT coalesce(p.id, f.position_id) AS position_id, investor_id, asset_type, symbol, position_amount
+SELECT coalesce(id, position_id) AS position_id, investor_id, asset_type, symbol, position_amount
 FROM positions p FULL JOIN fx_spot_positions f ON f.position_id = p.id
 WHERE (asset_type = 'FX_SPOT' AND investor_id IN (SELECT id FROM cleared)) IS NOT TRUE"""
 

@@ -40,7 +40,7 @@ def profile_base_rates(spark: SparkSession, folder: str) -> DataFrame:
 def compound_daily_returns(
     spark: SparkSession, folder: str, landing: Landing | None = None
 ) -> DataFrame:
-    """Rebuild each pair's weekday series from its base rate and limited daily moves, and land it."""
+    """Rebuild each pair's weekday series from its base rate and limited moves, and land it."""
     series = checkpoint(compounded_series(*read(spark, folder, RATES, FEED_PROFILES)))
     fetch.land_daily_series(series, landing or empty_landing(spark))
     return series

@@ -33,14 +33,16 @@ RATE_SPIKES = f"""
 WITH {USABLE}
 SELECT *, lag(rate) OVER series AS previous_rate, lead(rate) OVER series AS next_rate,
        CASE WHEN rate > 1.02 * previous_rate AND rate > 1.02 * next_rate THEN 'up'
-            WHEN rate < 0.98 * previous_rate AND rate < 0.98 * next_rate THEN 'down' END AS direction
+            WHEN rate < 0.98 * previous_rate AND rate < 0.98 * next_rate THEN 'down'
+       END AS direction
 FROM usable WINDOW series AS (PARTITION BY symbol ORDER BY quoted_at)
 QUALIFY direction IS NOT NULL"""
 
 CROSS_RATE_CONSISTENCY = f"""
 WITH {USABLE},
 crosses AS (
-    SELECT *, {_SIDES} FROM usable WHERE symbol SIMILAR TO '[^/]*/[^/]*' AND 'USD' NOT IN (base, quote)),
+    SELECT *, {_SIDES} FROM usable
+    WHERE symbol SIMILAR TO '[^/]*/[^/]*' AND 'USD' NOT IN (base, quote)),
 checked AS (
     SELECT c.symbol, c.quoted_at,
            c.rate * coalesce(qd.rate, 1 / qi.rate) / coalesce(bd.rate, 1 / bi.rate) AS ratio

@@ -44,6 +44,6 @@ def detect_anomalous_quotes(spark: SparkSession, folder: str) -> DataFrame:
     quotes = (
         valid_quotes(*read(spark, folder, QUOTE_FILES))
         .groupBy("symbol", "quoted_at", "rate")
-        .agg(F.expr("count(*) AS file_count"), F.expr("min(landed_at) AS first_landed_at"))
+        .agg(F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at"))
     )
     return score_quotes(checkpoint(quotes), read_rates(spark, folder))

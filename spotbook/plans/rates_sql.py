@@ -24,8 +24,10 @@ FROM stored QUALIFY recency <= 3"""
 BUSINESS_HOURS_RATE_AGE = f"""
 WITH {USABLE},
 latest AS (
-    SELECT symbol, max(quoted_at) AS quoted_at FROM usable WHERE quoted_at <= {_MONDAY} GROUP BY ALL),
-days AS (SELECT *, unnest(generate_series(quoted_at::DATE, {_MONDAY}, {ONE_DAY})) AS day FROM latest),
+    SELECT symbol, max(quoted_at) AS quoted_at
+    FROM usable WHERE quoted_at <= {_MONDAY} GROUP BY ALL),
+days AS (
+    SELECT *, unnest(generate_series(quoted_at::DATE, {_MONDAY}, {ONE_DAY})) AS day FROM latest),
 ages AS (
     SELECT symbol, quoted_at, {hours("quoted_at", _MONDAY)} AS hours_old,
            sum(epoch_us(least(day + {ONE_DAY}, {_MONDAY})) - epoch_us(greatest(day, quoted_at)))
@@ -35,7 +37,8 @@ SELECT *, hours_old > 24 AS stale, business_hours_old > 24 AS business_stale FRO
 
 BUSINESS_DAY_RATE_GAPS = f"""
 WITH {USABLE},
-configured AS (SELECT unnest(tickers) AS symbol, timezone('UTC', since) AS since FROM feed_profiles),
+configured AS (
+    SELECT unnest(tickers) AS symbol, timezone('UTC', since) AS since FROM feed_profiles),
 calendar AS (
     SELECT DISTINCT symbol,
            unnest(generate_series(since::DATE, {NOW}::DATE, {ONE_DAY}))::DATE AS day
@@ -47,7 +50,8 @@ WHERE isodow(day) <= 5"""
 DAILY_RATE_FIXINGS = f"""
 WITH {USABLE},
 fixings AS (
-    SELECT symbol, unnest(generate_series(min(quoted_at)::DATE + INTERVAL 9 HOURS, {NOW}, {ONE_DAY}))
+    SELECT symbol,
+           unnest(generate_series(min(quoted_at)::DATE + INTERVAL 9 HOURS, {NOW}, {ONE_DAY}))
            AS fixing_at
     FROM usable GROUP BY symbol)
 SELECT f.symbol, fixing_at, rate, quoted_at, quoted_at < fixing_at - {ONE_DAY} AS stale
@@ -63,7 +67,8 @@ FROM usable WHERE quoted_at <= {NOW} QUALIFY stale_hours > 0"""
 
 DAILY_RATE_BARS = f"""
 WITH {USABLE}
-SELECT symbol, quoted_at::DATE AS day, arg_min(rate, quoted_at) AS open_rate, max(rate) AS high_rate,
+SELECT symbol, quoted_at::DATE AS day,
+       arg_min(rate, quoted_at) AS open_rate, max(rate) AS high_rate,
        min(rate) AS low_rate, arg_max(rate, quoted_at) AS close_rate, count(*) AS quote_count
 FROM usable GROUP BY ALL"""
 
@@ -75,7 +80,8 @@ spans AS (
     FROM usable WHERE quoted_at < {NOW}),
 days AS (SELECT *, unnest([quoted_at::DATE, quoted_at::DATE + 1]) AS day FROM spans),
 parts AS (
-    SELECT *, epoch_us(least(ends_at, day + {ONE_DAY})) - epoch_us(greatest(quoted_at, day)) AS micros
+    SELECT *,
+           epoch_us(least(ends_at, day + {ONE_DAY})) - epoch_us(greatest(quoted_at, day)) AS micros
     FROM days)
 SELECT symbol, day, sum(micros) / 1e6 AS covered_seconds,
        sum(rate * micros) / sum(micros) AS average_rate

@@ -40,5 +40,5 @@ def historical_value_at_risk(spark: SparkSession, folder: str, at: datetime = AS
 def portfolio_money_weighted_return(
     spark: SparkSession, folder: str, at: datetime = AS_OF
 ) -> DataFrame:
-    """Solve for each investor's daily growth on long positions, from entry cost to current value."""
+    """Solve for each investor's daily growth on long positions, from their cost to their value."""
     return money_weighted_growth(current_lines(spark, folder, at))

@@ -41,7 +41,9 @@ def _in_usd(price: str) -> str:
     return f"CASE WHEN inverted THEN {divided} ELSE {multiplied} END"
 
 
-STORED = "stored AS (SELECT symbol, timezone('UTC', quoted_at) AS quoted_at, rate FROM fx_spot_rates)"
+STORED = """stored AS (
+    SELECT symbol, timezone('UTC', quoted_at) AS quoted_at, rate FROM fx_spot_rates)"""
+
 # Parquet statistics leave NaN out, so DuckDB may skip the range test that would have removed it.
 IS_USABLE = "isfinite(rate) AND rate >= 1e-8 AND rate < 1e12"
 USABLE = f"{STORED}, usable AS (SELECT * FROM stored WHERE {IS_USABLE})"
@@ -76,7 +78,8 @@ typed_files AS (
         CASE WHEN json_type(document, '$.symbol') = 'VARCHAR'
               AND length(document ->> 'symbol') BETWEEN 1 AND 10
              THEN document ->> 'symbol' END AS symbol,
-        CASE WHEN (document ->> 'date') SIMILAR TO '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'
+        CASE WHEN (document ->> 'date')
+                  SIMILAR TO '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'
              THEN try_cast(document ->> 'date' AS TIMESTAMP) END AS quoted_at,
         {number("document ->> 'rate'")} AS rate
     FROM documents),
@@ -139,7 +142,8 @@ lines AS (
         CASE WHEN current_rate IS NULL THEN 'missing_rate'
              WHEN quoted_at < valuation_date - {ONE_DAY} THEN 'stale_rate' END AS rate_problem,
         CASE WHEN leg IS NULL THEN 'missing_usd_rate'
-             WHEN leg_quoted_at < valuation_date - {ONE_DAY} THEN 'stale_usd_rate' END AS leg_problem,
+             WHEN leg_quoted_at < valuation_date - {ONE_DAY} THEN 'stale_usd_rate'
+        END AS leg_problem,
         rate_problem IS NULL AND leg_problem IS NULL AS priced,
         if(inverted, 1 / leg::DOUBLE, leg::DOUBLE) AS to_usd,
         {_in_usd("current_rate")} AS market_value_usd,

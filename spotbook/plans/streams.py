@@ -54,7 +54,7 @@ def stream_hourly_rate_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_stale_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert when a held pair goes 24 hours without a rate, with the investors it blocks."""
+    """Raise an alert when a held pair goes 24 hours without a rate, counting whom it blocks."""
     warehouse = working_copy(spark, folder, tables.POSITIONS, tables.FX_POSITIONS)
     rates.start_stale_rate_alerts(warehouse, Dataset(spark, folder).watch(RATES)).awaitTermination()
     return warehouse.read(tables.STALE_RATE_ALERTS)

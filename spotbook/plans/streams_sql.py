@@ -23,7 +23,8 @@ STREAM_FEED_ERROR_BURSTS = f"""
 WITH {RESPONSES},
 errors AS (
     SELECT *, received_at - INTERVAL 10 MINUTES
-              > lag(received_at) OVER (PARTITION BY profile_name ORDER BY received_at) AS after_pause
+              > lag(received_at) OVER (PARTITION BY profile_name ORDER BY received_at)
+              AS after_pause
     FROM responses WHERE http_error OR (has_notice AND NOT has_quote)),
 numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY profile_name ORDER BY received_at)
@@ -40,7 +41,8 @@ FROM quotes ANTI JOIN stored USING (symbol, quoted_at) GROUP BY ALL"""
 
 STREAM_LATEST_RATES = f"""
 WITH {USABLE}
-SELECT symbol, arg_max(rate, quoted_at) AS rate, max(quoted_at) AS quoted_at, count(*) AS quote_count
+SELECT symbol, arg_max(rate, quoted_at) AS rate, max(quoted_at) AS quoted_at,
+       count(*) AS quote_count
 FROM usable GROUP BY ALL"""
 
 STREAM_HOURLY_RATE_BARS = f"""
@@ -62,7 +64,8 @@ STREAM_PORTFOLIO_VALUES = f"""
 WITH {USABLE}, {SPOT},
 held AS (SELECT *, (SELECT max(quoted_at) FROM usable) AS valuation_date FROM spot),
 {PRICING}
-SELECT investor_id, sum(market_value_usd) AS total_value_usd, sum(unrealized_pnl_usd) AS total_pnl_usd,
+SELECT investor_id, sum(market_value_usd) AS total_value_usd,
+       sum(unrealized_pnl_usd) AS total_pnl_usd,
        min(least(quoted_at, leg_quoted_at)) AS oldest_quoted_at
 FROM lines JOIN investors ON id = investor_id
 GROUP BY ALL HAVING count(market_value_usd) = count(*)"""

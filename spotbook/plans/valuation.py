@@ -103,7 +103,7 @@ def backfill_daily_valuations(
 
 
 def held_symbol_rate_status(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
-    """Give every held pair its latest rate and age, and say whether it is fresh, stale or missing."""
+    """Give every held pair its latest rate and age, and say if it is fresh, stale or missing."""
     return coverage.held_symbol_status(read_spot(spark, folder), read_rates(spark, folder), at)
 
 

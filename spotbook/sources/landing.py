@@ -97,7 +97,7 @@ class Landing:
         return loose if bundled is None else loose.unionByName(_as_files(bundled))
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """Delivered files as a stream. A batch takes all that has arrived, which keeps the order."""
+        """Delivered files as a stream. A batch takes all that has arrived, to keep their order."""
         uri = self.uri(spark)
         if self.packed:
             return watch_parquet(spark, uri, QUOTE_FILES.schema)
@@ -112,12 +112,15 @@ class Landing:
         pattern = f"{self.uri(spark)}/bundles/{label}.*"
         if not FileSystem(spark, pattern).glob(pattern):
             return None
-        newest = "max(struct(revision, rate, file_name, landed_at)) AS line"
         return (
             _bundle_lines(spark.read, pattern)
-            .groupBy("symbol", "date")
-            .agg(F.expr(newest))
-            .select("symbol", "date", parse_utc("date").alias("quoted_at"), "line.*")
+            .groupBy("symbol", "date", "file_name")
+            .agg(
+                F.max_by("rate", "revision").alias("rate"),
+                F.max("revision").alias("revision"),
+                F.max("landed_at").alias("landed_at"),
+            )
+            .withColumn("quoted_at", parse_utc("date"))
         )
 
     def add_bundle(self, quotes: DataFrame, label: str) -> int:
@@ -133,7 +136,7 @@ class Landing:
             "revision",
         )
         path = f"{self.uri(quotes.sparkSession)}/bundles/{label}.{uuid.uuid4().hex}"
-        lines.observe(tally, F.expr("count(*) AS rows")).write.json(path)
+        lines.observe(tally, F.count("*").alias("rows")).write.json(path)
         return tally.get["rows"]
 
 

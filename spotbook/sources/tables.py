@@ -217,7 +217,9 @@ HOLDINGS = Table(
     total_amount decimal(38,8)""",
 )
 FEED_ERRORS = Table(
-    "feed_errors", "response_id bigint, profile_name string, pair string, received_at timestamp"
+    "feed_errors",
+    "response_id bigint, profile_name string, pair string, received_at timestamp",
+    key=_RESPONSE_KEY,
 )
 FEED_ERROR_SPANS = Table(
     "feed_error_spans",

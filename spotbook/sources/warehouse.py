@@ -38,6 +38,7 @@ logger = logging.getLogger(__name__)
 # What a job reports: the number of rows that it wrote, by table name.
 RowCounts = Counter[str]
 
+# Lets the jobs and streams of one application publish one after another on any file system.
 _PUBLISHING = threading.Lock()
 
 
@@ -219,7 +220,7 @@ class Transaction(Snapshot):
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         rows = rows.to(StructType.fromDDL(table.warehouse_schema))
         tally = Observation()
-        counted = rows.observe(tally, F.expr("count(*) AS rows"))
+        counted = rows.observe(tally, F.count("*").alias("rows"))
         counted.write.partitionBy(*table.partition_by).parquet(path)
         if not (count := tally.get["rows"]):
             return 0, []

@@ -64,7 +64,7 @@ def _marked(spot: DataFrame, marks: DataFrame) -> DataFrame:
             money.total("market_value_usd").alias("total_value_usd"),
             money.total("unrealized_pnl_usd").alias("total_pnl_usd"),
             F.expr("min(least(quoted_at, leg_quoted_at)) AS oldest_quoted_at"),
-            F.expr("bool_and(priced) AS priced"),
+            F.bool_and("priced").alias("priced"),
         )
         .where("priced")
     )
@@ -91,13 +91,13 @@ def start_position_intake(
 
 
 def current_holdings(source: TableSource) -> DataFrame:
-    """One row per investor and symbol, over the stored positions and those that the intake added."""
+    """One row per investor and symbol, over the stored positions and those added by the intake."""
     return (
         source.read(HOLDINGS)
         .groupBy("investor_id", "symbol")
         .agg(
-            F.expr("sum(position_count) AS position_count"),
-            F.expr("sum(added_count) AS added_count"),
+            F.sum("position_count").alias("position_count"),
+            F.sum("added_count").alias("added_count"),
             money.total("total_amount").alias("total_amount"),
         )
     )
@@ -105,7 +105,7 @@ def current_holdings(source: TableSource) -> DataFrame:
 
 def _subtotals(positions: DataFrame, added: bool) -> DataFrame:
     return positions.groupBy("investor_id", "symbol").agg(
-        F.expr("count(*) AS position_count"),
+        F.count("*").alias("position_count"),
         F.count_if(F.lit(added)).alias("added_count"),
         money.total("position_amount").alias("total_amount"),
     )

@@ -27,9 +27,9 @@ def start_latest_rates(
         usable_rates(rates)
         .groupBy("symbol")
         .agg(
-            F.expr("max_by(rate, quoted_at) AS rate"),
-            F.expr("max(quoted_at) AS quoted_at"),
-            F.expr("count(*) AS quote_count"),
+            F.max_by("rate", "quoted_at").alias("rate"),
+            F.max("quoted_at").alias("quoted_at"),
+            F.count("*").alias("quote_count"),
         )
     )
 
@@ -75,7 +75,7 @@ def start_stale_rate_alerts(
     holders = checkpoint(
         read_spot_positions(warehouse.snapshot())
         .groupBy("symbol")
-        .agg(F.expr("count(DISTINCT investor_id) AS investor_count"))
+        .agg(F.count_distinct("investor_id").alias("investor_count"))
     )
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:

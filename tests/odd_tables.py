@@ -36,11 +36,15 @@ SERIES = {
     "JJJ/USD": (3.0, 30, 3),
     "KKK/USD": (3.0, 30, 3),
 }
-ODD_SYMBOLS = ["aaa/usd", "AAA/USD ", "AAA_USD", "AAA/", "/USD", "A/B/C", "AAA/AAA", "USD/USD", "É/😀"]
+ODD_SYMBOLS = [
+    *["aaa/usd", "AAA/USD ", "AAA_USD", "É/😀"],
+    *["AAA/", "/USD", "A/B/C", "AAA/AAA", "USD/USD"],
+]
 UNUSABLE_RATES = [None, math.nan, math.inf, 0.0, -1.5, 1e12, 9e-9]
 NAMES = ["Omnibus", "Ann", "ann", "Ann ", "Zoé", "Zoé", "O'Neil, \"Bo\"", "x" * 255] + [
     f"Investor {number}" for number in range(22)
 ]
+STRANGERS = [None, "ANN", "", "y" * 256]
 TYPED_NUMBERS = [
     *["0", "-0", "+5", "007.50", "1.123456780000", "999999999999.99999999", "1000000000000"],
     *["1.123456789", "1000000000000.123456789", "1e3", " 1", "1.", ".5", "1,000", "", "NaN", None],
@@ -94,7 +98,7 @@ def _rates(rng: random.Random) -> list[tuple]:
         for back in range(first, last - 1, -1):
             for _ in range(rng.choice([0, 2, 3, 4])):
                 level *= math.exp(rng.gauss(0, 0.001))
-                rate = _mostly(rng, level, level * 1.05, level * 0.95, *[level] * 9, *UNUSABLE_RATES)
+                rate = _mostly(rng, *[level] * 10, level * 1.05, level * 0.95, *UNUSABLE_RATES)
                 rates[symbol, _instant(rng, back)] = rate and round(rate, 9)
         if last <= 0:
             rates[symbol, NOW - timedelta(minutes=1)] = float(f"{level:.8f}5")
@@ -119,7 +123,8 @@ def _positions(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         base, quote = symbol.split("/")
         if investor > 18:
             quote = _mostly(rng, quote, quote.lower(), "US", "BBB")
-        amount = rng.choice([1000, -1000, 0, "0.00000001", Decimal(rng.randint(-(10**13), 10**14)) / 10**8])
+        any_amount = Decimal(rng.randint(-(10**13), 10**14)) / 10**8
+        amount = rng.choice([1000, -1000, 0, "0.00000001", any_amount])
         entry = _mostly(rng, round(SERIES.get(symbol, [2])[0] * rng.uniform(0.98, 1.02), 8), 0, 40)
         if rng.random() < 0.95:
             fx_positions.append((number, base, quote, 0 if investor == 5 else amount, entry))
@@ -127,19 +132,22 @@ def _positions(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 
 
 def _history(rng: random.Random, positions: list[tuple]) -> tuple[list[tuple], ...]:
-    keys = {(rng.choice([1, 3, 4, *range(1, 34)]), _instant(rng, rng.randint(0, 9) ** 2)) for _ in range(120)}
+    owners = [1, 3, 4, *range(1, 34)]
+    keys = {(rng.choice(owners), _instant(rng, rng.randint(0, 9) ** 2)) for _ in range(120)}
     amounts = [0, 5, -5, "-0.001", "0.005", "0.015", "1234567.125", "33.33333333"]
     headers, lines, details = [], [(9000, 9000, 1, 1, 1)], [(9001, 1)]
     for number, (investor, date) in enumerate([(1, NOW), *sorted(keys - {(1, NOW)})], start=1):
         own = [position for position in positions if position[1] == investor]
-        held = set(rng.choices([*own, (8000, 0, "", ""), rng.choice(positions)], k=rng.randint(0, 9)))
+        deleted, foreign = (8000, 0, "", ""), rng.choice(positions)
+        held = set(rng.choices([*own, deleted, foreign], k=rng.randint(0, 9)))
         total = Decimal(_mostly(rng, 0, "0.00000001"))
         for position in positions if number == 1 else sorted(held, key=lambda row: row[0]):
             value = rng.choice(amounts)
             total += Decimal(value)
             lines.append((len(lines), number, position[0], value, rng.choice(amounts)))
             if rng.random() < 0.95:
-                details.append((lines[-1][0], _mostly(rng, SERIES.get(position[3], [2])[0], "1.00005")))
+                level = SERIES.get(position[3], [2])[0]
+                details.append((lines[-1][0], _mostly(rng, level, "1.00005")))
         headers.append((number, investor, date, total))
     return headers, lines, details
 
@@ -157,7 +165,8 @@ def _profiles() -> list[tuple]:
     ]
     tickers = ["AAA/USD", "AAA/USD", "USD/BBB", "NIL/USD", "", None]
     profiles = [(name, "daily", tickers, NOW - 30 * DAY, None, text) for name, text in documents]
-    return [*profiles, ("later", "polled", ["JJJ/USD"], NOW + DAY, 5), ("idle", "polled", [], NOW, 5)]
+    later, idle = ("later", "polled", ["JJJ/USD"], NOW + DAY, 5), ("idle", "polled", [], NOW, 5)
+    return [*profiles, later, idle]
 
 
 def _responses(rng: random.Random) -> list[tuple]:
@@ -168,7 +177,8 @@ def _responses(rng: random.Random) -> list[tuple]:
         *map(quote, [0, -2.5, "1e-3", "NaN", "1,5", "", None, True, {}, "1e999"]),
         *['{"Note": "slow down"}', '{"Information": "é", "Note": null}', '{"Information": "é"}'],
         *['{"Realtime Currency Exchange Rate": null, "Note": "x"}', '{"note": "x"}', "{}", "[]"],
-        *['{"Realtime Currency Exchange Rate": "1.5"}', quote(1)[:-1], quote(1) * 2, f"[{quote(1)}]"],
+        '{"Realtime Currency Exchange Rate": "1.5"}',
+        *[quote(1)[:-1], quote(1) * 2, f"[{quote(1)}]"],
         *["{'Note': 'x'}", "<html>", "null", "", None],
     ]
     return [
@@ -178,7 +188,7 @@ def _responses(rng: random.Random) -> list[tuple]:
             _mostly(rng, rng.choice(["AAA/USD", "USD/BBB"]), *ODD_SYMBOLS),
             _instant(rng, rng.randint(0, 1)) + timedelta(minutes=10 * rng.randint(0, 4)),
             _mostly(rng, 200, 429, 503, None),
-            odd_bodies[number // 2 % len(odd_bodies)] if number % 2 else quote(f"{rng.random():.8f}"),
+            odd_bodies[number // 2 % len(odd_bodies)] if number % 2 else quote(str(rng.random())),
         )
         for number in range(400)
     ]
@@ -186,16 +196,19 @@ def _responses(rng: random.Random) -> list[tuple]:
 
 def _quote_files(rng: random.Random, rates: list[tuple]) -> list[tuple]:
     odd_fields = [
-        *(("symbol", value) for value in [None, "", 5, ["A"], "ABCDE/FGHIJ", "ABCDE/FGHI", "😀" * 10]),
-        *(("rate", value) for value in [None, "1.5", "n/a", "Infinity", "1,5", 0, -1, 1e-7, True, [1]]),
+        *(("symbol", value) for value in [None, "", 5, ["A"], "A" * 11, "A" * 10, "😀" * 10]),
+        *(("rate", value) for value in ["1.5", "n/a", "Infinity", "1,5"]),
+        *(("rate", value) for value in [None, 0, -1, 1e-7, True, [1]]),
         *(("date", value) for value in [None, "", 20250301, "2025-02-30 10:00:00", "2025-03-01"]),
         *(("date", f"2025-03-01{time}") for time in ["T10:00:00", " 24:00:00", " 10:00:60"]),
-        *(("date", f"2025-03-01 10:00:00{end}") for end in [".", ".5", ".500", ".1234567", "Z", " "]),
+        *(("date", f"2025-03-01 10:00:00{end}") for end in ["Z", " "]),
+        *(("date", f"2025-03-01 10:00:00.{digits}") for digits in ["", "5", "500", "1234567"]),
         ("origin", {"rate": 0, "symbol": "inner"}),
     ]
     files = []
     for number in range(400):
-        symbol, date = rng.choice([*SERIES, *ODD_SYMBOLS, "NEW/USD"]), _instant(rng, rng.randint(-1, 2))
+        symbol = rng.choice([*SERIES, *ODD_SYMBOLS, "NEW/USD"])
+        date = _instant(rng, rng.randint(-1, 2))
         if number % 4 == 0:
             symbol, date, rate = rng.choice(rates)
         if number % 8 or not math.isfinite(rate or 0):
@@ -204,8 +217,10 @@ def _quote_files(rng: random.Random, rates: list[tuple]) -> list[tuple]:
         body = json.dumps(quote | dict(odd_fields[number : number + 1]))
         if number >= len(odd_fields):
             reordered = json.dumps(quote, sort_keys=True, indent=2)
-            body = _mostly(rng, body, None, "", body[:-1], body + "}", f"[{body}]", f"{body},{body}", reordered)
-        name = f"{symbol.replace('/', '_')}_{_mostly(rng, date, date - 9 * DAY):%Y%m%d%H%M%S%f}.json"
+            broken = [None, "", body[:-1], body + "}", f"[{body}]", f"{body},{body}"]
+            body = _mostly(rng, body, *broken, reordered)
+        named_date = _mostly(rng, date, date - 9 * DAY)
+        name = f"{symbol.replace('/', '_')}_{named_date:%Y%m%d%H%M%S%f}.json"
         name = _mostly(rng, name, "quote.json", f"{name}.tmp", name.upper(), f"X{name}")
         delay = rng.choice([TICK, timedelta(hours=2), DAY, DAY + TICK, -DAY, -DAY - TICK, 60 * DAY])
         files.append((name, _mostly(rng, "fast", "", "a/b=c %", "Fast", "007"), date + delay, body))
@@ -218,7 +233,7 @@ def _position_requests(rng: random.Random) -> list[tuple]:
             number,
             NOW - rng.randint(0, 3) * DAY,
             rng.choice([None, None, rng.randint(1, 25), _mostly(rng, 3, 9000)]),
-            _mostly(rng, rng.choice(["Omnibus", *NAMES[:9], "Newcomer"]), None, "ANN", "", "y" * 256),
+            _mostly(rng, rng.choice(["Omnibus", *NAMES[:9], "Newcomer"]), *STRANGERS),
             *_mostly(
                 rng,
                 rng.choice([("AAA/USD", NOW - DAY, "AAA", "usd"), ("USD/BBB", NOW, "USD", "BBB")]),
@@ -242,7 +257,7 @@ def _investor_requests(rng: random.Random, headers: list[tuple]) -> list[tuple]:
             number,
             _instant(rng, rng.choice([0, 0, 1, 5, 50, 120])),
             _mostly(rng, rng.choice(["VALUE", "VALUE", "OPEN", "RENAME"]), "CLEAR", "value", None),
-            rng.choice([*NAMES, *["Omnibus"] * 10, None, "", "ANN", "omnibus", "Newcomer", "y" * 256]),
+            rng.choice([*NAMES, *["Omnibus"] * 10, *STRANGERS, "omnibus", "Newcomer"]),
             rng.choice([None, "Ann", "z" * 256, *(f"New name {choice}" for choice in range(9))]),
         )
         for number in range(300)

@@ -121,11 +121,11 @@ def stopping_before_publishing(after: int = 0) -> Iterator[None]:
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with timestamps in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+    naive = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in (table.select(columns) if columns else table).columns
     ]
-    return sorted(zip(*values), key=_order)
+    return sorted(zip(*(column.to_pylist() for column in naive)), key=_order)
 
 
 def grouped(result: DataFrame | pa.Table) -> dict[object, list[tuple]]:

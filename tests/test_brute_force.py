@@ -48,7 +48,8 @@ def assert_fresh(ids: list[tuple], folder: str, used_sql: str) -> None:
 
 def test_created_positions(spark, folder):
     created = bookkeeping.create_positions(spark, folder)
-    assert_same_rows(created.drop("position_id"), run_sql(folder, bookkeeping_sql.CREATED_POSITIONS))
+    expected = run_sql(folder, bookkeeping_sql.CREATED_POSITIONS)
+    assert_same_rows(created.drop("position_id"), expected)
     used = "SELECT id FROM positions UNION SELECT position_id FROM fx_spot_positions"
     assert_fresh(rows_of(created, "position_id"), folder, used)
 

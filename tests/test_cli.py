@@ -57,11 +57,13 @@ def test_jobs_streams_and_queries_by_name(run, tmp_path):
     for stream in (["stream-land", "live"], ["stream-ingest", "live"], ["stream-latest-rates"]):
         run(*stream)
     assert "OLD/USD" in run("sql", "SELECT symbol FROM fx_spot_rates WHERE rate = 3")
-    assert "USD/BBB" in run("sql", "SELECT * FROM latest_rates JOIN v_fx_spot_positions USING (symbol)")
-    assert "AAA/CCC" in run("query", "supported_pairs", tmp_path / "export")
+    held = "SELECT * FROM latest_rates JOIN v_fx_spot_positions USING (symbol)"
+    assert "USD/BBB" in run("sql", held)
+    run("export", tmp_path / "later")
+    assert "|3.0 " in run("query", "recent_rates_per_pair", tmp_path / "later")
 
 
-@pytest.mark.parametrize("arguments", [["ingest", "unknown"], ["sync"], ["value", "--investor", "?"]])
+@pytest.mark.parametrize("arguments", [["ingest", "?"], ["sync"], ["value", "--investor", "?"]])
 def test_a_command_that_cannot_run_ends_with_a_message(run, capsys, arguments):
     with pytest.raises(SystemExit, match="2"):
         run(*arguments)

@@ -38,7 +38,8 @@ def conversions(digits: int, largest: float) -> list[tuple[int, int, int, bool]]
     ]
     for amount in (1, -1, 3, -3, 10**15 + 1, -(10**15) - 1):
         for nudge in (-1, 0, 1):
-            cases += [(amount, ONE // 2, ONE + nudge, False), (amount, 3 * ONE + nudge, 6 * ONE, True)]
+            cases.append((amount, ONE // 2, ONE + nudge, False))
+            cases.append((amount, 3 * ONE + nudge, 6 * ONE, True))
     return [
         case
         for case in cases
@@ -117,7 +118,7 @@ def test_an_age_limit_stretches_over_the_weekend(moment, hours):
 def test_only_one_complete_object_is_a_document(spark):
     # Broken JSON, made up for the test.
     good = ['{"a": 1}', ' \n{"a": 1, "b": [{}]} ', "{}"]
-    bad = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '[{"a": 1}]', "{'a': 1}", '{"a": 1', "null", ""]
+    bad = ["{} x", "{}{}", "{},{}", "[{}]", "{'a': 1}", '{"a": 1', '{"a": 1} x', "null", ""]
     parsed = frame(spark, "t string", zip(good + bad)).select("t", json_object("t", "a int"))
     assert {text for text, document in parsed.collect() if document is not None} == set(good)
 

@@ -37,10 +37,11 @@ def largest_share(rows) -> float:
 
 
 def timed_rows(seed: int, count: int) -> list[tuple]:
-    """Distinct keys and times that crowd around the edges of hours and leave long gaps."""
-    rng, start = random.Random(seed), datetime(1969, 12, 31, 20)
-    offsets = [timedelta(hours=h, microseconds=m) for h in (0, 1, 2, 4, 5, 900) for m in (-1, 0, 1, 9)]
-    keys = {(rng.choice("aaabc"), start + rng.choice(offsets)) for _ in range(count)}
+    """Distinct keys and times that crowd around the edges of slices and leave long gaps."""
+    rng, start = random.Random(seed), datetime(1970, 1, 1)
+    offsets = [n * 2**36 + m for n in (-1, 0, 1, 3, 4, 90) for m in (-1, 0, 1, 9)]
+    moments = [start + timedelta(microseconds=offset) for offset in offsets]
+    keys = {(rng.choice("aaabc"), rng.choice(moments)) for _ in range(count)}
     return [(*key, place) for place, key in enumerate(sorted(keys))]
 
 
@@ -112,7 +113,8 @@ def test_neighbours_equal_a_window_over_the_whole_key(spark):
 
 @pytest.mark.parametrize("micros", ["id * 99000000", "if(id % 2 = 0, id, id * 99000000)"])
 def test_one_long_series_is_spread_over_tasks_even_if_it_comes_in_a_burst(wide_spark, micros):
-    series = wide_spark.range(90_000).selectExpr("0 AS key", f"timestamp_micros({micros}) AS t", "id")
+    stamp = f"timestamp_micros({micros}) AS t"
+    series = wide_spark.range(90_000).selectExpr("0 AS key", stamp, "id")
     linked = with_neighbours(series, "key", stamp="t", values=["id"])
     found = as_of_join(series.selectExpr("key", "t AS at"), series, "key", at="at", stamp="t")
     assert max(largest_share(linked), largest_share(found)) < 3 / PARTITIONS
@@ -129,7 +131,8 @@ def test_running_totals_equal_a_window_over_the_whole_key(wide_spark):
 
 
 def test_fresh_ids_are_distinct_stable_and_within_the_reservation(spark):
-    numbered = number_rows(spark.range(0, 500, 1, 7).where("id % 5 > 0").toDF("row"), "id", after=40)
+    rows = spark.range(0, 500, 1, 7).where("id % 5 > 0").toDF("row")
+    numbered = number_rows(rows, "id", after=40)
     ids = dict(rows_of(numbered.rows))
     assert len(set(ids.values())) == 400
     assert 40 < min(ids.values()) and max(ids.values()) <= numbered.last_id < 500

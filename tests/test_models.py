@@ -28,7 +28,8 @@ def test_forecasts_come_from_least_squares_on_the_earlier_days(spark, folder):
     weights = np.linalg.lstsq(inputs[learnt], days["log_return"][learnt])[0]
     days["predicted"] = days["previous_close"] * np.exp(inputs @ weights)
     expected = days.loc[~learnt, ["symbol", "day", "previous_close", "predicted", "close_rate"]]
-    assert_same_rows(models.forecast_daily_rates(spark, folder), [*expected.itertuples(index=False)])
+    found = models.forecast_daily_rates(spark, folder)
+    assert_same_rows(found, list(expected.itertuples(index=False)))
 
 
 @pytest.mark.parametrize("examples", [0, 2, 50])
@@ -51,7 +52,7 @@ def garch_loss(returns: np.ndarray, alpha, beta) -> tuple:
 
 def test_garch_fits_are_the_best_on_the_grid(spark, folder):
     by_symbol = run_sql(folder, DAILY_RETURNS).to_pandas().groupby("symbol")["log_return"]
-    series = {name: moves.to_numpy() for name, moves in by_symbol if len(moves) >= 40 and moves.any()}
+    series = {name: own.to_numpy() for name, own in by_symbol if len(own) >= 40 and own.any()}
     grid = np.array([(a, b) for a in range(100) for b in range(100 - a)]).T / 100
     fits = rows_of(models.fit_garch_volatility(spark, folder))
     assert [fit[:2] for fit in fits] == [(name, len(moves)) for name, moves in series.items()]

@@ -1,4 +1,4 @@
-"""Jobs on investors, positions and valuations: what they store, set aside, and do when run again."""
+"""Jobs on investors, positions and valuations: what they store, set aside, and do on a rerun."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -90,7 +90,7 @@ def test_only_valued_requests_are_stored_and_each_instant_once(book):
     valuation.value_on_request(book, requests)
     assert valuation.value_on_request(book, requests).total() == 0
     answers = rows_of(book.read(tables.VALUATION_ANSWERS), "request_id", "status")
-    expected = ["valued", "valued", "missing_rate", "stale_rate", "no_positions", "unknown_investor"]
+    expected = ["valued"] * 2 + ["missing_rate", "stale_rate", "no_positions", "unknown_investor"]
     assert answers == list(enumerate(expected))
     assert rows_of(book.read(VALUATION_HEADERS), "investor_id", "valuation_date") == [(1, NOON)]
     assert book.read(tables.VALUATION_LINES).count() == 3
@@ -172,7 +172,8 @@ def test_a_load_replaces_spot_positions_only_and_can_be_repeated(book):
 
 
 def test_a_late_amendment_does_not_undo_a_newer_one(book):
-    requests = records(book, record(5, "Cy", "50", 6), record(6, "Cy", "x", 6), record(7, "", "1", 7))
+    invalid, of_a_bond = record(6, "Cy", "x", 6), record(7, "Ann", "1", 7)
+    requests = records(book, record(5, "Cy", "50", 6), invalid, of_a_bond)
     positions.amend_positions(book, records(book, record(3, "Cy", "30", 6)))
     positions.amend_positions(book, requests)
     amended = rows_of(book.read(POSITIONS))
@@ -214,7 +215,7 @@ def test_opening_again_adds_nobody_and_keeps_the_ids(book):
 
 
 def test_renames_do_not_chain_even_over_two_runs(book):
-    changes = [("Ann", "Al"), ("Ann", "Ada"), ("Bo", "Ada"), ("Cy", "Ann"), ("Ada", "Z"), ("Di", None)]
+    changes = [("Ann", "Al"), ("Ann", "Ada"), ("Bo", "Ada"), ("Cy", "Ann"), ("Ada", "Z"), ("Di",)]
     for _ in range(2):
         investors.rename_investors(book, commands(book, *(("RENAME", *each) for each in changes)))
     names = rows_of(book.read(INVESTORS), "id", "full_name")

@@ -13,7 +13,7 @@ SQL = sql_statements()
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, large_spark, sample, odd, empty):
-    """Result and plan per test. Small queries mostly wait for planning, so they run side by side."""
+    """Plan and result per test. Small queries mostly wait for planning, so many run at once."""
     inputs = {"sample": (spark, sample), "odd": (large_spark, odd), "empty": (spark, empty)}
 
     def run(name: str, data: str):

@@ -1,4 +1,4 @@
-"""Fetching, landing, ingesting, archiving and syncing rates, on real files and an embedded database.
+"""Fetching, landing, ingesting, archiving and syncing rates, on real files and a real database.
 
 The keys, broken files and service answers here are made up for the tests.
 """
@@ -30,7 +30,9 @@ def inbox(tmp_path):
     return tmp_path / "landing"
 
 
-@pytest.mark.parametrize("places", [{}, {"local_path": "a", "object_store": ObjectStore("s3", "b", "c")}])
+@pytest.mark.parametrize(
+    "places", [{}, {"local_path": "a", "object_store": ObjectStore("s3", "b", "c")}]
+)
 def test_a_landing_is_in_exactly_one_place(places):
     with pytest.raises(ValueError, match="exactly one"):
         Landing(**places)
@@ -97,7 +99,10 @@ def test_files_are_also_skipped_when_there_are_very_many_symbols(spark):
 
 
 def test_landed_responses_reach_the_rates_table_and_later_calls_win(spark, warehouse, inbox):
-    first = [(1, "p", "A/B", NINE, 200, answer("9.5")), (2, "p", "A/B", TEN, 200, '{"Note": "wait"}')]
+    first = [
+        (1, "p", "A/B", NINE, 200, answer("9.5")),
+        (2, "p", "A/B", TEN, 200, '{"Note": "wait"}'),
+    ]
     later = [(3, "p", "A/B", NINE, 200, answer("1.5"))]
     landing = Landing(str(inbox))
 
@@ -129,12 +134,14 @@ def test_polling_logs_every_answer_and_lands_the_quotes(spark, warehouse, inbox)
     def get(url: str):
         return (200, quote) if "from_currency=A&to_currency=B&apikey=k" in url else (None, None)
 
-    profiles = [("live", "polled", ["A/B", "A/B", "C/D", None], NINE), ("x", "daily", ["E/F"], NINE)]
+    rows = [("live", "polled", ["A/B", "A/B", "C/D", None], NINE), ("x", "daily", ["E/F"], NINE)]
+    profiles = frame(spark, tables.FEED_PROFILES, rows)
     service, landing = RateService("https://rates.invalid", "k", get=get), Landing(str(inbox))
     for _ in range(2):
-        fetch.poll_service(warehouse, frame(spark, tables.FEED_PROFILES, profiles), service, landing)
+        fetch.poll_service(warehouse, profiles, service, landing)
     assert len(set(rows_of(warehouse.read(FEED_RESPONSES), "response_id"))) == 4
-    assert rows_of(warehouse.read(FAILED_RESPONSES), "pair", "status") == [("C/D", "http_error")] * 2
+    failed = rows_of(warehouse.read(FAILED_RESPONSES), "pair", "status")
+    assert failed == [("C/D", "http_error")] * 2
     assert rows_of(landing.bundled_quotes(spark), "symbol", "rate") == [("A/B", 1.5)] * 2
 
 
@@ -149,7 +156,7 @@ def test_unreadable_base_rate_documents_are_reported(spark, warehouse):
 
 
 def test_the_archive_returns_every_file_and_a_rerun_replaces_its_days(spark, warehouse):
-    files = [("a", "p", NINE, "x"), ("a", "p", NINE, "x"), ("b", "", TEN, ""), ("c", "q/r", TEN, None)]
+    files = [("a", "p", NINE, "x")] * 2 + [("b", "", TEN, ""), ("c", "q/r", TEN, None)]
     older = [("d", "p", at("2025-03-01"), "y")]
     for rows in (files + older, files):
         ingest.archive_files(warehouse, frame(spark, tables.QUOTE_FILES, rows))
@@ -186,10 +193,13 @@ def test_tables_are_imported_from_a_database_under_its_own_names(spark, warehous
         database.execute(
             spark,
             """CREATE TABLE investor (
-                "id" INT, "full_name" VARCHAR(9), "created_at" TIMESTAMP, "updated_at" TIMESTAMP)""",
-            "INSERT INTO investor VALUES (1, 'Ann', '2025-03-14 09:00:00', NULL), (4, 'Bo', NULL, NULL)",
+                "id" INT, "full_name" VARCHAR(9), "created_at" TIMESTAMP, "updated_at" TIMESTAMP
+            )""",
+            "INSERT INTO investor VALUES (1, 'Ann', '2025-03-14 09:00:00', NULL)",
+            "INSERT INTO investor VALUES (4, 'Bo', NULL, NULL)",
         )
         for _ in range(2):
             import_database(warehouse, database, [RATES, tables.INVESTORS])
     assert rows_of(warehouse.read(RATES)) == [("A/B", NINE, 1.5)]
-    assert rows_of(warehouse.read(tables.INVESTORS)) == [(1, "Ann", NINE, None), (4, "Bo", None, None)]
+    investors = rows_of(warehouse.read(tables.INVESTORS))
+    assert investors == [(1, "Ann", NINE, None), (4, "Bo", None, None)]

@@ -82,17 +82,17 @@ def deliveries(spark, odd, tmp_path) -> Deliveries:
 @pytest.mark.parametrize(
     ("start", "source", "target", "sql"),
     [
-        (rates.start_latest_rates, RATES, tables.LATEST_RATES, "STREAM_LATEST_RATES"),
-        (rates.start_hourly_bars, RATES, tables.HOURLY_BARS, "STREAM_HOURLY_RATE_BARS"),
-        (rates.start_stale_rate_alerts, RATES, tables.STALE_RATE_ALERTS, "STREAM_STALE_RATE_ALERTS"),
-        (portfolios.start_marking, RATES, tables.PORTFOLIO_VALUES, "STREAM_PORTFOLIO_VALUES"),
-        (feeds.start_error_bursts, FEED_RESPONSES, tables.FEED_ERROR_BURSTS, "STREAM_FEED_ERROR_BURSTS"),
+        (rates.start_latest_rates, RATES, tables.LATEST_RATES, "LATEST_RATES"),
+        (rates.start_hourly_bars, RATES, tables.HOURLY_BARS, "HOURLY_RATE_BARS"),
+        (rates.start_stale_rate_alerts, RATES, tables.STALE_RATE_ALERTS, "STALE_RATE_ALERTS"),
+        (portfolios.start_marking, RATES, tables.PORTFOLIO_VALUES, "PORTFOLIO_VALUES"),
+        (feeds.start_error_bursts, FEED_RESPONSES, tables.FEED_ERROR_BURSTS, "FEED_ERROR_BURSTS"),
     ],
 )
 def test_a_derived_table_survives_stops(deliveries, odd, start, source, target, sql):
     warehouse = deliveries.warehouse(*tables.PORTFOLIO_TABLES)
     deliveries.run(source, lambda: start(warehouse, deliveries.inbox.watch(source)))
-    expected = run_sql(odd, getattr(streams_sql, sql))
+    expected = run_sql(odd, getattr(streams_sql, f"STREAM_{sql}"))
     assert_same_rows(warehouse.read(target).select(expected.column_names), expected)
 
 

@@ -57,7 +57,8 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
 def test_partitions_are_replaced_alone(spark, warehouse):
     fill(warehouse, {DAILY: [(1, "2025-01-01"), (2, "2025-01-02"), (3, "2025-01-03")]})
     transaction = warehouse.begin()
-    transaction.replace_partitions(DAILY, frame(spark, DAILY, [(9, "2025-01-02")]), ["day=2025-01-03"])
+    second_day = frame(spark, DAILY, [(9, "2025-01-02")])
+    transaction.replace_partitions(DAILY, second_day, also=["day=2025-01-03"])
     transaction.commit()
     assert rows_of(warehouse.read(DAILY)) == [(1, date(2025, 1, 1)), (9, date(2025, 1, 2))]
 
