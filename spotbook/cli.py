@@ -14,6 +14,7 @@ from spotbook.config import Config, ConfigError
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.functions.times import HOUR, stretched_over_weekends
 from spotbook.jobs import fetch, ingest, investors, maintenance, positions, reporting, valuation
+from spotbook.jobs.sync import sync_rates, sync_valuations
 from spotbook.operators.returns import compounded_series
 from spotbook.plans.catalog import QUERIES
 from spotbook.session import build_session
@@ -60,6 +61,7 @@ _ARGUMENTS = {
     "--weekday-hours": {"action": "store_true", "help": "let no rate age over the weekend"},
     "--investor": {"help": "value only the investor with exactly this name"},
     "--incremental": {"action": "store_true", "help": "skip files by their names"},
+    "--valuations": {"action": "store_true", "help": "also insert the valuation history"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running (default: run once)"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
 }
@@ -144,9 +146,12 @@ class Run:
         return ingest.ingest_quotes(self._warehouse, self._landing, self.arguments.incremental)
 
     def sync(self) -> RowCounts:
-        """Insert into the database the rates that it lacks."""
-        inserted = ingest.sync_rates(self._warehouse.read(RATES), self.config.require("database"))
-        return RowCounts({RATES.name: inserted.count()})
+        """Insert into the database the rates, and if asked the valuations, that it lacks."""
+        database, books = self.config.require("database"), self._warehouse.snapshot()
+        inserted = RowCounts({RATES.name: sync_rates(books.read(RATES), database).count()})
+        if self.arguments.valuations:
+            inserted.update(sync_valuations(books, database))
+        return inserted
 
     def value(self) -> RowCounts:
         """Value portfolios at an instant and store the valuations and refusals."""
@@ -172,8 +177,7 @@ class Run:
 
     def sql(self) -> None:
         """Run SQL over the warehouse's tables and views."""
-        reporting.register_all(self._warehouse.snapshot())
-        self._deliver(self._spark.sql(self.arguments.statement))
+        self._deliver(reporting.run_statement(self._warehouse.snapshot(), self.arguments.statement))
 
     def query(self) -> None:
         """Run a ready-made query on exported tables."""
@@ -232,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Run.land, "profile")
     add(Run.land_daily, "profile")
     add(Run.ingest, "profile", "--incremental")
-    add(Run.sync)
+    add(Run.sync, "--valuations")
     add(Run.value, *timing, "--investor")
     add(Run.daily, "profile", *timing)
     add(Run.backfill, "first_day", "last_day")

@@ -5,24 +5,22 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def json_object(text: str, fields: str) -> Column:
-    """Parse text that is exactly one complete JSON object into ``struct<fields>``, else null.
+    """Parse text that is exactly one complete JSON object into a struct of ``fields``, else null.
 
-    Declare a field as ``variant`` to keep its JSON type, or to tell a null value from a missing
-    key. ``from_json`` stops at the first closing brace and would accept anything after it, so the
-    text is put in an envelope whose last field is reached only if nothing trails the object.
-    """
-    envelope = F.expr(f"""concat('{{"documents":[', {text}, '],"complete":true}}')""")
-    parsed = F.from_json(envelope, f"documents array<struct<{fields}>>, complete boolean", _STRICT)
-
-    def only_document(read: Column) -> Column:
-        return F.when(read.complete & (F.size(read.documents) == 1), read.documents[0])
+    An object that repeats a key is ambiguous and gives null too. Declare a field as ``variant`` to
+    keep its JSON type, or to tell a null value from a missing key.
 
-    return F.transform(F.array(parsed), only_document)[0]
+    Spark's parsers stop at the first closing brace and would accept anything after it, so the text
+    is put in a list whose last element is reached only if nothing trails the object.
+    """
+    envelope = f"""try_parse_json('[' || {text} || ',{{"_end":true}}]')"""
+    read = f"try_cast({envelope} AS array<struct<{fields}, _end boolean>>)"
+    only_object = "CASE WHEN size(list) = 2 AND get(list, 1)._end THEN list[0] END"
+    return F.expr(f"transform(array({read}), list -> {only_object})[0]")
 
 
 def json_text(variant: str) -> Column:

@@ -84,13 +84,16 @@ def amount_text(amount: str, decimals: int = 2) -> Column:
 def percent_text(part: str, whole: str) -> Column:
     """``100 * part / whole`` like ``amount_text`` with a percent sign, or ``n/a`` at a zero whole.
 
-    The remainder of a whole-number division decides the rounding, so near ties come out right.
+    Near a tie, where doubles could err, the remainder of an exact division decides the rounding.
     """
     dividend = f"(cast(abs({part}) AS decimal(30,8)) * 10000)"
     divisor = f"cast(abs({whole}) AS decimal(30,8))"
     rest = f"({dividend} % {divisor})"
     floor = f"cast(({dividend} - {rest}) / {divisor} AS decimal(32,0))"
     round_up = f"2 * {rest} > {divisor} OR (2 * {rest} = {divisor} AND {floor} % 2 = 1)"
-    digits = f"format_number(({floor} + if({round_up}, 1, 0)) * 0.01, 2)"
+    rough = f"abs(10000 * double({part}) / double({whole}))"
+    is_clear = f"{rough} < 1e9 AND abs({rough} - rint({rough})) < 0.499"
+    hundredths = f"if({is_clear}, bigint(rint({rough})), {floor} + if({round_up}, 1, 0))"
+    digits = f"format_number({hundredths} * 0.01, 2)"
     sign = f"if(sign({part}) * sign({whole}) < 0, '-', '')"
     return F.expr(f"if({whole} = 0, 'n/a', {sign} || {digits} || '%')")

@@ -1,7 +1,6 @@
 """Jobs that put quotes into the landing folder."""
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +37,14 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, landing: Landing)
     A quote that has landed before is written again only if a later call replaces it.
     """
     parsed = checkpoint(parse_responses(responses))
-    quotes = response_quotes(parsed)
-    if (landed := landing.bundled_quotes(warehouse.spark, _FEED_LABEL)) is not None:
-        quotes = newer_revisions(quotes, landed)
-    count = landing.add_bundle(quotes, _FEED_LABEL)
+    landed = landing.bundled_quotes(warehouse.spark, _FEED_LABEL)
+    count = landing.add_bundle(newer_revisions(response_quotes(parsed), landed), _FEED_LABEL)
     logger.info("Quotes landed: %d", count)
 
     transaction = warehouse.begin()
     failed = parsed.where("status <> 'quote'").distinct()
     append_unseen(transaction, FAILED_RESPONSES, failed)
-    return Counter({LANDED_QUOTES: count, **transaction.commit()})
+    return RowCounts({LANDED_QUOTES: count, **transaction.commit()})
 
 
 def poll_service(
@@ -60,7 +57,7 @@ def poll_service(
     count = landing.add_bundle(response_quotes(parsed), _FEED_LABEL)
     transaction.append(FEED_RESPONSES, responses)
     transaction.append(FAILED_RESPONSES, parsed.where("status <> 'quote'"))
-    return Counter({LANDED_QUOTES: count, **transaction.commit()})
+    return RowCounts({LANDED_QUOTES: count, **transaction.commit()})
 
 
 def newer_revisions(quotes: DataFrame, landed: DataFrame) -> DataFrame:
@@ -79,16 +76,14 @@ def land_daily_series(series: DataFrame, landing: Landing) -> RowCounts:
         "symbol",
         day_at("day", MARKET_OPEN).alias("quoted_at"),
         F.round("rate", DAILY_RATE_DECIMALS).alias("rate"),
-        F.expr("0L AS revision"),
     )
-    if (landed := landing.bundled_quotes(series.sparkSession, _DAILY_LABEL)) is not None:
-        before = landed.selectExpr(*QUOTE_KEY, "rate AS old_rate", "revision AS old_revision")
-        quotes = (
-            quotes.join(before, QUOTE_KEY, "left")
-            .where("NOT rate <=> old_rate")
-            .withColumn("revision", F.expr("coalesce(old_revision + 1, 0)"))
-        )
-    return Counter({LANDED_QUOTES: landing.add_bundle(quotes, _DAILY_LABEL)})
+    landed = landing.bundled_quotes(series.sparkSession, _DAILY_LABEL)
+    changed = (
+        quotes.join(landed.withColumnRenamed("rate", "landed_rate"), QUOTE_KEY, "left")
+        .where("NOT rate <=> landed_rate")
+        .withColumn("revision", F.expr("coalesce(revision + 1, 0)"))
+    )
+    return RowCounts({LANDED_QUOTES: landing.add_bundle(changed, _DAILY_LABEL)})
 
 
 def load_base_rates(warehouse: Warehouse, profiles: DataFrame) -> RowCounts:

@@ -1,31 +1,23 @@
-"""Jobs that take quotes from the landing folder into the rates table, an archive or a database."""
+"""Jobs that take quotes from the landing folder into the rates table or an archive."""
 
-import logging
-from collections import Counter
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.times import utc_day
 from spotbook.jobs.common import append_unseen
 from spotbook.operators.arrivals import Arrivals
-from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.quote_files import (
     QUOTE_KEY,
     files_after_marks,
     highest_per_key,
     parse_quote_files,
 )
-from spotbook.sources.database import Database
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import FILE_ARCHIVE, QUARANTINED_FILES, RATES
 from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def ingest_quotes(warehouse: Warehouse, landing: Landing, incremental: bool = False) -> RowCounts:
     """Append the landed quotes that the rates table lacks, and quarantine invalid files.
@@ -33,11 +25,8 @@ def ingest_quotes(warehouse: Warehouse, landing: Landing, incremental: bool = Fa
     An ``incremental`` run skips, unread, the files whose name is no newer than their symbol's last
     stored rate. It is much cheaper, but leaves late files to the next full run.
     """
-    files = landing.read(warehouse.spark)
-    if files is None:
-        logger.info("Nothing has landed yet")
-        return Counter()
     transaction = warehouse.begin()
+    files = landing.read(warehouse.spark)
     if incremental:
         files = files_after_marks(files, transaction.read(RATES))
     stage_new_rates(transaction, files, highest_per_key)
@@ -79,26 +68,3 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> RowCounts:
     transaction = warehouse.begin()
     transaction.replace_partitions(FILE_ARCHIVE, packed)
     return transaction.commit()
-
-
-def sync_rates(rates: DataFrame, database: Database, attempts: int = 3) -> DataFrame:
-    """Insert the rates that the database lacks, those not finite as null, and return them.
-
-    A task that is run again after it has committed would insert its keys twice and fail. So a
-    failed append is repeated with what is still missing then.
-    """
-
-    def missing(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.join(database.read(rates.sparkSession, RATES), QUOTE_KEY, "anti"))
-
-    finite = F.expr("if(abs(rate) < double('inf'), rate, NULL)")
-    inserted = pending = missing(rates.withColumn("rate", finite))
-    for attempt in range(1, attempts):
-        try:
-            database.append_rates(pending)
-            return inserted
-        except (Py4JJavaError, PySparkException):
-            logger.warning("Append %d of %d failed", attempt, attempts, exc_info=True)
-            pending = missing(pending)
-    database.append_rates(pending)
-    return inserted

@@ -1,5 +1,7 @@
 """What people read: the printed position report and the views for SQL users."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,13 @@ def register_latest_valuations_view(source: TableSource) -> DataFrame:
     return view
 
 
-def register_all(snapshot: Snapshot) -> None:
-    """Offer every table that a warehouse has under its own name, and both views."""
-    for table in filter(snapshot.has, BY_NAME.values()):
-        snapshot.read(table).createOrReplaceTempView(table.name)
-    register_positions_view(snapshot)
-    register_latest_valuations_view(snapshot)
+def run_statement(snapshot: Snapshot, statement: str) -> DataFrame:
+    """Run SQL over a warehouse, in which it may name any table and either view."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for name in words & BY_NAME.keys():
+        snapshot.read(BY_NAME[name]).createOrReplaceTempView(name)
+    if POSITIONS_VIEW in words:
+        register_positions_view(snapshot)
+    if LATEST_VALUATIONS_VIEW in words:
+        register_latest_valuations_view(snapshot)
+    return snapshot.warehouse.spark.sql(statement)

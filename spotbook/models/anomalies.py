@@ -51,12 +51,15 @@ def hourly_volatilities(levels: DataFrame, min_moves: int = 10) -> DataFrame:
     )
 
 
-def score_quotes(quotes: DataFrame, rates: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_quotes(
+    quotes: DataFrame, rates: DataFrame, threshold: float = 6.0, min_deviation: float = 0.002
+) -> DataFrame:
     """Add ``expected_rate``, ``score`` (in standard deviations), ``verdict`` and ``anomalous``.
 
-    The quotes should be distinct. The verdict is ``unusable_rate``, ``too_little_history``,
-    ``outlier`` or ``normal``. A quote is compared with earlier hours only, so it cannot vouch for
-    itself if it is stored already.
+    The verdict is ``unusable_rate``, ``too_little_history``, ``outlier`` or ``normal``. An outlier
+    also deviates by more than the share ``min_deviation``, as tightly managed pairs score high on
+    harmless steps. A quote is compared with earlier hours only, so it cannot vouch for itself if
+    it is stored already. The quotes should be distinct.
     """
     levels = checkpoint(hourly_levels(rates))
     by_hour = quotes.withColumn("hour", slice_start("quoted_at", HOUR))
@@ -69,7 +72,8 @@ def score_quotes(quotes: DataFrame, rates: DataFrame, threshold: float = 6.0) ->
     verdict = f"""
         CASE WHEN ({USABLE_RATE}) IS NOT TRUE THEN 'unusable_rate'
              WHEN score IS NULL THEN 'too_little_history'
-             WHEN score > {threshold} THEN 'outlier'
+             WHEN score > {threshold} AND abs(rate / expected_rate - 1) > {min_deviation}
+             THEN 'outlier'
              ELSE 'normal' END"""
     return (
         lookup(by_hour, expectations, ["symbol", "hour"], "left", spread_by="quoted_at, rate")

@@ -1,5 +1,6 @@
 """How large a frame is, which decides whether it may be broadcast or is worth a checkpoint."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        """True if the size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-        settings = self.rows.sparkSession._jsparkSession.sessionState().conf()
-        return self.size <= settings.autoBroadcastJoinThreshold()
+        """True if the size is within the session's limit for broadcast joins."""
+        limit = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        number, unit = re.match(r"(-?\d+)(\w?)", limit.strip().lower()).groups()
+        return self.size <= int(number) * 1024 ** "bkmgtp".index(unit)
 
     def derive(self, rows: DataFrame, growth: int = 1) -> "Sized":
         """``rows``, which were made from this frame and are at most ``growth`` times as large."""

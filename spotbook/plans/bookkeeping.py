@@ -94,7 +94,8 @@ def rename_investors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _booked_positions(after: Snapshot) -> DataFrame:
-    return read_spot_positions(after).join(after.read(tables.BOOKED_REQUESTS), "position_id")
+    written = with_fx_side(after.read_written(POSITIONS), after.read_written(FX_POSITIONS))
+    return written.join(after.read(tables.BOOKED_REQUESTS), "position_id")
 
 
 def _investors(after: Snapshot) -> DataFrame:

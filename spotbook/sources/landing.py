@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spotbook.functions.pairs import landing_name
 from spotbook.functions.times import parse_utc, utc_text
-from spotbook.sources.dataset import watch_parquet
+from spotbook.sources.dataset import empty_frame, watch_parquet
 from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.tables import QUOTE_FILES
 
@@ -83,18 +83,17 @@ class Landing:
         uri = self.object_store.connect(spark) if self.object_store else str(self.local_path)
         return uri.rstrip("/")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All delivered files, or None if the location does not exist.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All delivered files; a location that does not exist has none.
 
         Spark does not list loose files that are empty or whose name starts with ``_`` or ``.``.
         """
         uri = self.uri(spark)
         if not FileSystem(spark, uri).exists(uri):
-            return None
+            return empty_frame(spark, QUOTE_FILES.schema)
         if self.packed:
             return spark.read.schema(QUOTE_FILES.schema).parquet(uri)
-        loose, bundled = _loose_files(spark.read, uri), self.bundled_quotes(spark)
-        return loose if bundled is None else loose.unionByName(_as_files(bundled))
+        return _loose_files(spark.read, uri).unionByName(_as_files(self.bundled_quotes(spark)))
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """Delivered files as a stream. A batch takes all that has arrived, to keep their order."""
@@ -104,17 +103,18 @@ class Landing:
         bundled = _bundle_lines(spark.readStream, f"{uri}/bundles/*")
         return _loose_files(spark.readStream, f"{uri}/*.json").unionByName(_as_files(bundled))
 
-    def bundled_quotes(self, spark: SparkSession, label: str = "*") -> DataFrame | None:
-        """The quotes in the bundles with a label, or None if there is no such bundle.
+    def bundled_quotes(self, spark: SparkSession, label: str = "*") -> DataFrame:
+        """The quotes in the bundles with a label, or in all of them.
 
         A higher ``revision`` of a quote hides a lower one, as a file would overwrite its namesake.
         """
         pattern = f"{self.uri(spark)}/bundles/{label}.*"
-        if not FileSystem(spark, pattern).glob(pattern):
-            return None
+        if FileSystem(spark, pattern).glob(pattern):
+            lines = _bundle_lines(spark.read, pattern)
+        else:
+            lines = empty_frame(spark, f"{_BUNDLE_LINE}, landed_at timestamp")
         return (
-            _bundle_lines(spark.read, pattern)
-            .groupBy("symbol", "date", "file_name")
+            lines.groupBy("symbol", "date", "file_name")
             .agg(
                 F.max_by("rate", "revision").alias("rate"),
                 F.max("revision").alias("revision"),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotbook.sources.dataset import Dataset
+from spotbook.sources.dataset import Dataset, empty_frame
 from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.scratch import scratch_path
 from spotbook.sources.tables import Table
@@ -42,11 +42,6 @@ RowCounts = Counter[str]
 _PUBLISHING = threading.Lock()
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
-    return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) LIMIT 0")
-
-
 class Warehouse:
     """A folder of tables that the jobs read and change."""
 

@@ -1,21 +1,15 @@
-"""Fetching, landing, ingesting, archiving and syncing rates, on real files and a real database.
+"""Fetching, landing, ingesting and archiving rates, on real files.
 
 The keys, broken files and service answers here are made up for the tests.
 """
 
-import dataclasses
 import json
-import math
-from unittest import mock
 
 import pytest
-from pyspark.errors import PySparkRuntimeError
 
 from spotbook.jobs import fetch, ingest
-from spotbook.jobs.maintenance import import_database
 from spotbook.operators.quote_files import files_after_marks
 from spotbook.sources import tables
-from spotbook.sources.database import Database, embedded_database
 from spotbook.sources.landing import Landing, ObjectStore
 from spotbook.sources.rate_service import RateService, http_get
 from spotbook.sources.tables import FAILED_RESPONSES, FEED_RESPONSES, QUARANTINED_FILES, RATES
@@ -163,43 +157,3 @@ def test_the_archive_returns_every_file_and_a_rerun_replaces_its_days(spark, war
     archive = warehouse.read(tables.FILE_ARCHIVE)
     assert rows_of(archive.drop("profile", "day")) == files + older
     assert len(warehouse.snapshot().folders(tables.FILE_ARCHIVE)) == 4
-
-
-def test_a_sync_completes_a_half_finished_append(spark):
-    summer_time_gap = at("2025-03-09 02:30:00.000001")
-    rows = [("A/B", summer_time_gap, 1.5), ("A/B", TEN, math.nan), ("A/B ", TEN, 2.5)]
-    append, calls = Database.append_rates, []
-
-    def fail_once_halfway(database: Database, rates) -> None:
-        calls.append(rates.count())
-        append(database, rates if len(calls) > 1 else rates.where("rate = 1.5"))
-        if len(calls) == 1:
-            raise PySparkRuntimeError("executor lost")
-
-    with embedded_database(spark) as database:
-        with mock.patch.object(Database, "append_rates", fail_once_halfway):
-            assert ingest.sync_rates(frame(spark, RATES, rows), database).count() == 3
-        assert calls == [3, 2]
-        assert ingest.sync_rates(frame(spark, RATES, rows), database).isEmpty()
-        assert rows_of(database.read(spark, RATES)) == [rows[0], ("A/B", TEN, None), rows[2]]
-
-
-def test_tables_are_imported_from_a_database_under_its_own_names(spark, warehouse):
-    names = {"investors": "investor", "fx_spot_rates": "quote"}
-    with embedded_database(spark) as embedded:
-        database = dataclasses.replace(embedded, table_names=names, rate_time_column="date")
-        database.create_rates_table(spark)
-        database.append_rates(frame(spark, RATES, [("A/B", NINE, 1.5)]))
-        database.execute(
-            spark,
-            """CREATE TABLE investor (
-                "id" INT, "full_name" VARCHAR(9), "created_at" TIMESTAMP, "updated_at" TIMESTAMP
-            )""",
-            "INSERT INTO investor VALUES (1, 'Ann', '2025-03-14 09:00:00', NULL)",
-            "INSERT INTO investor VALUES (4, 'Bo', NULL, NULL)",
-        )
-        for _ in range(2):
-            import_database(warehouse, database, [RATES, tables.INVESTORS])
-    assert rows_of(warehouse.read(RATES)) == [("A/B", NINE, 1.5)]
-    investors = rows_of(warehouse.read(tables.INVESTORS))
-    assert investors == [(1, "Ann", NINE, None), (4, "Bo", None, None)]
