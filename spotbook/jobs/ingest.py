@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spotbook.functions.times import utc_day
 from spotbook.jobs.common import append_unseen
 from spotbook.operators.arrivals import Arrivals
+from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.quote_files import (
     QUOTE_KEY,
     files_after_marks,
@@ -15,7 +16,7 @@ from spotbook.operators.quote_files import (
     parse_quote_files,
 )
 from spotbook.sources.landing import Landing
-from spotbook.sources.tables import FILE_ARCHIVE, QUARANTINED_FILES, RATES
+from spotbook.sources.tables import FILE_ARCHIVE, QUARANTINED_FILES, RATE_MARKS, RATES
 from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
 
@@ -23,24 +24,40 @@ def ingest_quotes(warehouse: Warehouse, landing: Landing, incremental: bool = Fa
     """Append the landed quotes that the rates table lacks, and quarantine invalid files.
 
     An ``incremental`` run skips, unread, the files whose name is no newer than their symbol's last
-    stored rate. It is much cheaper, but leaves late files to the next full run.
+    stored rate. It is much cheaper, but leaves late files to the next full run. The first such run
+    takes those marks from the rates table; from then on every load keeps them in ``rate_marks``.
     """
     transaction = warehouse.begin()
-    files = landing.read(warehouse.spark)
-    if incremental:
-        files = files_after_marks(files, transaction.read(RATES))
-    stage_new_rates(transaction, files, highest_per_key)
+    stage_new_rates(transaction, landing.read(warehouse.spark), highest_per_key, incremental)
     return transaction.commit()
 
 
 def stage_new_rates(
-    transaction: Transaction, files: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]
+    transaction: Transaction,
+    files: DataFrame,
+    one_per_key: Callable[[DataFrame], DataFrame],
+    incremental: bool = False,
 ) -> None:
     """Add the files' unseen quotes to a transaction; ``one_per_key`` chooses among copies."""
+    stored, marks = transaction.read(RATES), None
+    if transaction.has(RATE_MARKS):
+        marks = transaction.read(RATE_MARKS)
+    elif incremental:
+        marks = checkpoint(_newest_instants(stored))
+    if incremental:
+        files = files_after_marks(files, marks)
+
     parsed = stage_quarantine(transaction, files)
-    if parsed.count:
-        quotes = one_per_key(parsed.rows.where("status = 'ok'"))
-        transaction.append(RATES, parsed.unseen_in(transaction.read(RATES), quotes))
+    if not parsed.count:
+        return
+    quotes = parsed.rows.where("status = 'ok'")
+    transaction.append(RATES, parsed.unseen_in(stored, one_per_key(quotes)))
+    if marks is not None:
+        transaction.replace(RATE_MARKS, _newest_instants(marks.union(quotes.select(*QUOTE_KEY))))
+
+
+def _newest_instants(rates: DataFrame) -> DataFrame:
+    return rates.groupBy("symbol").agg(F.max("quoted_at").alias("quoted_at"))
 
 
 def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:

@@ -1,11 +1,11 @@
 """Jobs that value portfolios and store the results."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import days_of
+from spotbook.functions.times import days_of, instant
 from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
 from spotbook.jobs.ingest import ingest_quotes
 from spotbook.operators import pricing
@@ -47,16 +47,14 @@ def value_portfolios(
     Investors who have a valuation for that instant keep it.
     """
     transaction = warehouse.begin()
-    investors, spot = transaction.read(INVESTORS), read_spot_positions(transaction)
+    investors, lines = transaction.read(INVESTORS), pricing.read_lines(transaction, at, max_age)
     if investor_name is not None:
         investor = investors.where(investors.full_name == investor_name).first()
         if investor is None:
             raise UnknownInvestorError(f"there is no investor named {investor_name!r}")
-        spot = spot.where(spot.investor_id == investor.id)
-    rates = transaction.read(RATES)
-    lines = _stage_history(transaction, pricing.lines_at(spot, rates, at, max_age))
-    refused = pricing.refusals(lines, investors)
-    append_unseen(transaction, REFUSED_VALUATIONS, refused)
+        lines = lines.where(lines.investor_id == investor.id)
+    lines = _stage_history(transaction, lines)
+    append_unseen(transaction, REFUSED_VALUATIONS, pricing.refusals(lines, investors))
     return transaction.commit()
 
 
@@ -106,8 +104,8 @@ def _stage_history(transaction: Transaction, lines: DataFrame) -> DataFrame:
     header_ids = headers.rows.selectExpr(*VALUATION_KEY, "id AS portfolio_valuation_id")
     linked = lookup(lines, headers.derive(header_ids), VALUATION_KEY, spread_by="id")
 
-    created_at = "current_timestamp() AS created_at"
-    transaction.append(VALUATION_HEADERS, headers.rows.selectExpr("*", created_at))
-    transaction.append(VALUATION_LINES, linked.selectExpr("*", created_at))
+    now = instant(datetime.now(UTC))
+    transaction.append(VALUATION_HEADERS, headers.rows.withColumn("created_at", now))
+    transaction.append(VALUATION_LINES, linked.withColumn("created_at", now))
     transaction.append(VALUATION_DETAILS, linked.withColumnRenamed("id", "position_valuation_id"))
     return lines

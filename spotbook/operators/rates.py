@@ -1,20 +1,25 @@
 """Lookups in the rates table: which pairs it has, and which rate was in force when."""
 
+import functools
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.pairs import base_currency, quote_currency, symbol_key
-from spotbook.functions.times import cutoff_day, day_at, instant, utc_digits
-from spotbook.operators.checkpoints import checkpoint
-from spotbook.operators.joins import lookup
+from spotbook.functions.times import DAY, cutoff_day, day_at, instant, utc_digits
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
+from spotbook.operators.joins import lookup, shuffle_partitions
 from spotbook.operators.series import as_of_join, per_weekday
+from spotbook.operators.sizes import as_stored
 
 # Rates that can price something: positive and within decimal(20,8), so neither null nor NaN.
 USABLE_RATE = "rate >= 1e-8 AND rate < 1e12"
 
 _MARK_DIGITS = len("yyyyMMddHHmmssSSS")
+_LOOKBACKS = (DAY, 8 * DAY, 64 * DAY)
+_MAX_SEARCHED_SYMBOLS = 5_000
 
 
 def usable_rates(rates: DataFrame, until: datetime | None = None) -> DataFrame:
@@ -32,6 +37,40 @@ def latest_rates(rates: DataFrame, at: datetime | None = None) -> DataFrame:
     )
 
 
+def search_latest_rates(rates: DataFrame, symbols: Iterable[str], at: datetime) -> DataFrame:
+    """``latest_rates`` of a few symbols, without reading the whole history.
+
+    The search goes back in growing steps, each for the symbols still missing. Parquet's statistics
+    then skip the row groups of other times, and its dictionaries those without these symbols.
+    """
+    found, missing = [], set(symbols)
+    for lookback in (*_LOOKBACKS, None):
+        candidates = rates.where(F.col("symbol").isin(sorted(missing)))
+        if lookback:
+            candidates = candidates.where(F.col("quoted_at") >= instant(at - lookback))
+        latest, measures = checkpoint_with(latest_rates(candidates, at), seen="collect_set(symbol)")
+        found.append(latest)
+        missing.difference_update(measures["seen"])
+        if not missing:
+            break
+    return functools.reduce(DataFrame.union, found)
+
+
+def rates_for(
+    needed: DataFrame, rates: DataFrame, at: datetime, scan_bytes_per_task: int = 256 * 2**20
+) -> DataFrame:
+    """Rates among which is the latest of each ``needed`` symbol: the table, or a search's result.
+
+    A search pays only if one scan would take long and the symbols are few enough to be listed.
+    """
+    if as_stored(rates).size <= scan_bytes_per_task * shuffle_partitions(rates):
+        return rates
+    listed = needed.dropna().distinct().take(_MAX_SEARCHED_SYMBOLS + 1)
+    if len(listed) > _MAX_SEARCHED_SYMBOLS:
+        return rates
+    return search_latest_rates(rates, (row.symbol for row in listed), at)
+
+
 def rates_at_instants(
     wanted: DataFrame, rates: DataFrame, at: str, sparse: bool = False
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.operators.positions import read_spot_positions
-from spotbook.operators.pricing import lines_at
+from spotbook.operators.pricing import read_lines
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
 from spotbook.sources.scratch import scratch_path
@@ -33,7 +33,7 @@ def current_lines(
     spark: SparkSession, folder: str, at: datetime, max_age: timedelta = MAX_RATE_AGE
 ) -> DataFrame:
     """Every spot position with its rates at an instant, and its value if they are fresh."""
-    return lines_at(read_spot(spark, folder), read_rates(spark, folder), at, max_age)
+    return read_lines(Dataset(spark, folder), at, max_age)
 
 
 def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:

@@ -151,6 +151,7 @@ REFUSED_VALUATIONS = Table(
 
 # Ledgers of work done, by which a rerun knows what to leave out.
 
+RATE_MARKS = Table("rate_marks", "symbol string, quoted_at timestamp")
 LANDED_RESPONSES = Table("landed_responses", "symbol string, quoted_at timestamp, revision bigint")
 BOOKED_REQUESTS = Table(
     "booked_requests", "position_id bigint, request_id bigint, received_at timestamp", _RECORD_KEY

@@ -1,14 +1,17 @@
 """Jobs on investors, positions and valuations: what they store, set aside, and do on a rerun."""
 
+import functools
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from spotbook.jobs import investors, positions, reporting, valuation
+from spotbook.operators import pricing
 from spotbook.operators.audits import orphan_rows
 from spotbook.operators.history import unbalanced_valuations
 from spotbook.operators.positions import read_spot_positions
+from spotbook.operators.rates import rates_for
 from spotbook.sources import tables
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
@@ -69,6 +72,12 @@ def test_a_valuation_is_stored_whole_and_once(book):
     assert unbalanced_valuations(*map(book.read, tables.HISTORY_TABLES)).isEmpty()
 
 
+def test_a_long_history_is_searched_with_the_same_outcome(spark, odd, monkeypatch):
+    scanned = rows_of(pricing.read_lines(Dataset(spark, odd), NOON))
+    monkeypatch.setattr(pricing, "rates_for", functools.partial(rates_for, scan_bytes_per_task=0))
+    assert rows_of(pricing.read_lines(Dataset(spark, odd), NOON)) == scanned
+
+
 def test_one_investor_can_be_valued_by_name_with_another_age_limit(book):
     valuation.value_portfolios(book, NOON, timedelta(days=3), investor_name="Cy")
     assert rows_of(book.read(VALUATION_HEADERS), "investor_id", "total_value_usd") == [(3, 20)]

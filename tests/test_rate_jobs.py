@@ -72,9 +72,15 @@ def test_an_incremental_run_leaves_late_files_to_a_full_one(warehouse, inbox):
     land_file(inbox, "A/B", TEN, 3.0).write_text("broken")
     land_file(inbox, "A/B", ELEVEN, 4.0)
     landing = Landing(str(inbox))
-    assert +ingest.ingest_quotes(warehouse, landing, incremental=True) == {"fx_spot_rates": 1}
-    assert ingest.ingest_quotes(warehouse, landing, incremental=True).total() == 0
-    assert ingest.ingest_quotes(warehouse, landing) == {"fx_spot_rates": 1, "quarantined_files": 1}
+
+    def load(incremental: bool) -> tuple[int, int]:
+        written = ingest.ingest_quotes(warehouse, landing, incremental)
+        return written["fx_spot_rates"], written["quarantined_files"]
+
+    assert [load(incremental=True), load(incremental=True)] == [(1, 0), (0, 0)]
+    land_file(inbox, "C/D", TEN, 5.0)
+    assert load(incremental=False) == (2, 1)
+    assert rows_of(warehouse.read(tables.RATE_MARKS)) == [("A/B", ELEVEN), ("C/D", TEN)]
 
 
 def test_files_skipped_by_name_are_never_opened(spark, inbox):
