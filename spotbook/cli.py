@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotbook.config import Config, ConfigError
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import HOUR, stretched_over_weekends
+from spotbook.days import HOUR, stretched_over_weekends
 from spotbook.jobs import fetch, ingest, investors, maintenance, positions, reporting, valuation
 from spotbook.jobs.sync import sync_rates, sync_valuations
 from spotbook.operators.returns import compounded_series

@@ -1,5 +1,9 @@
 """Column functions.
 
-Each takes column names or SQL expressions as text and returns a ``Column`` made of built-in Spark
-expressions. Bad input gives null, never an error, and the session's time zone plays no part.
+Each returns a ``Column`` made of built-in Spark expressions. Bad input gives null, never an error,
+and the session's time zone plays no part.
 """
+
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

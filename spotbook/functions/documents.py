@@ -1,14 +1,17 @@
 """Strict reading of JSON documents that arrive as text."""
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotbook.functions import ColumnOrName
+
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def json_object(text: str, fields: str) -> Column:
+def json_object(text: ColumnOrName, fields: str) -> Column:
     """Parse text that is exactly one complete JSON object into a struct of ``fields``, else null.
 
     An object that repeats a key is ambiguous and gives null too. Declare a field as ``variant`` to
@@ -17,23 +20,25 @@ def json_object(text: str, fields: str) -> Column:
     Spark's parsers stop at the first closing brace and would accept anything after it, so the text
     is put in a list whose last element is reached only if nothing trails the object.
     """
-    envelope = f"""try_parse_json('[' || {text} || ',{{"_end":true}}]')"""
-    read = f"try_cast({envelope} AS array<struct<{fields}, _end boolean>>)"
-    only_object = "CASE WHEN size(list) = 2 AND get(list, 1)._end THEN list[0] END"
-    return F.expr(f"transform(array({read}), list -> {only_object})[0]")
+    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
+    elements = envelope.try_cast(f"array<struct<{fields}, _end boolean>>")
+
+    def only_object(read: Column) -> Column:
+        return F.when((F.size(read) == 2) & F.get(read, 1)["_end"], read[0])
+
+    # Passing the list to a function has it parsed once, however often it is used.
+    return F.transform(F.array(elements), only_object)[0]
 
 
 def json_text(variant: str) -> Column:
     """The value of a JSON string; null for numbers, objects and every other JSON type."""
-    return F.expr(f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END")
+    return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).cast("string"))
 
 
-def finite_number(text: str) -> Column:
+def finite_number(text: Column) -> Column:
     """Read decimal or scientific notation; separators, NaN and infinities give null."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
-    )
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def constant(value: list | dict, kind: str) -> Column:

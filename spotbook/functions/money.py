@@ -4,6 +4,8 @@ Spark gives up decimals when a result type would need more than 38 digits: the p
 ``decimal(20,8)`` columns keeps only 6. These functions scale their operands so that nothing is
 rounded before the final result, which is rounded once, halves away from zero. They hold while an
 amount times a rate stays under 1e22; beyond that Spark reports an overflow.
+
+Arguments are column names or SQL expressions, as SQL gives each literal its exact decimal type.
 """
 
 from pyspark.sql import Column

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spotbook.functions import ColumnOrName
 from spotbook.functions.times import utc_digits
 
 # A regular quote file is named <symbol key>_<yyyyMMddHHmmssSSSSSS>.json.
@@ -10,40 +11,41 @@ _ENDING = r"_\d{20}\.json"
 _ENDING_LENGTH = len("_yyyyMMddHHmmssSSSSSS.json")
 
 
-def base_currency(symbol: str) -> Column:
+def base_currency(symbol: ColumnOrName) -> Column:
     """Text before the first slash, or the whole symbol if it has none."""
-    return F.expr(f"substring_index({symbol}, '/', 1)")
+    return F.substring_index(symbol, "/", 1)
 
 
-def quote_currency(symbol: str) -> Column:
+def quote_currency(symbol: ColumnOrName) -> Column:
     """Text between the first slash and the next, or empty if there is no slash."""
-    return F.expr(f"substring_index(substring_index({symbol} || '/', '/', 2), '/', -1)")
+    both_sides = F.substring_index(F.concat(symbol, F.lit("/")), "/", 2)
+    return F.substring_index(both_sides, "/", -1)
 
 
-def is_pair(symbol: str) -> Column:
+def is_pair(symbol: ColumnOrName) -> Column:
     """True if the symbol has exactly one slash."""
-    return F.expr(f"contains({symbol}, '/') AND substring_index({symbol}, '/', 2) = {symbol}")
+    return F.contains(symbol, F.lit("/")) & F.equal_null(F.substring_index(symbol, "/", 2), symbol)
 
 
-def symbol_key(symbol: str) -> Column:
+def symbol_key(symbol: ColumnOrName) -> Column:
     """The symbol as file names spell it, with underscores for slashes."""
-    return F.expr(f"replace({symbol}, '/', '_')")
+    return F.replace(symbol, F.lit("/"), F.lit("_"))
 
 
-def landing_name(symbol: str, quoted_at: str) -> Column:
+def landing_name(symbol: ColumnOrName, quoted_at: ColumnOrName) -> Column:
     """The regular file name of a quote."""
     return F.concat(symbol_key(symbol), F.lit("_"), utc_digits(quoted_at), F.lit(".json"))
 
 
-def _if_regular(file_name: str, part: str) -> Column:
-    return F.expr(f"if(right({file_name}, {_ENDING_LENGTH}) RLIKE r'{_ENDING}', {part}, NULL)")
-
-
-def named_symbol_key(file_name: str) -> Column:
+def named_symbol_key(file_name: ColumnOrName) -> Column:
     """Symbol key in a regular file name; null for any other name."""
-    return _if_regular(file_name, f"left({file_name}, length({file_name}) - {_ENDING_LENGTH})")
+    return F.when(_is_regular(file_name), F.left(file_name, F.length(file_name) - _ENDING_LENGTH))
 
 
-def named_digits(file_name: str) -> Column:
+def named_digits(file_name: ColumnOrName) -> Column:
     """The 20 time digits in a regular file name; null for any other name."""
-    return _if_regular(file_name, f"substr({file_name}, 1 - {_ENDING_LENGTH}, 20)")
+    return F.when(_is_regular(file_name), F.substring(file_name, 1 - _ENDING_LENGTH, 20))
+
+
+def _is_regular(file_name: ColumnOrName) -> Column:
+    return F.right(file_name, F.lit(_ENDING_LENGTH)).rlike(_ENDING)

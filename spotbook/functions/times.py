@@ -1,172 +1,114 @@
 """UTC calendar arithmetic on microseconds since the epoch."""
 
-import itertools
-from datetime import UTC, date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
+from spotbook.days import DAY, EPOCH, HOUR, WEEKDAYS, as_utc, micros
+from spotbook.functions import ColumnOrName
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01'"
 _UTC_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def micros(span: timedelta) -> int:
-    """Length of a span in whole microseconds."""
-    return span // timedelta(microseconds=1)
-
-
-def days_of(first_day: date, last_day: date) -> list[date]:
-    """Every day of a range, both ends included."""
-    return [first_day + offset * DAY for offset in range((last_day - first_day).days + 1)]
-
-
-def weekdays_before(day: date, count: int) -> list[date]:
-    """The last ``count`` Mondays to Fridays before a day, newest first."""
-    earlier = (day - back * DAY for back in itertools.count(1))
-    return list(itertools.islice((each for each in earlier if each.weekday() < 5), count))
-
-
-def as_utc(moment: datetime) -> datetime:
-    """The same instant in UTC; a datetime without a zone is taken to be UTC already."""
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
-def stretched_over_weekends(limit: timedelta, at: datetime) -> timedelta:
-    """The longest span ending at ``at`` of which at most ``limit`` falls on UTC weekdays."""
-    start = end = as_utc(at)
-    while True:
-        midnight = start - ((start - _EPOCH) % DAY or DAY)
-        if midnight.weekday() < 5:
-            if start - midnight > limit:
-                return end - start + limit
-            limit -= start - midnight
-        start = midnight
-
-
 def instant(moment: datetime) -> Column:
-    """A timestamp literal for ``as_utc(moment)``."""
-    return F.expr(f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})")
-
+    """A timestamp literal; a datetime without a zone is taken as UTC."""
+    return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
 
-def _floored(timestamp: str, width: timedelta) -> str:
-    return f"(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {micros(width)}))"
 
-
-def _day(timestamp: str) -> str:
-    return f"date_from_unix_date(int({_floored(timestamp, DAY)} div {micros(DAY)}))"
-
-
-def _shifted(timestamp: str, span: timedelta) -> str:
-    return f"timestamp_micros(unix_micros({timestamp}) + {micros(span)})"
-
-
-def shifted(timestamp: str, span: timedelta) -> Column:
+def shifted(timestamp: ColumnOrName, span: timedelta) -> Column:
     """The instant ``span`` later, untouched by daylight saving."""
-    return F.expr(_shifted(timestamp, span))
+    return F.timestamp_micros(F.unix_micros(timestamp) + micros(span))
 
 
-def slice_start(timestamp: str, width: timedelta) -> Column:
+def slice_start(timestamp: ColumnOrName, width: timedelta) -> Column:
     """Start of the fixed-width slice of time that holds the instant."""
-    return F.expr(f"timestamp_micros({_floored(timestamp, width)})")
+    since_epoch = F.unix_micros(timestamp)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, micros(width)))
 
 
-def utc_day(timestamp: str) -> Column:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """UTC date of an instant."""
-    return F.expr(_day(timestamp))
+    days = F.floor(F.unix_seconds(timestamp) / DAY.total_seconds())
+    return F.date_from_unix_date(days.cast("int"))
 
 
-def utc_month(timestamp: str) -> Column:
+def utc_month(timestamp: ColumnOrName) -> Column:
     """First day of the UTC month of an instant."""
-    return F.expr(f"trunc({_day(timestamp)}, 'month')")
+    return F.trunc(utc_day(timestamp), "month")
 
 
-def cutoff_day(timestamp: str, time_of_day: timedelta) -> Column:
+def cutoff_day(timestamp: ColumnOrName, time_of_day: timedelta) -> Column:
     """Date of the first daily cut-off at or after the instant."""
-    return utc_day(_shifted(timestamp, DAY - time_of_day - timedelta(microseconds=1)))
+    return utc_day(shifted(timestamp, DAY - time_of_day - timedelta(microseconds=1)))
 
 
-def day_at(day: str, time_of_day: timedelta = timedelta()) -> Column:
+def day_at(day: ColumnOrName, time_of_day: timedelta = timedelta()) -> Column:
     """The instant at a UTC time of day on a date."""
-    return F.expr(f"timestamp_micros(unix_date({day}) * {micros(DAY)} + {micros(time_of_day)})")
+    return F.timestamp_micros(F.unix_date(day) * micros(DAY) + micros(time_of_day))
 
 
-def is_weekday(day: str) -> Column:
+def is_weekday(day: ColumnOrName) -> Column:
     """True from Monday to Friday."""
-    return F.expr(f"weekday({day}) < 5")
-
+    return F.weekday(day) < WEEKDAYS
 
-def weekday_count(day: str, last_day: date) -> Column:
-    """The number of Mondays to Fridays from a date through ``last_day``; not positive if none."""
 
-    def weekdays_until(end: str) -> str:
-        weeks = f"(unix_date({end}) - weekday({end}) + {_EPOCH.weekday()}) div 7"
-        return f"({weeks} * 5 + least(weekday({end}), 5))"
-
-    after_last = f"DATE '{last_day + DAY}'"
-    return F.expr(f"int({weekdays_until(after_last)} - {weekdays_until(day)})")
-
-
-def micros_between(start: str, end: str) -> Column:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from ``start`` to ``end``, negative if the end is earlier."""
-    return F.expr(f"unix_micros({end}) - unix_micros({start})")
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def hours_between(start: str, end: str) -> Column:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Hours from ``start`` to ``end``, with their fraction."""
-    return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {micros(HOUR)}")
+    return micros_between(start, end) / micros(HOUR)
 
 
-def longer_than(start: str, end: str, limit: timedelta) -> Column:
+def longer_than(start: ColumnOrName, end: ColumnOrName, limit: timedelta) -> Column:
     """True if more than ``limit`` passes from ``start`` to ``end``, even by a microsecond."""
-    return F.expr(f"unix_micros({end}) - unix_micros({start}) > {micros(limit)}")
+    return micros_between(start, end) > micros(limit)
 
 
-def weekday_micros_between(start: str, end: str) -> Column:
+def weekday_micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from ``start`` to ``end`` that fall on neither Saturday nor Sunday."""
-    week, working_week = micros(7 * DAY), micros(5 * DAY)
+    week, working_week = micros(7 * DAY), micros(WEEKDAYS * DAY)
 
-    def weekday_clock(timestamp: str) -> str:
-        since_monday = f"(unix_micros({timestamp}) + {micros(_EPOCH.weekday() * DAY)})"
-        into_week = f"pmod({since_monday}, {week})"
-        whole_weeks = f"(({since_monday} - {into_week}) div {week})"
-        return f"({whole_weeks} * {working_week} + least({into_week}, {working_week}))"
+    def weekday_clock(timestamp: ColumnOrName) -> Column:
+        since_a_monday = F.unix_micros(timestamp) + micros(EPOCH.weekday() * DAY)
+        into_week = F.pmod(since_a_monday, week)
+        whole_weeks = F.rint((since_a_monday - into_week) / week).cast("bigint")
+        return whole_weeks * working_week + F.least(into_week, F.lit(working_week))
 
-    return F.expr(f"{weekday_clock(end)} - {weekday_clock(start)}")
+    return weekday_clock(end) - weekday_clock(start)
 
 
-def _utc_clock(timestamp: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), {_EPOCH_CLOCK})"
+def weekday_count(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
+    """The number of Mondays to Fridays in a range of dates; not positive if there are none."""
+    span = weekday_micros_between(day_at(first_day), day_at(last_day, DAY))
+    return F.rint(span / micros(DAY)).cast("int")
 
 
-def utc_clock(timestamp: str) -> Column:
+def utc_clock(timestamp: ColumnOrName) -> Column:
     """An instant as a UTC time without a zone."""
-    return F.expr(_utc_clock(timestamp))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.expr(_EPOCH_CLOCK))
 
 
-def from_utc_clock(clock: str) -> Column:
+def from_utc_clock(clock: ColumnOrName) -> Column:
     """A UTC time without a zone as an instant, also in the hour that the session's zone skips."""
-    return F.expr(f"timestamp_seconds(cast({clock} - {_EPOCH_CLOCK} AS decimal(18,6)))")
-
-
-def _utc_text(timestamp: str) -> str:
-    return f"string({_utc_clock(timestamp)})"
+    since_epoch = F.to_timestamp_ntz(clock) - F.expr(_EPOCH_CLOCK)
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
-def utc_text(timestamp: str) -> Column:
+def utc_text(timestamp: ColumnOrName) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC, which ``parse_utc`` reads back."""
-    return F.expr(_utc_text(timestamp))
+    return utc_clock(timestamp).cast("string")
 
 
-def utc_digits(timestamp: str, length: int = 20) -> Column:
+def utc_digits(timestamp: ColumnOrName, length: int = 20) -> Column:
     """The first ``length`` digits of ``yyyyMMddHHmmssSSSSSS`` in UTC."""
-    return F.expr(f"rpad(translate({_utc_text(timestamp)}, '-: .', ''), {length}, '0')")
+    return F.rpad(F.translate(utc_text(timestamp), "-: .", ""), length, "0")
 
 
-def parse_utc(text: str) -> Column:
+def parse_utc(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as UTC; other forms and impossible times give null."""
-    parsed = f"try_cast({text} || 'Z' AS timestamp)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_UTC_TEXT}' THEN {parsed} END")
+    return F.when(F.rlike(text, F.lit(_UTC_TEXT)), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import days_of, instant
+from spotbook.days import weekdays_of
+from spotbook.functions.times import instant
 from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
 from spotbook.jobs.ingest import ingest_quotes
 from spotbook.operators import pricing
@@ -90,7 +91,7 @@ def backfill_valuations(
     positions = lookup(transaction.read(POSITIONS), known, "investor_id", "semi", spread_by="id")
     spot = spot_positions(positions, transaction.read(FX_POSITIONS))
     valued = daily_totals(spot, transaction.read(RATES), first_day, last_day, max_age)
-    days = [f"day={day}" for day in days_of(first_day, last_day)]
+    days = [f"day={day}" for day in weekdays_of(first_day, last_day)]
     transaction.replace_partitions(DAILY_VALUATIONS, valued, also=days)
     return transaction.commit()
 

@@ -5,16 +5,16 @@ each hour and how far it usually moves, both by quantiles, so that wrong rates w
 earlier distort neither.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotbook.functions.times import HOUR, hours_between, shifted, slice_start
+from spotbook.days import HOUR
+from spotbook.functions.times import hours_between, shifted, slice_start
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import lookup
 from spotbook.operators.rates import USABLE_RATE, usable_rates
 from spotbook.operators.series import as_of_join
 
-_BY_HOUR = "PARTITION BY symbol ORDER BY known_at"
 # Nine in ten normally distributed moves stay within this many standard deviations.
 _NINE_IN_TEN = 1.645
 # Even a pegged pair is granted this hourly volatility, so that a rounding step is no outlier.
@@ -26,13 +26,14 @@ def hourly_levels(rates: DataFrame) -> DataFrame:
 
     It is the middle one of the last three hours' medians, and ``level_at`` is its time.
     """
-    recent = f"collect_list(struct(median, median_at)) OVER ({_BY_HOUR} ROWS 2 PRECEDING)"
+    last_three = Window.partitionBy("symbol").orderBy("known_at").rowsBetween(-2, 0)
+    recent = F.collect_list(F.struct("median", "median_at")).over(last_three)
     return (
         usable_rates(rates)
         .groupBy("symbol", slice_start("quoted_at", HOUR).alias("median_at"))
         .agg(F.expr("approx_percentile(ln(rate), 0.5, 100) AS median"))
         .withColumn("known_at", shifted("median_at", HOUR))
-        .withColumn("recent", F.expr(f"sort_array({recent})"))
+        .withColumn("recent", F.sort_array(recent))
         .withColumn("middle", F.expr("recent[int(size(recent) / 2)]"))
         .selectExpr("*", "middle.median AS level", "middle.median_at AS level_at")
         .drop("recent", "middle")
@@ -41,11 +42,12 @@ def hourly_levels(rates: DataFrame) -> DataFrame:
 
 def hourly_volatilities(levels: DataFrame, min_moves: int = 10) -> DataFrame:
     """The ``volatility`` with which each symbol strays from its level, if it moved often enough."""
-    earlier = {name: F.expr(f"lag({name}) OVER ({_BY_HOUR})") for name in ("level", "level_at")}
+    by_hour = Window.partitionBy("symbol").orderBy("known_at")
+    earlier = {name: F.lag(name).over(by_hour) for name in ("level", "level_at")}
     usual = f"greatest(approx_percentile(move, 0.9) / {_NINE_IN_TEN}, {_LEAST_VOLATILITY})"
     return (
         levels.withColumns(earlier)
-        .withColumn("move", _hourly_move("median", "median_at"))
+        .withColumn("move", _hourly_move(F.col("median"), "median_at"))
         .groupBy("symbol")
         .agg(F.expr(f"if(count(move) >= {min_moves}, {usual}, NULL) AS volatility"))
     )
@@ -68,7 +70,7 @@ def score_quotes(
     expectations = as_of_join(hours, known, "symbol", at="hour", stamp="known_at").join(
         hourly_volatilities(levels), "symbol"
     )
-    move = _hourly_move(f"if({USABLE_RATE}, ln(rate), NULL)", "quoted_at")
+    move = _hourly_move(F.when(F.expr(USABLE_RATE), F.ln("rate")), "quoted_at")
     verdict = f"""
         CASE WHEN ({USABLE_RATE}) IS NOT TRUE THEN 'unusable_rate'
              WHEN score IS NULL THEN 'too_little_history'
@@ -76,7 +78,7 @@ def score_quotes(
              THEN 'outlier'
              ELSE 'normal' END"""
     return (
-        lookup(by_hour, expectations, ["symbol", "hour"], "left", spread_by="quoted_at, rate")
+        lookup(by_hour, expectations, ["symbol", "hour"], "left", spread_by="quoted_at")
         .select(
             *quotes.columns,
             F.exp("level").alias("expected_rate"),
@@ -87,6 +89,6 @@ def score_quotes(
     )
 
 
-def _hourly_move(log_rate: str, at: str) -> Column:
+def _hourly_move(log_rate: Column, at: str) -> Column:
     """The distance from the level, scaled to an hour; a random walk spreads as the root of time."""
-    return F.expr(f"abs({log_rate} - level)") / F.sqrt(hours_between("level_at", at))
+    return F.abs(log_rate - F.col("level")) / F.sqrt(hours_between("level_at", at))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.operators.checkpoints import checkpoint_with
-from spotbook.operators.returns import BY_DAY, daily_returns
+from spotbook.operators.returns import by_day, daily_returns
 
 _RANK_TOLERANCE = 1e-12
 
@@ -17,20 +17,20 @@ def forecast_closes(rates: DataFrame, held_out_from: date, lags: int = 5) -> Dat
 
     The sums of the normal equations are taken while the examples are written, in the same pass.
     """
-    inputs = ["1D", *(f"lag_{lag}" for lag in range(1, lags + 1))]
-    lagged = [f"lag(log_return, {lag}) OVER ({BY_DAY}) AS lag_{lag}" for lag in range(1, lags + 1)]
+    lagged = {f"lag_{lag}": F.lag("log_return", lag).over(by_day()) for lag in range(1, lags + 1)}
+    inputs = {"intercept": F.lit(1.0), **lagged}
 
     def products_with(factor: str) -> str:
         terms = (f"if(day < DATE '{held_out_from}', {factor} * {name}, 0)" for name in inputs)
         return f"array({', '.join(f'coalesce(sum({term}), 0)' for term in terms)})"
 
     examples, sums = checkpoint_with(
-        daily_returns(rates).selectExpr("*", *lagged).where(f"lag_{lags} IS NOT NULL"),
+        daily_returns(rates).withColumns(inputs).where(f"lag_{lags} IS NOT NULL"),
         gram=f"array({', '.join(map(products_with, inputs))})",
         moments=products_with("log_return"),
     )
     weights = smallest_solution(np.array(sums["gram"]), np.array(sums["moments"]))
-    predicted_return = sum(float(weight) * F.expr(name) for weight, name in zip(weights, inputs))
+    predicted_return = sum(float(weight) * F.col(name) for weight, name in zip(weights, inputs))
     return examples.where(f"day >= DATE '{held_out_from}'").select(
         "symbol",
         "day",

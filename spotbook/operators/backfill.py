@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_CLOSE, MAX_RATE_AGE, USD
+from spotbook.days import weekdays_of
 from spotbook.functions import money, times
 from spotbook.functions.documents import constant
 from spotbook.operators.checkpoints import checkpoint
@@ -46,9 +47,9 @@ def daily_totals(
     Positions are grouped by investor first, so only subtotals leave a task and never the far more
     numerous lines. The result is partitioned by ``day``, ready to be written.
     """
-    opened = spot.withColumn("opened", times.cutoff_day("position_date", MARKET_CLOSE))
-    closes = times.weekday_count(f"greatest(opened, DATE '{first_day}')", last_day)
-    held = reusable(opened.select(*POSITION_COLUMNS, closes.alias("closes")).where("closes > 0"))
+    opened = F.greatest(times.cutoff_day("position_date", MARKET_CLOSE), F.lit(first_day))
+    closes = times.weekday_count(opened, F.lit(last_day)).alias("closes")
+    held = reusable(spot.select(*POSITION_COLUMNS, closes)).where("closes > 0")
     grouped = checkpoint(cluster_by(held, "investor_id", spread_by="position_id"))
     book = checkpoint(rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day))
     positions = _with_closing_rates(grouped, book, max_age)
@@ -59,7 +60,7 @@ def daily_totals(
     usual, huge = positions.where(fits), positions.where(~fits)
     subtotals = _quick_subtotals(usual).union(_decimal_lines(huge))
 
-    days = [str(day) for day in reversed(times.days_of(first_day, last_day)) if day.weekday() < 5]
+    days = [str(day) for day in reversed(weekdays_of(first_day, last_day))]
     partitions = shuffle_partitions(spot)
     parts_per_day = math.ceil(4 * partitions / max(len(days), 1))
     return (

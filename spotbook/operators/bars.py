@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import DAY, day_at, instant, micros_between, shifted, utc_day
+from spotbook.days import DAY
+from spotbook.functions.times import day_at, instant, micros_between, shifted, utc_day
 from spotbook.operators.rates import usable_rates
 from spotbook.operators.series import with_neighbours
 

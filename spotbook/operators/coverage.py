@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_RATE_AGE, USD
@@ -55,7 +55,7 @@ def conversion_table(
 def outage_impact(refusals: DataFrame) -> DataFrame:
     """Per obstacle in ``pricing.refusals``, whom it blocks, and for how many it is the only one."""
     return (
-        refusals.selectExpr("*", "count(*) OVER (PARTITION BY investor_id) AS obstacles")
+        refusals.withColumn("obstacles", F.count("*").over(Window.partitionBy("investor_id")))
         .groupBy("reason", "subject", "hours_old")
         .agg(
             F.sum("position_count").alias("position_count"),

@@ -4,14 +4,17 @@ Each period stands alone and has one close per symbol, so its graph is as large
 pairs, however many quotes there are. Periods are worked on in parallel.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spotbook.conventions import USD
+from spotbook.days import HOUR
 from spotbook.functions.pairs import base_currency, is_pair, quote_currency
-from spotbook.functions.times import HOUR, slice_start
+from spotbook.functions.times import slice_start
 from spotbook.operators.bars import closes, daily_closes
 from spotbook.operators.joins import shuffle_partitions
 
@@ -93,20 +96,22 @@ def best_round_trips(rates: DataFrame) -> DataFrame:
     the three that buy least, and trips are never enumerated.
     """
     hourly = links(closes(rates, slice_start("quoted_at", HOUR).alias("hour_start")))
-    least_first = """OVER (PARTITION BY hour_start, currency ORDER BY worst.amount, way, last
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    options = [f"nth_value(struct(way, worst, last), {place}) {least_first}" for place in (1, 2, 3)]
-    back = " ".join(f"WHEN ({option}).way <> way THEN {option}" for option in options)
-    route = "array_compact(array(best.first, last, back.last, back.worst.first))"
-    best_first = "OVER (PARTITION BY hour_start ORDER BY best_gain DESC, currency, way, last)"
+    same_turn = Window.partitionBy("hour_start", "currency").orderBy("worst.amount", "way", "last")
+    least_first = same_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    way_back = F.struct("way", "worst", "last")
+    options = (F.nth_value(way_back, place).over(least_first) for place in (1, 2, 3))
+    back = F.coalesce(*(F.when(option.way != F.col("way"), option) for option in options))
+
+    best_first = Window.partitionBy("hour_start").orderBy(F.desc("best_gain"), "currency", "last")
+    route = F.array_compact(F.array("best.first", "last", "back.last", "back.worst.first"))
     return (
         _ways_from_usd(hourly.repartition(shuffle_partitions(rates), "hour_start"))
-        .withColumn("back", F.expr(f"CASE {back} END"))
+        .withColumn("back", back)
         .where("back IS NOT NULL")
-        .withColumn("best_gain", F.expr("best.amount / back.worst.amount"))
-        .withColumn("place", F.expr(f"row_number() {best_first}"))
+        .withColumn("best_gain", F.col("best.amount") / F.col("back.worst.amount"))
+        .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
-        .selectExpr("hour_start", "best_gain", f"{route} AS route")
+        .select("hour_start", "best_gain", route.alias("route"))
     )
 
 
@@ -117,23 +122,28 @@ def _ways_from_usd(hourly_links: DataFrame) -> DataFrame:
     the two, or the symbol of a single one. Different ways share no symbol and no stopover.
     """
     directions = "stack(2, base, quote, close_rate, quote, base, 1 / close_rate)"
-    from_usd = f"if(target = '{USD}', struct(1 / amount AS amount, symbol AS first), NULL)"
+    # A conversion into USD stands for its reverse, the single conversion from USD to its source.
+    is_single, reverse_amount = F.col("target") == USD, 1 / F.col("amount")
+
+    def purchase(amount: Column, first: Column) -> Column:
+        return F.struct(amount.alias("amount"), first.alias("first"))
 
-    def bought(extreme: str) -> str:
-        held = f"{extreme}({from_usd}) OVER (PARTITION BY hour_start, source)"
-        onward = f"struct(({held}).amount * amount AS amount, ({held}).first AS first)"
-        return f"if(target = '{USD}', struct(1 / amount AS amount, NULL AS first), {onward})"
+    def bought(extreme: Callable[[Column], Column]) -> Column:
+        firsts = F.when(is_single, purchase(reverse_amount, F.col("symbol")))
+        held = extreme(firsts).over(Window.partitionBy("hour_start", "source"))
+        onward = purchase(held.amount * F.col("amount"), held.first)
+        return F.when(is_single, purchase(reverse_amount, F.lit(None))).otherwise(onward)
 
     return (
         hourly_links.selectExpr("hour_start", "symbol", f"{directions} AS (source, target, amount)")
-        .where(f"source <> '{USD}'")
-        .selectExpr(
+        .where(F.col("source") != USD)
+        .select(
             "hour_start",
-            f"if(target = '{USD}', source, target) AS currency",
-            f"if(target = '{USD}', symbol, source) AS way",
-            "symbol AS last",
-            f"{bought('max')} AS best",
-            f"{bought('min')} AS worst",
+            F.when(is_single, F.col("source")).otherwise(F.col("target")).alias("currency"),
+            F.when(is_single, F.col("symbol")).otherwise(F.col("source")).alias("way"),
+            F.col("symbol").alias("last"),
+            bought(F.max).alias("best"),
+            bought(F.min).alias("worst"),
         )
         .where("best.amount IS NOT NULL")
     )

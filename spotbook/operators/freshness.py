@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_OPEN, MAX_RATE_AGE
@@ -73,19 +73,17 @@ def quoted_spans(
 
 def silences(spans: DataFrame, clock: Column, max_age: timedelta = MAX_RATE_AGE) -> DataFrame:
     """Periods in which the latest rate in ``quoted_spans`` was too old, up to the ``clock``."""
-    next_quote = "lead(first_at) OVER (PARTITION BY symbol ORDER BY slice)"
-    end = "coalesce(stale_until, clock)"
+    next_quote = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("slice"))
+    end = F.coalesce("stale_until", clock)
     return (
         spans.select(
             "symbol",
             F.col("last_at").alias("last_quoted_at"),
             times.shifted("last_at", max_age).alias("stale_from"),
-            F.expr(f"{next_quote} AS stale_until"),
-            clock.alias("clock"),
+            next_quote.alias("stale_until"),
         )
-        .where(f"{end} > stale_from")
+        .where(end > F.col("stale_from"))
         .withColumn("stale_hours", times.hours_between("stale_from", end))
-        .drop("clock")
     )
 
 

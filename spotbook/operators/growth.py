@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.functions.times import DAY, micros, micros_between
+from spotbook.days import DAY, micros
+from spotbook.functions.times import micros_between
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup
 from spotbook.operators.pricing import in_usd

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotbook.functions import ColumnOrName
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.sizes import Sized, measured
 
@@ -28,7 +29,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: ColumnOrName,
 ) -> DataFrame:
     """Join ``table`` to ``facts``, in which any one key may hold most of the rows.
 
@@ -69,11 +70,13 @@ class _Salting:
 
     hot: DataFrame
     keys: list[str]
-    spread_by: str
+    spread_by: ColumnOrName
     name: str
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], spread_by: str, name: str = "_salt") -> Self:
+    def of(
+        cls, rows: DataFrame, keys: list[str], spread_by: ColumnOrName, name: str = "_salt"
+    ) -> Self:
         """A key is hot if it fills several of ``shares`` equal shares, and gets a salt for each.
 
         There are fewer than ``shares`` such keys whatever the data, so they can be broadcast.
@@ -86,10 +89,10 @@ class _Salting:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. It is a hash, so a task that is run again routes rows alike."""
-        matches_nothing = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        spread = f"xxhash64({self.spread_by})"
-        salt = F.expr(f"if({matches_nothing}, {spread}, pmod({spread}, coalesce(_salts, 1)))")
-        return self._with(rows, salt)
+        matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
+        anywhere = F.xxhash64(self.spread_by)
+        among_salts = F.pmod(anywhere, F.coalesce("_salts", F.lit(1)))
+        return self._with(rows, F.when(matches_nothing, anywhere).otherwise(among_salts))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of the other side for every salt of its key."""

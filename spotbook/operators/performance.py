@@ -1,6 +1,6 @@
 """How portfolios fared over their stored valuations: changes, statements and drawdowns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.functions import money
@@ -110,10 +110,10 @@ def max_drawdowns(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """
     pnl = lines.groupBy(F.col(HEADER_ID).alias("id")).agg(F.sum("unrealized_pnl_usd").alias("pnl"))
     # Among equal figures the largest struct is the earliest, because its time is negated.
-    peak = "struct(pnl, -unix_micros(valuation_date) AS earliness, valuation_date)"
-    low = "struct(pnl, valuation_date)"
-    so_far = "OVER (PARTITION BY investor_id, slice ORDER BY valuation_date)"
-    earlier = f"OVER (PARTITION BY investor_id ORDER BY slice {EARLIER_ROWS})"
+    peak = F.struct("pnl", (-F.unix_micros("valuation_date")).alias("earliness"))
+    low = F.struct("pnl", "valuation_date")
+    so_far = Window.partitionBy("investor_id", "slice").orderBy("valuation_date")
+    earlier = Window.partitionBy("investor_id").orderBy("slice").rowsBetween(*EARLIER_ROWS)
     fall = F.struct(
         money.difference("peak.pnl", "low.pnl").alias("depth"),
         F.expr("-unix_micros(low.valuation_date) AS trough_earliness"),
@@ -123,7 +123,7 @@ def max_drawdowns(headers: DataFrame, lines: DataFrame) -> DataFrame:
     slices = (
         headers.join(pnl, "id")
         .withColumn("slice", cut.start("valuation_date"))
-        .selectExpr("investor_id", "slice", f"max({peak}) {so_far} AS peak", f"{low} AS low")
+        .select("investor_id", "slice", F.max(peak).over(so_far).alias("peak"), low.alias("low"))
         .groupBy("investor_id", "slice")
         .agg(
             F.count("*").alias("valuations"),
@@ -133,7 +133,7 @@ def max_drawdowns(headers: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        slices.withColumn("peak", F.expr(f"max(slice_peak) {earlier}"))
+        slices.withColumn("peak", F.max("slice_peak").over(earlier))
         .groupBy("investor_id")
         .agg(
             F.sum("valuations").alias("valuation_count"),

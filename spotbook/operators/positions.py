@@ -46,8 +46,8 @@ def summarise_holdings(flat_positions: DataFrame) -> DataFrame:
     return flat_positions.groupBy("investor_id", "symbol").agg(
         F.count("*").alias("position_count"),
         money.total("position_amount").alias("total_amount"),
-        utc_day("min(position_date)").alias("earliest_date"),
-        utc_day("max(position_date)").alias("latest_date"),
+        utc_day(F.min("position_date")).alias("earliest_date"),
+        utc_day(F.max("position_date")).alias("latest_date"),
     )
 
 

@@ -31,7 +31,7 @@ def base_rates_by_profile(profiles: DataFrame) -> DataFrame:
         .where("document IS NOT NULL")
         .withColumn("symbol", F.expr("explode(coalesce(document.symbols, tickers))"))
         .where("symbol IS NOT NULL")
-        .withColumn("stated", finite_number("to_json(document.base_rates[symbol])"))
+        .withColumn("stated", finite_number(F.to_json(F.expr("document.base_rates[symbol]"))))
         .groupBy("profile_name", "symbol")
         .agg(
             F.expr(f"coalesce(max(stated), {DEFAULT_BASE_RATE}D) AS base_rate"),
@@ -46,7 +46,7 @@ def highest_base_rates(profiles: DataFrame) -> DataFrame:
         _documents(profiles)
         .selectExpr("explode(document.base_rates) AS (symbol, stated)")
         .groupBy("symbol")
-        .agg(F.max(finite_number("to_json(stated)")).alias("base_rate"))
+        .agg(F.max(finite_number(F.to_json("stated"))).alias("base_rate"))
     )
 
 
@@ -56,8 +56,8 @@ def quote_calendar(profiles: DataFrame, through: date) -> DataFrame:
         profiles.selectExpr("explode(tickers) AS symbol", "since")
         .where("symbol IS NOT NULL")
         .groupBy("symbol")
-        .agg(utc_day("min(since)").alias("first_day"))
+        .agg(utc_day(F.min("since")).alias("first_day"))
     )
-    return per_weekday(starts, "first_day", f"DATE '{through}'").select(
+    return per_weekday(starts, F.col("first_day"), F.lit(through)).select(
         "symbol", "day", day_at("day", MARKET_OPEN).alias("expected_at")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_SYMBOL_LENGTH
+from spotbook.days import micros
 from spotbook.functions.documents import (
     constant,
     finite_number,
@@ -14,7 +15,7 @@ from spotbook.functions.documents import (
     with_parsed,
 )
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
-from spotbook.functions.times import micros, micros_between, parse_utc, utc_day, utc_digits
+from spotbook.functions.times import micros_between, parse_utc, utc_day, utc_digits
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.joins import lookup
 from spotbook.operators.sizes import measured
@@ -45,28 +46,33 @@ def parse_quote_files(files: DataFrame) -> DataFrame:
 
     Each field is read alone and is null if it is invalid; ``status`` names the first such field.
     """
+    named = files.where(F.col("file_name").endswith(".json"))
+    usual = F.col("usual")
+    sorted_out = with_parsed(named, usual=F.col("body").rlike(_USUAL_LAYOUT).eqNullSafe(True))
+    other_body = F.when(~usual, F.col("body"))
+    read = with_parsed(sorted_out, document=json_object(other_body, QUOTE_FIELDS))
 
-    def field(if_usual: str, otherwise: Column) -> Column:
-        return F.when(F.col("usual"), F.expr(if_usual)).otherwise(otherwise)
+    cut_out, parsed = _fields_in_usual_layout(), _fields_of_document()
+    fields = {name: F.when(usual, cut_out[name]).otherwise(parsed[name]) for name in parsed}
+    typed = with_parsed(with_parsed(read, **fields), quoted_at=parse_utc("date"))
+    return typed.select(*files.columns, *QUOTE_KEY, "rate", F.expr(_STATUS).alias("status"))
 
-    def quoted_text(place: int) -> str:
-        return f"""substring_index(substring_index(body, '"', {2 * place}), '"', -1)"""
 
-    named = files.where("endswith(file_name, '.json')")
-    sorted_out = with_parsed(named, usual=F.col("body").rlike(_USUAL_LAYOUT).eqNullSafe(True))
-    read = with_parsed(sorted_out, document=json_object("if(usual, NULL, body)", QUOTE_FIELDS))
+def _fields_in_usual_layout() -> dict[str, Column]:
+    def quoted_text(place: int) -> Column:
+        return F.substring_index(F.substring_index("body", '"', 2 * place), '"', -1)
+
+    last_number = F.btrim(F.substring_index("body", ":", -1), F.lit("}")).cast("double")
+    return {"symbol": quoted_text(2), "date": quoted_text(4), "rate": last_number}
+
+
+def _fields_of_document() -> dict[str, Column]:
     symbol = json_text("document.symbol")
-    fitting_symbol = F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol)
-    last_number = "double(btrim(substring_index(body, ':', -1), '}'))"
-    fields = with_parsed(
-        read,
-        symbol=field(quoted_text(2), fitting_symbol),
-        date=field(quoted_text(4), F.col("document.date")),
-        rate=field(last_number, finite_number("document.rate")),
-    )
-    return with_parsed(fields, quoted_at=parse_utc("date")).select(
-        *files.columns, *QUOTE_KEY, "rate", F.expr(_STATUS).alias("status")
-    )
+    return {
+        "symbol": F.when(F.length(symbol).between(1, MAX_SYMBOL_LENGTH), symbol),
+        "date": F.col("document.date"),
+        "rate": finite_number(F.col("document.rate")),
+    }
 
 
 def valid_quotes(files: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def files_after_marks(files: DataFrame, rates: DataFrame) -> DataFrame:
     """
     marks = measured(
         rates.groupBy(symbol_key("symbol").alias("_key")).agg(
-            utc_digits("max(quoted_at)").alias("_mark")
+            utc_digits(F.max("quoted_at")).alias("_mark")
         )
     )
 

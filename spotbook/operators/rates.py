@@ -4,11 +4,12 @@ import functools
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotbook.days import DAY
 from spotbook.functions.pairs import base_currency, quote_currency, symbol_key
-from spotbook.functions.times import DAY, cutoff_day, day_at, instant, utc_digits
+from spotbook.functions.times import cutoff_day, day_at, instant, utc_digits
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, shuffle_partitions
 from spotbook.operators.series import as_of_join, per_weekday
@@ -91,21 +92,21 @@ def with_market_rate(rows: DataFrame, rates: DataFrame, at: str, *, spread_by: s
 
 
 def rates_at_cutoffs(
-    rates: DataFrame, time_of_day: timedelta, last_day: date, first_day: date = date.min
+    rates: DataFrame, time_of_day: timedelta, last_day: date, first_day: date | None = None
 ) -> DataFrame:
     """Each symbol's latest usable rate at ``cutoff_at``, a UTC time of day, on every weekday.
 
     Rates are reduced to one per symbol and day before any is carried forward.
     """
-    last = f"DATE '{last_day}'"
-    next_change = "lead(from_day) OVER (PARTITION BY symbol ORDER BY from_day)"
+    next_change = F.lead("from_day").over(Window.partitionBy("symbol").orderBy("from_day"))
     in_force = (
         usable_rates(rates, datetime.combine(last_day, datetime.min.time()) + time_of_day)
         .groupBy("symbol", cutoff_day("quoted_at", time_of_day).alias("from_day"))
         .agg(F.max("quoted_at").alias("quoted_at"), F.max_by("rate", "quoted_at").alias("rate"))
-        .withColumn("through_day", F.expr(f"coalesce({next_change} - 1, {last})"))
+        .withColumn("through_day", F.coalesce(next_change - 1, F.lit(last_day)))
     )
-    return per_weekday(in_force, f"greatest(from_day, DATE '{first_day}')", "through_day").select(
+    start = F.greatest("from_day", F.lit(first_day))
+    return per_weekday(in_force, start, F.col("through_day")).select(
         "symbol", day_at("day", time_of_day).alias("cutoff_at"), "rate", "quoted_at"
     )
 
@@ -129,11 +130,12 @@ def high_water_marks(rates: DataFrame) -> DataFrame:
     return rates.groupBy("symbol").agg(
         symbol_key("symbol").alias("symbol_key"),
         F.max("quoted_at").alias("last_quoted_at"),
-        utc_digits("max(quoted_at)", _MARK_DIGITS).alias("last_processed"),
+        utc_digits(F.max("quoted_at"), _MARK_DIGITS).alias("last_processed"),
     )
 
 
 def most_recent(rates: DataFrame, count: int = 3) -> DataFrame:
     """Each symbol's newest rows as stored. A task keeps only its own best before the shuffle."""
-    recency = "row_number() OVER (PARTITION BY symbol ORDER BY quoted_at DESC) AS recency"
-    return rates.selectExpr("symbol", recency, "quoted_at", "rate").where(f"recency <= {count}")
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("quoted_at"))
+    recency = F.row_number().over(newest_first).alias("recency")
+    return rates.select("symbol", recency, "quoted_at", "rate").where(F.col("recency") <= count)

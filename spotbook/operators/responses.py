@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.functions.documents import finite_number, json_object, with_parsed
@@ -43,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     }
     answers = with_parsed(responses, answer=json_object("body", fields)).withColumns(facts)
     return (
-        with_parsed(answers, number=finite_number("rate_text"))
+        with_parsed(answers, number=finite_number(F.col("rate_text")))
         .withColumn("status", F.expr(_STATUS))
         .selectExpr(
             *(name for name in responses.columns if name != "body"),
@@ -75,9 +75,10 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
     Waits are measured inside slices of time first and then between the slices, so that no task has
     to sort a busy pair's whole day.
     """
-    feed_day = "profile_name, pair, day"
-    previous_quote = f"lag(quoted_at) OVER (PARTITION BY slice, {feed_day} ORDER BY quoted_at)"
-    previous_slice = f"lag(last_at) OVER (PARTITION BY {feed_day} ORDER BY first_at)"
+    feed_day = ["profile_name", "pair", "day"]
+    within_slice = Window.partitionBy("slice", *feed_day).orderBy("quoted_at")
+    previous_quote = F.lag("quoted_at").over(within_slice)
+    previous_slice = F.lag("last_at").over(Window.partitionBy(*feed_day).orderBy("first_at"))
     times = {
         "day": utc_day("received_at"),
         "slice": Slices.of(responses, "pair", "received_at").start("received_at"),
@@ -87,7 +88,7 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
         classify_responses(responses)
         .withColumns(times)
         .withColumn("wait", micros_between(previous_quote, "quoted_at"))
-        .groupBy("slice", "profile_name", "pair", "day")
+        .groupBy("slice", *feed_day)
         .agg(
             F.count("*").alias("responses"),
             F.count("quoted_at").alias("quotes"),
@@ -99,7 +100,7 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
     )
     return (
         slices.withColumn("wait_before", micros_between(previous_slice, "first_at"))
-        .groupBy("profile_name", "pair", "day")
+        .groupBy(*feed_day)
         .agg(
             F.sum("responses").alias("response_count"),
             F.sum("quotes").alias("quote_count"),
@@ -135,12 +136,12 @@ def error_spans(errors: DataFrame, known: DataFrame, gap: timedelta = BURST_GAP)
 
 def error_bursts(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """Chain each profile's ``error_spans`` into bursts wherever at most ``gap`` lies between."""
-    in_order = "OVER (PARTITION BY profile_name ORDER BY slice)"
+    in_order = Window.partitionBy("profile_name").orderBy("slice")
     bursts = (
         spans.groupBy("profile_name", "slice")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("after_pause", longer_than(f"lag(last_at) {in_order}", "first_at", gap))
-        .selectExpr("profile_name", "slice", f"count_if(after_pause) {in_order} AS burst")
+        .withColumn("after_pause", longer_than(F.lag("last_at").over(in_order), "first_at", gap))
+        .select("profile_name", "slice", F.count_if("after_pause").over(in_order).alias("burst"))
     )
     return (
         spans.join(bursts, ["profile_name", "slice"])

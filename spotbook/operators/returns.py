@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotbook.functions.times import is_weekday
@@ -16,17 +16,21 @@ from spotbook.operators.bars import daily_closes
 from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.profiles import DEFAULT_BASE_RATE, highest_base_rates
 
-BY_DAY = "PARTITION BY symbol ORDER BY day"
 TRADING_DAYS_PER_YEAR = 252
 
 _CORRELATIONS = "symbol_a string, symbol_b string, day_count bigint, correlation double"
 
 
+def by_day() -> WindowSpec:
+    """A symbol's days in order."""
+    return Window.partitionBy("symbol").orderBy("day")
+
+
 def daily_returns(rates: DataFrame) -> DataFrame:
     """``log_return`` from the ``previous_close``, however far back, to a day's ``close_rate``."""
     return (
         daily_closes(rates)
-        .withColumn("previous_close", F.expr(f"lag(close_rate) OVER ({BY_DAY})"))
+        .withColumn("previous_close", F.lag("close_rate").over(by_day()))
         .where("previous_close IS NOT NULL")
         .withColumn("log_return", F.expr("ln(close_rate / previous_close)"))
     )
@@ -46,9 +50,9 @@ def return_series(rates: DataFrame, min_returns: int = 1) -> DataFrame:
 
 def compounded_series(rates: DataFrame, profiles: DataFrame, max_move: float = 0.005) -> DataFrame:
     """Each symbol's base rate, carried through its weekday moves, each limited to ``max_move``."""
-    move = f"coalesce(close_rate / lag(close_rate) OVER ({BY_DAY}), 1)"
-    growth = F.expr(f"least(greatest({move}, {1 - max_move}D), {1 + max_move}D)")
-    compounded = F.product("growth").over(Window.partitionBy("symbol").orderBy("day"))
+    move = F.coalesce(F.col("close_rate") / F.lag("close_rate").over(by_day()), F.lit(1.0))
+    growth = F.least(F.greatest(move, F.lit(1 - max_move)), F.lit(1 + max_move))
+    compounded = F.product("growth").over(by_day())
     return (
         daily_closes(rates)
         .where(is_weekday("day"))
@@ -62,18 +66,16 @@ def compounded_series(rates: DataFrame, profiles: DataFrame, max_move: float = 0
 
 def rolling_volatility(rates: DataFrame, returns: int = 20) -> DataFrame:
     """Annualised standard deviation of the last ``returns`` returns, on each day that has them."""
-    recent = f"OVER ({BY_DAY} ROWS {returns - 1} PRECEDING)"
+    deviation = F.stddev_samp("log_return").over(by_day().rowsBetween(1 - returns, 0))
+    figures = {
+        "volatility": deviation * math.sqrt(TRADING_DAYS_PER_YEAR),
+        "place": F.row_number().over(by_day()),
+    }
     return (
         daily_returns(rates)
-        .selectExpr(
-            "symbol",
-            "day",
-            "close_rate",
-            f"stddev_samp(log_return) {recent} * sqrt({TRADING_DAYS_PER_YEAR}) AS volatility",
-            f"row_number() OVER ({BY_DAY}) AS place",
-        )
-        .where(f"place >= {returns}")
-        .drop("place")
+        .withColumns(figures)
+        .where(F.col("place") >= returns)
+        .select("symbol", "day", "close_rate", "volatility")
     )
 
 

@@ -8,12 +8,13 @@ investor, so a huge portfolio never lands on one task.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_RATE_AGE, USD
+from spotbook.days import weekdays_before
 from spotbook.functions import money
-from spotbook.functions.times import instant, weekdays_before
+from spotbook.functions.times import instant
 from spotbook.operators.freshness import rate_status
 from spotbook.operators.joins import lookup
 from spotbook.operators.pricing import book_at, in_usd, with_usd_leg
@@ -72,19 +73,11 @@ def book_totals(lines: DataFrame) -> DataFrame:
 
 def largest_movers(lines: DataFrame, count: int = 5) -> DataFrame:
     """Each investor's ``count`` positions with the largest unrealised gain or loss."""
-    order = "PARTITION BY investor_id ORDER BY abs(unrealized_pnl_usd) DESC, position_id"
-    return (
-        lines.where("priced")
-        .selectExpr(
-            "investor_id",
-            f"row_number() OVER ({order}) AS place",
-            "position_id",
-            "symbol",
-            "market_value_usd",
-            "unrealized_pnl_usd",
-        )
-        .where(f"place <= {count}")
-    )
+    largest_first = [F.abs("unrealized_pnl_usd").desc(), "position_id"]
+    place = F.row_number().over(Window.partitionBy("investor_id").orderBy(*largest_first))
+    figures = ["position_id", "symbol", "market_value_usd", "unrealized_pnl_usd"]
+    ranked = lines.where("priced").select("investor_id", place.alias("place"), *figures)
+    return ranked.where(F.col("place") <= count)
 
 
 def stressed_totals(lines: DataFrame, shocks_percent: Sequence[int] = (-10, 10)) -> DataFrame:
@@ -100,14 +93,14 @@ def stressed_totals(lines: DataFrame, shocks_percent: Sequence[int] = (-10, 10))
     }
     sides = """stack(2, base_currency, value, 0D, pnl, quote_currency, 0D, cost, 0D)
                AS (currency, value, cost, pnl)"""
-    portfolio = "OVER (PARTITION BY investor_id)"
+    portfolio = Window.partitionBy("investor_id")
     return (
         lines.where("priced")
         .withColumns(amounts)
         .selectExpr("investor_id", sides)
         .groupBy("investor_id", "currency")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .selectExpr("*", f"sum(value) {portfolio} AS all_value", f"sum(pnl) {portfolio} AS all_pnl")
+        .withColumns({f"all_{name}": F.sum(name).over(portfolio) for name in ("value", "pnl")})
         .where(f"currency <> '{USD}'")
         .withColumn("shock_percent", F.explode(F.lit(list(shocks_percent))))
         .selectExpr(

@@ -9,26 +9,30 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spotbook.functions import ColumnOrName
 from spotbook.functions.times import is_weekday
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, shuffle_partitions
 
+# Window frames.
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 # Slices are 2 ** bits microseconds wide: from 19 hours down to 4 milliseconds.
 _SLICE_BITS = (36, 30, 24, 18, 12)
 _NEVER_CROWDED = 2 ** _SLICE_BITS[-1]
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # Per side: the window function that looks there, and which row of a slice over there is nearest.
-_LOOK = {"previous": "lag", "next": "lead"}
-_NEAREST = {"previous": "max_by", "next": "min_by"}
+_LOOK = {"previous": F.lag, "next": F.lead}
+_NEAREST = {"previous": F.max_by, "next": F.min_by}
 
 
-def per_weekday(rows: DataFrame, first: str, last: str) -> DataFrame:
+def per_weekday(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """Repeat each row with a ``day`` for every Monday to Friday from ``first`` through ``last``."""
-    days = F.expr(f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END)")
+    days = F.explode(F.when(first <= last, F.sequence(first, last)))
     return rows.withColumn("day", days).where(is_weekday("day"))
 
 
@@ -44,7 +48,7 @@ class Slices:
     crowded: list[list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, stamp: str, *aggregates: Column) -> Self:
+    def of(cls, rows: DataFrame, key: str, stamp: ColumnOrName, *aggregates: Column) -> Self:
         """Summarise the rows, in finer slices as long as any are crowded.
 
         There are fewer crowded slices than partitions whatever the data, so they can be collected.
@@ -55,30 +59,29 @@ class Slices:
             summaries, measures = checkpoint_with(
                 groups.agg(F.count("*").alias("_rows"), *aggregates),
                 largest="coalesce(max(_rows), 0)",
-                share=f"greatest(sum(_rows) div {shuffle_partitions(rows)}, {_NEVER_CROWDED})",
+                total="coalesce(sum(_rows), 0)",
             )
-            if measures["largest"] <= measures["share"] or len(crowded) + 1 == len(_SLICE_BITS):
+            share = max(measures["total"] // shuffle_partitions(rows), _NEVER_CROWDED)
+            if measures["largest"] <= share or len(crowded) + 1 == len(_SLICE_BITS):
                 return cls(summaries, crowded)
-            too_full = summaries.where(f"_rows > {measures['share']}").select("_slice")
+            too_full = summaries.where(F.col("_rows") > share).select("_slice")
             crowded.append([start for (start,) in too_full.collect()])
 
-    def start(self, timestamp: str) -> Column:
+    def start(self, timestamp: ColumnOrName) -> Column:
         """The ``_slice`` of an instant."""
         return _slice_start(timestamp, self.crowded)
 
 
-def _slice_start(timestamp: str, crowded: list[list[int]]) -> Column:
-    starts = [f"(unix_micros({timestamp}) & {-(2**bits)})" for bits in _SLICE_BITS]
-    unless_crowded = [
-        f"if({start} IN ({', '.join(map(str, too_full))}), NULL, {start})"
-        for start, too_full in zip(starts, crowded)
-    ]
-    return F.expr(f"coalesce({', '.join([*unless_crowded, starts[len(crowded)]])})")
+def _slice_start(timestamp: ColumnOrName, crowded: list[list[int]]) -> Column:
+    widths = _SLICE_BITS[: len(crowded) + 1]
+    *coarser, finest = (F.unix_micros(timestamp).bitwiseAND(-(2**bits)) for bits in widths)
+    uncut = (F.when(~start.isin(too_full), start) for start, too_full in zip(coarser, crowded))
+    return F.coalesce(*uncut, finest)
 
 
-def _per_slice(key: str) -> str:
+def _within_slice(key: str) -> WindowSpec:
     """Spark sorts fastest when the first column decides most comparisons, as this hash does."""
-    return f"PARTITION BY xxhash64({key}, _slice), {key}, _slice"
+    return Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice")
 
 
 def as_of_join(
@@ -91,26 +94,25 @@ def as_of_join(
     outside the probed slices are then only aggregated, not shuffled.
     """
     carried = [name for name in series.columns if name != key]
-    time = f"coalesce({at}, {stamp})"
-    both = probes.unionByName(series, allowMissingColumns=True)
-    last_row = (F.expr(f"max_by({name}, {stamp}) AS {name}") for name in carried)
-    slices = Slices.of(both, key, time, F.expr(f"count({at}) AS _probes"), *last_row)
+
+    def filled(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(window) for name in carried}
+
+    both, time = probes.unionByName(series, allowMissingColumns=True), F.coalesce(at, stamp)
+    last_row = (F.max_by(name, stamp).alias(name) for name in carried)
+    slices = Slices.of(both, key, time, F.count(at).alias("_probes"), *last_row)
     both = both.withColumn("_slice", slices.start(time))
     if sparse:
         probed = slices.summaries.where("_probes > 0").select(key, "_slice")
         both = lookup(both, probed, probed.columns, "semi", spread_by=time)
 
-    def filled(window: str) -> dict[str, Column]:
-        return {name: F.expr(f"last({name}, true) OVER ({window})") for name in carried}
-
-    openings = slices.summaries.select(key, "_slice", *carried).withColumns(
-        filled(f"PARTITION BY {key} ORDER BY _slice {EARLIER_ROWS}")
-    )
-    so_far = f"ORDER BY {time}, {at} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*EARLIER_ROWS)
+    openings = slices.summaries.select(key, "_slice", *carried).withColumns(filled(earlier_slices))
+    probes_last = _within_slice(key).orderBy(time, F.asc_nulls_first(at))
     return (
         both.unionByName(openings, allowMissingColumns=True)
-        .withColumns(filled(f"{_per_slice(key)} {so_far}"))
-        .where(f"{at} IS NOT NULL")
+        .withColumns(filled(probes_last.rowsBetween(*ROWS_SO_FAR)))
+        .where(F.isnotnull(at))
         .select(*probes.columns, *carried)
     )
 
@@ -129,33 +131,25 @@ def with_neighbours(
     either side as a guest, so a neighbour may be any time away.
     """
     carried = [stamp, *values]
-    edges = (
-        F.expr(f"{_NEAREST[side]}({name}, {stamp}) AS {side}_{name}")
-        for side in sides
-        for name in carried
-    )
+    added = {f"{side}_{name}": (side, name) for side in sides for name in carried}
+    edges = (_NEAREST[side](name, stamp).alias(column) for column, (side, name) in added.items())
     slices = Slices.of(series, key, stamp, *edges)
-    sliced = series.withColumn("_slice", slices.start(stamp))
 
-    def guest(side: str) -> str:
-        edge = ", ".join(f"{side}_{name} AS {name}" for name in carried)
-        return f"{_LOOK[side]}(struct({edge})) OVER (PARTITION BY {key} ORDER BY _slice)"
+    def guest(side: str) -> Column:
+        edge = F.struct(*(F.col(f"{side}_{name}").alias(name) for name in carried))
+        return _LOOK[side](edge).over(Window.partitionBy(key).orderBy("_slice"))
 
-    nearest = f"array({', '.join(map(guest, sides))})"
     guests = (
-        slices.summaries.selectExpr(key, "_slice", f"{nearest} AS _guests")
-        .selectExpr(key, "_slice", "inline(_guests)", "true AS _guest")
-        .where(f"{stamp} IS NOT NULL")
+        slices.summaries.select(key, "_slice", F.array(*map(guest, sides)).alias("_guests"))
+        .select(key, "_slice", F.inline("_guests"), F.lit(True).alias("_guest"))
+        .where(F.isnotnull(stamp))
     )
-    in_slice = f"{_per_slice(key)} ORDER BY {stamp}"
-    neighbours = {
-        f"{side}_{name}": F.expr(f"{_LOOK[side]}({name}) OVER ({in_slice})")
-        for side in sides
-        for name in carried
-    }
+    in_order = _within_slice(key).orderBy(stamp)
+    looked_up = {column: _LOOK[side](name).over(in_order) for column, (side, name) in added.items()}
     return (
-        sliced.unionByName(guests, allowMissingColumns=True)
-        .withColumns(neighbours)
+        series.withColumn("_slice", slices.start(stamp))
+        .unionByName(guests, allowMissingColumns=True)
+        .withColumns(looked_up)
         .where("_guest IS NULL")
         .drop("_slice", "_guest")
     )
@@ -170,29 +164,22 @@ def running_totals(
     of equal size by range, which also splits a key whose rows all share one instant. The blocks
     are checkpointed because their bounds come from a sample and could move on a second pass.
     """
-    key_list = ", ".join(keys)
-    blocks = checkpoint(
-        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order).withColumn(
-            "_block", F.spark_partition_id()
-        )
-    )
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    blocks = checkpoint(ranged.withColumn("_block", F.spark_partition_id()))
     block_totals = blocks.groupBy(*keys, "_block").agg(
-        *(F.expr(f"sum({source}) AS _{name}") for name, source in totals.items())
+        *(F.sum(source).alias(name) for name, source in totals.items())
     )
-    earlier = f"PARTITION BY {key_list} ORDER BY _block {EARLIER_ROWS}"
-    carried_in = {
-        name: F.expr(f"cast(sum({name}) OVER ({earlier}) AS {kind})")
-        for name, kind in block_totals.dtypes[-len(totals) :]
-    }
-    carried = block_totals.withColumns(carried_in).dropna("all", subset=list(carried_in))
-    so_far = f"PARTITION BY {key_list}, _block ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    kinds = dict(block_totals.dtypes)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*EARLIER_ROWS)
+    carried_in = block_totals.withColumns(
+        {name: F.sum(name).over(earlier).cast(kinds[name]) for name in totals}
+    ).dropna("all", subset=list(totals))
+
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*ROWS_SO_FAR)
     sums = {
-        name: F.expr(f"sum({source}) OVER ({so_far}) + coalesce(_{name}, 0)")
+        name: F.sum(source).over(so_far) + F.coalesce(name, F.lit(0))
         for name, source in totals.items()
     }
     # Only a block's first key can have begun earlier, so at most one row per block is broadcast.
-    return (
-        blocks.join(F.broadcast(carried), [*keys, "_block"], "left")
-        .withColumns(sums)
-        .drop("_block", *(f"_{name}" for name in totals))
-    )
+    joined = blocks.join(F.broadcast(carried_in), [*keys, "_block"], "left")
+    return joined.withColumns(sums).drop("_block")

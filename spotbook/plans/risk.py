@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotbook.functions.times import as_utc
+from spotbook.days import as_utc
 from spotbook.operators import risk
 from spotbook.operators.growth import money_weighted_growth
 from spotbook.plans.defaults import AS_OF

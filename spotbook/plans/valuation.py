@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spotbook.conventions import MAX_RATE_AGE
+from spotbook.days import stretched_over_weekends
 from spotbook.functions.money import percent
-from spotbook.functions.times import stretched_over_weekends
 from spotbook.jobs import valuation as jobs
 from spotbook.operators import coverage, history, pricing
 from spotbook.operators.requests import valuation_key_conflicts

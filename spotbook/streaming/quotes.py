@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotbook.functions.times import micros, micros_between
+from spotbook.days import micros
+from spotbook.functions.times import micros_between
 from spotbook.jobs.ingest import stage_new_rates
 from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.quote_files import LATE_AFTER, QUOTE_KEY, first_landed_per_key, valid_quotes

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.functions.times import HOUR, slice_start, utc_month
+from spotbook.days import HOUR
+from spotbook.functions.times import slice_start, utc_month
 from spotbook.operators.bars import merge_bars, rate_bars
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.freshness import quoted_spans, silences

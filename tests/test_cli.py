@@ -2,11 +2,13 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from spotbook import cli
 from spotbook.config import Config, ConfigError
+from spotbook.plans.catalog import QUERIES
 from spotbook.sources import tables
 from tests.small_book import NOON, SMALL_BOOK
 from tests.support import answer, export, rows_of
@@ -89,3 +91,8 @@ def test_a_faulty_configuration_is_refused(tmp_path, text):
     (tmp_path / "config.json").write_text(text)
     with pytest.raises(ConfigError):
         Config.load(tmp_path / "config.json")
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

@@ -1,5 +1,6 @@
 """Column functions against Python's own arithmetic and calendar."""
 
+import itertools
 import json
 import math
 import random
@@ -9,7 +10,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spotbook.days import DAY, HOUR, stretched_over_weekends, weekdays_of
 from spotbook.functions import money, pairs, times
 from spotbook.functions.documents import finite_number, json_object
 from spotbook.operators.backfill import converted_units
@@ -94,11 +97,10 @@ def test_times_are_written_and_read_in_utc(spark):
 
 
 def test_weekdays_are_counted_like_a_calendar(spark):
-    days = times.days_of(date(1969, 12, 20), date(1970, 1, 12))
-    counts = [times.weekday_count("day", last).alias(str(last)) for last in days[-7:]]
-    for first, *found in rows_of(frame(spark, "day date", zip(days)).select("day", *counts)):
-        ranges = (times.days_of(first, last) for last in days[-7:])
-        assert [max(n, 0) for n in found] == [sum(d.weekday() < 5 for d in r) for r in ranges]
+    days = [date(1969, 12, 20) + offset * DAY for offset in range(24)]
+    ranges = frame(spark, "first date, last date", itertools.product(days, days))
+    for first, last, count in rows_of(ranges.select("*", times.weekday_count("first", "last"))):
+        assert max(count, 0) == len(weekdays_of(first, last))
 
 
 @pytest.mark.parametrize(
@@ -112,7 +114,7 @@ def test_weekdays_are_counted_like_a_calendar(spark):
     ],
 )
 def test_an_age_limit_stretches_over_the_weekend(moment, hours):
-    assert times.stretched_over_weekends(times.DAY, moment) == hours * times.HOUR
+    assert stretched_over_weekends(DAY, moment) == hours * HOUR
 
 
 def test_only_one_complete_object_is_a_document(spark):
@@ -126,7 +128,7 @@ def test_only_one_complete_object_is_a_document(spark):
 def test_only_finite_numbers_are_numbers(spark):
     numbers = {"1.5": 1.5, "-2e3": -2000.0, "+.5": 0.5, " 7 ": 7.0}
     others = dict.fromkeys(["NaN", "Infinity", "1e999", "1,5", "1.5d", "0x10", "1_0", ""])
-    result = frame(spark, "t string", zip(numbers | others)).select("t", finite_number("t"))
+    result = frame(spark, "t string", zip(numbers | others)).select("t", finite_number(F.col("t")))
     assert dict(rows_of(result)) == numbers | others
 
 
