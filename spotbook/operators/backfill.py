@@ -27,8 +27,8 @@ from spotbook.operators.sizes import reusable
 _ONE = 10**8
 # Up to this size, a figure's floating-point estimate is near enough to be corrected in 64 bits.
 _MAX_FIGURE = 2e9
-# Values worked on at a time; this many fit the processor's cache.
-_CELLS_PER_STEP = 32_768
+# Lines worked on at a time; this many fit the processor's cache.
+_LINES_PER_STEP = 25_000
 
 _SUBTOTALS = f"""investor_id bigint, back bigint, positions bigint, priced boolean,
                  market_value_usd {money.TOTAL}, unrealized_pnl_usd {money.TOTAL}"""
@@ -148,48 +148,49 @@ def _quick_subtotals(positions: DataFrame) -> DataFrame:
 
 def _add_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        step = math.ceil(_CELLS_PER_STEP / batch["closes"].to_numpy().max())
-        for start in range(0, len(batch), step):
-            yield _add_up(batch.slice(start, step))
+        step = math.ceil(_LINES_PER_STEP / batch["closes"].to_numpy().mean())
+        parts = (_add_up(batch.slice(start, step)) for start in range(0, len(batch), step))
+        yield pa.concat_batches(parts)
 
 
 def _add_up(positions: pa.RecordBatch) -> pa.RecordBatch:
-    """Value a matrix of positions by closes and sum each run of rows that share an investor."""
+    """Value each position at each of its closes, and sum the lines by investor and close."""
     investors, closes, amounts, entries = (column.to_numpy() for column in positions.columns[:4])
-    held = np.arange(closes.max()) < closes[:, None]
-    rates, legs = (_matrix(positions[name], held.shape) for name in ("rates", "legs"))
-    starts = np.flatnonzero(np.append(True, investors[1:] != investors[:-1]))
-    run, back = np.logical_or.reduceat(held, starts).nonzero()
+    position, back = (np.arange(closes.max()) < closes[:, None]).nonzero()
+    rates, legs = (_pick(positions[name], position, back) for name in ("rates", "legs"))
+    ids, owner = np.unique(investors, return_inverse=True)
+    group = owner[position] * closes.max() + back
+    counts = np.bincount(group)
+    groups = np.flatnonzero(counts)
 
-    def sums(cells: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(cells, starts, dtype=np.int64)[run, back]
+    def sums(small_numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(group, small_numbers)[groups].astype(np.int64)
 
     def totals(prices: np.ndarray) -> pa.Array:
-        """Halves of 32 bits are added apart, which cannot overflow, and joined into 128 bits."""
-        figures = converted_units(amounts[:, None], prices, np.where(legs == 0, _ONE, legs))
+        """Halves of 32 bits are added apart, which is exact, and joined into 128 bits."""
+        figures = converted_units(amounts[position], prices, legs)
         low = sums(figures & 0xFFFF_FFFF)
         high = sums(figures >> 32) + (low >> 32)
         words = np.stack([(high << 32) | (low & 0xFFFF_FFFF), high >> 32], axis=1)
         return pa.Array.from_buffers(pa.decimal128(38, 8), len(words), [None, pa.py_buffer(words)])
 
-    counts = sums(held)
     subtotals = {
-        "investor_id": investors[starts][run],
-        "back": back,
-        "positions": counts,
-        "priced": sums((rates != 0) & (legs != 0)) == counts,
+        "investor_id": ids[groups // closes.max()],
+        "back": groups % closes.max(),
+        "positions": counts[groups],
+        "priced": sums((rates == 0) | (legs == 0)) == 0,
         "market_value_usd": totals(rates),
-        "unrealized_pnl_usd": totals(rates - entries[:, None] * held),
+        "unrealized_pnl_usd": totals(rates - entries[position]),
     }
     return pa.record_batch(subtotals)
 
 
-def _matrix(lists: pa.ListArray, shape: tuple[int, int]) -> np.ndarray:
-    """A row per list, with 0 for nulls and beyond the list's end."""
-    matrix = np.zeros(shape, np.int64)
-    listed = np.arange(shape[1]) < lists.value_lengths().fill_null(0).to_numpy()[:, None]
-    matrix[listed] = lists.flatten().fill_null(0).to_numpy()
-    return matrix
+def _pick(lists: pa.ListArray, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """``lists[row][place]`` for many rows and places; 0 for nulls and beyond a list's end."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    values = np.append(lists.flatten().fill_null(0).to_numpy(), 0)
+    starts = np.cumsum(lengths) - lengths
+    return values[np.where(place < lengths[row], starts[row] + place, -1)]
 
 
 def converted_units(amount: np.ndarray, price: np.ndarray, leg: np.ndarray) -> np.ndarray:

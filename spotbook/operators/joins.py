@@ -30,18 +30,20 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: ColumnOrName,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``facts``, in which any one key may hold most of the rows.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``spread_by`` is a column of the facts
     that differs among rows of one key, such as their id. A table of unknown size is measured
-    first. If it is too large to broadcast, the facts' keys are read once more to find the hot ones.
+    first. If it is too large to broadcast, the facts' keys are read once more to find the hot ones,
+    or those of ``keys_from``, a frame with about the same keys that is cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Sized) else measured(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), keys, how)
-    salting = _Salting.of(facts, keys, spread_by)
+    salting = _Salting.of(facts if keys_from is None else keys_from, keys, spread_by)
     return salting.salt(facts).join(salting.copy(table.rows), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -49,19 +49,20 @@ def change_attribution(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "valuation_id", f"stack(2, valuation_id, true, previous_id, false) AS ({HEADER_ID}, is_new)"
     )
     parts = (
-        lookup(lines, steps.derive(roles, growth=2), HEADER_ID, spread_by="position_id")
+        lookup(lines, steps.derive(roles, growth=2), HEADER_ID, spread_by="id")
         .groupBy("valuation_id", "position_id")
         .agg(
-            F.expr("max(market_value_usd) FILTER (WHERE is_new) AS new"),
-            F.expr("max(market_value_usd) FILTER (WHERE NOT is_new) AS old"),
+            F.expr("sum(market_value_usd) FILTER (WHERE is_new) AS new"),
+            F.expr("sum(market_value_usd) FILTER (WHERE NOT is_new) AS old"),
+            F.count("*").alias("lines"),
         )
         .withColumn("change", money.difference("new", "old"))
         .groupBy("valuation_id")
         .agg(
             money.total("change").alias("kept_change_usd"),
-            F.expr("count_if(old IS NULL) AS opened_count"),
+            F.expr("sum(if(old IS NULL, lines, 0)) AS opened_count"),
             money.total("if(old IS NULL, new, NULL)").alias("opened_value_usd"),
-            F.expr("count_if(new IS NULL) AS closed_count"),
+            F.expr("sum(if(new IS NULL, lines, 0)) AS closed_count"),
             money.total("if(new IS NULL, old, NULL)").alias("closed_value_usd"),
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spotbook.functions import money
 from spotbook.operators.checkpoints import checkpoint_with
+from spotbook.operators.history import with_symbol
 from spotbook.operators.joins import lookup
 
 _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
@@ -19,9 +20,7 @@ def value_quantiles(lines: DataFrame, positions: DataFrame, accuracy: int = 2_00
     The sketch holds doubles, which lose the last decimals of very large values. If an estimate is
     that large, a second pass corrects it by the quantile of the exact distances from it.
     """
-    sizes = lines.selectExpr("id", "position_id", "abs(market_value_usd) AS size").join(
-        positions.selectExpr("id AS position_id", "symbol"), "position_id"
-    )
+    sizes = with_symbol(lines, positions, lines).withColumn("size", F.abs("market_value_usd"))
     sketch = F.approx_percentile(F.expr("double(size)"), list(_QUANTILES.values()), accuracy)
     first = (sketch[place].cast(_ESTIMATE).alias(name) for place, name in enumerate(_QUANTILES))
     quantiles, measures = checkpoint_with(

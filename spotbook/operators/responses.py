@@ -11,9 +11,9 @@ from spotbook.functions.times import longer_than, micros_between, slice_start, u
 from spotbook.operators.series import Slices
 
 # Keys in the service's JSON answers: the quote, the rate inside it, and the two kinds of notice.
-QUOTE_KEY = "Realtime Currency Exchange Rate"
-RATE_KEY = "5. Exchange Rate"
-NOTICE_KEYS = ("Note", "Information")
+QUOTE_FIELD = "Realtime Currency Exchange Rate"
+RATE_FIELD = "5. Exchange Rate"
+NOTICE_FIELDS = ("Note", "Information")
 
 BURST_GAP = timedelta(minutes=10)
 
@@ -32,14 +32,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``status`` is ``quote`` or the kind of failure. ``turned_away`` marks HTTP errors and notices
     such as throttling, whatever pair was asked for. Rows logged twice stay twice.
     """
-    fields = ", ".join(f"`{key}` variant" for key in (QUOTE_KEY, *NOTICE_KEYS))
-    quote = f"answer.`{QUOTE_KEY}`"
+    fields = ", ".join(f"`{key}` variant" for key in (QUOTE_FIELD, *NOTICE_FIELDS))
+    answer = F.col("answer")
     facts = {
         "well_named": is_pair("pair"),
         "http_error": F.expr("NOT http_status <=> 200"),
-        "has_quote": F.expr(f"{quote} IS NOT NULL"),
-        "rate_text": F.expr(f"""try_variant_get({quote}, "$['{RATE_KEY}']", 'string')"""),
-        "notice": F.expr(f"coalesce({', '.join(f'answer.{key}' for key in NOTICE_KEYS)})"),
+        "has_quote": answer[QUOTE_FIELD].isNotNull(),
+        "rate_text": F.try_variant_get(answer[QUOTE_FIELD], f"$['{RATE_FIELD}']", "string"),
+        "notice": F.coalesce(*(answer[key] for key in NOTICE_FIELDS)),
     }
     answers = with_parsed(responses, answer=json_object("body", fields)).withColumns(facts)
     return (

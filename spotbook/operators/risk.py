@@ -8,15 +8,16 @@ investor, so a huge portfolio never lands on one task.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_RATE_AGE, USD
 from spotbook.days import weekdays_before
 from spotbook.functions import money
+from spotbook.functions.documents import constant
 from spotbook.functions.times import instant
 from spotbook.operators.freshness import rate_status
-from spotbook.operators.joins import lookup
+from spotbook.operators.joins import lookup, shuffle_partitions
 from spotbook.operators.pricing import book_at, in_usd, with_usd_leg
 from spotbook.operators.returns import daily_returns
 
@@ -115,14 +116,15 @@ def stressed_totals(lines: DataFrame, shocks_percent: Sequence[int] = (-10, 10))
 
 def scenario_moves(rates: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per symbol, ``moves``: its relative change on each of the days, 0 where it has none."""
-    by_day = "map_from_entries(collect_list(struct(day, close_rate / previous_close - 1)))"
-    calendar = ", ".join(f"DATE '{day}'" for day in days)
+    move = F.struct("day", F.col("close_rate") / F.col("previous_close") - 1)
+    calendar = constant([str(day) for day in days], "array<date>")
+    moves = F.transform(calendar, lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0)))
     return (
         daily_returns(rates)
-        .where(f"day IN ({calendar})")
+        .where(F.col("day").between(min(days), max(days)))
         .groupBy("symbol")
-        .agg(F.expr(f"{by_day} AS by_day"))
-        .selectExpr("symbol", f"transform(array({calendar}), d -> coalesce(by_day[d], 0)) AS moves")
+        .agg(F.map_from_entries(F.collect_list(move)).alias("by_day"))
+        .select("symbol", moves.alias("moves"))
     )
 
 
@@ -135,11 +137,18 @@ def value_at_risk(
         lines.where("priced").groupBy("investor_id", "symbol").agg(F.sum(value).alias("value"))
     )
     moves = scenario_moves(rates, weekdays_before(before, scenarios))
-    outcomes = ", ".join(f"coalesce(sum(value * moves[{day}]), 0)" for day in range(scenarios))
+
+    def add(totals: Column, held: Column) -> Column:
+        return F.zip_with(totals, held.moves, lambda total, move: total + held.value * move)
+
+    moving = F.collect_list(F.when(F.isnotnull("moves"), F.struct("value", "moves")))
+    outcomes = F.aggregate(moving, F.array_repeat(F.lit(0.0), scenarios), add)
+    # An investor's holdings, one per symbol, are brought together before the moves make them wide.
+    by_investor = holdings.repartition(shuffle_partitions(lines), "investor_id")
     return (
-        lookup(holdings, moves, "symbol", "left", spread_by="investor_id")
+        lookup(by_investor, moves, "symbol", "left", spread_by="investor_id")
         .groupBy("investor_id")
-        .agg(F.expr(f"slice(sort_array(array({outcomes})), 1, {tail}) AS worst"))
+        .agg(F.slice(F.sort_array(outcomes), 1, tail).alias("worst"))
         .selectExpr(
             "investor_id",
             "0 - element_at(worst, -1) AS value_at_risk_usd",
