@@ -22,7 +22,7 @@ from spotbook.sources import tables
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import FEED_RESPONSES, INVESTOR_REQUESTS, POSITION_REQUESTS, RATES
-from spotbook.sources.warehouse import RowCounts, Warehouse
+from spotbook.sources.warehouse import ConflictError, RowCounts, Warehouse
 from spotbook.streaming import feeds, portfolios, quotes, rates
 
 # Jobs and streams that take the warehouse and one table of the input folder.
@@ -262,7 +262,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spotbook").setLevel(logging.INFO)
     try:
         written = arguments.method(Run(arguments))
-    except (ConfigError, valuation.UnknownInvestorError) as problem:
+    except (ConfigError, ConflictError, valuation.UnknownInvestorError) as problem:
         parser.error(str(problem))
     if written is not None:
         print(json.dumps(written))

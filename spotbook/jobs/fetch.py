@@ -61,7 +61,7 @@ def poll_service(
 
 
 def newer_revisions(quotes: DataFrame, landed: DataFrame) -> DataFrame:
-    """The quotes that are not in ``landed``, or only with a lower ``landed_revision``."""
+    """The quotes that have not landed, or only in a lower revision, their ``landed_revision``."""
     revisions = landed.groupBy(*QUOTE_KEY).agg(F.max("revision").alias("landed_revision"))
     is_newer = "landed_revision IS NULL OR landed_revision < revision"
     return quotes.join(revisions, QUOTE_KEY, "left").where(is_newer)

@@ -44,7 +44,7 @@ def stage_new_investors(transaction: Transaction, requests: DataFrame, time: str
 def rename_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     """Apply the ``RENAME`` requests that keep names unique, and record why the others are not.
 
-    Each request is decided once. Judged again, it could take a name that this run has set free.
+    Each request is decided once. Decided anew, it could take a name that this run has set free.
     """
     transaction = warehouse.begin()
     renames = commands(requests, "RENAME")

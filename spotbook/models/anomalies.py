@@ -1,8 +1,8 @@
 """Scores that tell how far a quote lies from what its pair's stored rates lead one to expect.
 
 A pair's log rate is taken to wander like a random walk. The model learns where the rate stood at
-each hour and how far it usually moves, both by quantiles, so that wrong rates which were stored
-earlier distort neither.
+each hour and how far it usually moves, both with robust statistics, so that wrong rates which were
+stored earlier distort neither.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,18 +24,20 @@ _LEAST_VOLATILITY = 1e-5
 def hourly_levels(rates: DataFrame) -> DataFrame:
     """Per symbol and quoted hour, the ``level`` of the log rate as known when that hour ended.
 
-    It is the middle one of the last three hours' medians, and ``level_at`` is its time.
+    An hour's ``mean`` leaves out its highest and lowest rate. The level is the middle one of the
+    last three hours' means, and ``level_at`` is its time.
     """
+    trimmed_mean = "(sum(ln(rate)) - ln(min(rate)) - ln(max(rate))) / (count(*) - 2)"
     last_three = Window.partitionBy("symbol").orderBy("known_at").rowsBetween(-2, 0)
-    recent = F.collect_list(F.struct("median", "median_at")).over(last_three)
+    recent = F.collect_list(F.struct("mean", "mean_at")).over(last_three)
     return (
         usable_rates(rates)
-        .groupBy("symbol", slice_start("quoted_at", HOUR).alias("median_at"))
-        .agg(F.expr("approx_percentile(ln(rate), 0.5, 100) AS median"))
-        .withColumn("known_at", shifted("median_at", HOUR))
+        .groupBy("symbol", slice_start("quoted_at", HOUR).alias("mean_at"))
+        .agg(F.expr(f"if(count(*) > 2, {trimmed_mean}, avg(ln(rate))) AS mean"))
+        .withColumn("known_at", shifted("mean_at", HOUR))
         .withColumn("recent", F.sort_array(recent))
         .withColumn("middle", F.expr("recent[int(size(recent) / 2)]"))
-        .selectExpr("*", "middle.median AS level", "middle.median_at AS level_at")
+        .selectExpr("*", "middle.mean AS level", "middle.mean_at AS level_at")
         .drop("recent", "middle")
     )
 
@@ -47,7 +49,7 @@ def hourly_volatilities(levels: DataFrame, min_moves: int = 10) -> DataFrame:
     usual = f"greatest(approx_percentile(move, 0.9) / {_NINE_IN_TEN}, {_LEAST_VOLATILITY})"
     return (
         levels.withColumns(earlier)
-        .withColumn("move", _hourly_move(F.col("median"), "median_at"))
+        .withColumn("move", _hourly_move(F.col("mean"), "mean_at"))
         .groupBy("symbol")
         .agg(F.expr(f"if(count(move) >= {min_moves}, {usual}, NULL) AS volatility"))
     )

@@ -43,7 +43,7 @@ def forecast_closes(rates: DataFrame, held_out_from: date, lags: int = 5) -> Dat
 def smallest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Solve normal equations; of several solutions return the one of least Euclidean norm.
 
-    Inputs are scaled alike before the rank is judged, so small returns are not mistaken for none.
+    Inputs are scaled alike before the rank is found, so small returns are not mistaken for none.
     """
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
     spread, axes = np.linalg.eigh(gram / np.outer(scale, scale))

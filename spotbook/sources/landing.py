@@ -8,8 +8,9 @@ both in one shape: ``file_name``, ``landed_at`` and ``body``.
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spotbook.functions.pairs import landing_name
 from spotbook.functions.times import parse_utc, utc_text
@@ -109,8 +110,8 @@ class Landing:
         A higher ``revision`` of a quote hides a lower one, as a file would overwrite its namesake.
         """
         pattern = f"{self.uri(spark)}/bundles/{label}.*"
-        if FileSystem(spark, pattern).glob(pattern):
-            lines = _bundle_lines(spark.read, pattern)
+        if bundles := FileSystem(spark, pattern).glob(pattern):
+            lines = _bundle_lines(spark.read, bundles)
         else:
             lines = empty_frame(spark, f"{_BUNDLE_LINE}, landed_at timestamp")
         return (
@@ -140,7 +141,7 @@ class Landing:
         return tally.get["rows"]
 
 
-def _loose_files(reader, path: str) -> DataFrame:
+def _loose_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Names come from the file listing, so a filter on them spares the files from being opened."""
     files = reader.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
     return files.selectExpr(
@@ -150,8 +151,8 @@ def _loose_files(reader, path: str) -> DataFrame:
     )
 
 
-def _bundle_lines(reader, pattern: str) -> DataFrame:
-    lines = reader.json(pattern, _BUNDLE_LINE, mode="FAILFAST")
+def _bundle_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    lines = reader.json(paths, _BUNDLE_LINE, mode="FAILFAST")
     return lines.selectExpr("*", "_metadata.file_modification_time AS landed_at")
 
 

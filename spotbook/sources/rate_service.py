@@ -1,4 +1,4 @@
-"""Calls to the HTTP rate service. Answers are kept raw, to be judged by ``operators.responses``."""
+"""Calls to the HTTP rate service. Answers are kept raw, to be read by ``operators.responses``."""
 
 import http.client
 import urllib.error

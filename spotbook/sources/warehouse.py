@@ -42,6 +42,10 @@ RowCounts = Counter[str]
 _PUBLISHING = threading.Lock()
 
 
+class ConflictError(RuntimeError):
+    """Another job got there first, so nothing was published."""
+
+
 class Warehouse:
     """A folder of tables that the jobs read and change."""
 
@@ -57,13 +61,20 @@ class Warehouse:
         source = FileSystem(dataset.spark, str(dataset.folder))
         imports = {table.name: source.absolute(dataset.path(table)) for table in tables}
         state = {"imports": imports, "folders": {}, "counters": {}}
-        warehouse.files.publish_text(warehouse.version_path(1), json.dumps(state))
+        warehouse.publish(1, state)
         return warehouse
 
     def version_path(self, version: int) -> str:
         """Location of the folder list of a version."""
         return f"{self.root}/_versions/{version}.json"
 
+    def publish(self, version: int, state: dict) -> None:
+        """Make a folder list visible as a version that does not exist yet."""
+        try:
+            self.files.publish_text(self.version_path(version), json.dumps(state))
+        except FileExistsError as clash:
+            raise ConflictError(f"{self.root} has a version {version} already") from clash
+
     def version(self) -> int:
         """Number of the newest version, or 0; found by bisection, as listing them all is slow."""
 
@@ -125,10 +136,6 @@ class Snapshot:
         return reader.parquet(*folders).drop("write")
 
 
-class ConflictError(RuntimeError):
-    """Another job changed the same table first; nothing was published, so just run again."""
-
-
 @dataclass(frozen=True)
 class _Write:
     table: Table
@@ -198,8 +205,7 @@ class Transaction(Snapshot):
                 change.apply(state, added)
                 written[change.table.name] += count
             if state != newest._state:
-                path = self.warehouse.version_path(newest.version + 1)
-                self.warehouse.files.publish_text(path, json.dumps(state))
+                self.warehouse.publish(newest.version + 1, state)
         logger.info("Rows written to %s: %s", self.warehouse.root, dict(written))
         return written
 

@@ -26,7 +26,7 @@ from spotbook.operators.responses import (
 from spotbook.sources import tables
 from spotbook.sources.landing import Landing
 from spotbook.sources.warehouse import Transaction, Warehouse
-from spotbook.streaming.runner import start_stream
+from spotbook.streaming.runner import batch_counter, start_stream
 
 
 def start_landing(
@@ -38,8 +38,8 @@ def start_landing(
 ) -> StreamingQuery:
     """Land the quotes, set the failures aside, and keep each pair's counts in ``feed_status``.
 
-    A batch that stops between landing and committing lands its quotes again under the same
-    revisions, which readers of the landing folder see once.
+    The landing folder is outside the transaction. So bundles are labelled with their batch, and a
+    batch that is repeated after a stop lands only what its first attempt did not.
     """
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
@@ -50,7 +50,9 @@ def start_landing(
         failed = parsed.where("status <> 'quote'").distinct()
         failed = unseen(transaction, tables.FAILED_RESPONSES, failed)
 
-        landing.add_bundle(fresh, "stream")
+        label = f"{name}-{transaction.counters[batch_counter(name)]}"
+        attempted = landing.bundled_quotes(warehouse.spark, label)
+        landing.add_bundle(fresh.join(attempted, [*QUOTE_KEY, "revision"], "anti"), label)
         transaction.append(tables.LANDED_RESPONSES, fresh)
         transaction.append(tables.FAILED_RESPONSES, failed)
         status = _feed_status(transaction.read(tables.FEED_STATUS), fresh, failed)

@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spotbook.sources.warehouse import Transaction, Warehouse
 
 
+def batch_counter(name: str) -> str:
+    """The transaction counter that holds the number of a stream's current or last batch."""
+    return f"{name}.batch"
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,
@@ -22,7 +27,7 @@ def start_stream(
     The batch's number is committed with its changes. Spark repeats a batch if the job stops before
     its own checkpoint is written, and that repeat is recognised and changes nothing.
     """
-    counter = f"{name}.batch"
+    counter = batch_counter(name)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         transaction = warehouse.begin()
@@ -33,8 +38,8 @@ def start_stream(
             # The batch must still be computed, or Spark's state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        stage(transaction, batch)
         transaction.counters[counter] = number
+        stage(transaction, batch)
         transaction.commit()
 
     trigger = {"availableNow": True}

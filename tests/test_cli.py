@@ -65,7 +65,9 @@ def test_jobs_streams_and_queries_by_name(run, tmp_path):
     assert "|3.0 " in run("query", "recent_rates_per_pair", tmp_path / "later")
 
 
-@pytest.mark.parametrize("arguments", [["ingest", "?"], ["sync"], ["value", "--investor", "?"]])
+@pytest.mark.parametrize(
+    "arguments", [["ingest", "?"], ["sync"], ["value", "--investor", "?"], ["init", "again"]]
+)
 def test_a_command_that_cannot_run_ends_with_a_message(run, capsys, arguments):
     with pytest.raises(SystemExit, match="2"):
         run(*arguments)

@@ -104,6 +104,9 @@ def test_landing_survives_stops(spark, deliveries, odd, tmp_path):
     assert_same_rows(status, run_sql(odd, streams_sql.STREAM_LAND_FEED_QUOTES))
     landed = landing.bundled_quotes(spark).select("symbol", "quoted_at", "rate", "file_name")
     assert_same_rows(landed, run_sql(odd, feeds_sql.LAND_FEED_QUOTES))
+    parts = (tmp_path / "landing").glob("bundles/*/part-*")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
+    assert lines and len(lines) == len(set(lines))
     failures = sum(count for (count,) in rows_of(status, "failed_count"))
     assert warehouse.read(tables.FAILED_RESPONSES).count() == failures
 
