@@ -84,7 +84,7 @@ BASE_RULES: dict[str, Rule] = {
     "repeated_phrases": lambda measure: 2 * measure("n_repeat_words") > measure("n_words"),
 }
 DEFAULT_RULES: dict[str, Rule] = BASE_RULES | {
-    "repeated_lines": lambda measure: 10 * measure("n_dup_lines") > 3 * measure("n_lines"),
+    "repeated_lines": lambda measure: 2 * measure("n_dup_lines") > measure("n_lines"),
     "many_symbols": lambda measure: 4 * measure("n_symbols") > measure("n_words"),
     "mostly_capitals": lambda measure: 2 * measure("n_capitals") > measure("word_chars"),
     "mostly_digits": lambda measure: 2 * measure("n_digits") > measure("word_chars"),
