@@ -9,20 +9,63 @@ from pyspark.sql import functions as F
 
 from spotbook.llm import bpe
 from spotbook.llm.embedding_dedup import embedding_components
+from spotbook.llm.language import identify_languages, train_language_model
 from spotbook.llm.packing import pack_documents
+from spotbook.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from spotbook.llm.quality_rules import BASE_RULES, judge_documents
 from spotbook.llm.simhash import simhash_components
 from spotbook.llm.tokenizing import vocabulary_file
+from spotbook.llm.toxicity import score_toxicity, train_toxicity_model
+from spotbook.llm.training import in_fold
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The number of folds, and the one that is held out to measure a model's accuracy.
+LANGUAGE_HOLD_OUT = (4, 2)
+LABEL_HOLD_OUT = (5, 0)
+# Language and source are left out on purpose: a score must not depend on where a text came from.
+QUALITY_METADATA = ("floor(log2(n_chars))",)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One column of the labels as ``label``, without the documents that are held out."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*LABEL_HOLD_OUT))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The quality classifier that the folder's training labels give."""
+    documents = read_table(spark, folder, "documents")
+    labels = training_labels(spark, folder, "quality")
+    return train_quality_model(documents, labels, metadata=QUALITY_METADATA)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language and its probability, and whether it was held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_HOLD_OUT)
+    predicted = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, the verdict, and whether it was held out."""
+    documents = read_table(spark, folder, "documents")
+    return _with_hold_out(score_quality(documents, quality_model(spark, folder)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether it was held out."""
+    documents = read_table(spark, folder, "documents")
+    model = train_toxicity_model(documents, training_labels(spark, folder, "toxic"))
+    return _with_hold_out(score_toxicity(documents, model))
+
+
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base measures, whether they fail it, and whether all rules keep it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -60,3 +103,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabularies: str | None =
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def _with_hold_out(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", in_fold(*LABEL_HOLD_OUT).alias("held_out"), "score", "predicted")

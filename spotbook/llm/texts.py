@@ -26,14 +26,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_within(pc.binary_length(texts).to_numpy(), limit)
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], kind: str, text: ColumnOrName) -> Column:
-    """A column of SQL type ``kind`` that ``compute`` makes from one slice of texts at a time."""
+def map_texts(
+    compute: Callable[..., pa.Array], kind: str, text: ColumnOrName, *extra: Column
+) -> Column:
+    """A column of SQL type ``kind``, computed from one slice of texts and extra values at a time."""
 
     @F.arrow_udf(kind)
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+    def by_slice(*columns: pa.Array) -> pa.Array:
+        parts = text_slices(columns[0])
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    return by_slice(whole_text(text))
+    return by_slice(whole_text(text), *extra)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
