@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spotbook.llm.arrays import offsets_of, owners_of, ranges
 from spotbook.llm.texts import text_slices, whole_text
-from spotbook.llm.tokenizing import TextEncoder
+from spotbook.llm.tokenizing import worker_encoder
 from spotbook.operators.sizes import as_stored
 
 SEQUENCE_TOKENS = 2048
@@ -87,10 +87,10 @@ def pack_documents(
     """
     if sequence_tokens < 1 or open_bins < 1:
         raise ValueError("sequence_tokens and open_bins must be positive")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    get_encoder = worker_encoder(documents.sparkSession, tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = TextEncoder(definition), OpenBins(sequence_tokens, open_bins)
+        encoder, bins = get_encoder(), OpenBins(sequence_tokens, open_bins)
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for batch in batches:
             for run in text_slices(batch["text"], _RUN_BYTES):

@@ -1,19 +1,22 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, inside a task."""
 
+import operator
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from spotbook.llm.arrays import offsets_of
 from spotbook.llm.texts import Words, text_slices
 
 _IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_CALL = 1 << 15
+_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 11
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -67,12 +70,30 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(offsets, ids.values)
 
     def _learn(self, words: pa.Array) -> None:
-        learned = [self._known_ids]
-        for part in text_slices(words, _BYTES_PER_CALL):
-            asked = words[part].to_pylist()
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(answer.word_ids, np.int64), minlength=len(asked))
-            ids = pa.array(answer.ids, pa.uint32())
-            learned.append(pa.LargeListArray.from_arrays(offsets_of(lengths), ids))
+        learned = [self._ask(words[part]) for part in text_slices(words, _BYTES_PER_CALL)]
         self._known = pa.concat_arrays([self._known, words])
-        self._known_ids = pa.concat_arrays(learned)
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+
+    def _ask(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode words as one text, which is far cheaper, and part the ids by where they begin."""
+        answer = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(operator.itemgetter(0), answer.offsets), np.int64)
+        offsets = np.searchsorted(token_starts, offsets_of(pc.utf8_length(words).to_numpy() + 1))
+        return pa.LargeListArray.from_arrays(offsets, pa.array(answer.ids, pa.uint32()))
+
+
+def worker_encoder(
+    spark: SparkSession, path: str | Path, specials_as_text: bool = False
+) -> Callable[[], TextEncoder]:
+    """Broadcast a vocabulary file, and return a function that gives a task its worker's encoder.
+
+    The encoder lives as long as the broadcast, so later tasks profit from the words it remembers.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"], specials_as_text)
+        return shared.value["encoder"]
+
+    return encoder
