@@ -2,6 +2,7 @@
 
 import json
 import math
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,34 @@ from pyspark.sql import functions as F
 from spotbook.functions import ColumnOrName
 
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew in every process, so that no document can supply it.
+_END_MARK = secrets.token_hex(8)
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """Parse text that is exactly one complete JSON object into a struct of ``fields``, else null.
 
-    An object that repeats a key is ambiguous and gives null too. Declare a field as ``variant`` to
-    keep its JSON type, or to tell a null value from a missing key.
+    Declare a field as ``variant`` to keep its JSON type, or to tell a null value from a missing
+    key. Keys may repeat, and the last one counts; only a variant that itself repeats one is null.
 
     Spark's parsers stop at the first closing brace and would accept anything after it, so the text
     is put in a list whose last element is reached only if nothing trails the object.
     """
-    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
-    elements = envelope.try_cast(f"array<struct<{fields}, _end boolean>>")
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
 
-    def only_object(read: Column) -> Column:
-        return F.when((F.size(read) == 2) & F.get(read, 1)["_end"], read[0])
+    def only_object(elements: Column) -> Column:
+        def first(read: Column) -> Column:
+            return F.when((F.size(read) == 2) & (F.get(read, 1)["_end"] == _END_MARK), read[0])
 
-    # Passing the list to a function has it parsed once, however often it is used.
-    return F.transform(F.array(elements), only_object)[0]
+        # Passing the list to a function has it parsed once, however often it is used.
+        return F.transform(F.array(elements), first)[0]
+
+    # The variant parser needs one pass but refuses repeated keys, so its rejects get a second look.
+    kind = f"struct<{fields}, _end string>"
+    usual = F.try_parse_json(envelope).try_cast(f"array<{kind}>")
+    complete = only_object(F.from_json(envelope, "array<struct<_end string>>", _STRICT)).isNotNull()
+    return F.coalesce(only_object(usual), F.when(complete, F.from_json(text, kind, _STRICT)))
 
 
 def json_text(variant: str) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotbook.functions.documents import finite_number, json_object, with_parsed
@@ -34,11 +34,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"`{key}` variant" for key in (QUOTE_FIELD, *NOTICE_FIELDS))
     answer = F.col("answer")
+    quote, rate_path = answer[QUOTE_FIELD], f"['{RATE_FIELD}']"
+
+    def in_body(path: str) -> Column:
+        """A quote that repeats a key is no variant, and is read from the text instead."""
+        found = F.get_json_object("body", f"$['{QUOTE_FIELD}']{path}")
+        return F.when(answer.isNotNull() & quote.isNull(), found)
+
     facts = {
         "well_named": is_pair("pair"),
         "http_error": F.expr("NOT http_status <=> 200"),
-        "has_quote": answer[QUOTE_FIELD].isNotNull(),
-        "rate_text": F.try_variant_get(answer[QUOTE_FIELD], f"$['{RATE_FIELD}']", "string"),
+        "has_quote": quote.isNotNull() | in_body("").isNotNull(),
+        "rate_text": F.coalesce(
+            F.try_variant_get(quote, f"${rate_path}", "string"), in_body(rate_path)
+        ),
         "notice": F.coalesce(*(answer[key] for key in NOTICE_FIELDS)),
     }
     answers = with_parsed(responses, answer=json_object("body", fields)).withColumns(facts)

@@ -121,7 +121,9 @@ def test_only_one_complete_object_is_a_document(spark):
     # Broken JSON, made up for the test.
     good = ['{"a": 1}', ' \n{"a": 1, "b": [{}]} ', "{}"]
     bad = ["{} x", "{}{}", "{},{}", "[{}]", "{'a': 1}", '{"a": 1', '{"a": 1} x', "null", ""]
-    bad += ['{"a": 1, "a": 2}', '{"b": "cut\n, "a": 1}', "[" * 5000]
+    good += ['{"a": 1, "a": 2}', '{"a": 1, "m": {"x": 1, "x": 2}}']
+    bad += ['{"a": 1},{"_end":true}] junk', '{"a": 1, "a": 2} x', '{"a": 1, "a": NaN}']
+    bad += ['{"b": "cut\n, "a": 1}', "[" * 5000]
     parsed = frame(spark, "t string", zip(good + bad)).select("t", json_object("t", "a int"))
     assert {text for text, document in parsed.collect() if document is not None} == set(good)
 
