@@ -14,5 +14,6 @@ MARKET_CLOSE = timedelta(hours=17)
 
 # Widths of the text columns in the relational schema.
 MAX_SYMBOL_LENGTH = 10
+MAX_POSITION_SYMBOL_LENGTH = 50
 MAX_NAME_LENGTH = 255
 CURRENCY_CODE_LENGTH = 3

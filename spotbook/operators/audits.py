@@ -4,15 +4,21 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from spotbook.conventions import CURRENCY_CODE_LENGTH, MAX_NAME_LENGTH, MAX_SYMBOL_LENGTH
+from pyspark.sql.types import DecimalType, StructType
+
+from spotbook.conventions import (
+    CURRENCY_CODE_LENGTH,
+    MAX_NAME_LENGTH,
+    MAX_POSITION_SYMBOL_LENGTH,
+    MAX_SYMBOL_LENGTH,
+)
 from spotbook.operators.joins import lookup
 from spotbook.operators.positions import IS_SPOT, with_fx_side
 from spotbook.operators.sizes import as_stored
 from spotbook.sources import tables
 from spotbook.sources.tables import FOREIGN_KEYS, Table, TableSource
 
-# The keys of each table, and the conditions that each of its rows should meet.
+# The keys of each table, the columns that may be null, and the longest texts allowed.
 UNIQUE_KEYS = {
     tables.RATES: ["symbol, quoted_at"],
     tables.INVESTORS: ["id", "full_name"],
@@ -22,15 +28,28 @@ UNIQUE_KEYS = {
     tables.VALUATION_LINES: ["id", "portfolio_valuation_id, position_id"],
     tables.VALUATION_DETAILS: ["position_valuation_id"],
 }
-ROW_CHECKS = {
-    tables.RATES: [f"length(symbol) <= {MAX_SYMBOL_LENGTH}", "rate IS NOT NULL"],
-    tables.INVESTORS: [f"length(full_name) <= {MAX_NAME_LENGTH}"],
-    tables.POSITIONS: [IS_SPOT, "investor_id IS NOT NULL", "position_date IS NOT NULL"],
-    tables.FX_POSITIONS: ["position_amount IS NOT NULL", "entry_rate > 0"],
-    tables.VALUATION_DETAILS: ["current_rate > 0"],
+OPTIONAL_COLUMNS = ("rate", "created_at", "updated_at")
+TEXT_WIDTHS = {
+    tables.RATES: {"symbol": MAX_SYMBOL_LENGTH},
+    tables.INVESTORS: {"full_name": MAX_NAME_LENGTH},
+    tables.POSITIONS: {"symbol": MAX_POSITION_SYMBOL_LENGTH},
+    tables.FX_POSITIONS: dict.fromkeys(("base_currency", "quote_currency"), CURRENCY_CODE_LENGTH),
 }
 
 
+def row_checks(table: Table) -> list[str]:
+    """The conditions on a row of one of the books: required values, widths and the asset type."""
+    columns = StructType.fromDDL(table.schema)
+    checks = [f"{name} IS NOT NULL" for name in columns.names if name not in OPTIONAL_COLUMNS]
+    checks += [f"length({name}) <= {width}" for name, width in TEXT_WIDTHS.get(table, {}).items()]
+    checks += [
+        f"abs({column.name}) < {10 ** (column.dataType.precision - column.dataType.scale)}"
+        for column in columns
+        if isinstance(column.dataType, DecimalType) and table.wide_amounts
+    ]
+    return [*checks, IS_SPOT] if table == tables.POSITIONS else checks
+
+
 def position_violations(positions: DataFrame, fx_positions: DataFrame) -> DataFrame:
     """One row per stored position and rule that it breaks."""
     bad_code = "length({0}) <> {1} OR {0} <> upper({0})"
@@ -71,7 +90,8 @@ def orphan_rows(source: TableSource) -> DataFrame:
 def constraint_report(source: TableSource) -> DataFrame:
     """Per key and row check, the rows checked and those that break it.
 
-    A key is broken by every row that repeats another's, and by every row with a null in it.
+    A key is broken by every row that repeats another's, and by every row with a null in it. A
+    missing value breaks only the check that requires it.
     """
 
     def key_report(table: Table, key: str) -> DataFrame:
@@ -86,11 +106,11 @@ def constraint_report(source: TableSource) -> DataFrame:
         )
 
     def row_report(table: Table, checks: list[str]) -> DataFrame:
-        verdicts = ", ".join(f'"{check}", 1L, bigint(({check}) IS NOT TRUE)' for check in checks)
+        verdicts = ", ".join(f'"{check}", 1L, bigint(({check}) IS FALSE)' for check in checks)
         return source.read(table).selectExpr(f"'{table.name}'", f"stack({len(checks)}, {verdicts})")
 
     reports = [key_report(table, key) for table, keys in UNIQUE_KEYS.items() for key in keys]
-    reports += [row_report(table, checks) for table, checks in ROW_CHECKS.items()]
+    reports += [row_report(table, row_checks(table)) for table in UNIQUE_KEYS]
     return (
         functools.reduce(DataFrame.union, reports)
         .groupBy("table_name", "rule")

@@ -9,7 +9,13 @@ from spotbook.conventions import MAX_RATE_AGE, USD
 from spotbook.functions.pairs import base_currency, is_pair, quote_currency
 from spotbook.functions.times import hours_between, instant
 from spotbook.operators.freshness import rate_status
-from spotbook.operators.pricing import book_at, in_usd, with_usd_leg
+from spotbook.operators.pricing import (
+    VALUATION_KEY,
+    book_at,
+    in_usd,
+    of_known_investors,
+    with_usd_leg,
+)
 from spotbook.operators.rates import latest_rates
 
 
@@ -52,11 +58,30 @@ def conversion_table(
     )
 
 
-def outage_impact(refusals: DataFrame) -> DataFrame:
-    """Per obstacle in ``pricing.refusals``, whom it blocks, and for how many it is the only one."""
+def outage_impact(lines: DataFrame, investors: DataFrame) -> DataFrame:
+    """Per missing or stale feed, whom it blocks, and for how many it is the only obstacle.
+
+    A feed is a symbol, whether positions hold it or convert by it. A currency that has no leg at
+    all counts as ``C/USD``, except for the holders of ``USD/C``, whom that pair would serve twice.
+    """
+    inverse = f"'{USD}/' || quote_currency"
+    direct = f"quote_currency || '/{USD}'"
+    leg = f"if(coalesce(leg_inverted, symbol = {inverse}), {inverse}, {direct})"
+    needs = f"""inline(array_distinct(array(
+        struct(symbol, rate_status AS status, quoted_at),
+        struct({leg} AS symbol, leg_status AS status, leg_quoted_at AS quoted_at))))"""
+    age = hours_between("quoted_at", "valuation_date").alias("hours_old")
+    blocked = (
+        lines.where("NOT priced")
+        .selectExpr(*VALUATION_KEY, needs)
+        .where("status <> 'fresh'")
+        .groupBy("investor_id", "symbol", "status", age)
+        .agg(F.count("*").alias("position_count"))
+    )
     return (
-        refusals.withColumn("obstacles", F.count("*").over(Window.partitionBy("investor_id")))
-        .groupBy("reason", "subject", "hours_old")
+        of_known_investors(blocked, investors)
+        .withColumn("obstacles", F.count("*").over(Window.partitionBy("investor_id")))
+        .groupBy("symbol", "status", "hours_old")
         .agg(
             F.sum("position_count").alias("position_count"),
             F.count("*").alias("investor_count"),

@@ -119,8 +119,8 @@ def valuation_refusals(spark: SparkSession, folder: str, at: datetime = AS_OF) -
 
 
 def rate_outage_impact(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
-    """Count the investors whom each missing or stale rate blocks, to see which to mend first."""
-    return coverage.outage_impact(valuation_refusals(spark, folder, at))
+    """Count the investors whom each missing or stale feed blocks, to see which to mend first."""
+    return coverage.outage_impact(current_lines(spark, folder, at), *read(spark, folder, INVESTORS))
 
 
 def implied_rates_for_blocked_pairs(

@@ -109,11 +109,22 @@ UNION SELECT 'USD', NULL, 1, NULL, 'fresh'"""
 VALUATION_REFUSALS = f"WITH {_OBSTACLES} SELECT * FROM obstacles"
 
 RATE_OUTAGE_IMPACT = f"""
-WITH {_OBSTACLES},
-lone AS (SELECT investor_id FROM obstacles GROUP BY ALL HAVING count(*) = 1)
-SELECT reason, subject, hours_old, sum(position_count)::BIGINT AS position_count,
-       count(*) AS investor_count, count(lone.investor_id) AS only_obstacle_count
-FROM obstacles LEFT JOIN lone USING (investor_id) GROUP BY ALL"""
+WITH {LINES_NOW},
+known AS (SELECT * FROM lines WHERE investor_id IN (SELECT id FROM investors)),
+feeds AS (
+    SELECT investor_id, position_id, symbol, quoted_at FROM known WHERE rate_problem IS NOT NULL
+    UNION
+    SELECT investor_id, position_id,
+           if(inverted AND (leg IS NOT NULL OR symbol = 'USD/' || quote_currency),
+              'USD/' || quote_currency, quote_currency || '/USD'),
+           leg_quoted_at
+    FROM known WHERE leg_problem IS NOT NULL),
+lone AS (SELECT investor_id FROM feeds GROUP BY ALL HAVING count(DISTINCT symbol) = 1)
+SELECT symbol, if(quoted_at IS NULL, 'missing', 'stale') AS status,
+       {hours("quoted_at", NOW)} AS hours_old, count(*) AS position_count,
+       count(DISTINCT feeds.investor_id) AS investor_count,
+       count(DISTINCT lone.investor_id) AS only_obstacle_count
+FROM feeds LEFT JOIN lone ON lone.investor_id = feeds.investor_id GROUP BY ALL"""
 
 IMPLIED_RATES_FOR_BLOCKED_PAIRS = f"""
 WITH {LINES_NOW},

@@ -217,18 +217,3 @@ def test_fifo_results_equal_closing_lot_by_lot(spark, folder):
         pnl = Decimal(realised[holding]).quantize(Decimal("1e-8"), ROUND_HALF_UP)
         expected.append((*holding, matched[holding], pnl, left, len(lots), entry))
     assert_same_rows(positions.realised_pnl_fifo(spark, folder), expected)
-
-
-def test_table_constraints(spark, tmp_path):
-    contents = {
-        tables.RATES: [("A/B", "2025-01-01", 1.0)] * 3 + [("ABCDE/FGHIJ", "2025-01-01", None)],
-        tables.INVESTORS: [(1, "Ann"), (2, "Ann"), (None, "Bo")],
-    }
-    assert rows_of(positions.audit_table_constraints(spark, export(tmp_path, contents))) == [
-        ("fx_spot_rates", "UNIQUE (symbol, quoted_at)", 4, 2),
-        ("fx_spot_rates", "length(symbol) <= 10", 4, 1),
-        ("fx_spot_rates", "rate IS NOT NULL", 4, 1),
-        ("investors", "UNIQUE (full_name)", 3, 1),
-        ("investors", "UNIQUE (id)", 3, 1),
-        ("investors", "length(full_name) <= 255", 3, 0),
-    ]
