@@ -1,6 +1,7 @@
 """Calendar arithmetic in UTC on plain Python values, for the arguments of jobs."""
 
 import itertools
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 HOUR = timedelta(hours=1)
@@ -43,3 +44,12 @@ def stretched_over_weekends(limit: timedelta, at: datetime) -> timedelta:
                 return end - start + limit
             limit -= start - midnight
         start = midnight
+
+
+def periods_of(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run among the days."""
+    periods: list[tuple[date, date]] = []
+    for day in sorted(set(days)):
+        continues = periods and day - periods[-1][1] == DAY
+        periods.append((periods.pop()[0] if continues else day, day))
+    return periods

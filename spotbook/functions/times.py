@@ -1,11 +1,12 @@
 """UTC calendar arithmetic on microseconds since the epoch."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spotbook.days import DAY, EPOCH, HOUR, WEEKDAYS, as_utc, micros
+from spotbook.days import DAY, EPOCH, HOUR, WEEKDAYS, as_utc, micros, periods_of
 from spotbook.functions import ColumnOrName
 
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01'"
@@ -34,6 +35,20 @@ def utc_day(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether an instant falls on one of the UTC days, as ranges by which a scan can skip data."""
+
+    def any_of(periods: list[tuple[date, date]]) -> str:
+        if (half := len(periods) // 2) > 0:
+            return f"({any_of(periods[:half])} OR {any_of(periods[half:])})"
+        [(first, last)] = periods
+        start, end = micros(first - EPOCH.date()), micros(last - EPOCH.date() + DAY)
+        return f"{column} >= timestamp_micros({start}) AND {column} < timestamp_micros({end})"
+
+    periods = periods_of(days)
+    return F.expr(any_of(periods) if periods else "false")
+
+
 def utc_month(timestamp: ColumnOrName) -> Column:
     """First day of the UTC month of an instant."""
     return F.trunc(utc_day(timestamp), "month")

@@ -1,12 +1,14 @@
 """Steps that several jobs share."""
 
 import functools
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.ids import Numbered, number_rows
+from spotbook.operators.joins import shuffle_partitions
 from spotbook.sources.tables import FOREIGN_KEYS, Table
 from spotbook.sources.warehouse import Transaction
 
@@ -36,9 +38,38 @@ def unseen(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame
     """The rows whose key the table lacks; among themselves their keys must be distinct."""
     if not transaction.has(table):
         return rows
-    return Arrivals.of(rows, table.key, time=table.key[0]).unseen_in(transaction.read(table))
+    arrivals = Arrivals.of(rows, table.key, time=table.key[0])
+    return arrivals.unseen_in(transaction.read(table, arrivals.days))
 
 
 def append_unseen(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key the table lacks, so that a rerun records nothing twice."""
     transaction.append(table, unseen(transaction, table, rows))
+
+
+def in_time_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows arranged for a table by day: few files per day, sorted, and a busy day in many tasks."""
+    time = table.layout.column
+    spread = rows.repartitionByRange(shuffle_partitions(rows), time)
+    return spread.sortWithinPartitions(table.layout.value(), time)
+
+
+def rewrite(
+    transaction: Transaction,
+    table: Table,
+    touched: Collection,
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the rows in the ``touched`` days or id ranges by what ``change`` makes of them.
+
+    An export has no such folders, so its first change rewrites it whole, in the table's layout.
+    """
+    if not touched:
+        return
+    whole, folder = transaction.imports(table), table.layout.name
+    rows = change(transaction.read(table, None if whole else touched))
+    rows = rows.withColumn(folder, table.layout.value()).hint("rebalance", folder)
+    if whole:
+        transaction.replace(table, rows)
+    else:
+        transaction.replace_partitions(table, rows, also=table.layout.folder_names(touched))

@@ -1,14 +1,17 @@
 """Jobs that put quotes into the landing folder."""
 
 import logging
+import time
+from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import MARKET_OPEN
-from spotbook.functions.times import day_at
+from spotbook.functions.times import day_at, utc_day
 from spotbook.jobs.common import append_unseen, with_fresh_ids
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.profiles import base_rates_by_profile, unreadable_documents
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import parse_responses, response_quotes
@@ -25,7 +28,10 @@ from spotbook.sources.warehouse import RowCounts, Warehouse
 logger = logging.getLogger(__name__)
 
 LANDED_QUOTES = "landed_quotes"
+NOTICES = "notices"
 DAILY_RATE_DECIMALS = 6
+POLLING_INTERVAL = timedelta(minutes=1)
+LONGEST_BACK_OFF = timedelta(hours=1)
 
 _FEED_LABEL = "feed"
 _DAILY_LABEL = "daily"
@@ -34,10 +40,12 @@ _DAILY_LABEL = "daily"
 def land_responses(warehouse: Warehouse, responses: DataFrame, landing: Landing) -> RowCounts:
     """Land the quotes among the rate service's responses and record the failures with their cause.
 
-    A quote that has landed before is written again only if a later call replaces it.
+    A quote that has landed before is written again only if a later call replaces it. Of the earlier
+    bundles, only the responses' own days are read.
     """
-    parsed = checkpoint(parse_responses(responses))
-    landed = landing.bundled_quotes(warehouse.spark, _FEED_LABEL)
+    days = F.collect_set(utc_day("received_at"))
+    parsed, found = checkpoint_with(parse_responses(responses), days=days)
+    landed = landing.bundled_quotes(warehouse.spark, _FEED_LABEL, found["days"])
     count = landing.add_bundle(newer_revisions(response_quotes(parsed), landed), _FEED_LABEL)
     logger.info("Quotes landed: %d", count)
 
@@ -53,11 +61,33 @@ def poll_service(
     """Ask the service once for the profiles' tickers, log its answers and land the quotes."""
     transaction = warehouse.begin()
     responses = with_fresh_ids(transaction, FEED_RESPONSES, service.poll(profiles)).rows
-    parsed = parse_responses(responses)
+    notices = "count_if(status = 'api_error' OR http_status = 429)"
+    parsed, found = checkpoint_with(parse_responses(responses), notices=notices)
     count = landing.add_bundle(response_quotes(parsed), _FEED_LABEL)
     transaction.append(FEED_RESPONSES, responses)
     transaction.append(FAILED_RESPONSES, parsed.where("status <> 'quote'"))
-    return RowCounts({LANDED_QUOTES: count, **transaction.commit()})
+    return RowCounts({LANDED_QUOTES: count, NOTICES: found["notices"], **transaction.commit()})
+
+
+def keep_polling(
+    warehouse: Warehouse,
+    profiles: DataFrame,
+    service: RateService,
+    landing: Landing,
+    every: timedelta | None = None,
+) -> Iterator[RowCounts]:
+    """Poll without end, by default at the profiles' shortest ``polling_interval``.
+
+    Each poll that the service answers with a notice, such as throttling, doubles the next pause.
+    """
+    if every is None:
+        seconds = profiles.where("polling_interval > 0").agg(F.min("polling_interval")).first()[0]
+        every = timedelta(seconds=seconds) if seconds else POLLING_INTERVAL
+    pause = every
+    while True:
+        yield (written := poll_service(warehouse, profiles, service, landing))
+        pause = max(every, min(2 * pause, LONGEST_BACK_OFF)) if written[NOTICES] else every
+        time.sleep(pause.total_seconds())
 
 
 def newer_revisions(quotes: DataFrame, landed: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.times import utc_day
-from spotbook.jobs.common import append_unseen
+from spotbook.jobs.common import append_unseen, in_time_order
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.quote_files import (
     QUOTE_KEY,
-    files_after_marks,
     highest_per_key,
+    newer_than_marks,
     parse_quote_files,
 )
 from spotbook.sources.landing import Landing
@@ -27,8 +27,13 @@ def ingest_quotes(warehouse: Warehouse, landing: Landing, incremental: bool = Fa
     stored rate. It is much cheaper, but leaves late files to the next full run. The first such run
     takes those marks from the rates table; from then on every load keeps them in ``rate_marks``.
     """
-    transaction = warehouse.begin()
-    stage_new_rates(transaction, landing.read(warehouse.spark), highest_per_key, incremental)
+    transaction, marks = warehouse.begin(), None
+    if transaction.has(RATE_MARKS):
+        marks = transaction.read(RATE_MARKS)
+    elif incremental:
+        marks = checkpoint(_newest_instants(transaction.read(RATES)))
+    files = landing.read(warehouse.spark, newer_than_marks(marks) if incremental else None)
+    stage_new_rates(transaction, files, highest_per_key, marks)
     return transaction.commit()
 
 
@@ -36,22 +41,20 @@ def stage_new_rates(
     transaction: Transaction,
     files: DataFrame,
     one_per_key: Callable[[DataFrame], DataFrame],
-    incremental: bool = False,
+    marks: DataFrame | None = None,
 ) -> None:
-    """Add the files' unseen quotes to a transaction; ``one_per_key`` chooses among copies."""
-    stored, marks = transaction.read(RATES), None
-    if transaction.has(RATE_MARKS):
-        marks = transaction.read(RATE_MARKS)
-    elif incremental:
-        marks = checkpoint(_newest_instants(stored))
-    if incremental:
-        files = files_after_marks(files, marks)
+    """Add the files' unseen quotes to a transaction; ``one_per_key`` chooses among copies.
 
+    Only the stored days that the quotes fall on are read. The marks, given or stored, move along.
+    """
     parsed = stage_quarantine(transaction, files)
     if not parsed.count:
         return
     quotes = parsed.rows.where("status = 'ok'")
-    transaction.append(RATES, parsed.unseen_in(stored, one_per_key(quotes)))
+    new = parsed.unseen_in(transaction.read(RATES, parsed.days), one_per_key(quotes))
+    transaction.append(RATES, in_time_order(RATES, new))
+    if marks is None and transaction.has(RATE_MARKS):
+        marks = transaction.read(RATE_MARKS)
     if marks is not None:
         transaction.replace(RATE_MARKS, _newest_instants(marks.union(quotes.select(*QUOTE_KEY))))
 

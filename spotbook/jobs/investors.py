@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.jobs.common import append_unseen, rewrite, unseen, with_fresh_ids
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import upsert
-from spotbook.operators.positions import without_spot_positions
+from spotbook.operators.positions import spot_position_ids
 from spotbook.operators.requests import commands, decide_renames, name_problem
+from spotbook.operators.sizes import as_stored
 from spotbook.sources.tables import (
     APPLIED_CLEARS,
     APPLIED_RENAMES,
@@ -75,13 +76,24 @@ def clear_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     if new.isEmpty():
         return RowCounts()
     transaction.append(APPLIED_CLEARS, new)
-    names = new.selectExpr("investor_name AS full_name").distinct()
-    cleared = transaction.read(INVESTORS).join(names, "full_name", "semi")
-    positions, fx_positions = without_spot_positions(
-        transaction.read(POSITIONS),
-        transaction.read(FX_POSITIONS),
-        cleared.selectExpr("id AS investor_id"),
-    )
-    transaction.replace(POSITIONS, positions)
-    transaction.replace(FX_POSITIONS, fx_positions)
+    stage_deletion(transaction, held_by_named(transaction, new))
     return transaction.commit()
+
+
+def held_by_named(transaction: Transaction, requests: DataFrame) -> DataFrame:
+    """The ``id`` of every spot position of the investors that the requests name."""
+    investors = as_stored(transaction.read(INVESTORS))
+    names = requests.selectExpr("investor_name AS full_name").distinct()
+    named = investors.rows.join(names, "full_name", "semi").selectExpr("id AS investor_id")
+    return spot_position_ids(transaction.read(POSITIONS), investors.derive(named))
+
+
+def stage_deletion(transaction: Transaction, ids: DataFrame) -> None:
+    """Delete positions from both tables, rewriting only the ranges of ids that hold any."""
+    ids, found = checkpoint_with(ids, ranges=F.collect_set(POSITIONS.layout.value()))
+
+    def without_ids(rows: DataFrame) -> DataFrame:
+        return rows.join(ids.toDF(rows.columns[0]), rows.columns[0], "anti")
+
+    for table in (POSITIONS, FX_POSITIONS):
+        rewrite(transaction, table, found["ranges"], without_ids)

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spotbook.functions.times import day_at
 from spotbook.sources.database import Database
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.tables import BOOK_TABLES, Table
@@ -31,10 +33,15 @@ def export_tables(
 
 
 def compact(warehouse: Warehouse, table: Table) -> RowCounts:
-    """Merge the folders that many runs or batches have added to a table into one."""
+    """Merge the folders that many runs or batches have added to a table, keeping its layout."""
     transaction = warehouse.begin()
-    rows = transaction.read_written(table).hint("rebalance", *table.partition_by)
-    transaction.replace_written(table, rows)
+    rows = transaction.read_written(table)
+    if layout := table.layout:
+        if layout.column not in rows.columns:
+            day = F.regexp_extract("_metadata.file_path", r"/day=([\d-]+)/[^/]*$", 1)
+            rows = rows.withColumn(layout.column, day_at(day.try_cast("date")))
+        rows = rows.withColumn(layout.name, layout.value())
+    transaction.replace_written(table, rows.hint("rebalance", *table.folder_columns))
     return transaction.commit()
 
 
@@ -44,7 +51,7 @@ def unlisted_folders(warehouse: Warehouse, table: Table) -> list[str]:
     They hold older versions, or the output of runs that stopped or are still going. The library
     deletes none of them; leave that to a retention rule that outlasts every reader and job.
     """
-    pattern = f"{warehouse.root}/{table.name}" + "/*=*" * (1 + len(table.partition_by))
+    pattern = f"{warehouse.root}/{table.name}" + "/*=*" * (1 + len(table.folder_columns))
     present = warehouse.files.glob(pattern)
     in_use = {warehouse.files.absolute(folder) for folder in warehouse.snapshot().folders(table)}
     return sorted(set(present) - in_use)

@@ -1,15 +1,18 @@
 """Jobs that book position records: new positions, whole portfolios and amendments."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.conventions import FX_SPOT, MAX_NAME_LENGTH
-from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
-from spotbook.jobs.investors import stage_new_investors
+from spotbook.jobs.common import append_unseen, rewrite, unseen, with_fresh_ids
+from spotbook.jobs.investors import held_by_named, stage_deletion, stage_new_investors
 from spotbook.operators import requests as records
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.arrivals import Arrivals
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, upsert
-from spotbook.operators.positions import read_spot_positions, without_spot_positions
+from spotbook.operators.positions import spot_positions
 from spotbook.sources.tables import (
     APPLIED_AMENDMENTS,
     BOOKED_REQUESTS,
@@ -41,6 +44,8 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     """Replace the spot positions of every investor who submits a valid one in a quoted pair.
 
     Unknown investors are created. Other asset types and the valuation history stay as they are.
+    A position that was booked from one of these very records keeps its id, so a rerun changes
+    nothing and cuts no position off from its valuations.
     """
     transaction = warehouse.begin()
     quoted = transaction.read(RATES).selectExpr("symbol", "true AS quoted").distinct()
@@ -53,15 +58,15 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
         )
     )
     accepted = records.accepted(checked)
+    outdated = held_by_named(transaction, accepted)
+    if transaction.has(BOOKED_REQUESTS):
+        key = list(BOOKED_REQUESTS.key)
+        ledger = Arrivals.of(accepted, key, key[0]).counterparts(transaction.read(BOOKED_REQUESTS))
+        booked = ledger.join(accepted, key, "semi").withColumnRenamed("position_id", "id")
+        standing = checkpoint(booked.join(outdated, "id", "semi"))
+        outdated, checked = outdated.join(standing, "id", "anti"), checked.join(standing, key, "anti")
+    stage_deletion(transaction, outdated)
     stored = transaction.read(INVESTORS)
-    names = accepted.selectExpr("investor_name AS full_name").distinct()
-    positions, fx_positions = without_spot_positions(
-        transaction.read(POSITIONS),
-        transaction.read(FX_POSITIONS),
-        stored.join(names, "full_name", "semi").selectExpr("id AS investor_id"),
-    )
-    transaction.replace(POSITIONS, positions)
-    transaction.replace(FX_POSITIONS, fx_positions)
     investors = stored.unionByName(stage_new_investors(transaction, accepted, "received_at"))
     _stage_checked(transaction, records.with_investor_id(checked, investors))
     return transaction.commit()
@@ -70,30 +75,35 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
 def amend_positions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     """Restate stored spot positions by their latest valid amendment.
 
-    Applied amendments are remembered, so one that is delivered late never undoes a newer one.
+    Applied amendments are remembered, so one that is delivered late never undoes a newer one. Only
+    the ranges of ids that amendments name are read, and only those that change are rewritten.
     """
     transaction = warehouse.begin()
-    fixed_terms = read_spot_positions(transaction).select(
+    ranges = F.collect_set(FX_POSITIONS.layout.value())
+    amendments = requests.where("position_id IS NOT NULL").distinct()
+    amendments, named = checkpoint_with(amendments, ranges=ranges)
+    nearby = functools.partial(transaction.read, only=named["ranges"])
+    fixed_terms = spot_positions(nearby(POSITIONS), nearby(FX_POSITIONS)).select(
         "position_id", "investor_id", "asset_type", "created_at"
     )
-    amendments = requests.where("position_id IS NOT NULL").distinct()
     checked = checkpoint(
         records.with_violations(
             lookup(amendments, fixed_terms, "position_id", "left", spread_by="request_id"),
             unknown_position=F.isnull("investor_id"),
         )
     )
-    applied = transaction.read(APPLIED_AMENDMENTS)
+    applied = nearby(APPLIED_AMENDMENTS)
     in_force = applied.selectExpr("position_id", "struct(received_at, request_id) AS in_force")
-    changes = checkpoint(
+    changes, found = checkpoint_with(
         records.latest_per_position(records.accepted(checked))
         .join(in_force, "position_id", "left")
         .where("in_force IS NULL OR in_force < struct(received_at, request_id)")
-        .selectExpr("*", "position_id AS id", "received_at AS updated_at")
+        .selectExpr("*", "position_id AS id", "received_at AS updated_at"),
+        ranges=ranges,
     )
-    if not changes.isEmpty():
-        for table in (POSITIONS, FX_POSITIONS, APPLIED_AMENDMENTS):
-            transaction.replace(table, upsert(transaction.read(table), changes, table.id_column))
+    for table in (POSITIONS, FX_POSITIONS, APPLIED_AMENDMENTS):
+        restated = functools.partial(upsert, changes=changes, on=table.id_column)
+        rewrite(transaction, table, found["ranges"], restated)
     _stage_rejected(transaction, checked)
     return transaction.commit()
 

@@ -1,15 +1,27 @@
 """What people read: the printed position report and the views for SQL users."""
 
 import re
+from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotbook.days import as_utc
+from spotbook.functions.times import instant, utc_day, utc_text
 from spotbook.operators.checkpoints import checkpoint
-from spotbook.operators.history import latest_position_values
+from spotbook.operators.history import latest_headers, latest_position_values
 from spotbook.operators.positions import FX_COLUMNS, read_spot_positions, with_fx_side
 from spotbook.operators.reports import report_lines
-from spotbook.sources.tables import BY_NAME, FX_POSITIONS, HISTORY_TABLES, POSITIONS, TableSource
+from spotbook.sources.tables import (
+    BY_NAME,
+    FX_POSITIONS,
+    HISTORY_TABLES,
+    POSITIONS,
+    REFUSED_VALUATIONS,
+    VALUATION_HEADERS,
+    TableSource,
+)
 from spotbook.sources.warehouse import Snapshot
 
 POSITIONS_VIEW = "v_fx_spot_positions"
@@ -23,12 +35,30 @@ def print_report(source: TableSource, path: str) -> DataFrame:
     last. The sort is by range, so a huge portfolio runs on over several files.
     """
     positions = with_fx_side(source.read(POSITIONS), source.read(FX_POSITIONS))
-    report = checkpoint(report_lines(*map(source.read, HISTORY_TABLES), positions))
+    report = checkpoint(report_lines(*_latest_days(source), positions))
     in_order = report.orderBy("investor_id", F.asc_nulls_last("position_id"))
     in_order.select(F.concat_ws("\t", "investor_id", "line")).write.text(path)
     return report
 
 
+def investor_answer(snapshot: Snapshot, investor_id: int, at: datetime) -> Iterator[str]:
+    """One investor's stored valuation at an instant as text, or the rates that blocked it."""
+    days = [as_utc(at).date()]
+    own = (F.col("investor_id") == investor_id) & (F.col("valuation_date") == instant(at))
+    headers, lines, details = (snapshot.read(table, days) for table in HISTORY_TABLES)
+    held = snapshot.read(POSITIONS).where(F.col("investor_id") == investor_id)
+    positions = with_fx_side(held, snapshot.read(FX_POSITIONS))
+    report = report_lines(headers.where(own), lines, details, positions)
+
+    age = F.format_string(", last quoted %s, %.1f hours ago", utc_text("quoted_at"), "hours_old")
+    obstacle = F.format_string("Refused: %s of %s", F.translate("reason", "_", " "), "subject")
+    obstacle = F.concat_ws("", obstacle, F.when(F.isnotnull("quoted_at"), age))
+    refusals = snapshot.read(REFUSED_VALUATIONS, days).where(own).select(obstacle.alias("line"))
+    answer = checkpoint(report.unionByName(refusals, allowMissingColumns=True))
+    in_order = answer.orderBy(F.asc_nulls_last("position_id"), "line")
+    return (row.line for row in in_order.toLocalIterator())
+
+
 def register_positions_view(source: TableSource) -> DataFrame:
     """Offer the spot positions as one flat view in the session, and return it."""
     view = read_spot_positions(source).selectExpr(
@@ -40,7 +70,7 @@ def register_positions_view(source: TableSource) -> DataFrame:
 
 def register_latest_valuations_view(source: TableSource) -> DataFrame:
     """Offer each spot position's most recent figures as a view in the session, and return it."""
-    view = latest_position_values(*map(source.read, HISTORY_TABLES), read_spot_positions(source))
+    view = latest_position_values(*_latest_days(source), read_spot_positions(source))
     view.createOrReplaceTempView(LATEST_VALUATIONS_VIEW)
     return view
 
@@ -55,3 +85,12 @@ def run_statement(snapshot: Snapshot, statement: str) -> DataFrame:
     if LATEST_VALUATIONS_VIEW in words:
         register_latest_valuations_view(snapshot)
     return snapshot.warehouse.spark.sql(statement)
+
+
+def _latest_days(source: TableSource) -> list[DataFrame]:
+    """The three history tables; of a warehouse, only days with somebody's latest valuation."""
+    if not isinstance(source, Snapshot):
+        return [source.read(table) for table in HISTORY_TABLES]
+    latest = latest_headers(source.read(VALUATION_HEADERS))
+    days = latest.agg(F.collect_set(utc_day("valuation_date"))).first()[0]
+    return [source.read(table, days) for table in HISTORY_TABLES]

@@ -3,15 +3,16 @@
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_RATE_AGE
-from spotbook.days import weekdays_of
+from spotbook.days import as_utc, weekdays_of
 from spotbook.functions.times import instant
-from spotbook.jobs.common import append_unseen, unseen, with_fresh_ids
+from spotbook.jobs.common import rewrite, unseen, with_fresh_ids
 from spotbook.jobs.ingest import ingest_quotes
 from spotbook.operators import pricing
 from spotbook.operators.backfill import daily_totals
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.joins import lookup
 from spotbook.operators.positions import read_spot_positions, spot_positions
 from spotbook.operators.pricing import VALUATION_KEY
@@ -29,6 +30,7 @@ from spotbook.sources.tables import (
     VALUATION_DETAILS,
     VALUATION_HEADERS,
     VALUATION_LINES,
+    TableSource,
 )
 from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
@@ -45,20 +47,42 @@ def value_portfolios(
 ) -> RowCounts:
     """Store a valuation of every portfolio, or of one, at an instant, or why it is refused.
 
-    Investors who have a valuation for that instant keep it.
+    Investors who have a valuation for that instant keep it. Earlier refusals for that instant give
+    way to this run's outcome, so nobody is both valued and refused.
     """
-    transaction = warehouse.begin()
+    transaction, days = warehouse.begin(), [as_utc(at).date()]
     investors, lines = transaction.read(INVESTORS), pricing.read_lines(transaction, at, max_age)
+    in_scope = F.col("valuation_date") == instant(at)
     if investor_name is not None:
-        investor = investors.where(investors.full_name == investor_name).first()
-        if investor is None:
-            raise UnknownInvestorError(f"there is no investor named {investor_name!r}")
-        lines = lines.where(lines.investor_id == investor.id)
-    lines = _stage_history(transaction, lines)
-    append_unseen(transaction, REFUSED_VALUATIONS, pricing.refusals(lines, investors))
+        in_scope &= F.col("investor_id") == investor_id_of(transaction, investor_name)
+    lines = lines.where(in_scope)
+    if transaction.has(VALUATION_HEADERS, days):
+        valued = transaction.read(VALUATION_HEADERS, days).where(in_scope).select("investor_id")
+        lines = lookup(lines, valued, "investor_id", "anti", spread_by="position_id")
+
+    lines = _number_lines(transaction, lines)
+    _stage_history(transaction, lines, pricing.valued_portfolios(lines, investors))
+    refusals = pricing.refusals(lines, investors)
+    if not transaction.has(REFUSED_VALUATIONS, days):
+        transaction.append(REFUSED_VALUATIONS, refusals)
+    elif _differ(transaction.read(REFUSED_VALUATIONS, days).where(in_scope), refusals):
+        rewrite(
+            transaction,
+            REFUSED_VALUATIONS,
+            days,
+            lambda stored: stored.where(~in_scope).unionByName(refusals),
+        )
     return transaction.commit()
 
 
+def investor_id_of(source: TableSource, name: str) -> int:
+    """The id of the investor with exactly this name."""
+    investor = source.read(INVESTORS).where(F.col("full_name") == name).first()
+    if investor is None:
+        raise UnknownInvestorError(f"there is no investor named {name!r}")
+    return investor.id
+
+
 def ingest_and_value(
     warehouse: Warehouse, landing: Landing, at: datetime, max_age: timedelta = MAX_RATE_AGE
 ) -> RowCounts:
@@ -73,10 +97,24 @@ def value_on_request(
 ) -> RowCounts:
     """Answer each new ``VALUE`` request at its own instant, storing the valuations that succeed."""
     transaction = warehouse.begin()
-    named = valuation_requests(requests, transaction.read(INVESTORS))
-    wanted = checkpoint(unseen(transaction, VALUATION_ANSWERS, named))
+    investors = transaction.read(INVESTORS)
+    wanted, found = checkpoint_with(
+        unseen(transaction, VALUATION_ANSWERS, valuation_requests(requests, investors)),
+        days=F.collect_set(VALUATION_HEADERS.layout.value()),
+    )
     spot, rates = read_spot_positions(transaction), transaction.read(RATES)
-    lines = _stage_history(transaction, pricing.lines_on_request(spot, rates, wanted, max_age))
+    lines = pricing.lines_on_request(spot, rates, wanted, max_age)
+    by_day = lines.withColumn("day", VALUATION_LINES.layout.value()).hint("rebalance", "day")
+    lines = _number_lines(transaction, by_day)
+    new = unseen(transaction, VALUATION_HEADERS, pricing.valued_portfolios(lines, investors))
+    valued = _stage_history(transaction, lines, new)
+    refused_days = [day for day in found["days"] if transaction.has(REFUSED_VALUATIONS, [day])]
+    rewrite(
+        transaction,
+        REFUSED_VALUATIONS,
+        refused_days,
+        lambda stored: stored.join(valued, VALUATION_KEY, "anti"),
+    )
     answers = request_outcomes(wanted, pricing.portfolio_outcomes(lines))
     transaction.append(VALUATION_ANSWERS, answers)
     return transaction.commit()
@@ -96,12 +134,13 @@ def backfill_valuations(
     return transaction.commit()
 
 
-def _stage_history(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    """Add header, lines and details of each new, fully priced valuation; return all the lines."""
-    lines = with_fresh_ids(transaction, VALUATION_LINES, lines.select(*pricing.LINE_COLUMNS)).rows
-    valued = pricing.valued_portfolios(lines, transaction.read(INVESTORS))
-    new = unseen(transaction, VALUATION_HEADERS, valued)
-    headers = with_fresh_ids(transaction, VALUATION_HEADERS, new)
+def _number_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
+    return with_fresh_ids(transaction, VALUATION_LINES, lines.select(*pricing.LINE_COLUMNS)).rows
+
+
+def _stage_history(transaction: Transaction, lines: DataFrame, valued: DataFrame) -> DataFrame:
+    """Add a header for each ``valued`` portfolio, with its lines and details; return the headers."""
+    headers = with_fresh_ids(transaction, VALUATION_HEADERS, valued)
     header_ids = headers.rows.selectExpr(*VALUATION_KEY, "id AS portfolio_valuation_id")
     linked = lookup(lines, headers.derive(header_ids), VALUATION_KEY, spread_by="id")
 
@@ -109,4 +148,10 @@ def _stage_history(transaction: Transaction, lines: DataFrame) -> DataFrame:
     transaction.append(VALUATION_HEADERS, headers.rows.withColumn("created_at", now))
     transaction.append(VALUATION_LINES, linked.withColumn("created_at", now))
     transaction.append(VALUATION_DETAILS, linked.withColumnRenamed("id", "position_valuation_id"))
-    return lines
+    return headers.rows
+
+
+def _differ(stored: DataFrame, found: DataFrame) -> bool:
+    """Whether two frames, each without a repeated row, hold different rows."""
+    both = stored.unionByName(found)
+    return not both.groupBy(*both.columns).count().where("count = 1").isEmpty()

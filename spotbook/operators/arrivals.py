@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.functions.times import slice_start
+from spotbook.functions.times import on_days, slice_start, utc_day
 from spotbook.operators.checkpoints import checkpoint_with
 from spotbook.operators.joins import lookup
 from spotbook.operators.sizes import Sized, size_in_bytes
@@ -16,13 +16,13 @@ from spotbook.operators.sizes import Sized, size_in_bytes
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A checkpointed batch of timed rows, with their number, their keys and their period."""
+    """A checkpointed batch of timed rows, with their number, their keys and their UTC days."""
 
     rows: DataFrame
     count: int
     keys: Sized
     time: str
-    period: str
+    days: list[date]
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], time: str) -> Self:
@@ -31,20 +31,19 @@ class Arrivals:
             rows,
             count="count(*)",
             key_bytes=size_in_bytes(rows.select(*key)),
-            first=f"coalesce(min(unix_micros({time})), 0)",
-            last=f"coalesce(max(unix_micros({time})), 0)",
+            days=F.collect_set(utc_day(time)),
         )
         keys = Sized(rows.select(*key), measures["key_bytes"])
-        bounds = "timestamp_micros({first}) AND timestamp_micros({last})".format(**measures)
-        return cls(rows, measures["count"], keys, time, f"{time} BETWEEN {bounds}")
+        return cls(rows, measures["count"], keys, time, sorted(measures["days"]))
 
     def counterparts(self, stored: DataFrame) -> DataFrame:
         """The part of a stored table that can share keys with the batch.
 
-        The scan skips what lies outside the batch's period. A small batch then filters by its keys
-        and a large one by its minutes, so the stored table is not shuffled for a few late rows.
+        The scan skips other days than the batch's, so one late row opens one more day. A small
+        batch then filters by its keys and a large one by its minutes, so the stored table is not
+        shuffled for a few late rows.
         """
-        nearby = stored.where(self.period)
+        nearby = stored.where(on_days(self.time, self.days))
         if self.keys.fits_broadcast:
             return nearby.join(F.broadcast(self.keys.rows), self.keys.rows.columns, "semi")
         minute = slice_start(self.time, timedelta(minutes=1)).alias("_minute")

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spotbook.sources.scratch import shared_folder
@@ -14,8 +14,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a frame and take the named SQL aggregates over it in the same pass."""
+def checkpoint_with(rows: DataFrame, **measures: str | Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame and take the named aggregates over it in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
+    aggregates = [
+        (F.expr(aggregate) if isinstance(aggregate, str) else aggregate).alias(name)
+        for name, aggregate in measures.items()
+    ]
     return checkpoint(rows.observe(observation, *aggregates)), observation.get

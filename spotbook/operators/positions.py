@@ -8,7 +8,7 @@ from spotbook.functions import money
 from spotbook.functions.times import utc_day, utc_month
 from spotbook.operators.joins import lookup
 from spotbook.operators.series import running_totals
-from spotbook.operators.sizes import reusable
+from spotbook.operators.sizes import Sized, reusable
 from spotbook.sources.tables import FX_POSITIONS, POSITIONS, TableSource
 
 IS_SPOT = f"asset_type = '{FX_SPOT}'"
@@ -30,15 +30,10 @@ def read_spot_positions(source: TableSource) -> DataFrame:
     return spot_positions(source.read(POSITIONS), source.read(FX_POSITIONS))
 
 
-def without_spot_positions(
-    positions: DataFrame, fx_positions: DataFrame, investors: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Both position tables without the spot positions of each distinct ``investor_id`` given."""
-    chosen = investors.selectExpr("investor_id", "true AS chosen")
-    marked = lookup(positions, chosen, "investor_id", "left", spread_by="id")
-    goes = F.expr(f"chosen IS NOT NULL AND {IS_SPOT}")
-    gone = marked.where(goes).selectExpr("id AS position_id")
-    return marked.where(~goes).drop("chosen"), fx_positions.join(gone, "position_id", "anti")
+def spot_position_ids(positions: DataFrame, investors: DataFrame | Sized) -> DataFrame:
+    """The ``id`` of every spot position of each distinct ``investor_id`` given."""
+    spot = positions.where(IS_SPOT).select("id", "investor_id")
+    return lookup(spot, investors, "investor_id", "semi", spread_by="id").select("id")
 
 
 def summarise_holdings(flat_positions: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ from spotbook.functions.times import hours_between, instant
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.freshness import rate_status
 from spotbook.operators.joins import lookup, many_to_many
-from spotbook.operators.positions import FX_COLUMNS, spot_positions
-from spotbook.operators.rates import latest_rates, rates_at_instants, rates_for
+from spotbook.operators.positions import FX_COLUMNS, read_spot_positions
+from spotbook.operators.rates import latest_rates, rates_at_instants
 from spotbook.operators.sizes import Sized, measured
-from spotbook.sources.tables import FX_POSITIONS, POSITIONS, RATES, TableSource
+from spotbook.sources.tables import RATES, TableSource
 
 VALUATION_KEY = ["investor_id", "valuation_date"]
 
@@ -151,13 +151,8 @@ def lines_at(
 
 
 def read_lines(source: TableSource, at: datetime, max_age: timedelta = MAX_RATE_AGE) -> DataFrame:
-    """``lines_at`` for a dataset or snapshot, reading as little of the rate history as it can."""
-    positions, fx_positions = source.read(POSITIONS), source.read(FX_POSITIONS)
-    held = positions.selectExpr("symbol", "NULL AS quote_currency").union(
-        fx_positions.selectExpr("NULL", "quote_currency")
-    )
-    rates = rates_for(held.distinct().select(needed_symbols()), source.read(RATES), at)
-    return lines_at(spot_positions(positions, fx_positions), rates, at, max_age)
+    """``lines_at`` for a dataset or a snapshot."""
+    return lines_at(read_spot_positions(source), source.read(RATES), at, max_age)
 
 
 def lines_on_request(

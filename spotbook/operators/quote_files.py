@@ -1,5 +1,6 @@
 """Landed quote files: parsing, de-duplication, and checks against their names and stored rates."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,7 @@ from pyspark.sql import functions as F
 
 from spotbook.conventions import MAX_SYMBOL_LENGTH
 from spotbook.days import micros
-from spotbook.functions.documents import (
-    constant,
-    finite_number,
-    json_object,
-    json_text,
-    with_parsed,
-)
+from spotbook.functions.documents import finite_number, json_object, json_text, with_parsed
 from spotbook.functions.pairs import landing_name, named_digits, named_symbol_key, symbol_key
 from spotbook.functions.times import micros_between, parse_utc, utc_day, utc_digits
 from spotbook.operators.arrivals import Arrivals
@@ -24,8 +19,6 @@ QUOTE_KEY = ["symbol", "quoted_at"]
 QUOTE_FIELDS = "symbol variant, date string, rate string"
 LATE_AFTER = timedelta(hours=24)
 
-_MAX_INLINE_MARKS = 1_000
-
 # The layout in which feeds write a quote. Nearly all files have it, and their fields can be cut out
 # at a fraction of the cost of a JSON parser, which reads the rest.
 _USUAL_LAYOUT = (
@@ -92,30 +85,21 @@ def first_landed_per_key(quotes: DataFrame) -> DataFrame:
     )
 
 
-def files_after_marks(files: DataFrame, rates: DataFrame) -> DataFrame:
-    """Drop the files whose name alone shows them to be no newer than their symbol's last rate.
-
-    A short list of marks becomes part of the filter, which Spark then applies to the folder's
-    listing, so that skipped files are never opened. A longer list is joined instead.
-    """
+def newer_than_marks(rates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops each ``file_name`` that is no newer than its symbol's last rate."""
     marks = measured(
         rates.groupBy(symbol_key("symbol").alias("_key")).agg(
             utc_digits(F.max("quoted_at")).alias("_mark")
         )
     )
 
-    def is_newer(mark: Column) -> Column:
-        return F.coalesce(named_digits("file_name") > mark, F.lit(True))
-
-    listed = marks.rows.take(_MAX_INLINE_MARKS + 1)
-    if not listed:
-        return files
-    if len(listed) <= _MAX_INLINE_MARKS:
-        by_key = constant(dict(listed), "map<string,string>")
-        return files.where(is_newer(by_key[named_symbol_key("file_name")]))
-    keyed = files.withColumn("_key", named_symbol_key("file_name"))
-    marked = lookup(keyed, marks, "_key", "left", spread_by="file_name")
-    return marked.where(is_newer(F.col("_mark"))).drop("_key", "_mark")
+    def newer(files: DataFrame) -> DataFrame:
+        keyed = files.withColumn("_key", named_symbol_key("file_name"))
+        marked = lookup(keyed, marks, "_key", "left", spread_by="file_name")
+        is_newer = F.coalesce(named_digits("file_name") > F.col("_mark"), F.lit(True))
+        return marked.where(is_newer).drop("_key", "_mark")
+
+    return newer
 
 
 def duplicate_keys(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spotbook.sources.tables import Table
 
@@ -12,11 +13,20 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file, however old its modification time.
+
+    Spark would ignore one that is a week older than the newest, as a move or a copy can leave it.
+    The price is that it remembers the path of every file it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
 def watch_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet table, whether it is a single file or a folder that gains files."""
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only in the form of a glob.

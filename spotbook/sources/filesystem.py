@@ -5,13 +5,17 @@ Nothing here deletes or overwrites a file.
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0\0"
+
 
 class FileSystem:
     """The file system (local disk, HDFS or an object store) that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._path(path).getFileSystem(settings)
@@ -26,14 +30,25 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern."""
-        found = self._store.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        return self._each(self._store.globStatus(self._path(pattern)), "getPath")
+
+    def list_files(self, folder: str) -> pa.Table:
+        """``name``, ``size`` and ``modified_at`` of all files in a folder, even hidden or empty."""
+        found = self._store.listStatus(self._path(folder)) if self.exists(folder) else None
+        millis = pa.array(map(int, self._each(found, "getModificationTime")), pa.int64())
+        names = (path.rpartition("/")[2] for path in self._each(found, "getPath"))
+        columns = {
+            "name": pa.array(names, pa.string()),
+            "size": pa.array(map(int, self._each(found, "getLen")), pa.int64()),
+            "modified_at": millis.cast(pa.timestamp("ms", "UTC")).cast(pa.timestamp("us", "UTC")),
+        }
+        return pa.table(columns).filter(pa.array(self._each(found, "isFile")).cast(pa.bool_()))
 
     def read_text(self, path: str) -> str:
-        """Content of a small UTF-8 file."""
+        """Content of a small UTF-8 file; bytes that are not UTF-8 become U+FFFD."""
         stream = self._store.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -47,3 +62,14 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._store.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    def _each(self, statuses, getter: str) -> list[str]:
+        """One property of each file status as text, in a few calls to the JVM however many."""
+        if not statuses:
+            return []
+        iterators = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils")
+        functions = getattr(self._jvm, "org.apache.commons.collections4.TransformerUtils")
+        texts = getattr(self._jvm, "org.apache.commons.lang3.StringUtils")
+        get = functions.invokerTransformer(getter)
+        values = iterators.transformedIterator(iterators.getIterator(statuses), get)
+        return texts.join(values, _SEPARATOR).split(_SEPARATOR)

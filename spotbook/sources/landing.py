@@ -1,23 +1,38 @@
 """The landing folder, where quotes wait between being fetched and being loaded.
 
 Feeds deliver one JSON object per ``*.json`` file. This library's own jobs land the same objects as
-JSON Lines under ``bundles/``, because billions of tiny files would overwhelm any store. Readers get
-both in one shape: ``file_name``, ``landed_at`` and ``body``.
+JSON Lines, because billions of tiny files would overwhelm any store::
+
+    bundles/<label>.<id>/day=<day of the quotes>/part-*.json
+    newest/<label>.<id>/part-*.parquet    per day and symbol, the newest file name in the bundle
+
+Readers get loose and bundled files in one shape: ``file_name``, ``landed_at`` and ``body``.
 """
 
+import functools
+import re
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spotbook.functions.documents import json_object, with_parsed
 from spotbook.functions.pairs import landing_name
-from spotbook.functions.times import parse_utc, utc_text
-from spotbook.sources.dataset import empty_frame, watch_parquet
+from spotbook.functions.times import parse_utc, utc_day, utc_text
+from spotbook.operators.checkpoints import checkpoint_with
+from spotbook.sources.dataset import empty_frame, file_stream, watch_parquet
 from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.tables import QUOTE_FILES
 
+# Takes rows with a ``file_name``, and keeps those of the files that are worth reading.
+NameFilter = Callable[[DataFrame], DataFrame]
+
 # Per provider: the form of its Hadoop URIs, and the Hadoop settings that take the credentials.
 _PROVIDERS = {
     "azure": (
@@ -36,6 +51,12 @@ _PROVIDERS = {
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BUNDLE_LINE = "symbol string, date string, rate double, file_name string, revision bigint"
+_LISTING = "file_name string, size bigint, landed_at timestamp"
+_FILES = "file_name string, landed_at timestamp, body string"
+# Spark's readers pass over these files without a word.
+_OVERLOOKED = (pc.field("size") == 0) | pc.match_substring_regex(
+    pc.field("file_name"), r"^(\.|_[^=]*$)"
+)
 
 
 @dataclass(frozen=True)
@@ -84,77 +105,161 @@ class Landing:
         uri = self.object_store.connect(spark) if self.object_store else str(self.local_path)
         return uri.rstrip("/")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All delivered files; a location that does not exist has none.
+    def read(self, spark: SparkSession, wanted: NameFilter | None = None) -> DataFrame:
+        """All delivered files, or those ``wanted``; a location that does not exist has none.
 
-        Spark does not list loose files that are empty or whose name starts with ``_`` or ``.``.
+        The filter sees names only, and must keep a symbol's newer names if it keeps an older one.
+        A loose file that it drops stays unopened, and so does a bundle's day if it drops all of it.
         """
-        uri = self.uri(spark)
+        uri, keep = self.uri(spark), wanted or (lambda files: files)
         if not FileSystem(spark, uri).exists(uri):
             return empty_frame(spark, QUOTE_FILES.schema)
         if self.packed:
-            return spark.read.schema(QUOTE_FILES.schema).parquet(uri)
-        return _loose_files(spark.read, uri).unionByName(_as_files(self.bundled_quotes(spark)))
+            return keep(spark.read.schema(QUOTE_FILES.schema).parquet(uri))
+
+        listing, bundles = self._listing(spark), self._bundle_folders(spark)
+        if wanted:
+            listing = wanted(spark.createDataFrame(listing, _LISTING)).toArrow()
+            bundles = sorted(set(bundles) - self._unwanted_folders(spark, bundles, wanted))
+        parts = [self._read_overlooked(spark, listing)]
+        if names := listing.filter(~_OVERLOOKED)["file_name"].to_pylist():
+            paths = [f"{uri}/{_literal_glob(name)}" for name in names] if wanted else uri
+            parts.append(self._loose_files(spark.read, paths))
+        if bundles:
+            parts.append(_as_files(_last_revisions(keep(_bundle_lines(spark.read, bundles)))))
+        return functools.reduce(DataFrame.unionByName, parts)
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """Delivered files as a stream. A batch takes all that has arrived, to keep their order."""
+        """Delivered files as a stream. A batch takes all that has arrived, to keep their order.
+
+        No file stream brings the ``overlooked_files``, so add them to each batch.
+        """
         uri = self.uri(spark)
         if self.packed:
             return watch_parquet(spark, uri, QUOTE_FILES.schema)
-        bundled = _bundle_lines(spark.readStream, f"{uri}/bundles/*")
-        return _loose_files(spark.readStream, f"{uri}/*.json").unionByName(_as_files(bundled))
+        bundled = _bundle_lines(file_stream(spark), f"{uri}/bundles/*")
+        return self._loose_files(file_stream(spark), f"{uri}/*.json").union(_as_files(bundled))
 
-    def bundled_quotes(self, spark: SparkSession, label: str = "*") -> DataFrame:
-        """The quotes in the bundles with a label, or in all of them.
+    def overlooked_files(self, spark: SparkSession) -> DataFrame:
+        """The loose files that Spark's readers skip: empty ones, and names like ``_x`` or ``.x``."""
+        if self.packed:
+            return empty_frame(spark, _FILES)
+        return self._read_overlooked(spark, self._listing(spark))
+
+    def bundled_quotes(
+        self, spark: SparkSession, label: str = "*", days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The intact quotes in the bundles with a label; other ``days`` than those given stay shut.
 
         A higher ``revision`` of a quote hides a lower one, as a file would overwrite its namesake.
         """
-        pattern = f"{self.uri(spark)}/bundles/{label}.*"
-        if bundles := FileSystem(spark, pattern).glob(pattern):
-            lines = _bundle_lines(spark.read, bundles)
-        else:
-            lines = empty_frame(spark, f"{_BUNDLE_LINE}, landed_at timestamp")
-        return (
-            lines.groupBy("symbol", "date", "file_name")
-            .agg(
-                F.max_by("rate", "revision").alias("rate"),
-                F.max("revision").alias("revision"),
-                F.max("landed_at").alias("landed_at"),
-            )
-            .withColumn("quoted_at", parse_utc("date"))
-        )
+        folders = self._bundle_folders(spark, label)
+        if days is not None:
+            endings = tuple(f"/day={day}" for day in days)
+            folders = [each for each in folders if each.endswith(endings) or "/day=" not in each]
+        if not folders:
+            return empty_frame(spark, f"{_BUNDLE_LINE}, landed_at timestamp, quoted_at timestamp")
+        lines = _bundle_lines(spark.read, folders).where("damaged IS NULL")
+        return _last_revisions(lines).withColumn("quoted_at", parse_utc("date")).drop("damaged")
 
     def add_bundle(self, quotes: DataFrame, label: str) -> int:
         """Write ``symbol``, ``quoted_at``, ``rate`` and ``revision`` rows; return their number."""
         if self.packed:
             raise ValueError("a packed landing location can only be read")
-        tally = Observation()
         lines = quotes.select(
             "symbol",
             utc_text("quoted_at").alias("date"),
             "rate",
             landing_name("symbol", "quoted_at").alias("file_name"),
             "revision",
+            utc_day("quoted_at").alias("day"),
         )
-        path = f"{self.uri(quotes.sparkSession)}/bundles/{label}.{uuid.uuid4().hex}"
-        lines.observe(tally, F.count("*").alias("rows")).write.json(path)
-        return tally.get["rows"]
-
-
-def _loose_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Names come from the file listing, so a filter on them spares the files from being opened."""
-    files = reader.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "modificationTime AS landed_at",
-        "string(content) AS body",
-    )
+        lines, found = checkpoint_with(lines, count="count(*)")
+        if found["count"]:
+            uri, bundle = self.uri(quotes.sparkSession), f"{label}.{uuid.uuid4().hex}"
+            lines.write.partitionBy("day").json(f"{uri}/bundles/{bundle}")
+            folder = F.concat(F.lit(f"{bundle}/day="), "day").alias("folder")
+            newest = lines.groupBy(folder, "symbol").agg(F.max("file_name").alias("file_name"))
+            newest.drop("symbol").write.parquet(f"{uri}/newest/{bundle}")
+        return found["count"]
+
+    def _listing(self, spark: SparkSession) -> pa.Table:
+        uri = self.uri(spark)
+        files = FileSystem(spark, uri).list_files(uri)
+        files = files.filter(pc.ends_with(files["name"], ".json"))
+        return files.rename_columns(["file_name", "size", "landed_at"])
+
+    def _loose_files(
+        self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
+    ) -> DataFrame:
+        """The files right in the folder. Spark must not take its subfolders for partitions."""
+        options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+        files = reader.load(paths, "binaryFile", _BINARY_FILE, **options)
+        uri = self.uri(files.sparkSession)
+        depth = len(re.split("/+", FileSystem(files.sparkSession, uri).absolute(f"{uri}/file")))
+        return files.where(F.size(F.split("_metadata.file_path", "/+")) == depth).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "modificationTime AS landed_at",
+            "string(content) AS body",
+        )
+
+    def _read_overlooked(self, spark: SparkSession, listing: pa.Table) -> DataFrame:
+        """These strays are few and small, and only Hadoop's own client will open them."""
+        if not len(strays := listing.filter(_OVERLOOKED)):
+            return empty_frame(spark, _FILES)
+        uri = self.uri(spark)
+        files, entries = FileSystem(spark, uri), strays.to_pylist()
+        bodies = [files.read_text(f"{uri}/{e['file_name']}") if e["size"] else "" for e in entries]
+        found = strays.select(["file_name", "landed_at"]).append_column("body", pa.array(bodies))
+        return spark.createDataFrame(found, _FILES)
+
+    def _bundle_folders(self, spark: SparkSession, label: str = "*") -> list[str]:
+        pattern = f"{self.uri(spark)}/bundles/{label}.*/[^_.]*"
+        return FileSystem(spark, pattern).glob(pattern)
+
+    def _unwanted_folders(
+        self, spark: SparkSession, folders: list[str], wanted: NameFilter
+    ) -> set[str]:
+        """The bundles' days whose newest names are on record, and all dropped by the filter."""
+        pattern = f"{self.uri(spark)}/newest/*/_SUCCESS"
+        records = [done.rpartition("/")[0] for done in FileSystem(spark, pattern).glob(pattern)]
+        if not records:
+            return set()
+        newest = spark.read.schema("folder string, file_name string").parquet(*records)
+        unwanted = newest.select("folder").subtract(wanted(newest).select("folder"))
+        unwanted = set(unwanted.toArrow()["folder"].to_pylist())
+        return {folder for folder in folders if folder.rpartition("/bundles/")[2] in unwanted}
+
+
+def _literal_glob(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def _bundle_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    lines = reader.json(paths, _BUNDLE_LINE, mode="FAILFAST")
-    return lines.selectExpr("*", "_metadata.file_modification_time AS landed_at")
+    """The fields of each line. A line that lacks one is kept as ``damaged``, to be quarantined."""
+    lines = reader.text(paths, recursiveFileLookup=True).selectExpr(
+        "value", "_metadata.file_name AS part", "_metadata.file_modification_time AS landed_at"
+    )
+    lines = with_parsed(lines, line=json_object("value", _BUNDLE_LINE))
+    fields = [f"line.{field.split()[0]}" for field in _BUNDLE_LINE.split(", ")]
+    intact = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+    part_name = "regexp_replace(part, '[.]json$', '') || '.json'"
+    return lines.selectExpr(
+        *(field for field in fields if field != "line.file_name"),
+        f"coalesce(line.file_name, {part_name}) AS file_name",
+        "landed_at",
+        f"if({intact}, NULL, value) AS damaged",
+    )
+
+
+def _last_revisions(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("symbol", "date", "file_name", "damaged").agg(
+        F.max_by("rate", "revision").alias("rate"),
+        F.max("revision").alias("revision"),
+        F.max("landed_at").alias("landed_at"),
+    )
 
 
 def _as_files(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("file_name", "landed_at", "to_json(struct(symbol, date, rate)) AS body")
+    body = "coalesce(damaged, to_json(struct(symbol, date, rate))) AS body"
+    return lines.selectExpr("file_name", "landed_at", body)

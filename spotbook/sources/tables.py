@@ -6,12 +6,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from spotbook.functions import money
+from spotbook.sources.layouts import ByDay, ByIdRange, Layout
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its schema as DDL text and the columns that its folders are split by.
+    """A table's name, its schema as DDL text and what its folders are split by.
 
+    That is either columns of its own, ``partition_by``, or the value that a ``layout`` derives.
     Where jobs must not append a row twice, ``key`` identifies it. The key's first column is a time,
     so that new rows need only be compared with the stored ones of their period.
     """
@@ -20,6 +22,7 @@ class Table:
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    layout: Layout | None = None
     wide_amounts: bool = False
 
     @property
@@ -27,6 +30,11 @@ class Table:
         """The first column, which holds the id in a table that has one."""
         return self.schema.split()[0]
 
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        """The names that the folders of a write are split by."""
+        return (self.layout.name,) if self.layout else self.partition_by
+
     @property
     def warehouse_schema(self) -> str:
         """The schema in a warehouse, where a large portfolio's USD figures may pass 1e12."""
@@ -69,7 +77,11 @@ INVESTOR_REQUESTS = Table(
 
 # The books: rates, investors, positions and the valuation history.
 
-RATES = Table("fx_spot_rates", "symbol string, quoted_at timestamp, rate double")
+_BY_VALUATION_DAY = ByDay("valuation_date")
+
+RATES = Table(
+    "fx_spot_rates", "symbol string, quoted_at timestamp, rate double", layout=ByDay("quoted_at")
+)
 INVESTORS = Table(
     "investors", "id bigint, full_name string, created_at timestamp, updated_at timestamp"
 )
@@ -77,27 +89,33 @@ POSITIONS = Table(
     "positions",
     """id bigint, investor_id bigint, asset_type string, symbol string, position_date timestamp,
     created_at timestamp, updated_at timestamp""",
+    layout=ByIdRange("id"),
 )
 FX_POSITIONS = Table(
     "fx_spot_positions",
     """position_id bigint, base_currency string, quote_currency string,
     position_amount decimal(20,8), entry_rate decimal(20,8)""",
+    layout=ByIdRange("position_id"),
 )
 VALUATION_HEADERS = Table(
     "portfolio_valuations",
     """id bigint, investor_id bigint, valuation_date timestamp, total_value_usd decimal(20,8),
     created_at timestamp""",
     key=("valuation_date", "investor_id"),
+    layout=_BY_VALUATION_DAY,
     wide_amounts=True,
 )
 VALUATION_LINES = Table(
     "position_valuations",
     """id bigint, portfolio_valuation_id bigint, position_id bigint,
     market_value_usd decimal(20,8), unrealized_pnl_usd decimal(20,8), created_at timestamp""",
+    layout=_BY_VALUATION_DAY,
     wide_amounts=True,
 )
 VALUATION_DETAILS = Table(
-    "fx_spot_valuation_details", "position_valuation_id bigint, current_rate decimal(20,8)"
+    "fx_spot_valuation_details",
+    "position_valuation_id bigint, current_rate decimal(20,8)",
+    layout=_BY_VALUATION_DAY,
 )
 
 PORTFOLIO_TABLES = (INVESTORS, POSITIONS, FX_POSITIONS)
@@ -128,7 +146,11 @@ FAILED_RESPONSES = Table(
     key=_RESPONSE_KEY,
 )
 UNREADABLE_PROFILES = Table("unreadable_profiles", "profile_name string, base_rates_json string")
-LATE_QUOTES = Table("late_quotes", f"{RATES.schema}, file_name string, landed_at timestamp")
+LATE_QUOTES = Table(
+    "late_quotes",
+    f"{RATES.schema}, file_name string, landed_at timestamp",
+    key=("landed_at", "file_name", "symbol", "quoted_at", "rate"),
+)
 QUARANTINED_FILES = Table(
     "quarantined_files",
     "file_name string, landed_at timestamp, body string, checksum bigint, reason string",
@@ -147,6 +169,7 @@ REFUSED_VALUATIONS = Table(
     """investor_id bigint, valuation_date timestamp, reason string, subject string,
     position_count bigint, quoted_at timestamp, hours_old double""",
     key=(*VALUATION_HEADERS.key, "reason", "subject"),
+    layout=_BY_VALUATION_DAY,
 )
 
 # Ledgers of work done, by which a rerun knows what to leave out.
@@ -156,7 +179,7 @@ LANDED_RESPONSES = Table("landed_responses", "symbol string, quoted_at timestamp
 BOOKED_REQUESTS = Table(
     "booked_requests", "position_id bigint, request_id bigint, received_at timestamp", _RECORD_KEY
 )
-APPLIED_AMENDMENTS = Table("applied_amendments", BOOKED_REQUESTS.schema)
+APPLIED_AMENDMENTS = Table("applied_amendments", BOOKED_REQUESTS.schema, layout=FX_POSITIONS.layout)
 APPLIED_CLEARS = Table("applied_clears", INVESTOR_REQUESTS.schema, key=_COMMAND_KEY)
 APPLIED_RENAMES = Table(
     "applied_renames", f"{INVESTOR_REQUESTS.schema}, investor_id bigint", key=_COMMAND_KEY
@@ -173,7 +196,7 @@ VALUATION_ANSWERS = Table(
 BASE_RATES = Table(
     "base_rates", "profile_name string, symbol string, base_rate double, defaulted boolean"
 )
-TIMELY_QUOTES = Table("timely_quotes", RATES.schema)
+TIMELY_QUOTES = Table("timely_quotes", RATES.schema, ("quoted_at", "symbol"), layout=RATES.layout)
 FILE_ARCHIVE = Table(
     "file_archive",
     f"{QUOTE_FILES.schema}, profile string, day date",
@@ -211,6 +234,7 @@ PORTFOLIO_VALUES = Table(
     "portfolio_values",
     """investor_id bigint, total_value_usd decimal(38,8), total_pnl_usd decimal(38,8),
     oldest_quoted_at timestamp""",
+    layout=ByIdRange("investor_id"),
 )
 HOLDINGS = Table(
     "holdings",

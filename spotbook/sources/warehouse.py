@@ -102,35 +102,52 @@ class Warehouse:
 class Snapshot:
     """The tables of a warehouse at one version, whatever is published afterwards."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, version: int | None = None):
         self.warehouse = warehouse
-        self.version = warehouse.version()
+        self.version = warehouse.version() if version is None else version
         self._state = {"imports": {}, "folders": {}, "counters": {}}
         if self.version:
             path = warehouse.version_path(self.version)
             self._state = json.loads(warehouse.files.read_text(path))
 
-    def has(self, table: Table) -> bool:
-        """True if the table was imported or has written rows."""
-        return table.name in self._state["imports"] or bool(self._state["folders"].get(table.name))
+    def imports(self, table: Table) -> bool:
+        """True while a table still includes the export that it started from."""
+        return table.name in self._state["imports"]
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold a table's written rows."""
-        base = f"{self.warehouse.root}/{table.name}"
-        return [f"{base}/{folder}" for folder in self._state["folders"].get(table.name, [])]
+    def has(self, table: Table, only: Iterable | None = None) -> bool:
+        """True if ``read`` has any file to read."""
+        return self.imports(table) or bool(self.folders(table, only))
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table; a table never written is empty."""
+    def folders(self, table: Table, only: Iterable | None = None) -> list[str]:
+        """The folders of a table's written rows, or those that may hold ``only`` some values."""
+        folders = self._state["folders"].get(table.name, [])
+        if only is not None and table.layout:
+            wanted = table.layout.folder_names(only)
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return [f"{self.warehouse.root}/{table.name}/{folder}" for folder in folders]
+
+    def read(self, table: Table, only: Iterable | None = None) -> DataFrame:
+        """The rows of a table; a table never written is empty.
+
+        Given ``only`` some days or id ranges of its layout, the folders of others are not read.
+        """
+        written = self.read_folders(table, folders := self.folders(table, only))
         if not (path := self._state["imports"].get(table.name)):
-            return self.read_written(table)
+            return written
         imported = self.warehouse.spark.read.schema(table.warehouse_schema).parquet(path)
-        return imported.unionByName(self.read_written(table)) if self.folders(table) else imported
+        return imported.unionByName(written) if folders else imported
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows that jobs wrote, without those of the export that the table started from."""
+        return self.read_folders(table, self.folders(table))
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         spark, schema = self.warehouse.spark, table.warehouse_schema
-        if not (folders := self.folders(table)):
+        if not folders:
             return empty_frame(spark, schema)
+        if not table.partition_by:
+            return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         base = f"{self.warehouse.root}/{table.name}"
         reader = spark.read.schema(f"{schema}, write string").option("basePath", base)
         return reader.parquet(*folders).drop("write")
@@ -172,7 +189,10 @@ class Transaction(Snapshot):
         self._writes: list[_Write] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table; columns that the table lacks are left out."""
+        """Add rows to a table; columns that the table lacks are left out.
+
+        Rows without the column of the table's layout go to one folder that every read includes.
+        """
         self._writes.append(_Write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -219,13 +239,18 @@ class Transaction(Snapshot):
         table, rows = change.table, change.rows
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
-        rows = rows.to(StructType.fromDDL(table.warehouse_schema))
+        schema = StructType.fromDDL(table.warehouse_schema)
+        if layout := table.layout:
+            known = layout.column in rows.columns
+            rows = rows.withColumn(layout.name, layout.value() if known else F.expr("int(NULL)"))
+            schema.add(rows.schema[layout.name])
+        rows = rows.to(schema)
         tally = Observation()
         counted = rows.observe(tally, F.count("*").alias("rows"))
-        counted.write.partitionBy(*table.partition_by).parquet(path)
+        counted.write.partitionBy(*table.folder_columns).parquet(path)
         if not (count := tally.get["rows"]):
             return 0, []
-        innermost = self.warehouse.files.glob(path + "/*=*" * len(table.partition_by))
+        innermost = self.warehouse.files.glob(path + "/*=*" * len(table.folder_columns))
         return count, [found[found.rindex(folder) :] for found in innermost]
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from spotbook.plans.catalog import QUERIES
 from spotbook.sources.filesystem import FileSystem
 from spotbook.sources.tables import BOOK_TABLES, INPUT_TABLES, Table
-from spotbook.sources.warehouse import Warehouse
+from spotbook.sources.warehouse import Transaction, Warehouse
 
 
 def at(text: str) -> datetime:
@@ -103,6 +103,44 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def days_read(rows: DataFrame, under: str) -> set[str]:
+    """The day folders below a folder called ``under`` that a frame's plan scans."""
+    files = [file for file in rows.inputFiles() if f"/{under}/" in file]
+    return {file.partition("/day=")[2].partition("/")[0] for file in files}
+
+
+@contextlib.contextmanager
+def recording_writes() -> Iterator[list[tuple[Table, DataFrame]]]:
+    """Note each table that a job writes meanwhile, with the frame that it writes."""
+    write, written = Transaction._write, []
+
+    def record(transaction: Transaction, change):
+        written.append((change.table, change.rows))
+        return write(transaction, change)
+
+    with mock.patch.object(Transaction, "_write", record):
+        yield written
+
+
+@contextlib.contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Note the plan of each frame that is checkpointed or written to a warehouse meanwhile."""
+    frames, plans = type(spark.range(0)), []
+    write, checkpoint = Transaction._write, frames.checkpoint
+
+    def record_write(transaction: Transaction, change):
+        plans.append(plan_of(change.rows))
+        return write(transaction, change)
+
+    def record_checkpoint(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with mock.patch.object(Transaction, "_write", record_write):
+        with mock.patch.object(frames, "checkpoint", record_checkpoint):
+            yield plans
+
+
 @contextlib.contextmanager
 def stopping_before_publishing(after: int = 0) -> Iterator[None]:
     """Let ``after`` commits pass, and stop the job in the next once its data files are written."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.ids import number_rows
 from spotbook.operators.joins import cluster_by, lookup, many_to_many
-from spotbook.operators.rates import rates_for
+from spotbook.operators.rates import latest_rates
 from spotbook.operators.series import as_of_join, running_totals, with_neighbours
 from spotbook.plans.rates import daily_rate_bars, recent_rates_per_pair
 from spotbook.sources.tables import RATES
@@ -149,20 +149,25 @@ def test_a_batch_is_held_only_against_stored_rows_near_it(request, session):
     assert batch.unseen_in(stored).isEmpty()
 
 
-def test_a_search_back_in_time_finds_the_latest_rates_of_the_needed_symbols(spark):
+def test_the_latest_usable_rate_is_found_however_far_back(spark):
     now, ages = datetime(2025, 3, 14), {"A": 0, "B": 1, "C": 5, "D": 30, "E": 900, "F": 0}
     rows = [
         (symbol, now - timedelta(days=days), rate)
         for symbol, age in ages.items()
         for days, rate in [(-1, 9.0), (0.5, None), (age, 1.0), (age + 20, 2.0)]
     ]
-    needed, rates = frame(spark, "symbol string", zip("ABCDEZ")), frame(spark, RATES, rows)
-    assert rates_for(needed, rates, now) is rates
-    assert rows_of(rates_for(needed, rates, now, scan_bytes_per_task=0)) == [
-        (symbol, now - timedelta(days=ages[symbol]), 1.0) for symbol in "ABCDE"
+    assert rows_of(latest_rates(frame(spark, RATES, rows), now)) == [
+        (symbol, now - timedelta(days=age), 1.0) for symbol, age in ages.items()
     ]
 
 
+def test_very_unequal_tasks_use_up_few_ids(spark):
+    rows = spark.range(0, 1000, 1, 1).union(spark.range(0, 10, 1, 20))
+    numbered = number_rows(rows, "fresh", after=5)
+    ids = {fresh for (fresh,) in rows_of(numbered.rows, "fresh")}
+    assert len(ids) == 1010 and min(ids) == 6 and max(ids) == numbered.last_id == 1015
+
+
 def test_the_rate_filter_reaches_the_scan(spark, sample):
     assert "GreaterThanOrEqual(rate,1.0E-8)" in plan_of(daily_rate_bars(spark, sample))
 

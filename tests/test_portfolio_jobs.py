@@ -1,24 +1,31 @@
 """Jobs on investors, positions and valuations: what they store, set aside, and do on a rerun."""
 
-import functools
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from spotbook.jobs import investors, positions, reporting, valuation
-from spotbook.operators import pricing
+from spotbook.jobs import investors, maintenance, positions, reporting, valuation
 from spotbook.operators.audits import orphan_rows
 from spotbook.operators.history import unbalanced_valuations
 from spotbook.operators.positions import read_spot_positions
-from spotbook.operators.rates import rates_for
 from spotbook.sources import tables
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
+from spotbook.sources.layouts import IDS_PER_FOLDER
 from spotbook.sources.tables import FX_POSITIONS, INVESTORS, POSITIONS, VALUATION_HEADERS
 from spotbook.sources.warehouse import Warehouse
 from tests.small_book import NOON, SMALL_BOOK
-from tests.support import at, export, fill, frame, land_file, rows_of, stopping_before_publishing
+from tests.support import (
+    at,
+    days_read,
+    export,
+    fill,
+    frame,
+    land_file,
+    rows_of,
+    stopping_before_publishing,
+)
 
 
 @pytest.fixture
@@ -72,12 +79,6 @@ def test_a_valuation_is_stored_whole_and_once(book):
     assert unbalanced_valuations(*map(book.read, tables.HISTORY_TABLES)).isEmpty()
 
 
-def test_a_long_history_is_searched_with_the_same_outcome(spark, odd, monkeypatch):
-    scanned = rows_of(pricing.read_lines(Dataset(spark, odd), NOON))
-    monkeypatch.setattr(pricing, "rates_for", functools.partial(rates_for, scan_bytes_per_task=0))
-    assert rows_of(pricing.read_lines(Dataset(spark, odd), NOON)) == scanned
-
-
 def test_one_investor_can_be_valued_by_name_with_another_age_limit(book):
     valuation.value_portfolios(book, NOON, timedelta(days=3), investor_name="Cy")
     assert rows_of(book.read(VALUATION_HEADERS), "investor_id", "total_value_usd") == [(3, 20)]
@@ -236,3 +237,61 @@ def test_renames_do_not_chain_even_over_two_runs(book):
         4: "unknown_investor",
         5: "missing_name",
     }
+
+
+def test_loading_again_keeps_the_ids_and_the_latest_valuations(book):
+    requests = records(book, record(1, "Ann", "7"))
+    positions.load_portfolios(book, requests)
+    valuation.value_portfolios(book, NOON)
+    before = rows_of(book.read(POSITIONS))
+    assert positions.load_portfolios(book, requests).total() == 0
+    positions.load_portfolios(book, requests.union(records(book, record(2, "Ann", "8"))))
+    assert rows_of(book.read(POSITIONS))[:-1] == before
+    view = reporting.register_latest_valuations_view(book.snapshot())
+    assert rows_of(view, "position_amount") == [(7,)]
+    assert rows_of(book.read(tables.BOOKED_REQUESTS), "request_id") == [(1,), (2,)]
+
+
+def test_a_change_rewrites_only_its_own_range_of_ids(warehouse):
+    ids = [1, IDS_PER_FOLDER + 1, 2 * IDS_PER_FOLDER + 1]
+    held = {
+        INVESTORS: [(1, "Ann"), (2, "Bo"), (3, "Cy")],
+        POSITIONS: [(each, owner, "FX_SPOT", "AAA/USD") for owner, each in enumerate(ids, 1)],
+        FX_POSITIONS: [(each, "AAA", "USD", 1, 1) for each in ids],
+    }
+    fill(warehouse, held)
+    first = warehouse.snapshot()
+
+    def untouched(table) -> int:
+        return len(set(first.folders(table)) & set(warehouse.snapshot().folders(table)))
+
+    written = positions.amend_positions(warehouse, records(warehouse, record(1, "Bo", "5", ids[1])))
+    assert written["positions"] == written["fx_spot_positions"] == 1
+    assert untouched(POSITIONS) == untouched(FX_POSITIONS) == 2
+    investors.clear_investors(warehouse, commands(warehouse, ("CLEAR", "Cy")))
+    assert untouched(POSITIONS) == untouched(FX_POSITIONS) == 1
+    assert [amounts_of(warehouse, investor) for investor in (1, 2, 3)] == [[1], [5], []]
+
+
+def test_a_refusal_ends_when_its_investor_is_valued(book):
+    def refused() -> list[tuple]:
+        return rows_of(book.read(tables.REFUSED_VALUATIONS), "valuation_date", "investor_id")
+
+    earlier = NOON - timedelta(minutes=1)
+    for moment in (earlier, NOON):
+        valuation.value_portfolios(book, moment)
+    fill(book, {tables.RATES: [("OLD/USD", NOON, 3.0), ("ZZZ/USD", NOON, 4.0)]})
+    valuation.value_portfolios(book, NOON, investor_name="Cy")
+    assert refused() == [(earlier, 2), (earlier, 3), (NOON, 2)]
+    valuation.value_on_request(book, commands(book, ("VALUE", "Bo")))
+    assert refused() == [(earlier, 2), (earlier, 3)]
+
+
+def test_the_latest_view_leaves_older_days_of_the_history_shut(book):
+    for moment in (NOON, NOON + timedelta(hours=13)):
+        valuation.value_portfolios(book, moment)
+    maintenance.compact(book, tables.VALUATION_DETAILS)
+    view = reporting.register_latest_valuations_view(book.snapshot())
+    assert view.count() == 3
+    for table in (tables.VALUATION_LINES, tables.VALUATION_DETAILS):
+        assert days_read(view, table.name) == {"2025-03-15"}

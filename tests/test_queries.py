@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spotbook.plans.catalog import QUERIES
-from tests.support import assert_same_rows, plan_of, run_sql, sql_statements
+from tests.support import assert_same_rows, plan_of, recording_plans, run_sql, sql_statements
 
 SQL = sql_statements()
 
@@ -26,14 +26,15 @@ def outcomes(request, spark, large_spark, sample, odd, empty):
         if test.module is request.module
     }
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}, inputs
-    pool.shutdown(cancel_futures=True)
+    with recording_plans(spark) as job_plans:
+        yield {case: pool.submit(run, *case) for case in cases}, inputs, job_plans
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", SQL)
 def test_matches_its_sql(outcomes, name, data):
-    results, inputs = outcomes
+    results, inputs, _ = outcomes
     expected = run_sql(inputs[data][1], SQL[name])
     assert expected.num_rows or data == "empty"
     assert_same_rows(results[name, data].result()[1], expected)
@@ -46,7 +47,12 @@ def test_gives_nothing_for_nothing(outcomes, name, data):
 
 
 @pytest.mark.parametrize("data", ["odd"])
-@pytest.mark.parametrize("name", SQL)
-def test_plan_has_no_cross_join_and_no_row_at_a_time_python(outcomes, name, data):
-    plan = outcomes[0][name, data].result()[0]
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_cross_join_or_row_at_a_time_python(outcomes, name, data):
+    """The result's plan, and that of every frame that any job has checkpointed or written so far."""
+    results, _, job_plans = outcomes
+    plans = [results[name, data].result()[0]]
+    while job_plans:
+        plans.append(job_plans.pop())
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan

@@ -3,17 +3,31 @@
 The keys, broken files and service answers here are made up for the tests.
 """
 
+import itertools
 import json
+from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from spotbook.jobs import fetch, ingest
-from spotbook.operators.quote_files import files_after_marks
+from spotbook.operators.quote_files import newer_than_marks, parse_quote_files
+from spotbook.operators.responses import parse_responses
 from spotbook.sources import tables
 from spotbook.sources.landing import Landing, ObjectStore
 from spotbook.sources.rate_service import RateService, http_get
 from spotbook.sources.tables import FAILED_RESPONSES, FEED_RESPONSES, QUARANTINED_FILES, RATES
-from tests.support import answer, at, fill, frame, land_file, rows_of, stopping_before_publishing
+from tests.support import (
+    answer,
+    at,
+    days_read,
+    fill,
+    frame,
+    land_file,
+    recording_writes,
+    rows_of,
+    stopping_before_publishing,
+)
 
 NINE, TEN, ELEVEN = (at(f"2025-03-14 {hour:02}:00") for hour in (9, 10, 11))
 
@@ -83,19 +97,75 @@ def test_an_incremental_run_leaves_late_files_to_a_full_one(warehouse, inbox):
     assert rows_of(warehouse.read(tables.RATE_MARKS)) == [("A/B", ELEVEN), ("C/D", TEN)]
 
 
-def test_files_skipped_by_name_are_never_opened(spark, inbox):
-    old, new = land_file(inbox, "A/B", NINE, 2.0), land_file(inbox, "A/B", ELEVEN, 4.0)
-    listed = Landing(str(inbox)).read(spark)
+@pytest.mark.parametrize("symbols", [1, 1500])
+def test_files_skipped_by_name_are_never_opened(spark, inbox, symbols):
+    old, same, new = (land_file(inbox, "S0/B", moment, 2.0) for moment in (NINE, TEN, ELEVEN))
+    odd = land_file(inbox, "S0/B", NINE, 3.0, name="odd [1] {a,b} 5%.json")
+    rates = frame(spark, RATES, [(f"S{number}/B", TEN, 1.0) for number in range(symbols)])
+    files = Landing(str(inbox)).read(spark, newer_than_marks(rates))
     old.unlink()
-    files = files_after_marks(listed, frame(spark, RATES, [("A/B", TEN, 1.0)]))
-    assert rows_of(files, "body") == [(new.read_text(),)]
+    same.unlink()
+    assert rows_of(files, "file_name", "body") == [(f.name, f.read_text()) for f in (new, odd)]
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_empty_files_are_quarantined_and_hidden_ones_loaded(warehouse, inbox, incremental):
+    land_file(inbox, "A/B", NINE, 1.5)
+    land_file(inbox, "/USD", NINE, 2.5)
+    land_file(inbox, ".X/USD", NINE, 3.5)
+    (inbox / "empty.json").touch()
+    (inbox / "_folder.json").mkdir()
+    for _ in range(2):
+        ingest.ingest_quotes(warehouse, Landing(str(inbox)), incremental)
+    assert rows_of(warehouse.read(RATES), "rate") == [(1.5,), (2.5,), (3.5,)]
+    quarantined = rows_of(warehouse.read(QUARANTINED_FILES), "file_name", "reason")
+    assert quarantined == [("empty.json", "malformed")]
+
+
+def test_repeated_keys_spoil_neither_a_file_nor_a_response(spark):
+    quote = '{"symbol": "A/B", "date": "2025-03-14 09:00:00", "rate": 1.5'
+    bodies = [quote + ', "m": {"x": 1, "x": 2}}', quote + '},{"_end":true}] junk']
+    files = frame(spark, "body string, file_name string", zip(bodies, ["a.json", "b.json"]))
+    parsed = rows_of(parse_quote_files(files), "file_name", "status", "symbol", "rate")
+    assert parsed == [("a.json", "ok", "A/B", 1.5), ("b.json", "malformed", None, None)]
+
+    twice = '"x": 1, "x": 2, '
+    bodies = [answer("1.5").replace("{", "{" + twice, count) for count in (1, 2)]
+    bodies += [answer("no").replace("{", "{" + twice), "{" + twice + '"Note": "wait"}']
+    rows = [(number, "p", "A/B", NINE, 200, body) for number, body in enumerate(bodies)]
+    parsed = parse_responses(frame(spark, FEED_RESPONSES, rows))
+    assert rows_of(parsed, "response_id", "status", "rate", "message") == [
+        (0, "quote", 1.5, None),
+        (1, "quote", 1.5, None),
+        (2, "bad_rate", None, None),
+        (3, "api_error", None, "wait"),
+    ]
 
 
-def test_files_are_also_skipped_when_there_are_very_many_symbols(spark):
-    rates = frame(spark, RATES, [(f"S{number}/B", TEN, 1.0) for number in range(1500)])
-    names = [f"S7_B_{moment:%Y%m%d%H%M%S%f}.json" for moment in (NINE, TEN, ELEVEN)] + ["odd.json"]
-    files = files_after_marks(frame(spark, "file_name string", zip(names)), rates)
-    assert rows_of(files) == list(zip(names[2:]))
+def test_a_late_quote_opens_only_one_more_day_of_the_rates(warehouse, inbox):
+    fill(warehouse, {RATES: [("A/B", NINE - timedelta(days), 1.0) for days in (0, 1, 90, 181)]})
+    land_file(inbox, "A/B", TEN, 2.0)
+    land_file(inbox, "A/B", TEN - timedelta(181), 3.0)
+    with recording_writes() as written:
+        assert ingest.ingest_quotes(warehouse, Landing(str(inbox)))["fx_spot_rates"] == 2
+    assert days_read(dict(written)[RATES], RATES.name) == {"2024-09-14", "2025-03-14"}
+
+
+def test_old_bundles_stay_shut_and_damaged_lines_are_quarantined(spark, warehouse, inbox):
+    landing, yesterday = Landing(str(inbox)), NINE - timedelta(1)
+    calls = [(1, "p", "A/B", yesterday, 200, answer("1")), (2, "p", "A/B", TEN, 200, answer("2"))]
+    fetch.land_responses(warehouse, frame(spark, FEED_RESPONSES, calls), landing)
+    for day in inbox.glob("bundles/*/day=*"):
+        (day / "part-cut.json").write_text(f'{{"symbol": "{day.name}\n')
+    assert days_read(landing.bundled_quotes(spark, days=[TEN.date()]), "bundles") == {"2025-03-14"}
+
+    fill(warehouse, {RATES: [("A/B", NINE, 9.0)]})
+    ingest.ingest_quotes(warehouse, landing, incremental=True)
+    assert rows_of(warehouse.read(RATES), "rate") == [(2.0,), (9.0,)]
+    quarantined = rows_of(warehouse.read(QUARANTINED_FILES), "body", "reason")
+    assert quarantined == [('{"symbol": "day=2025-03-14', "malformed")]
+    written = ingest.ingest_quotes(warehouse, landing)
+    assert (written["fx_spot_rates"], written["quarantined_files"]) == (1, 1)
 
 
 def test_landed_responses_reach_the_rates_table_and_later_calls_win(spark, warehouse, inbox):
@@ -145,6 +215,18 @@ def test_polling_logs_every_answer_and_lands_the_quotes(spark, warehouse, inbox)
     assert rows_of(landing.bundled_quotes(spark), "symbol", "rate") == [("A/B", 1.5)] * 2
 
 
+def test_polling_follows_the_profile_and_backs_off_while_throttled(spark, warehouse, inbox):
+    reply, quote = inbox / "reply.txt", answer("1.5")
+    service = RateService("https://rates.invalid", "k", get=lambda url: (200, reply.read_text()))
+    profiles = frame(spark, tables.FEED_PROFILES, [("live", "polled", ["A/B"], NINE, 30)])
+    polls = fetch.keep_polling(warehouse, profiles, service, Landing(str(inbox)))
+    with mock.patch.object(fetch, "time") as clock:
+        for body in itertools.chain(['{"Note": "wait"}'] * 2, [quote] * 2):
+            reply.write_text(body)
+            next(polls)
+    assert [call.args for call in clock.sleep.call_args_list] == [(60,), (120,), (30,)]
+
+
 def test_a_call_that_gets_no_answer_is_no_error(tmp_path):
     assert http_get((tmp_path / "missing").as_uri()) == (None, None)
 
