@@ -1,5 +1,6 @@
 """Portfolios kept current: their value as rates arrive, and their holdings as positions do."""
 
+import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotbook.functions import money
+from spotbook.jobs.common import rewrite
 from spotbook.jobs.positions import stage_position_requests
 from spotbook.operators import pricing
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, upsert
 from spotbook.operators.positions import read_spot_positions
 from spotbook.operators.rates import latest_rates
@@ -30,7 +32,8 @@ def start_marking(
 ) -> StreamingQuery:
     """Keep ``portfolio_values`` at the latest rates, for the positions held when the stream starts.
 
-    Rates have no age limit here. A batch revalues only the portfolios that use a rate it changed.
+    Rates have no age limit here. A batch revalues only the portfolios that use a rate it changed,
+    and rewrites only their ranges of ids. One that changes no rate reads no position.
     """
     book = warehouse.snapshot()
     investors = book.read(INVESTORS)
@@ -39,11 +42,16 @@ def start_marking(
     def stage(transaction: Transaction, batch: DataFrame) -> None:
         before = transaction.read(MARKING_RATES)
         marks = checkpoint(latest_rates(batch.unionByName(before)))
-        affected = _portfolios_using(spot, marks.join(before, ["symbol", "quoted_at"], "anti"))
-        values = checkpoint(pricing.of_known_investors(_marked(affected, marks), investors))
+        changed = marks.join(before, ["symbol", "quoted_at"], "anti")
+        if changed.isEmpty():
+            return
+        values, found = checkpoint_with(
+            pricing.of_known_investors(_marked(_portfolios_using(spot, changed), marks), investors),
+            ranges=F.collect_set(PORTFOLIO_VALUES.layout.value()),
+        )
         transaction.replace(MARKING_RATES, marks)
-        stored = transaction.read(PORTFOLIO_VALUES)
-        transaction.replace(PORTFOLIO_VALUES, upsert(stored, values, "investor_id"))
+        revalued = functools.partial(upsert, changes=values, on="investor_id")
+        rewrite(transaction, PORTFOLIO_VALUES, found["ranges"], revalued)
 
     return start_stream(warehouse, "marking", rates, stage, every)
 

@@ -1,41 +1,41 @@
-"""Streams of landed quote files."""
+"""Streams of landed quote files.
 
-from collections.abc import Iterator
+Keys are looked up in the stored days that a batch touches and not held in state. So no quote is
+ever too late, memory does not grow with the keys, and a file may safely be offered again.
+"""
+
+import functools
+from collections.abc import Callable
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotbook.days import micros
 from spotbook.functions.times import micros_between
+from spotbook.jobs.common import append_unseen, in_time_order, unseen
 from spotbook.jobs.ingest import stage_new_rates
 from spotbook.operators.checkpoints import checkpoint_with
-from spotbook.operators.quote_files import LATE_AFTER, QUOTE_KEY, first_landed_per_key, valid_quotes
+from spotbook.operators.quote_files import (
+    LATE_AFTER,
+    QUOTE_KEY,
+    first_landed_per_key,
+    highest_per_key,
+    valid_quotes,
+)
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import LATE_QUOTES, TIMELY_QUOTES
 from spotbook.sources.warehouse import Transaction, Warehouse
 from spotbook.streaming.runner import start_stream
 
-_WATERMARK_SLACK = timedelta(minutes=1)
-_IDENTITY = [*QUOTE_KEY, "late_file"]
-_CARRIED = ["rate", "file_name", "landed_at"]
-
 
 def start_ingest(
     warehouse: Warehouse, landing: Landing, every: timedelta | None = None, name: str = "ingest"
 ) -> StreamingQuery:
-    """Append each unseen quote to the rates table, from the first file that brings it.
-
-    Keys are looked up in the table and not held in state, so no quote is ever too late.
-    """
-
-    def stage(transaction: Transaction, files: DataFrame) -> None:
-        stage_new_rates(transaction, files, first_landed_per_key)
-
-    return start_stream(warehouse, name, landing.watch(warehouse.spark), stage, every)
+    """Append each unseen quote to the rates table, from the first file that brings it."""
+    stage = functools.partial(stage_new_rates, one_per_key=first_landed_per_key)
+    return _start_on_landing(warehouse, name, landing, stage, every)
 
 
 def start_dedupe(
@@ -47,31 +47,34 @@ def start_dedupe(
 ) -> StreamingQuery:
     """Pass each timely quote on once, and set aside those that land far from their own time.
 
-    Timely copies of a quote land at most twice ``late_after`` apart. Spark keeps a key until the
-    watermark, one delay behind, is one delay past the first copy, which is just long enough.
+    A timely quote lies within ``late_after`` of its landing, so a batch consults only the keys of
+    the days around it. Copies within a batch merge before the shuffle, however many there are.
     """
-    late = F.abs(micros_between("quoted_at", "landed_at")) > micros(late_after)
-    # A late file is its own key, so it neither hides a timely copy nor is hidden by one.
-    late_file = F.when(late, F.xxhash64("file_name", "landed_at", "rate")).alias("late_file")
-    quotes = valid_quotes(landing.watch(warehouse.spark)).select(*QUOTE_KEY, late_file, *_CARRIED)
-    once = (
-        quotes.mapInArrow(_drop_nearby_copies, quotes.schema)
-        .withWatermark("landed_at", f"{(late_after + _WATERMARK_SLACK).total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(_IDENTITY)
-    )
 
-    def stage(transaction: Transaction, batch: DataFrame) -> None:
-        batch, measures = checkpoint_with(batch, count="count(*)")
-        if measures["count"]:
-            transaction.append(TIMELY_QUOTES, batch.where("late_file IS NULL"))
-            transaction.append(LATE_QUOTES, batch.where("late_file IS NOT NULL"))
+    def stage(transaction: Transaction, files: DataFrame) -> None:
+        quotes = valid_quotes(files).select(*QUOTE_KEY, "rate", "file_name", "landed_at")
+        quotes, measures = checkpoint_with(quotes, count="count(*)")
+        if not measures["count"]:
+            return
+        late = F.abs(micros_between("quoted_at", "landed_at")) > micros(late_after)
+        timely = unseen(transaction, TIMELY_QUOTES, highest_per_key(quotes.where(~late)))
+        transaction.append(TIMELY_QUOTES, in_time_order(TIMELY_QUOTES, timely))
+        append_unseen(transaction, LATE_QUOTES, quotes.where(late).distinct())
+
+    return _start_on_landing(warehouse, name, landing, stage, every)
+
 
-    return start_stream(warehouse, name, once, stage, every)
+def _start_on_landing(
+    warehouse: Warehouse,
+    name: str,
+    landing: Landing,
+    stage: Callable[[Transaction, DataFrame], None],
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Start a stream whose every batch also holds the files that Spark's readers overlook."""
 
+    def stage_all(transaction: Transaction, batch: DataFrame) -> None:
+        overlooked = landing.overlooked_files(batch.sparkSession)
+        stage(transaction, batch.select(*overlooked.columns).union(overlooked))
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark shuffles a stream before it drops copies, so a flood of them would swamp one task."""
-    for batch in batches:
-        places = pa.table(batch).append_column("place", pa.array(np.arange(len(batch))))
-        firsts = places.group_by(_IDENTITY, use_threads=False).aggregate([("place", "min")])
-        yield batch.take(firsts["place_min"].combine_chunks())
+    return start_stream(warehouse, name, landing.watch(warehouse.spark), stage_all, every)

@@ -1,12 +1,15 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spotbook.sources.warehouse import Transaction, Warehouse
+from spotbook.sources.warehouse import ConflictError, Transaction, Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def batch_counter(name: str) -> str:
@@ -25,7 +28,8 @@ def start_stream(
     """Run ``stage`` on every batch of ``rows`` and commit what it added to the transaction.
 
     The batch's number is committed with its changes. Spark repeats a batch if the job stops before
-    its own checkpoint is written, and that repeat is recognised and changes nothing.
+    its own checkpoint is written, and that repeat is recognised and changes nothing. If another
+    job changes one of the same tables meanwhile, the batch is staged again on top of its work.
     """
     counter = batch_counter(name)
 
@@ -42,12 +46,19 @@ def start_stream(
         stage(transaction, batch)
         transaction.commit()
 
+    def apply(batch: DataFrame, number: int) -> None:
+        while True:
+            try:
+                return apply_once(batch, number)
+            except ConflictError as conflict:
+                logger.info("Staging batch %d of stream %s again: %s", number, name, conflict)
+
     trigger = {"availableNow": True}
     if every is not None:
         trigger = {"processingTime": f"{every.total_seconds()} seconds"}
     return (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once)
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

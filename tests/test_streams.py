@@ -3,8 +3,10 @@
 Whatever the batches and restarts, each must end with what SQL computes from all rows at once.
 """
 
+import os
+import threading
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -21,12 +23,16 @@ from spotbook.sources.landing import Landing
 from spotbook.sources.tables import FEED_RESPONSES, POSITION_REQUESTS, QUOTE_FILES, RATES, Table
 from spotbook.sources.warehouse import Transaction, Warehouse
 from spotbook.streaming import feeds, portfolios, quotes, rates
-from tests.small_book import NOON
+from tests.small_book import NOON, SMALL_BOOK
 from tests.support import (
     answer,
+    arrow_table,
     assert_same_rows,
+    days_read,
+    fill,
     frame,
     land_file,
+    recording_writes,
     rows_of,
     run_sql,
     stopping_before_publishing,
@@ -104,7 +110,7 @@ def test_landing_survives_stops(spark, deliveries, odd, tmp_path):
     assert_same_rows(status, run_sql(odd, streams_sql.STREAM_LAND_FEED_QUOTES))
     landed = landing.bundled_quotes(spark).select("symbol", "quoted_at", "rate", "file_name")
     assert_same_rows(landed, run_sql(odd, feeds_sql.LAND_FEED_QUOTES))
-    parts = (tmp_path / "landing").glob("bundles/*/part-*")
+    parts = (tmp_path / "landing").glob("bundles/*/day=*/part-*")
     lines = [line for part in parts for line in part.read_text().splitlines()]
     assert lines and len(lines) == len(set(lines))
     failures = sum(count for (count,) in rows_of(status, "failed_count"))
@@ -120,16 +126,28 @@ def test_ingest_survives_stops(deliveries, odd):
     assert reasons == {"malformed", "bad_symbol", "bad_date", "bad_rate"}
 
 
-def test_dedupe_survives_stops_and_forgets_old_keys(deliveries, odd):
+def test_dedupe_survives_stops_and_passes_each_key_once(deliveries, odd):
     warehouse = deliveries.warehouse()
-    query = deliveries.run(QUOTE_FILES, lambda: quotes.start_dedupe(warehouse, deliveries.landing))
+    deliveries.run(QUOTE_FILES, lambda: quotes.start_dedupe(warehouse, deliveries.landing))
     timely = rows_of(run_sql(odd, streams_sql.TIMELY_RATES_PER_KEY))
     passed = rows_of(warehouse.read(tables.TIMELY_QUOTES))
     for (*key, choices), (*passed_key, rate) in zip(timely, passed, strict=True):
         assert passed_key == key and rate in choices
     late = rows_of(warehouse.read(tables.LATE_QUOTES), "quoted_at", "landed_at")
     assert late and all(abs(landed - quoted) > timedelta(days=1) for quoted, landed in late)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < len(timely) / 3
+
+
+def test_dedupe_holds_no_state_and_consults_only_recent_keys(warehouse, tmp_path):
+    fill(warehouse, {tables.TIMELY_QUOTES: [("A/B", NOON - timedelta(n), 1.0) for n in range(5)]})
+    for moment in (NOON, NOON + timedelta(minutes=1)):
+        landed = moment.replace(tzinfo=UTC).timestamp()
+        os.utime(land_file(tmp_path, "A/B", moment, 2.0), (landed, landed))
+    with recording_writes() as written:
+        query = quotes.start_dedupe(warehouse, Landing(str(tmp_path)))
+        query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert days_read(dict(written)[tables.TIMELY_QUOTES], "timely_quotes") == {"2025-03-14"}
+    assert warehouse.read(tables.TIMELY_QUOTES).count() == 6
 
 
 def test_position_intake_survives_stops_and_folding(deliveries, odd):
@@ -157,3 +175,54 @@ def test_a_running_ingest_picks_up_loose_files_and_bundles(spark, warehouse, tmp
     finally:
         query.stop()
     assert rows_of(warehouse.read(RATES)) == [("A/B", NOON, 1.5), ("C/D", NOON, 2.5)]
+
+
+def test_old_empty_and_hidden_files_reach_a_later_batch(warehouse, tmp_path):
+    landing = Landing(str(tmp_path))
+    land_file(tmp_path, "A/B", NOON, 1.5)
+    quotes.start_ingest(warehouse, landing).awaitTermination()
+    os.utime(land_file(tmp_path, "C/D", NOON, 2.5), (1e9, 1e9))
+    land_file(tmp_path, "/USD", NOON, 3.5)
+    (tmp_path / "empty.json").touch()
+    quotes.start_ingest(warehouse, landing).awaitTermination()
+    assert rows_of(warehouse.read(RATES), "rate") == [(1.5,), (2.5,), (3.5,)]
+    assert rows_of(warehouse.read(tables.QUARANTINED_FILES), "file_name") == [("empty.json",)]
+
+
+def test_two_ingest_streams_share_a_warehouse(warehouse, tmp_path):
+    commit, both_staged, waited = Transaction.commit, threading.Barrier(2), []
+
+    def commit_together_at_first(transaction: Transaction):
+        waited.append(transaction)
+        if len(waited) <= 2:
+            both_staged.wait(timeout=120)
+        return commit(transaction)
+
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        for symbol in (f"{name}/USD", "both/USD"):
+            land_file(tmp_path / name, symbol, NOON, 1.5)
+    with mock.patch.object(Transaction, "commit", commit_together_at_first):
+        streams = [quotes.start_ingest(warehouse, Landing(str(tmp_path / n)), name=n) for n in "ab"]
+        for stream in streams:
+            stream.awaitTermination()
+    assert rows_of(warehouse.read(RATES), "symbol") == [("a/USD",), ("b/USD",), ("both/USD",)]
+
+
+def test_marking_takes_old_files_and_writes_nothing_without_a_newer_rate(warehouse, tmp_path):
+    fill(warehouse, SMALL_BOOK)
+    inbox = Dataset(warehouse.spark, str(tmp_path))
+    Path(inbox.path(RATES)).mkdir()
+
+    def tables_written_for(hour: int, modified: float) -> list[Table]:
+        file = Path(inbox.path(RATES), f"{hour}.parquet")
+        pq.write_table(arrow_table(RATES, [("OLD/USD", NOON.replace(hour=hour), hour)]), file)
+        os.utime(file, (modified, modified))
+        with recording_writes() as written:
+            portfolios.start_marking(warehouse, inbox.watch(RATES)).awaitTermination()
+        return [table for table, _ in written]
+
+    assert tables.PORTFOLIO_VALUES in tables_written_for(hour=5, modified=1.7e9)
+    assert not tables_written_for(hour=4, modified=1.7e9)
+    assert tables.PORTFOLIO_VALUES in tables_written_for(hour=6, modified=1e9)
+    assert rows_of(warehouse.read(tables.PORTFOLIO_VALUES), "total_value_usd") == [(60,)]
