@@ -4,7 +4,6 @@ import argparse
 import functools
 import json
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -14,7 +13,7 @@ from spotbook.config import Config, ConfigError
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.days import HOUR, stretched_over_weekends
 from spotbook.jobs import fetch, ingest, investors, maintenance, positions, reporting, valuation
-from spotbook.jobs.sync import sync_rates, sync_valuations
+from spotbook.jobs.sync import IdClashError, sync_books, sync_new_rates
 from spotbook.operators.returns import compounded_series
 from spotbook.plans.catalog import QUERIES
 from spotbook.session import build_session
@@ -59,10 +58,11 @@ _ARGUMENTS = {
     "--at": {"type": datetime.fromisoformat, "help": "in UTC unless it has a zone (default: now)"},
     "--max-age-hours": {"type": float, "default": MAX_RATE_AGE / HOUR},
     "--weekday-hours": {"action": "store_true", "help": "let no rate age over the weekend"},
-    "--investor": {"help": "value only the investor with exactly this name"},
+    "--investor": {"help": "value and print only the investor with exactly this name"},
     "--incremental": {"action": "store_true", "help": "skip files by their names"},
-    "--valuations": {"action": "store_true", "help": "also insert the valuation history"},
+    "--valuations": {"action": "store_true", "help": "also investors, positions and valuations"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running (default: run once)"},
+    "--follow": {"action": "store_true", "help": "keep polling, at the profile's own interval"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
 }
 
@@ -124,11 +124,10 @@ class Run:
         """Ask the rate service for a profile's tickers and land the quotes."""
         service = self.config.require("rate_service")
         profiles = self._of_profile(self._inputs.read(tables.FEED_PROFILES))
-        while True:
-            written = fetch.poll_service(self._warehouse, profiles, service, self._landing)
-            if self._every is None:
-                return written
-            time.sleep(self._every.total_seconds())
+        if self._every is None and not self.arguments.follow:
+            return fetch.poll_service(self._warehouse, profiles, service, self._landing)
+        rounds = fetch.keep_polling(self._warehouse, profiles, service, self._landing, self._every)
+        return sum(rounds, RowCounts())
 
     def land(self) -> RowCounts:
         """Land the quotes among a profile's logged responses."""
@@ -146,17 +145,23 @@ class Run:
         return ingest.ingest_quotes(self._warehouse, self._landing, self.arguments.incremental)
 
     def sync(self) -> RowCounts:
-        """Insert into the database the rates, and if asked the valuations, that it lacks."""
-        database, books = self.config.require("database"), self._warehouse.snapshot()
-        inserted = RowCounts({RATES.name: sync_rates(books.read(RATES), database).count()})
+        """Insert into the database the rates, and if asked the other books, that it lacks."""
+        database = self.config.require("database")
+        inserted = sync_new_rates(self._warehouse, database)
         if self.arguments.valuations:
-            inserted.update(sync_valuations(books, database))
+            inserted.update(sync_books(self._warehouse.snapshot(), database))
         return inserted
 
     def value(self) -> RowCounts:
-        """Value portfolios at an instant and store the valuations and refusals."""
-        investor = self.arguments.investor
-        return valuation.value_portfolios(self._warehouse, self._at, self._max_age, investor)
+        """Value portfolios at an instant and store the outcome; print that of a single investor."""
+        name = self.arguments.investor
+        written = valuation.value_portfolios(self._warehouse, self._at, self._max_age, name)
+        if name is not None:
+            books = self._warehouse.snapshot()
+            investor_id = valuation.investor_id_of(books, name)
+            for line in reporting.investor_answer(books, investor_id, self._at):
+                print(line)
+        return written
 
     def daily(self) -> RowCounts:
         """Ingest, then value all portfolios."""
@@ -232,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Run.init, "folder")
     add(Run.import_database)
     add(Run.export, "path")
-    add(Run.poll, "profile", "--every")
+    add(Run.poll, "profile", "--every", "--follow")
     add(Run.land, "profile")
     add(Run.land_daily, "profile")
     add(Run.ingest, "profile", "--incremental")
@@ -262,7 +267,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spotbook").setLevel(logging.INFO)
     try:
         written = arguments.method(Run(arguments))
-    except (ConfigError, ConflictError, valuation.UnknownInvestorError) as problem:
+    except (ConfigError, ConflictError, IdClashError, valuation.UnknownInvestorError) as problem:
         parser.error(str(problem))
     if written is not None:
         print(json.dumps(written))

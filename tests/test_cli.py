@@ -50,8 +50,15 @@ def test_from_responses_to_valuations(spark, run, tmp_path):
 
 def test_fridays_rates_serve_on_monday_only_in_weekday_hours(run):
     monday = ("value", "--at", "2025-03-17T08:00", "--investor", "Ann")
-    assert json.loads(run(*monday))["portfolio_valuations"] == 0
-    assert json.loads(run(*monday, "--weekday-hours"))["portfolio_valuations"] == 1
+    *refused, counts = run(*monday).splitlines()
+    assert json.loads(counts)["portfolio_valuations"] == 0
+    assert len(refused) == 5 and refused[0] == (
+        "Refused: stale rate of AAA/CCC, last quoted 2025-03-14 09:00:00, 71.0 hours ago"
+    )
+    *report, counts = run(*monday, "--weekday-hours").splitlines()
+    assert json.loads(counts)["portfolio_valuations"] == 1
+    assert [line[:7] for line in report] == ["AAA/USD", "USD/BBB", "AAA/CCC", "Total V"]
+    assert report[-1] == "Total Value: $13,105.00 USD Total Unrealized P&L: $655.91 USD (5.01%)"
 
 
 def test_jobs_streams_and_queries_by_name(run, tmp_path):
