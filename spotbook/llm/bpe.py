@@ -10,6 +10,7 @@ What one block sends to one bucket travels as a single compressed row, since a r
 be several times larger than the corpus. Decoding joins ids with the table of token bytes.
 """
 
+import array
 import base64
 import functools
 import heapq
@@ -38,7 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 16 << 20
 
 _BLOCKS_PER_TASK = 1 << 32
-_WORDS_PER_BATCH = 1 << 18
+_WORDS_PER_BATCH = 1 << 17
+_LONG_CODE = 255
 
 Ranks = dict[bytes, int]
 
@@ -117,7 +119,8 @@ def encode(
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"]
     answers = encoded.groupBy("block").agg(in_order.alias("ids"))
     joined = blocks.drop("words").join(answers.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
+    reassemble = functools.partial(_reassemble, kind=_id_type(ranks))
+    return joined.mapInArrow(reassemble, f"doc_id {id_type}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -147,18 +150,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
 def _explode_block(number: int, rows: pa.RecordBatch, pattern: str, buckets: int) -> pa.RecordBatch:
     """A block's row: its distinct words by bucket, and which of them stands at each position."""
-    split, slot_of = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
-    by_document = [
-        np.fromiter(map(slot_of.__getitem__, split(text.as_py())), np.int32)
-        for text in rows["text"]
-    ]
-    counts, slots = np.array(list(map(len, by_document))), np.concatenate(by_document)
-    words = [word.encode() for word in slot_of]
-
-    # Common words get the smallest numbers, whose high bytes then compress to almost nothing.
-    commonest_first = np.argsort(-np.bincount(slots), kind="stable")
-    numbers = np.argsort(commonest_first).astype("<u4")[slots]
-    byte_planes = numbers.view(np.uint8).reshape(-1, 4).T.copy()
+    words, slots, counts = _split_words(rows["text"], pattern)
+    uses = np.zeros(len(words), np.int32)
+    np.add.at(uses, slots, np.int32(1))
+    commonest_first = np.argsort(-uses, kind="stable")
+    codes = _shorten(np.argsort(commonest_first), uses, slots)
     by_bucket, bucket_of = defaultdict(list), []
     for word in map(words.__getitem__, commonest_first.tolist()):
         bucket_of.append(bucket := zlib.crc32(word) % buckets)
@@ -170,15 +166,45 @@ def _explode_block(number: int, rows: pa.RecordBatch, pattern: str, buckets: int
     columns = {
         "block": [number],
         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-        "positions": [_compress(counts, byte_planes, bucket_of)],
+        "positions": [_compress(counts, bucket_of, *codes)],
         "words": pa.array([parcels], pa.list_(parcel_type)),
     }
     return pa.record_batch(columns)
 
 
+def _split_words(texts: pa.Array, pattern: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words as they first appear, the slot of each occurrence, and counts per text."""
+    split, slot_of = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
+    slots, ends = array.array("i"), [0]
+    for text in texts:
+        slots.extend(map(slot_of.__getitem__, split(text.as_py())))
+        ends.append(len(slots))
+    return [word.encode() for word in slot_of], np.asarray(slots), np.diff(ends)
+
+
+def _shorten(numbers: np.ndarray, uses: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+    """The number of the word at each position, commonest first, in about ten bits once compressed.
+
+    A word that occurs once is just a zero, since those are numbered last and in reading order.
+    Common words take one byte. The others continue in a second array, stored byte by byte.
+    """
+    codes = np.where(uses > 1, numbers + 1, 0).astype("<u4")[slots]
+    long_codes = codes[codes >= _LONG_CODE].view(np.uint8).reshape(-1, 4)
+    return [codes.clip(max=_LONG_CODE, out=codes).astype(np.uint8), long_codes.T.copy()]
+
+
+def _restore(short_codes: np.ndarray, long_codes: np.ndarray) -> np.ndarray:
+    """The numbers that ``_shorten`` was given, by position."""
+    codes, single = short_codes.astype(np.int32), short_codes == 0
+    codes[short_codes == _LONG_CODE] = long_codes.T.ravel().view("<u4")
+    codes[single] = codes.max(initial=0) + 1 + np.arange(np.count_nonzero(single))
+    codes -= 1
+    return codes
+
+
 def _encode_buckets(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
     """Answer each parcel of words with their ids; the parcels arrive sorted by bucket."""
-    current, known = None, {}
+    current, known, kind = None, {}, _id_type(ranks)
     for batch in batches:
         answers = []
         for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["words"]):
@@ -188,18 +214,18 @@ def _encode_buckets(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator
             content, bounds = content.tobytes(), offsets_of(lengths).tolist()
             words = [content[start:end] for start, end in itertools.pairwise(bounds)]
             for word in itertools.filterfalse(known.__contains__, words):
-                known[word] = np.array(merge_word(word, ranks), "<i4").tobytes()
+                known[word] = np.array(merge_word(word, ranks), kind).tobytes()
             answers.append(_pack([known[word] for word in words]))
         yield batch.select(["block", "bucket"]).append_column("ids", pa.array(answers, pa.binary()))
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_ids, positions, answers in zip(batch["doc_ids"], batch["positions"], batch["ids"]):
-            counts, byte_planes, bucket_of = _decompress(positions.as_py())
-            numbers, starts = byte_planes.T.ravel().view("<u4"), offsets_of(counts)
+            counts, bucket_of, *codes = _decompress(positions.as_py())
+            numbers, starts = _restore(*codes), offsets_of(counts)
             answer_of = np.argsort(np.argsort(bucket_of, kind="stable"))
-            word_ids = _unpack_ids(answers.as_py() or [_pack([])]).take(answer_of)
+            word_ids = _unpack_ids(answers.as_py() or [_pack([])], kind).take(answer_of)
             for part in slices_within(counts, _WORDS_PER_BATCH):
                 ids = word_ids.take(numbers[starts[part.start] : starts[part.stop]])
                 offsets = ids.offsets.take(offsets_of(counts[part]))
@@ -207,9 +233,14 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"doc_id": doc_ids.values[part], "ids": ids})
 
 
-def _unpack_ids(answers: list[bytes]) -> pa.ListArray:
+def _id_type(ranks: Ranks) -> np.dtype:
+    return np.min_scalar_type(max(ranks.values())).newbyteorder("<")
+
+
+def _unpack_ids(answers: list[bytes], kind: np.dtype) -> pa.ListArray:
     lengths, content = map(np.concatenate, zip(*map(_decompress, answers)))
-    return pa.ListArray.from_arrays(offsets_of(lengths // 4), content.view("<i4"))
+    ids = content.view(kind).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets_of(lengths // kind.itemsize), ids)
 
 
 def _pack(values: list[bytes]) -> bytes:
