@@ -58,7 +58,8 @@ def expand_conversations(
 
     firsts = F.expr(f"explode(sequence(0, size(targets) - 1, {_EXAMPLES_PER_SHARE})) AS first")
     shares = conversations.where("size(targets) > 0").select("*", firsts)
-    shares = shares.withColumn("targets", F.expr(f"slice(targets, first + 1, {_EXAMPLES_PER_SHARE})"))
+    own_targets = F.slice("targets", F.col("first") + 1, _EXAMPLES_PER_SHARE)
+    shares = shares.withColumn("targets", own_targets)
     examples = shares.repartition("conv_id", "first").selectExpr(
         "conv_id", "total", "transcript", "first", "posexplode(targets) AS (place, target)"
     )

@@ -16,7 +16,7 @@ LINKS_PER_CHUNK = 1_000_000
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the nodes ``left[i]`` and ``right[i]``; ``roots`` holds each node's smallest relative."""
+    """Join ``left[i]`` and ``right[i]``; ``roots`` holds each node's smallest relative."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

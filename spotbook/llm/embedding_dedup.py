@@ -6,10 +6,10 @@ Every two slabs near enough to hold a link are traversed against each other. How
 depends on the data: directions spread evenly over many dimensions allow little, and the work then
 grows with the square of a label's size, as for any exact search.
 
-Rows are (``vec_id``, ``embedding``, ``label``). Only vectors of equal label and length are compared,
-by cosine in double precision. A row links with nothing if its label is null, or if its vector is
-null, empty, zero or has a null or non-finite component. Every row counts, even if its id is null or
-repeated. Other columns are never read, and an empty table gives an empty result.
+Rows are (``vec_id``, ``embedding``, ``label``). Only vectors of equal label and length are
+compared, by cosine in double precision. A row links with nothing if its label is null, or if its
+vector is null, empty, zero or has a null or non-finite component. Every row counts, even if its id
+is null or repeated. Other columns are never read, and an empty table gives an empty result.
 """
 
 import functools
@@ -43,9 +43,9 @@ def embedding_components(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link at a cosine of ``threshold`` or more, and copies always do. ``n_links`` counts the
-    other rows linked directly. ``component_id`` is the smallest id that links lead to, the row's own
-    included, and the rows with that id are ``kept``; a row without id is kept if nothing links to
-    it. Tasks return counts and a spanning forest, so a dense group is never expanded into pairs.
+    other rows linked directly. ``component_id`` is the smallest id that links lead to, the row's
+    own included, and the rows with that id are ``kept``; a row without id is kept if nothing links
+    to it. Tasks return counts and a spanning forest, so a dense group is never expanded into pairs.
     """
     rows = _with_digests(embeddings)
     points = _distinct_points(rows)
@@ -58,9 +58,11 @@ def embedding_components(
     groups = groups.join(degrees, "node", "left").selectExpr(
         "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id"
     )
-    rows = checkpoint(rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("place")))
+    rows = checkpoint(rows.selectExpr("vec_id", "digest", "monotonically_increasing_id() AS place"))
     joined = lookup(rows, groups, "digest", "left", spread_by="place").selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
     return joined.withColumn("kept", F.expr("coalesce(vec_id = component_id, n_links = 0)"))
 
@@ -79,7 +81,9 @@ def embedding_pairs(
     for end in "ab":
         links = links.join(points.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
     return links.selectExpr(
-        "if(a_id <= b_id, a_id, b_id) AS left_id", "if(a_id <= b_id, b_id, a_id) AS right_id", "cosine"
+        "if(a_id <= b_id, a_id, b_id) AS left_id",
+        "if(a_id <= b_id, b_id, a_id) AS right_id",
+        "cosine",
     )
 
 
@@ -91,13 +95,13 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
-    """A numbered ``node`` for each distinct vector of a label; ``family`` is what it may link to."""
+    """A numbered ``node`` per distinct vector of a label; only those of one ``family`` link."""
     points = rows.where(_USABLE).groupBy("digest")
     points = points.agg(
         F.count("*").alias("copies"),
         F.min("vec_id").alias("first_id"),
         F.first("vector").alias("vector"),
-        F.expr("to_json(named_struct('label', first(label), 'size', size(first(vector)))) AS family"),
+        F.expr("to_json(struct(first(label), size(first(vector)))) AS family"),
     )
     points = points.withColumn("peak", F.expr("greatest(array_max(vector), -array_min(vector))"))
     numbered = {"height": F.expr(_HEIGHT), "node": F.monotonically_increasing_id()}
@@ -174,7 +178,7 @@ def _list_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 def _summarise_links(
     batches: Iterator[pa.RecordBatch], threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Per meeting and linked point ``a``: a point ``b`` that it reaches, and the rows it links to."""
+    """Per meeting and linked point ``a``: a point ``b`` that it reaches, and its linked rows."""
     for meeting in _meetings(batches):
         nodes = meeting.nodes
         roots, counts = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)

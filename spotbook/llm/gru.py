@@ -46,7 +46,7 @@ class BiGru(NamedTuple):
         return self._probabilities(np.stack([self.outputs @ s.state for s in self._run(symbols)]))
 
     def gradients(self, symbols: np.ndarray, classes: np.ndarray) -> Self:
-        """Backpropagation through time of the mean cross-entropy of all bytes, a class per window."""
+        """Backpropagation through time of the bytes' mean cross-entropy; a window has one class."""
         steps = list(self._run(symbols))
         states = np.stack([step.state for step in steps])
         errors = self._probabilities(self.outputs @ states)

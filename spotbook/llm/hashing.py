@@ -7,7 +7,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 class RangeHasher:
-    """Polynomial hashes modulo 2**64. After one pass over the bytes, any range takes two lookups."""
+    """Polynomial hashes modulo 2**64. After one pass, any range of the bytes takes two lookups."""
 
     def __init__(self, content: np.ndarray):
         powers = np.cumprod(np.full(len(content), _BASE, np.uint64))

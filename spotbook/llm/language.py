@@ -45,7 +45,8 @@ class LanguageModel:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = _windows(content, starts[part], ends[part], _WINDOW_BYTES)
-            sums[:, part] = (self.network.label(symbols) * (symbols != PADDING)[:, None]).sum(axis=0)
+            labels = self.network.label(symbols) * (symbols != PADDING)[:, None]
+            sums[:, part] = labels.sum(axis=0)
         return (sums_of(sums, counts) / np.maximum(lengths, 1)).clip(0, 1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -53,8 +54,8 @@ class LanguageModel:
         probabilities = self.probabilities(texts)
         known = _has_letter(texts) & (self.languages != [UNDETERMINED])
         best = np.where(known, probabilities.argmax(axis=0), len(self.languages))
-        columns = [pa.array([*self.languages, UNDETERMINED]).take(best), known * probabilities.max(0)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        names, scores = pa.array([*self.languages, UNDETERMINED]), known * probabilities.max(axis=0)
+        return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
 
 
 def train_language_model(

@@ -26,8 +26,8 @@ _RAMPS = 8
 _LEARNING_RATE = 0.03
 _SMALL_GRADIENT = 1e-3
 _DECAY = FactorisationMachine(bias=0.0, weights=1e-4, factors=1e-3)
-# Kinds of words whose share of a text is measured: in capitals, with a digit, with a symbol, without
-# a letter, ending a sentence, very short and very long.
+# Kinds of words whose share of a text is measured: in capitals, with a digit, with a symbol,
+# without a letter, ending a sentence, very short and very long.
 _WORD_KINDS = (
     r"^\P{Ll}*\p{Lu}\P{Ll}*$",
     "[0-9]",

@@ -136,7 +136,7 @@ def rank_rules(
 
 
 def cascade(rules: Mapping[str, Rule], shared: Sequence[str] = SHARED_MEASURES) -> Column:
-    """A struct of the ``shared`` measures of ``text`` and the first rule that rejects it, if any."""
+    """A struct of the ``shared`` measures of ``text`` and the first rule to reject it, if any."""
 
     def judge(text: Column, known: Column) -> Column:
         measure = _measure_by_name(text, known, shared)

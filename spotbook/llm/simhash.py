@@ -99,7 +99,7 @@ def cell_masks(max_distance: int, fingerprints: int) -> list[int]:
     """Sets of bits, as longs, of which two fingerprints within the distance share at least one.
 
     The bits are cut into blocks, and each mask leaves ``max_distance`` blocks out. A larger corpus
-    gets more blocks and so longer masks, which keeps its cells small. The links do not depend on it.
+    gets more blocks and so longer masks, which keeps its cells small. The links stay the same.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")

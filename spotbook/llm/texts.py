@@ -29,7 +29,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def map_texts(
     compute: Callable[..., pa.Array], kind: str, text: ColumnOrName, *extra: Column
 ) -> Column:
-    """A column of SQL type ``kind``, computed from one slice of texts and extra values at a time."""
+    """A column of SQL type ``kind``, computed for one slice of texts and extras at a time."""
 
     @F.arrow_udf(kind)
     def by_slice(*columns: pa.Array) -> pa.Array:

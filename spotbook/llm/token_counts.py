@@ -26,7 +26,7 @@ _BLOCKS_PER_STRETCH = 256
 def token_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``length`` of the files at or under a path or glob; none is opened.
 
-    As everywhere in Spark, names that begin with a dot or an underscore mark files that are no data.
+    As everywhere in Spark, a name that begins with a dot or an underscore marks a file as no data.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(path).select("path", "length")
@@ -87,7 +87,8 @@ def _blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
 def _read_ids(path: str, kind: np.dtype, first: int, count: int) -> np.ndarray:
     store, name = FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
     with store.open_input_file(name) as file:
-        return np.frombuffer(file.read_at(count * kind.itemsize, first * kind.itemsize), kind, count)
+        content = file.read_at(count * kind.itemsize, first * kind.itemsize)
+    return np.frombuffer(content, kind, count)
 
 
 def _prefix_scan(blocks: DataFrame) -> DataFrame:

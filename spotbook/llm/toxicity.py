@@ -48,7 +48,7 @@ class Subwords(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, bits: int) -> Self:
-        """Cut words, with a space on either side, into n-grams; a shorter word stands for itself."""
+        """Cut words, with a space on either side, into n-grams; a shorter word stays whole."""
         words = Words.of(texts)
         space, nothing = (pa.scalar(mark, texts.type) for mark in (" ", ""))
         marked = pc.binary_join_element_wise(space, pc.utf8_lower(words.distinct), space, nothing)
@@ -107,8 +107,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``2**bits`` embeddings from a bounded sample of the documents that have a label.
 
-    ``labels`` holds ``doc_id`` and ``label``, 1 for toxic and 0 for clean; see ``draw_labelled`` for
-    odd rows. Without any example, every text counts as clean.
+    ``labels`` holds ``doc_id`` and ``label``, 1 for toxic and 0 for clean; see ``draw_labelled``
+    for odd rows. Without any example, every text counts as clean.
     """
     return fit(draw_labelled(documents, labels, sample), bits, dimensions, steps)
 

@@ -55,7 +55,7 @@ def draw_examples(examples: DataFrame, bound: SampleBound) -> pa.Table:
 def draw_labelled(
     documents: DataFrame, labels: DataFrame, bound: SampleBound, extra: Sequence[Column] = ()
 ) -> pa.Table:
-    """Examples of ``text``, ``extra`` columns and the ``label`` (0 or 1) given for their ``doc_id``.
+    """Examples of ``text``, ``extra`` columns and the ``label`` (0 or 1) of their ``doc_id``.
 
     Labels are drawn first, so that a bounded table is broadcast and no text is shuffled for the
     join. Other labels, null ids and labels of unknown documents are ignored. A document with both
@@ -96,7 +96,7 @@ def softmax(logits: np.ndarray, axis: int = 0) -> np.ndarray:
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015) on arrays in place, with a rate that falls to zero in ``steps``."""
+    """Adam (Kingma and Ba, 2015) on arrays in place, at a rate that falls to zero in ``steps``."""
 
     def __init__(self, weights: Sequence[np.ndarray], rate: float, steps: int, floor: float = 1e-8):
         self._weights, self._rate, self._steps, self._floor = weights, rate, steps, floor

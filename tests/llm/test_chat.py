@@ -4,7 +4,7 @@ import random
 
 from spotbook.llm.chat import expand_conversations, read_turns, trainable_text
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -22,7 +22,8 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
     turns = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])
     first = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\né<\\|<|im_end|>\n"
     second = first + "<|im_start|>assistant\nok<|im_end|>\n"
-    expected = [(1, 0, first, first.index("é"), 4, False), (1, 1, second, second.index("ok"), 2, False)]
+    expected = [(1, 0, first, first.index("é"), 4, False)]
+    expected += [(1, 1, second, second.index("ok"), 2, False)]
     assert_same_rows(expand_conversations(turns), expected)
 
 

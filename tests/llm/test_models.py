@@ -137,11 +137,12 @@ def test_an_unseen_misspelling_is_toxic_even_at_the_end_of_a_long_text(spark):
 def test_quality_can_hinge_on_a_word_and_metadata_together(spark):
     cases = list(itertools.product(["yes", "non"], ["here", None])) * 10
     rows = [(n, f"{word} {word} {n}", None, source) for n, (word, source) in enumerate(cases)]
-    truth = [(n, int((word == "yes") == (source == "here"))) for n, (word, source) in enumerate(cases)]
+    truth = [(n, int(case in [("yes", "here"), ("non", None)])) for n, case in enumerate(cases)]
     source = documents(spark, rows)
     model = train_quality_model(source, frame(spark, LABELS, truth), metadata=["source"])
     assert rows_of(score_quality(source, model), "doc_id", "predicted") == truth
-    assert rows_of(filter_by_quality(source, model)) == rows_of(source.where("doc_id % 4 IN (0, 3)"))
+    good = source.where("doc_id % 4 IN (0, 3)")
+    assert rows_of(filter_by_quality(source, model)) == rows_of(good)
     scores = rows_of(score_quality(documents(spark, ODD_ROWS), model), "score")
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for (score,) in scores)
 

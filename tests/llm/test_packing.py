@@ -74,8 +74,8 @@ def test_the_sample_is_packed_whole_and_tightly_without_a_shuffle(spark, sample)
 
 def test_odd_rows_and_exact_fits_are_cut_and_assembled(spark):
     rows = [*ODD_ROWS, *((words, "a " * words) for words in (62, 63, 64, 127, 128))]
-    source = documents(spark, rows)
-    packed = pack_documents(source, vocabulary_file(WORD_VOCABULARY), sequence_tokens=64, open_bins=2)
+    source, vocabulary = documents(spark, rows), vocabulary_file(WORD_VOCABULARY)
+    packed = pack_documents(source, vocabulary, sequence_tokens=64, open_bins=2)
     pieces = packed.toArrow()
     assert_same_rows(pieces.select(range(5)), plain_pieces(rows, 64))
     assert max(sequence_lengths(pieces)) == 64

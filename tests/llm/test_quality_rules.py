@@ -28,7 +28,8 @@ BREAKING = {
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_the_verdicts_match_their_sql_without_python_or_a_shuffle(spark, sample, tmp_path, data):
-    rows = [*ODD_ROWS, *enumerate([*BREAKING.values(), "a a a", "a a a a", "a b 1 a b 12 a b 1"], 50)]
+    texts = [*BREAKING.values(), "a a a", "a a a a", "a b 1 a b 12 a b 1"]
+    rows = [*ODD_ROWS, *enumerate(texts, 50)]
     folder = sample if data == "sample" else write_tables(tmp_path, rows)
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")

@@ -24,7 +24,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_to
         spans = zip(itertools.count(), starts, counts)
         expected += [(f"file:{tmp_path / name}", *span, True) for span in spans]
     listed = token_files(spark, str(tmp_path))
-    assert rows_of(count_tokens(listed, END, id_type=id_type, block_tokens=block_tokens)) == expected
+    counts = count_tokens(listed, END, id_type=id_type, block_tokens=block_tokens)
+    assert rows_of(counts) == expected
 
 
 def test_a_cut_file_ends_in_an_open_document_and_odd_entries_add_nothing(spark, tmp_path):
