@@ -13,7 +13,9 @@ from spotbook.config import Config, ConfigError
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.days import HOUR, stretched_over_weekends
 from spotbook.jobs import fetch, ingest, investors, maintenance, positions, reporting, valuation
+from spotbook.jobs.restatement import restate_valuations
 from spotbook.jobs.sync import IdClashError, sync_books, sync_new_rates
+from spotbook.jobs.valuation import UnknownInvestorError
 from spotbook.operators.returns import compounded_series
 from spotbook.plans.catalog import QUERIES
 from spotbook.session import build_session
@@ -33,6 +35,7 @@ _TABLE_JOBS = {
     "clear-investors": (investors.clear_investors, INVESTOR_REQUESTS),
     "create-positions": (positions.create_positions, POSITION_REQUESTS),
     "load-portfolios": (positions.load_portfolios, POSITION_REQUESTS),
+    "record-versions": (positions.record_versions, POSITION_REQUESTS),
     "amend-positions": (positions.amend_positions, POSITION_REQUESTS),
     "value-requests": (valuation.value_on_request, INVESTOR_REQUESTS),
 }
@@ -154,13 +157,14 @@ class Run:
 
     def value(self) -> RowCounts:
         """Value portfolios at an instant and store the outcome; print that of a single investor."""
-        name = self.arguments.investor
-        written = valuation.value_portfolios(self._warehouse, self._at, self._max_age, name)
-        if name is not None:
-            books = self._warehouse.snapshot()
-            investor_id = valuation.investor_id_of(books, name)
-            for line in reporting.investor_answer(books, investor_id, self._at):
-                print(line)
+        if self.arguments.investor is None:
+            return valuation.value_portfolios(self._warehouse, self._at, self._max_age)
+        name = self._spark.sql("SELECT ? AS investor_name", [self.arguments.investor])
+        answer, written = valuation.answer_investors(self._warehouse, name, self._at, self._max_age)
+        for row in reporting.answers_in_order(answer).toLocalIterator():
+            if row.kind == "unknown_investor":
+                raise UnknownInvestorError(f"there is no investor named {row.investor_name!r}")
+            print(row.line)
         return written
 
     def daily(self) -> RowCounts:
@@ -172,6 +176,10 @@ class Run:
         days = self.arguments.first_day, self.arguments.last_day
         return valuation.backfill_valuations(self._warehouse, *days)
 
+    def restate(self) -> RowCounts:
+        """Reprice the stored valuations whose rates disagree with the rates table."""
+        return restate_valuations(self._warehouse)[1]
+
     def report(self) -> None:
         """Write every investor's latest valuation as text."""
         reporting.print_report(self._warehouse.snapshot(), self.arguments.path)
@@ -245,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Run.value, *timing, "--investor")
     add(Run.daily, "profile", *timing)
     add(Run.backfill, "first_day", "last_day")
+    add(Run.restate)
     add(Run.report, "path")
     for name, (job, _) in _TABLE_JOBS.items():
         add(Run.table_job, name=name, about=job)
@@ -267,7 +276,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spotbook").setLevel(logging.INFO)
     try:
         written = arguments.method(Run(arguments))
-    except (ConfigError, ConflictError, IdClashError, valuation.UnknownInvestorError) as problem:
+    except (ConfigError, ConflictError, IdClashError, UnknownInvestorError) as problem:
         parser.error(str(problem))
     if written is not None:
         print(json.dumps(written))

@@ -54,6 +54,13 @@ def in_time_order(table: Table, rows: DataFrame) -> DataFrame:
     return spread.sortWithinPartitions(table.layout.value(), time)
 
 
+def by_folder(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows arranged for a table's folders: few files in each, and a large one in many tasks."""
+    if table.layout:
+        rows = rows.withColumn(table.layout.name, table.layout.value())
+    return rows.hint("rebalance", *table.folder_columns)
+
+
 def rewrite(
     transaction: Transaction,
     table: Table,
@@ -66,9 +73,8 @@ def rewrite(
     """
     if not touched:
         return
-    whole, folder = transaction.imports(table), table.layout.name
-    rows = change(transaction.read(table, None if whole else touched))
-    rows = rows.withColumn(folder, table.layout.value()).hint("rebalance", folder)
+    whole = transaction.imports(table)
+    rows = by_folder(table, change(transaction.read(table, None if whole else touched)))
     if whole:
         transaction.replace(table, rows)
     else:

@@ -12,6 +12,7 @@ from spotbook.conventions import MARKET_OPEN
 from spotbook.functions.times import day_at, utc_day
 from spotbook.jobs.common import append_unseen, with_fresh_ids
 from spotbook.operators.checkpoints import checkpoint_with
+from spotbook.operators.polling import scheduled_calls, summarise_runs
 from spotbook.operators.profiles import base_rates_by_profile, unreadable_documents
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import parse_responses, response_quotes
@@ -21,9 +22,10 @@ from spotbook.sources.tables import (
     BASE_RATES,
     FAILED_RESPONSES,
     FEED_RESPONSES,
+    THROTTLED_RUNS,
     UNREADABLE_PROFILES,
 )
-from spotbook.sources.warehouse import RowCounts, Warehouse
+from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -43,18 +45,37 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, landing: Landing)
     A quote that has landed before is written again only if a later call replaces it. Of the earlier
     bundles, only the responses' own days are read.
     """
-    days = F.collect_set(utc_day("received_at"))
-    parsed, found = checkpoint_with(parse_responses(responses), days=days)
-    landed = landing.bundled_quotes(warehouse.spark, _FEED_LABEL, found["days"])
-    count = landing.add_bundle(newer_revisions(response_quotes(parsed), landed), _FEED_LABEL)
-    logger.info("Quotes landed: %d", count)
-
     transaction = warehouse.begin()
-    failed = parsed.where("status <> 'quote'").distinct()
-    append_unseen(transaction, FAILED_RESPONSES, failed)
+    _, count = _land(transaction, parse_responses(responses), landing)
     return RowCounts({LANDED_QUOTES: count, **transaction.commit()})
 
 
+def land_scheduled_calls(
+    warehouse: Warehouse, responses: DataFrame, profiles: DataFrame, landing: Landing
+) -> DataFrame:
+    """Run the profiles' schedules against logged responses, and return a summary of each run.
+
+    Quotes land and failures are recorded as by ``land_responses``. The service's first notice ends
+    a run, and goes to ``throttled_runs`` with its message.
+    """
+    transaction = warehouse.begin()
+    calls, _ = _land(transaction, scheduled_calls(responses, profiles), landing)
+    runs = summarise_runs(calls)
+    append_unseen(transaction, THROTTLED_RUNS, runs.where("stopped_at IS NOT NULL"))
+    transaction.commit()
+    return runs
+
+
+def _land(transaction: Transaction, parsed: DataFrame, landing: Landing) -> tuple[DataFrame, int]:
+    """Land the quotes and stage the failures; return the responses and the number landed."""
+    parsed, found = checkpoint_with(parsed, days=F.collect_set(utc_day("received_at")))
+    landed = landing.bundled_quotes(parsed.sparkSession, _FEED_LABEL, found["days"])
+    count = landing.add_bundle(newer_revisions(response_quotes(parsed), landed), _FEED_LABEL)
+    logger.info("Quotes landed: %d", count)
+    append_unseen(transaction, FAILED_RESPONSES, parsed.where("status <> 'quote'").distinct())
+    return parsed, count
+
+
 def poll_service(
     warehouse: Warehouse, profiles: DataFrame, service: RateService, landing: Landing
 ) -> RowCounts:

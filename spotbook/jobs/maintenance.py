@@ -2,14 +2,18 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotbook.functions.times import day_at
+from spotbook.jobs.common import by_folder
+from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.history import with_dates
 from spotbook.sources.database import Database
 from spotbook.sources.dataset import Dataset
-from spotbook.sources.tables import BOOK_TABLES, Table
-from spotbook.sources.warehouse import RowCounts, Warehouse
+from spotbook.sources.tables import BOOK_TABLES, HISTORY_TABLES, Table, TableSource
+from spotbook.sources.warehouse import RowCounts, Transaction, Warehouse
 
 
 def import_database(
@@ -17,12 +21,29 @@ def import_database(
 ) -> RowCounts:
     """Copy tables from a database into a warehouse; those that it has already are left alone."""
     transaction = warehouse.begin()
-    for table in tables:
-        if not transaction.has(table):
-            transaction.append(table, database.read(warehouse.spark, table))
+    missing = [table for table in tables if not transaction.has(table)]
+    new = {table: database.read(warehouse.spark, table) for table in missing}
+    if new.keys() >= set(HISTORY_TABLES):
+        _stage_history(transaction, [checkpoint(new.pop(table)) for table in HISTORY_TABLES])
+    for table, rows in new.items():
+        transaction.append(table, rows)
+    return transaction.commit()
+
+
+def copy_valuations(warehouse: Warehouse, source: TableSource, wanted: Column) -> RowCounts:
+    """Append the valuations whose ``valuation_date`` is wanted, whole and under their own ids."""
+    transaction = warehouse.begin()
+    _stage_history(transaction, [source.read(table) for table in HISTORY_TABLES], wanted)
     return transaction.commit()
 
 
+def _stage_history(
+    transaction: Transaction, history: list[DataFrame], wanted: Column | str = "true"
+) -> None:
+    for table, rows in zip(HISTORY_TABLES, with_dates(*history)):
+        transaction.append(table, by_folder(table, rows.where(wanted)))
+
+
 def export_tables(
     warehouse: Warehouse, target: Dataset, tables: Iterable[Table] = BOOK_TABLES
 ) -> None:
@@ -35,13 +56,14 @@ def export_tables(
 def compact(warehouse: Warehouse, table: Table) -> RowCounts:
     """Merge the folders that many runs or batches have added to a table, keeping its layout."""
     transaction = warehouse.begin()
+    if not transaction.folders(table):
+        return RowCounts()
     rows = transaction.read_written(table)
-    if layout := table.layout:
-        if layout.column not in rows.columns:
-            day = F.regexp_extract("_metadata.file_path", r"/day=([\d-]+)/[^/]*$", 1)
-            rows = rows.withColumn(layout.column, day_at(day.try_cast("date")))
-        rows = rows.withColumn(layout.name, layout.value())
-    transaction.replace_written(table, rows.hint("rebalance", *table.folder_columns))
+    if table.layout and table.layout.column not in rows.columns:
+        # Lines and details hold no date of their own, so only their folder tells their day.
+        day = F.regexp_extract("_metadata.file_path", r"/day=([\d-]+)/[^/]*$", 1)
+        rows = rows.withColumn(table.layout.column, day_at(day.try_cast("date")))
+    transaction.replace_written(table, by_folder(table, rows))
     return transaction.commit()
 
 

@@ -11,13 +11,16 @@ from spotbook.jobs.investors import held_by_named, stage_deletion, stage_new_inv
 from spotbook.operators import requests as records
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
-from spotbook.operators.joins import lookup, upsert
-from spotbook.operators.positions import spot_positions
+from spotbook.operators.joins import differences, lookup, upsert
+from spotbook.operators.positions import read_spot_positions, spot_positions
+from spotbook.operators.sizes import Sized, measured
+from spotbook.operators.versions import position_versions
 from spotbook.sources.tables import (
     APPLIED_AMENDMENTS,
     BOOKED_REQUESTS,
     FX_POSITIONS,
     INVESTORS,
+    POSITION_VERSIONS,
     POSITIONS,
     RATES,
     REJECTED_POSITION_REQUESTS,
@@ -64,7 +67,8 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
         ledger = Arrivals.of(accepted, key, key[0]).counterparts(transaction.read(BOOKED_REQUESTS))
         booked = ledger.join(accepted, key, "semi").withColumnRenamed("position_id", "id")
         standing = checkpoint(booked.join(outdated, "id", "semi"))
-        outdated, checked = outdated.join(standing, "id", "anti"), checked.join(standing, key, "anti")
+        outdated = outdated.join(standing, "id", "anti")
+        checked = checked.join(standing, key, "anti")
     stage_deletion(transaction, outdated)
     stored = transaction.read(INVESTORS)
     investors = stored.unionByName(stage_new_investors(transaction, accepted, "received_at"))
@@ -86,12 +90,7 @@ def amend_positions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     fixed_terms = spot_positions(nearby(POSITIONS), nearby(FX_POSITIONS)).select(
         "position_id", "investor_id", "asset_type", "created_at"
     )
-    checked = checkpoint(
-        records.with_violations(
-            lookup(amendments, fixed_terms, "position_id", "left", spread_by="request_id"),
-            unknown_position=F.isnull("investor_id"),
-        )
-    )
+    checked = _check_amendments(amendments, fixed_terms)
     applied = nearby(APPLIED_AMENDMENTS)
     in_force = applied.selectExpr("position_id", "struct(received_at, request_id) AS in_force")
     changes, found = checkpoint_with(
@@ -108,6 +107,39 @@ def amend_positions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     return transaction.commit()
 
 
+def record_versions(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
+    """Keep ``position_versions``: the spot positions' terms over time, by their amendments.
+
+    Version 1 holds the terms stored when this job first sees a position, so run it before
+    ``amend_positions``. Recorded versions stay, and a late amendment is sorted in among them.
+    """
+    transaction = warehouse.begin()
+    stored, spot = transaction.read(POSITION_VERSIONS), read_spot_positions(transaction)
+    columns = ["position_id", "investor_id", *records.POSITION_TERMS]
+    recorded = stored.where("version = 1").select(*columns)
+    unrecorded = spot.join(recorded, "position_id", "anti").select(*columns)
+    originals = measured(recorded.union(unrecorded))
+    owners = originals.derive(originals.rows.select("position_id", "investor_id"))
+    checked = _check_amendments(requests.where("position_id IS NOT NULL").distinct(), owners)
+
+    columns += ["request_id", "valid_from"]
+    accepted = records.accepted(checked).withColumnRenamed("received_at", "valid_from")
+    amendments = accepted.select(*columns).union(stored.where("version > 1").select(*columns))
+    versions = checkpoint(position_versions(originals.rows, amendments.distinct()))
+    id_range = POSITION_VERSIONS.layout.value()
+    changed = differences(versions, stored).agg(F.collect_set(id_range)).first()[0]
+    renewed = versions.where(id_range.isin(changed))
+    rewrite(transaction, POSITION_VERSIONS, changed, lambda _: renewed)
+    _stage_rejected(transaction, checked)
+    return transaction.commit()
+
+
+def _check_amendments(amendments: DataFrame, positions: DataFrame | Sized) -> DataFrame:
+    """The amendments with their violations and the columns of their position."""
+    matched = lookup(amendments, positions, "position_id", "left", spread_by="request_id")
+    return checkpoint(records.with_violations(matched, unknown_position=F.isnull("investor_id")))
+
+
 def _stage_checked(transaction: Transaction, checked: DataFrame) -> DataFrame:
     """Book the accepted records under fresh ids, quarantine the others, and return the booked."""
     numbered = with_fresh_ids(transaction, POSITIONS, checked).rows

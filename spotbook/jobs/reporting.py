@@ -1,14 +1,13 @@
 """What people read: the printed position report and the views for SQL users."""
 
 import re
-from collections.abc import Iterator
-from datetime import datetime
+import threading
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.days import as_utc
-from spotbook.functions.times import instant, utc_day, utc_text
+from spotbook.functions.times import utc_day
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.history import latest_headers, latest_position_values
 from spotbook.operators.positions import FX_COLUMNS, read_spot_positions, with_fx_side
@@ -18,11 +17,10 @@ from spotbook.sources.tables import (
     FX_POSITIONS,
     HISTORY_TABLES,
     POSITIONS,
-    REFUSED_VALUATIONS,
     VALUATION_HEADERS,
     TableSource,
 )
-from spotbook.sources.warehouse import Snapshot
+from spotbook.sources.warehouse import Snapshot, Warehouse
 
 POSITIONS_VIEW = "v_fx_spot_positions"
 LATEST_VALUATIONS_VIEW = "v_fx_spot_latest_valuations"
@@ -41,40 +39,77 @@ def print_report(source: TableSource, path: str) -> DataFrame:
     return report
 
 
-def investor_answer(snapshot: Snapshot, investor_id: int, at: datetime) -> Iterator[str]:
-    """One investor's stored valuation at an instant as text, or the rates that blocked it."""
-    days = [as_utc(at).date()]
-    own = (F.col("investor_id") == investor_id) & (F.col("valuation_date") == instant(at))
-    headers, lines, details = (snapshot.read(table, days) for table in HISTORY_TABLES)
-    held = snapshot.read(POSITIONS).where(F.col("investor_id") == investor_id)
-    positions = with_fx_side(held, snapshot.read(FX_POSITIONS))
-    report = report_lines(headers.where(own), lines, details, positions)
+def answers_in_order(answers: DataFrame) -> DataFrame:
+    """Answers as they are read: by name, and each investor's total after the positions."""
+    return answers.orderBy("investor_name", F.asc_nulls_last("position_id"), "subject")
 
-    age = F.format_string(", last quoted %s, %.1f hours ago", utc_text("quoted_at"), "hours_old")
-    obstacle = F.format_string("Refused: %s of %s", F.translate("reason", "_", " "), "subject")
-    obstacle = F.concat_ws("", obstacle, F.when(F.isnotnull("quoted_at"), age))
-    refusals = snapshot.read(REFUSED_VALUATIONS, days).where(own).select(obstacle.alias("line"))
-    answer = checkpoint(report.unionByName(refusals, allowMissingColumns=True))
-    in_order = answer.orderBy(F.asc_nulls_last("position_id"), "line")
-    return (row.line for row in in_order.toLocalIterator())
 
+def print_answers(answers: DataFrame, path: str) -> None:
+    """Write answers as text to a new folder, each line after its investor's name."""
+    answers_in_order(answers).select(F.concat_ws("\t", "investor_name", "line")).write.text(path)
 
-def register_positions_view(source: TableSource) -> DataFrame:
+
+def register_positions_view(source: TableSource, name: str = POSITIONS_VIEW) -> DataFrame:
     """Offer the spot positions as one flat view in the session, and return it."""
     view = read_spot_positions(source).selectExpr(
         "position_id AS id", "investor_id", "symbol", "position_date", *FX_COLUMNS
     )
-    view.createOrReplaceTempView(POSITIONS_VIEW)
+    view.createOrReplaceTempView(name)
     return view
 
 
-def register_latest_valuations_view(source: TableSource) -> DataFrame:
+def register_latest_valuations_view(
+    source: TableSource, name: str = LATEST_VALUATIONS_VIEW
+) -> DataFrame:
     """Offer each spot position's most recent figures as a view in the session, and return it."""
     view = latest_position_values(*_latest_days(source), read_spot_positions(source))
-    view.createOrReplaceTempView(LATEST_VALUATIONS_VIEW)
+    view.createOrReplaceTempView(name)
     return view
 
 
+class CurrentViews:
+    """Both views, registered once, for a long session in which the warehouse moves on.
+
+    Each is SQL over a hidden relation that is looked up anew by every query, and that is swapped
+    whole for one of a newer version. So no query sees part of a valuation. Commits through this
+    ``Warehouse`` object show at once. Those of other applications show after ``refresh``, which
+    runs by itself every ``check_every`` if that is given. A ``suffix`` goes on both names.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, suffix: str = "", check_every: timedelta | None = None
+    ):
+        self.positions, self.valuations = POSITIONS_VIEW + suffix, LATEST_VALUATIONS_VIEW + suffix
+        self._warehouse, self._shown = warehouse, None
+        self._lock, self._closed = threading.Lock(), threading.Event()
+        self.refresh()
+        for name in (self.positions, self.valuations):
+            warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM _{name}")
+        warehouse.listeners.append(self.refresh)
+        if check_every:
+            threading.Thread(target=self._keep_checking, args=[check_every], daemon=True).start()
+
+    def refresh(self) -> None:
+        """Move on to the newest version, if it differs in a table that the views read."""
+        with self._lock:
+            snapshot = self._warehouse.snapshot()
+            tables = (POSITIONS, FX_POSITIONS, *HISTORY_TABLES)
+            content = [(snapshot.imports(table), snapshot.folders(table)) for table in tables]
+            if content != self._shown:
+                register_latest_valuations_view(snapshot, f"_{self.valuations}")
+                register_positions_view(snapshot, f"_{self.positions}")
+                self._shown = content
+
+    def close(self) -> None:
+        """Stop following the warehouse; the views stay at the version that they show."""
+        self._closed.set()
+        self._warehouse.listeners.remove(self.refresh)
+
+    def _keep_checking(self, every: timedelta) -> None:
+        while not self._closed.wait(every.total_seconds()):
+            self.refresh()
+
+
 def run_statement(snapshot: Snapshot, statement: str) -> DataFrame:
     """Run SQL over a warehouse, in which it may name any table and either view."""
     words = set(re.findall(r"\w+", statement.lower()))

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from spotbook.conventions import MAX_RATE_AGE
 from spotbook.days import as_utc, weekdays_of
 from spotbook.functions.times import instant
-from spotbook.jobs.common import rewrite, unseen, with_fresh_ids
+from spotbook.jobs.common import by_folder, rewrite, unseen, with_fresh_ids
 from spotbook.jobs.ingest import ingest_quotes
 from spotbook.operators import pricing
 from spotbook.operators.backfill import daily_totals
-from spotbook.operators.checkpoints import checkpoint_with
-from spotbook.operators.joins import lookup
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
+from spotbook.operators.joins import differences, lookup
 from spotbook.operators.positions import read_spot_positions, spot_positions
 from spotbook.operators.pricing import VALUATION_KEY
+from spotbook.operators.reports import investor_answers
 from spotbook.operators.requests import request_outcomes, valuation_requests
-from spotbook.operators.sizes import as_stored
+from spotbook.operators.sizes import as_stored, measured
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import (
     DAILY_VALUATIONS,
@@ -54,7 +55,7 @@ def value_portfolios(
     investors, lines = transaction.read(INVESTORS), pricing.read_lines(transaction, at, max_age)
     in_scope = F.col("valuation_date") == instant(at)
     if investor_name is not None:
-        in_scope &= F.col("investor_id") == investor_id_of(transaction, investor_name)
+        in_scope &= F.col("investor_id") == _investor_id(transaction, investor_name)
     lines = lines.where(in_scope)
     if transaction.has(VALUATION_HEADERS, days):
         valued = transaction.read(VALUATION_HEADERS, days).where(in_scope).select("investor_id")
@@ -63,9 +64,10 @@ def value_portfolios(
     lines = _number_lines(transaction, lines)
     _stage_history(transaction, lines, pricing.valued_portfolios(lines, investors))
     refusals = pricing.refusals(lines, investors)
+    earlier = transaction.read(REFUSED_VALUATIONS, days).where(in_scope)
     if not transaction.has(REFUSED_VALUATIONS, days):
         transaction.append(REFUSED_VALUATIONS, refusals)
-    elif _differ(transaction.read(REFUSED_VALUATIONS, days).where(in_scope), refusals):
+    elif not differences(earlier, refusals).isEmpty():
         rewrite(
             transaction,
             REFUSED_VALUATIONS,
@@ -75,7 +77,7 @@ def value_portfolios(
     return transaction.commit()
 
 
-def investor_id_of(source: TableSource, name: str) -> int:
+def _investor_id(source: TableSource, name: str) -> int:
     """The id of the investor with exactly this name."""
     investor = source.read(INVESTORS).where(F.col("full_name") == name).first()
     if investor is None:
@@ -83,6 +85,26 @@ def investor_id_of(source: TableSource, name: str) -> int:
     return investor.id
 
 
+def answer_investors(
+    warehouse: Warehouse, names: DataFrame, at: datetime, max_age: timedelta = MAX_RATE_AGE
+) -> tuple[DataFrame, RowCounts]:
+    """Value each ``investor_name`` at an instant; return the answers and the rows written.
+
+    Valuations are stored once per investor and instant. Nothing is stored for the other names.
+    """
+    transaction = warehouse.begin()
+    ids = transaction.read(INVESTORS).selectExpr("full_name AS investor_name", "id AS investor_id")
+    distinct = names.select("investor_name").dropna().distinct()
+    named = measured(distinct.join(ids, "investor_name", "left"))
+    asked = named.derive(named.rows.select("investor_id").dropna())
+    held = lookup(transaction.read(POSITIONS), asked, "investor_id", "semi", spread_by="id")
+    spot = spot_positions(held, transaction.read(FX_POSITIONS))
+    lines = pricing.lines_at(spot, transaction.read(RATES), at, max_age)
+    lines = _number_lines(transaction, lines, "position_amount", "entry_rate")
+    _stage_unless_stored(transaction, lines, [as_utc(at).date()])
+    return checkpoint(investor_answers(named.rows, lines)), transaction.commit()
+
+
 def ingest_and_value(
     warehouse: Warehouse, landing: Landing, at: datetime, max_age: timedelta = MAX_RATE_AGE
 ) -> RowCounts:
@@ -104,17 +126,8 @@ def value_on_request(
     )
     spot, rates = read_spot_positions(transaction), transaction.read(RATES)
     lines = pricing.lines_on_request(spot, rates, wanted, max_age)
-    by_day = lines.withColumn("day", VALUATION_LINES.layout.value()).hint("rebalance", "day")
-    lines = _number_lines(transaction, by_day)
-    new = unseen(transaction, VALUATION_HEADERS, pricing.valued_portfolios(lines, investors))
-    valued = _stage_history(transaction, lines, new)
-    refused_days = [day for day in found["days"] if transaction.has(REFUSED_VALUATIONS, [day])]
-    rewrite(
-        transaction,
-        REFUSED_VALUATIONS,
-        refused_days,
-        lambda stored: stored.join(valued, VALUATION_KEY, "anti"),
-    )
+    lines = _number_lines(transaction, by_folder(VALUATION_LINES, lines))
+    _stage_unless_stored(transaction, lines, found["days"])
     answers = request_outcomes(wanted, pricing.portfolio_outcomes(lines))
     transaction.append(VALUATION_ANSWERS, answers)
     return transaction.commit()
@@ -134,12 +147,13 @@ def backfill_valuations(
     return transaction.commit()
 
 
-def _number_lines(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    return with_fresh_ids(transaction, VALUATION_LINES, lines.select(*pricing.LINE_COLUMNS)).rows
+def _number_lines(transaction: Transaction, lines: DataFrame, *also: str) -> DataFrame:
+    needed = lines.select(*pricing.LINE_COLUMNS, *also)
+    return with_fresh_ids(transaction, VALUATION_LINES, needed).rows
 
 
 def _stage_history(transaction: Transaction, lines: DataFrame, valued: DataFrame) -> DataFrame:
-    """Add a header for each ``valued`` portfolio, with its lines and details; return the headers."""
+    """Add and return a header for each ``valued`` portfolio, and add its lines and details."""
     headers = with_fresh_ids(transaction, VALUATION_HEADERS, valued)
     header_ids = headers.rows.selectExpr(*VALUATION_KEY, "id AS portfolio_valuation_id")
     linked = lookup(lines, headers.derive(header_ids), VALUATION_KEY, spread_by="id")
@@ -151,7 +165,13 @@ def _stage_history(transaction: Transaction, lines: DataFrame, valued: DataFrame
     return headers.rows
 
 
-def _differ(stored: DataFrame, found: DataFrame) -> bool:
-    """Whether two frames, each without a repeated row, hold different rows."""
-    both = stored.unionByName(found)
-    return not both.groupBy(*both.columns).count().where("count = 1").isEmpty()
+def _stage_unless_stored(transaction: Transaction, lines: DataFrame, days: list[date]) -> None:
+    """Add the fully priced valuations that the history lacks, and withdraw their refusals."""
+    priced = pricing.valued_portfolios(lines, transaction.read(INVESTORS))
+    valued = _stage_history(transaction, lines, unseen(transaction, VALUATION_HEADERS, priced))
+    rewrite(
+        transaction,
+        REFUSED_VALUATIONS,
+        [day for day in days if transaction.has(REFUSED_VALUATIONS, [day])],
+        lambda stored: stored.join(valued, VALUATION_KEY, "anti"),
+    )

@@ -109,3 +109,9 @@ def upsert(stored: DataFrame, changes: DataFrame, on: str | Sequence[str]) -> Da
     keys = [on] if isinstance(on, str) else list(on)
     untouched = stored.join(changes.select(*keys), keys, "anti")
     return untouched.unionByName(changes.select(*stored.columns))
+
+
+def differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two frames has; neither may repeat a row."""
+    both = left.unionByName(right)
+    return both.groupBy(*both.columns).count().where("count = 1").drop("count")

@@ -1,10 +1,15 @@
-"""The printed position report."""
+"""The printed position report, and the answers to investors who ask for a valuation."""
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.functions.money import amount_text, percent_text
+from spotbook.functions.money import TOTAL, amount_text, percent_text
+from spotbook.functions.times import utc_text
+from spotbook.operators import pricing
 from spotbook.operators.history import latest_headers, with_detail, with_header
+from spotbook.operators.joins import lookup
 from spotbook.operators.sizes import measured
 
 # Layouts of a position's line and of the portfolio summary.
@@ -12,6 +17,26 @@ POSITION_LINE = "%s: Amount %s Entry: %s Current: %s Value: $%s USD P&L: $%s USD
 SUMMARY_LINE = "Total Value: $%s USD Total Unrealized P&L: $%s USD (%s)"
 
 
+def position_text() -> Column:
+    """The text of a position that carries its rate, value and P&L."""
+    return F.format_string(
+        POSITION_LINE,
+        "symbol",
+        amount_text("position_amount"),
+        amount_text("entry_rate", 4),
+        amount_text("current_rate", 4),
+        amount_text("market_value_usd"),
+        amount_text("unrealized_pnl_usd"),
+        percent_text("unrealized_pnl_usd", "market_value_usd"),
+    )
+
+
+def summary_text(value: str, pnl: str) -> Column:
+    """The text of a portfolio's totals."""
+    figures = amount_text(value), amount_text(pnl), percent_text(pnl, value)
+    return F.format_string(SUMMARY_LINE, *figures)
+
+
 def report_lines(
     headers: DataFrame, lines: DataFrame, details: DataFrame, flat_positions: DataFrame
 ) -> DataFrame:
@@ -22,31 +47,61 @@ def report_lines(
     """
     latest = measured(latest_headers(headers))
     current = with_header(lines, latest, "investor_id")
-    position_text = F.format_string(
-        POSITION_LINE,
-        "symbol",
-        amount_text("position_amount"),
-        amount_text("entry_rate", 4),
-        amount_text("current_rate", 4),
-        amount_text("market_value_usd"),
-        amount_text("unrealized_pnl_usd"),
-        percent_text("unrealized_pnl_usd", "market_value_usd"),
-    )
-    summary_text = F.format_string(
-        SUMMARY_LINE,
-        amount_text("total_value_usd"),
-        amount_text("pnl"),
-        percent_text("pnl", "total_value_usd"),
-    )
     positions = (
         with_detail(current, details)
         .join(flat_positions.drop("investor_id"), "position_id")
-        .select("investor_id", "position_id", position_text.alias("line"))
+        .select("investor_id", "position_id", position_text().alias("line"))
     )
     pnl = current.groupBy("investor_id").agg(F.sum("unrealized_pnl_usd").alias("pnl"))
     summaries = (
         latest.rows.join(pnl, "investor_id", "left")
         .fillna(0, ["pnl"])
-        .select("investor_id", summary_text.alias("line"))
+        .select("investor_id", summary_text("total_value_usd", "pnl").alias("line"))
     )
     return positions.unionByName(summaries, allowMissingColumns=True)
+
+
+def investor_answers(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows that answer each ``investor_name``, whose ``investor_id`` is null if it is unknown.
+
+    ``kind`` is the first obstacle, with a row per rate that it concerns. Without one there is a
+    ``position`` row per line and a ``total``. Every row also has its ``line`` of text.
+    """
+    no_outcome = "if(investor_id IS NULL, 'unknown_investor', 'no_positions')"
+    outcomes = pricing.portfolio_outcomes(lines)
+    outcomes = lookup(named, outcomes, "investor_id", "left", spread_by="investor_name")
+    outcomes = measured(outcomes.withColumn("kind", F.expr(f"coalesce(status, {no_outcome})")))
+    valued, kind_text = outcomes.rows.where("kind = 'valued'"), F.translate("kind", "_", " ")
+
+    def answer(rows: DataFrame, text: Column, *columns: str) -> DataFrame:
+        return rows.withColumn("line", text).selectExpr("investor_name", "line", *columns)
+
+    names = outcomes.derive(valued.select("investor_id", "investor_name"))
+    positions = answer(
+        lookup(lines, names, "investor_id", spread_by="position_id"),
+        position_text(),
+        "'position' AS kind",
+        "symbol AS subject",
+        "position_id",
+        "market_value_usd AS value_usd",
+        "unrealized_pnl_usd AS pnl_usd",
+    )
+    figures = "total_value_usd AS value_usd", "total_pnl_usd AS pnl_usd"
+    text = summary_text("total_value_usd", "total_pnl_usd")
+    totals = answer(valued, text, "'total' AS kind", *figures)
+
+    refusals = pricing.refusals(lines, named.selectExpr("investor_id AS id"))
+    refusals = refusals.withColumnRenamed("reason", "kind")
+    first = refusals.join(outcomes.rows, ["investor_id", "kind"])
+    age = F.format_string(", last quoted %s, %.1f hours ago", utc_text("quoted_at"), "hours_old")
+    text = F.format_string("Refused: %s of %s", kind_text, "subject")
+    text = F.concat_ws("", text, F.when(F.isnotnull("quoted_at"), age))
+    blocked = answer(first, text, "kind", "subject", "quoted_at")
+    text = F.format_string("Refused: %s", kind_text)
+    empty = answer(outcomes.rows.where("status IS NULL"), text, "kind")
+
+    together = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    answers = functools.reduce(together, (positions, totals, blocked, empty))
+    figures = (F.col(name).cast(TOTAL) for name in ("value_usd", "pnl_usd"))
+    subject = ("kind", "subject", "position_id", "quoted_at")
+    return answers.select("investor_name", *subject, *figures, "line")

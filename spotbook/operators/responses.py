@@ -27,10 +27,11 @@ _STATUS = """
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body by ``status``, ``rate``, ``message`` and ``turned_away``.
+    """Replace each body by ``status``, ``rate``, ``message``, ``notice`` and ``turned_away``.
 
     ``status`` is ``quote`` or the kind of failure. ``turned_away`` marks HTTP errors and notices
-    such as throttling, whatever pair was asked for. Rows logged twice stay twice.
+    such as throttling, whatever pair was asked for, and ``notice`` is such a notice's text. Rows
+    logged twice stay twice.
     """
     fields = ", ".join(f"`{key}` variant" for key in (QUOTE_FIELD, *NOTICE_FIELDS))
     answer = F.col("answer")
@@ -60,6 +61,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             "if(status = 'quote', number, NULL) AS rate",
             "if(status = 'api_error', try_cast(notice AS string), NULL) AS message",
             "http_error OR (notice IS NOT NULL AND NOT has_quote) AS turned_away",
+            "if(has_quote, NULL, try_cast(notice AS string)) AS notice",
         )
     )
 

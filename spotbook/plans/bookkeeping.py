@@ -66,6 +66,13 @@ def amend_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _flagged(spot, "amended", after.read(tables.APPLIED_AMENDMENTS).select("position_id"))
 
 
+def position_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Record each spot position's dated versions, so that the book can be read as it once stood."""
+    warehouse = working_copy(spark, folder, POSITIONS, FX_POSITIONS)
+    position_jobs.record_versions(warehouse, *read(spark, folder, POSITION_REQUESTS))
+    return warehouse.read(tables.POSITION_VERSIONS)
+
+
 def delete_investor_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the spot positions of the investors in clear requests, and return what is left."""
     warehouse = working_copy(spark, folder, *PORTFOLIO_TABLES)

@@ -3,6 +3,7 @@
 from spotbook.plans.shared_sql import SPOT, VALID_REQUESTS
 
 _TERMS = "symbol, position_date, base_currency, quote_currency, position_amount, entry_rate"
+_IN_ORDER = "PARTITION BY position_id ORDER BY valid_from NULLS FIRST, request_id"
 _KNOWN = """known AS (
     SELECT id, full_name, timezone('UTC', created_at) AS created_at,
            timezone('UTC', updated_at) AS updated_at
@@ -66,6 +67,20 @@ UNION ALL
 SELECT position_id, investor_id, {_TERMS}, created_at, received_at, true
 FROM latest JOIN (SELECT position_id, investor_id, created_at FROM spot) USING (position_id)"""
 
+POSITION_VERSION_HISTORY = f"""
+WITH {VALID_REQUESTS}, {SPOT},
+steps AS (
+    SELECT position_id, investor_id, NULL AS request_id, {_TERMS}, NULL AS valid_from FROM spot
+    UNION ALL
+    SELECT position_id, investor_id, request_id, {_TERMS}, received_at
+    FROM valid_requests JOIN (SELECT position_id, investor_id FROM spot) USING (position_id)),
+changes AS (
+    SELECT * FROM steps WINDOW in_order AS ({_IN_ORDER})
+    QUALIFY ({_TERMS}) IS DISTINCT FROM lag(({_TERMS})) OVER in_order)
+SELECT position_id, (row_number() OVER in_order)::INT AS version, * EXCLUDE (position_id),
+       lead(valid_from) OVER in_order AS valid_to
+FROM changes WINDOW in_order AS ({_IN_ORDER})"""
+
 DELETE_INVESTOR_POSITIONS = """
 WITH cleared AS (
     SELECT id FROM investors

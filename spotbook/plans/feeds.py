@@ -1,5 +1,7 @@
 """From the feeds to the landing folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotbook.jobs import fetch
@@ -18,6 +20,20 @@ def land_feed_quotes(spark: SparkSession, folder: str, landing: Landing | None =
     return landing.bundled_quotes(spark).select("symbol", "quoted_at", "rate", "file_name")
 
 
+def poll_feed_profiles(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str] | None = None,
+    landing: Landing | None = None,
+) -> DataFrame:
+    """Run each polled profile hourly by its tickers and interval, stopping at the first notice."""
+    responses, profiles = read(spark, folder, FEED_RESPONSES, FEED_PROFILES)
+    if names is not None:
+        profiles = profiles.where(profiles.profile_name.isin(list(names)))
+    warehouse, landing = working_copy(spark, folder), landing or empty_landing(spark)
+    return fetch.land_scheduled_calls(warehouse, responses, profiles, landing).drop("message")
+
+
 def classify_feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Parse each response of the rate service into a rate or a named kind of failure."""
     return responses.classify_responses(*read(spark, folder, FEED_RESPONSES)).select(

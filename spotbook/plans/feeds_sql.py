@@ -13,6 +13,28 @@ SELECT pair AS symbol, received_at AS quoted_at, arg_max(rate, response_id) AS r
        replace(pair, '/', '_') || strftime(received_at, '_%Y%m%d%H%M%S%f.json') AS file_name
 FROM responses WHERE status = 'quote' GROUP BY pair, received_at"""
 
+POLL_FEED_PROFILES = f"""
+WITH {RESPONSES},
+schedule AS (
+    SELECT DISTINCT profile_name, unnest(tickers) AS pair,
+           max(polling_interval) OVER (PARTITION BY profile_name) * 1000000::BIGINT AS micros
+    FROM feed_profiles WHERE api_type = 'polled' AND polling_interval > 0),
+calls AS (
+    SELECT *, date_trunc('hour', received_at) AS run_start,
+           coalesce(has_notice AND NOT has_quote AND NOT http_error, false) AS stops
+    FROM responses JOIN schedule USING (profile_name, pair)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY profile_name, pair, run_start,
+                     (epoch_us(received_at) - epoch_us(run_start)) // micros
+        ORDER BY received_at, response_id)),
+counted AS (
+    SELECT * FROM calls QUALIFY stops::INT = sum(stops::INT) OVER (
+        PARTITION BY profile_name, run_start ORDER BY received_at, response_id))
+SELECT profile_name, run_start, count(*) AS call_count,
+       count(*) FILTER (status = 'quote') AS quote_count,
+       min(received_at) FILTER (stops) AS stopped_at
+FROM counted GROUP BY ALL"""
+
 CLASSIFY_FEED_RESPONSES = f"""
 WITH {RESPONSES}
 SELECT response_id, pair, received_at, status, if(status = 'quote', rate, NULL) AS rate,

@@ -1,6 +1,6 @@
 """What the queries in ``history`` return, in DuckDB SQL."""
 
-from spotbook.plans.shared_sql import HEADERS, SPOT, USABLE, units
+from spotbook.plans.shared_sql import HEADERS, PRICING, SPOT, USABLE, units
 
 
 def _text(dividend: str, divisor: str, decimals: int) -> str:
@@ -35,6 +35,67 @@ JOIN spot s USING (position_id)
 WHERE (s.investor_id, valuation_date) IN (
     SELECT investor_id, max(valuation_date) FROM headers GROUP BY ALL)"""
 
+KEEP_VIEWS_CURRENT = f"""
+WITH {SPOT}, {HEADERS},
+stages(stage) AS (VALUES (1), (2), (3)),
+cleared AS (
+    SELECT id FROM investors
+    WHERE full_name IN (SELECT investor_name FROM investor_requests WHERE command = 'CLEAR')),
+held AS (SELECT * FROM stages, spot WHERE stage < 3 OR investor_id NOT IN (FROM cleared)),
+latest AS (
+    SELECT stage, investor_id, max(valuation_date) AS latest_date FROM stages, headers
+    WHERE stage > 1 OR valuation_date < TIMESTAMP '2025-03-01' GROUP BY ALL),
+dated AS (
+    SELECT l.*, valuation_date FROM position_valuations l
+    JOIN headers h ON h.id = portfolio_valuation_id
+    JOIN fx_spot_valuation_details ON position_valuation_id = l.id)
+SELECT stage, investor_id, count(DISTINCT held.position_id) AS position_count,
+       count(dated.id) AS line_count, max(valuation_date) AS valuation_date,
+       coalesce(sum(market_value_usd), 0) AS total_value_usd,
+       coalesce(sum(unrealized_pnl_usd), 0) AS total_pnl_usd
+FROM held LEFT JOIN latest USING (stage, investor_id)
+LEFT JOIN dated ON dated.position_id = held.position_id AND valuation_date = latest_date
+GROUP BY stage, investor_id"""
+
+RESTATE_VALUATIONS = f"""
+WITH {USABLE}, {SPOT}, {HEADERS},
+held AS (
+    SELECT h.id AS valuation_id, h.investor_id, valuation_date, total_value_usd AS old_total_usd,
+           current_rate AS old_rate, symbol, quote_currency, position_amount, entry_rate
+    FROM headers h JOIN position_valuations l ON portfolio_valuation_id = h.id
+    LEFT JOIN fx_spot_valuation_details ON position_valuation_id = l.id
+    LEFT JOIN spot USING (position_id)),
+{PRICING}
+SELECT valuation_id, investor_id,
+       if(bool_and(priced AND old_rate IS NOT NULL), 'restated', 'blocked') AS status,
+       old_total_usd, if(status = 'restated', sum(market_value_usd), NULL) AS new_total_usd,
+       if(status = 'restated', sum(unrealized_pnl_usd), NULL) AS new_pnl_usd
+FROM lines GROUP BY valuation_id, investor_id, old_total_usd
+HAVING bool_or(200 * abs(old_rate - current_rate) > current_rate)"""
+
+SYNC_BOOK_TO_DATABASE = f"""
+WITH {SPOT}, {HEADERS},
+named AS (SELECT id AS investor_id, full_name FROM investors WHERE length(full_name) <= 255),
+sent AS (
+    SELECT * FROM spot SEMI JOIN named USING (investor_id)
+    WHERE length(base_currency) <= 3 AND length(quote_currency) <= 3
+      AND symbol = base_currency || '/' || quote_currency),
+held AS (SELECT investor_id, count(*) AS n, sum(position_amount) AS amount FROM sent GROUP BY ALL),
+whole AS (
+    SELECT h.id, h.investor_id, valuation_date, count(l.id) AS lines,
+           sum(market_value_usd) AS value, sum(current_rate) AS rate
+    FROM headers h LEFT JOIN position_valuations l ON portfolio_valuation_id = h.id
+    LEFT JOIN fx_spot_valuation_details ON position_valuation_id = l.id
+    LEFT JOIN sent ON sent.position_id = l.position_id
+    GROUP BY ALL HAVING count(current_rate) = lines AND count(sent.position_id) = lines)
+SELECT full_name, coalesce(max(n), 0) AS position_count, coalesce(max(amount), 0) AS total_amount,
+       count(id) AS valuation_count,
+       count(*) FILTER (valuation_date >= TIMESTAMP '2025-03-01') AS second_sync_count,
+       coalesce(sum(lines), 0)::BIGINT AS line_count, coalesce(sum(value), 0) AS lines_value_usd,
+       coalesce(sum(rate), 0) AS rate_sum
+FROM named LEFT JOIN held USING (investor_id) LEFT JOIN whole USING (investor_id)
+GROUP BY full_name"""
+
 PORTFOLIO_REPORT_LINES = f"""
 WITH latest AS (
     SELECT DISTINCT ON (investor_id) * FROM portfolio_valuations ORDER BY valuation_date DESC),

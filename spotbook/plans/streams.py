@@ -33,7 +33,7 @@ def stream_ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass each timely quote on once, with state that expires, and set late files aside."""
+    """Pass each timely quote on once, checking only recent keys, and set late files aside."""
     warehouse = working_copy(spark, folder)
     quotes.start_dedupe(warehouse, exported_landing(spark, folder)).awaitTermination()
     return warehouse.read(tables.TIMELY_QUOTES)

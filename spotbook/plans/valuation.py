@@ -8,6 +8,7 @@ from spotbook.conventions import MAX_RATE_AGE
 from spotbook.days import stretched_over_weekends
 from spotbook.functions.money import percent
 from spotbook.jobs import valuation as jobs
+from spotbook.jobs.reporting import print_answers
 from spotbook.operators import coverage, history, pricing
 from spotbook.operators.requests import valuation_key_conflicts
 from spotbook.plans.defaults import AS_OF, FIRST_DAY, LAST_FULL_DAY, MONDAY_MORNING
@@ -21,6 +22,7 @@ from spotbook.plans.inputs import (
 )
 from spotbook.sources import tables
 from spotbook.sources.landing import Landing
+from spotbook.sources.scratch import scratch_path
 from spotbook.sources.tables import HISTORY_TABLES, INVESTORS, VALUATION_HEADERS, VALUATION_LINES
 from spotbook.sources.warehouse import Snapshot
 
@@ -81,6 +83,23 @@ def value_requested_portfolios(
     return warehouse.read(tables.VALUATION_ANSWERS).drop("valuation_date")
 
 
+def answer_named_investors(
+    spark: SparkSession,
+    folder: str,
+    name: str | None = None,
+    at: datetime = AS_OF,
+    path: str | None = None,
+) -> DataFrame:
+    """Give each investor asked for by name the position lines and totals, or the blocking rates."""
+    if name is None:
+        names = read(spark, folder, tables.INVESTOR_REQUESTS)[0].where("command = 'VALUE'")
+    else:
+        names = spark.sql("SELECT ? AS investor_name", [name])
+    answers, _ = jobs.answer_investors(working_copy(spark, folder, *_PRICING_TABLES), names, at)
+    print_answers(answers, path or scratch_path(spark, "answers"))
+    return answers.drop("line")
+
+
 def save_valuation_history(spark: SparkSession, folder: str, at: datetime = AS_OF) -> DataFrame:
     """Append a valuation run to the history, and list all valuations with their row counts."""
     warehouse = working_copy(spark, folder, *tables.BOOK_TABLES)

@@ -79,6 +79,27 @@ FROM wanted
 LEFT JOIN problems USING (investor_id, valuation_date)
 LEFT JOIN portfolios USING (investor_id, valuation_date)"""
 
+ANSWER_NAMED_INVESTORS = f"""
+WITH {_OBSTACLES},
+problems AS (
+    SELECT investor_id, coalesce(min(rate_problem), min(leg_problem), 'total') AS outcome
+    FROM lines GROUP BY ALL),
+named AS (
+    SELECT DISTINCT investor_name, id AS investor_id,
+           if(id IS NULL, 'unknown_investor', coalesce(outcome, 'no_positions')) AS kind
+    FROM investor_requests
+    LEFT JOIN investors ON full_name = investor_name
+    LEFT JOIN problems ON problems.investor_id = id
+    WHERE command = 'VALUE' AND investor_name IS NOT NULL)
+SELECT investor_name, kind, subject, NULL::BIGINT AS position_id, quoted_at,
+       total_value_usd AS value_usd, total_pnl_usd AS pnl_usd
+FROM named
+LEFT JOIN portfolios USING (investor_id)
+LEFT JOIN obstacles ON obstacles.investor_id = named.investor_id AND reason = kind
+UNION ALL
+SELECT investor_name, 'position', symbol, position_id, NULL, market_value_usd, unrealized_pnl_usd
+FROM named JOIN lines USING (investor_id) WHERE kind = 'total'"""
+
 BACKFILL_DAILY_VALUATIONS = f"""
 WITH {USABLE}, {SPOT},
 days(valuation_date) AS (

@@ -141,7 +141,7 @@ class Landing:
         return self._loose_files(file_stream(spark), f"{uri}/*.json").union(_as_files(bundled))
 
     def overlooked_files(self, spark: SparkSession) -> DataFrame:
-        """The loose files that Spark's readers skip: empty ones, and names like ``_x`` or ``.x``."""
+        """The loose files that Spark's readers skip: empty, or named like ``_x`` or ``.x``."""
         if self.packed:
             return empty_frame(spark, _FILES)
         return self._read_overlooked(spark, self._listing(spark))

@@ -1,6 +1,7 @@
 """Calls to the HTTP rate service. Answers are kept raw, to be read by ``operators.responses``."""
 
 import http.client
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -11,6 +12,8 @@ from datetime import UTC, datetime
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from spotbook.operators.responses import NOTICE_FIELDS, QUOTE_FIELD
+
 _ANSWERS = "profile_name string, pair string, http_status int, body string, received_at timestamp"
 _TIMEOUT_SECONDS = 30
 
@@ -26,6 +29,14 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
+def _is_notice(body: str | None) -> bool:
+    try:
+        keys = json.loads(body).keys()
+    except (AttributeError, RecursionError, TypeError, ValueError):
+        return False
+    return QUOTE_FIELD not in keys and not keys.isdisjoint(NOTICE_FIELDS)
+
+
 @dataclass(frozen=True)
 class RateService:
     """The service's address and key, and how many calls it may be sent at once."""
@@ -48,14 +59,18 @@ class RateService:
         return f"{self.base_url}?{urllib.parse.urlencode(parameters)}"
 
     def poll(self, profiles: DataFrame) -> DataFrame:
-        """One answer per ticker of each polled profile. Every action on the result calls again."""
+        """One answer per ticker of each polled profile. Every action on the result calls again.
+
+        A connection makes no further call once the service has answered it with a notice.
+        """
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield pd.DataFrame(
-                    (profile, pair, *self.get(self.url(pair)), datetime.now(UTC))
-                    for profile, pair in batch.itertuples(index=False)
-                )
+                for profile, pair in batch.itertuples(index=False):
+                    status, body = self.get(self.url(pair))
+                    yield pd.DataFrame([(profile, pair, status, body, datetime.now(UTC))])
+                    if status == http.HTTPStatus.TOO_MANY_REQUESTS or _is_notice(body):
+                        return
 
         return (
             profiles.where("api_type = 'polled'")

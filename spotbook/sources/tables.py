@@ -172,6 +172,23 @@ REFUSED_VALUATIONS = Table(
     layout=_BY_VALUATION_DAY,
 )
 
+THROTTLED_RUNS = Table(
+    "throttled_runs",
+    "profile_name string, run_start timestamp, stopped_at timestamp, message string",
+    key=("stopped_at", "profile_name"),
+)
+BLOCKED_RESTATEMENTS = Table(
+    "blocked_restatements",
+    "valuation_id bigint, investor_id bigint, valuation_date timestamp, reasons array<string>",
+)
+REPLACED_FIGURES = Table(
+    "replaced_figures",
+    """line_id bigint, valuation_id bigint, old_total_usd decimal(38,8),
+    old_value_usd decimal(38,8), old_pnl_usd decimal(38,8), old_rate decimal(20,8),
+    restated_at timestamp""",
+)
+UNSENT_ROWS = Table("unsent_rows", "table_name string, id bigint, reason string")
+
 # Ledgers of work done, by which a rerun knows what to leave out.
 
 RATE_MARKS = Table("rate_marks", "symbol string, quoted_at timestamp")
@@ -196,6 +213,14 @@ VALUATION_ANSWERS = Table(
 BASE_RATES = Table(
     "base_rates", "profile_name string, symbol string, base_rate double, defaulted boolean"
 )
+POSITION_VERSIONS = Table(
+    "position_versions",
+    """position_id bigint, version int, investor_id bigint, request_id bigint, symbol string,
+    position_date timestamp, base_currency string, quote_currency string,
+    position_amount decimal(20,8), entry_rate decimal(20,8), valid_from timestamp,
+    valid_to timestamp""",
+    layout=FX_POSITIONS.layout,
+)
 TIMELY_QUOTES = Table("timely_quotes", RATES.schema, ("quoted_at", "symbol"), layout=RATES.layout)
 FILE_ARCHIVE = Table(
     "file_archive",

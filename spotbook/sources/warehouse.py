@@ -19,7 +19,7 @@ import logging
 import threading
 import uuid
 from collections import ChainMap, Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -47,12 +47,13 @@ class ConflictError(RuntimeError):
 
 
 class Warehouse:
-    """A folder of tables that the jobs read and change."""
+    """A folder of tables that the jobs read and change; ``listeners`` hear of every commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self.listeners: list[Callable[[], None]] = []
 
     @classmethod
     def working_copy(cls, dataset: Dataset, *tables: Table, root: str | None = None) -> "Warehouse":
@@ -227,6 +228,8 @@ class Transaction(Snapshot):
             if state != newest._state:
                 self.warehouse.publish(newest.version + 1, state)
         logger.info("Rows written to %s: %s", self.warehouse.root, dict(written))
+        for listener in self.warehouse.listeners:
+            listener()
         return written
 
     def _footprint(self, state: dict) -> list:

@@ -166,6 +166,9 @@ def _profiles() -> list[tuple]:
     tickers = ["AAA/USD", "AAA/USD", "USD/BBB", "NIL/USD", "", None]
     profiles = [(name, "daily", tickers, NOW - 30 * DAY, None, text) for name, text in documents]
     later, idle = ("later", "polled", ["JJJ/USD"], NOW + DAY, 5), ("idle", "polled", [], NOW, 5)
+    polled = [("fast", tickers, 420), ("fast", list(ODD_SYMBOLS), 7), ("fast", ["USD/BBB"], 0)]
+    polled += [("slow", ["AAA/USD"], 7200), ("slow", ["USD/BBB"], None)]
+    profiles += [(name, "polled", pairs, NOW + DAY, seconds) for name, pairs, seconds in polled]
     return [*profiles, later, idle]
 
 

@@ -52,7 +52,7 @@ def test_fridays_rates_serve_on_monday_only_in_weekday_hours(run):
     monday = ("value", "--at", "2025-03-17T08:00", "--investor", "Ann")
     *refused, counts = run(*monday).splitlines()
     assert json.loads(counts)["portfolio_valuations"] == 0
-    assert len(refused) == 5 and refused[0] == (
+    assert len(refused) == 3 and refused[0] == (
         "Refused: stale rate of AAA/CCC, last quoted 2025-03-14 09:00:00, 71.0 hours ago"
     )
     *report, counts = run(*monday, "--weekday-hours").splitlines()

@@ -1,14 +1,16 @@
 """Jobs on investors, positions and valuations: what they store, set aside, and do on a rerun."""
 
+import contextlib
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from spotbook.jobs import investors, maintenance, positions, reporting, valuation
+from spotbook.jobs import investors, maintenance, positions, reporting, restatement, valuation
 from spotbook.operators.audits import orphan_rows
 from spotbook.operators.history import unbalanced_valuations
 from spotbook.operators.positions import read_spot_positions
+from spotbook.operators.versions import book_as_of
 from spotbook.sources import tables
 from spotbook.sources.dataset import Dataset
 from spotbook.sources.landing import Landing
@@ -295,3 +297,73 @@ def test_the_latest_view_leaves_older_days_of_the_history_shut(book):
     assert view.count() == 3
     for table in (tables.VALUATION_LINES, tables.VALUATION_DETAILS):
         assert days_read(view, table.name) == {"2025-03-15"}
+
+
+def test_answers_are_printed_and_only_valuations_are_stored_once(book, tmp_path):
+    names = frame(book.spark, "investor_name string", zip(["Ann", "Ann", "Bo", "Di", "Ed", None]))
+    answers, written = valuation.answer_investors(book, names, NOON)
+    again, rewritten = valuation.answer_investors(book, names, NOON)
+    assert (written.total(), rewritten.total()) == (1 + 3 + 3, 0)
+    assert rows_of(again) == rows_of(answers)
+    reporting.print_answers(answers, str(tmp_path / "answers"))
+    text = "".join(part.read_text() for part in sorted((tmp_path / "answers").glob("part-*")))
+    assert text.splitlines()[3:] == [
+        "Ann\tTotal Value: $13,105.00 USD Total Unrealized P&L: $655.91 USD (5.01%)",
+        "Bo\tRefused: missing rate of ZZZ/USD",
+        "Di\tRefused: no positions",
+        "Ed\tRefused: unknown investor",
+    ]
+
+
+def test_views_follow_whole_commits_without_being_registered_again(book):
+    def seen() -> list[int]:
+        counts = (f"SELECT count(*) FROM {name}" for name in (views.positions, views.valuations))
+        return [book.spark.sql(count).first()[0] for count in counts]
+
+    with contextlib.closing(reporting.CurrentViews(book)) as views:
+        with stopping_before_publishing():
+            valuation.value_portfolios(book, NOON)
+        assert seen() == [6, 0]
+        valuation.value_portfolios(book, NOON)
+        assert seen() == [6, 3]
+        elsewhere = Warehouse(book.spark, book.root)
+        investors.clear_investors(elsewhere, commands(book, ("CLEAR", "Ann")))
+        views.refresh()
+        assert seen() == [3, 0]
+
+
+def test_versions_take_late_amendments_and_show_the_book_at_any_instant(book):
+    requests = records(book, record(2, "Cy", "20", 6), record(3, "Cy", "20.0", 6))
+    positions.record_versions(book, requests)
+    assert positions.record_versions(book, requests).total() == 0
+    positions.amend_positions(book, requests)
+    late, unmatched = record(1, "Cy", "15", 6), record(4, "Cy", "1", 9)
+    positions.record_versions(book, records(book, late, unmatched))
+
+    versions = book.read(tables.POSITION_VERSIONS).where("position_id = 6")
+    as_of = (book_as_of(versions, NOON + timedelta(minutes=minutes)) for minutes in (0, 1, 9))
+    found = [rows_of(each, "version", "position_amount") for each in as_of]
+    assert found == [[(1, 10)], [(2, 15)], [(3, 20)]]
+    assert rows_of(book.read(tables.REJECTED_POSITION_REQUESTS), "request_id") == [(4,)]
+
+
+def test_a_late_quote_restates_its_day_once_and_keeps_the_old_figures(book):
+    wednesday, saturday = at("2025-03-12 12:00"), at("2025-03-15 01:00")
+    for moment in (wednesday, NOON):
+        valuation.value_portfolios(book, moment)
+    valuation.value_portfolios(book, saturday, timedelta(days=9), investor_name="Cy")
+    late = [("AAA/USD", "2025-03-14 11:00", 1.2), ("OLD/USD", "2025-03-13 00:00", 3.0)]
+    fill(book, {tables.RATES: late})
+    ids = rows_of(book.read(tables.VALUATION_LINES), "id", "portfolio_valuation_id")
+
+    outcomes, written = restatement.restate_valuations(book)
+    found = rows_of(outcomes, "investor_id", "status", "old_total_usd", "new_total_usd")
+    assert found == [(1, "restated", 13105, 14105), (3, "blocked", 20, None)]
+    assert written["portfolio_valuations"] == 1
+    assert restatement.restate_valuations(book)[1].total() == 0
+    assert rows_of(book.read(tables.VALUATION_LINES), "id", "portfolio_valuation_id") == ids
+    assert rows_of(book.read(VALUATION_HEADERS), "total_value_usd") == [(20,), (20,), (14105,)]
+    assert unbalanced_valuations(*map(book.read, tables.HISTORY_TABLES)).isEmpty()
+    replaced = rows_of(book.read(tables.REPLACED_FIGURES), "old_value_usd")
+    assert replaced == [(1000,), (1105,), (11000,)]
+    assert rows_of(book.read(tables.BLOCKED_RESTATEMENTS), "reasons") == [(["stale_rate"],)]

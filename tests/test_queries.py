@@ -49,7 +49,7 @@ def test_gives_nothing_for_nothing(outcomes, name, data):
 @pytest.mark.parametrize("data", ["odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_has_a_cross_join_or_row_at_a_time_python(outcomes, name, data):
-    """The result's plan, and that of every frame that any job has checkpointed or written so far."""
+    """The result's plan, and that of every frame that a job has checkpointed or written so far."""
     results, _, job_plans = outcomes
     plans = [results[name, data].result()[0]]
     while job_plans:

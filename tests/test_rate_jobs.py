@@ -227,6 +227,27 @@ def test_polling_follows_the_profile_and_backs_off_while_throttled(spark, wareho
     assert [call.args for call in clock.sleep.call_args_list] == [(60,), (120,), (30,)]
 
 
+def test_a_connection_stops_calling_at_the_first_notice(spark):
+    service = RateService("https://rates.invalid", "k", 1, lambda url: (200, '{"Note": "wait"}'))
+    profiles = frame(spark, tables.FEED_PROFILES, [("live", "polled", ["A/B", "C/D"], NINE)])
+    assert service.poll(profiles).count() == 1
+
+
+def test_a_scheduled_run_lands_its_calls_up_to_the_first_notice(spark, warehouse, inbox):
+    bodies = {0: answer("1"), 1: answer("2"), 10: "cut", 20: '{"Note": "wait"}', 30: answer("3")}
+    bodies[60] = answer("4")
+    rows = [(n, "p", "A/B", NINE + timedelta(minutes=n), 200, body) for n, body in bodies.items()]
+    profiles = frame(spark, tables.FEED_PROFILES, [("p", "polled", ["A/B"], NINE, 600)])
+    landing, responses = Landing(str(inbox)), frame(spark, FEED_RESPONSES, rows)
+    for _ in range(2):
+        runs = fetch.land_scheduled_calls(warehouse, responses, profiles, landing)
+    assert rows_of(runs, "run_start", "call_count", "quote_count") == [(NINE, 3, 1), (TEN, 1, 1)]
+    assert rows_of(landing.bundled_quotes(spark), "rate") == [(1.0,), (4.0,)]
+    assert rows_of(warehouse.read(FAILED_RESPONSES), "response_id") == [(10,), (20,)]
+    throttled = warehouse.read(tables.THROTTLED_RUNS)
+    assert rows_of(throttled, "run_start", "message") == [(NINE, "wait")]
+
+
 def test_a_call_that_gets_no_answer_is_no_error(tmp_path):
     assert http_get((tmp_path / "missing").as_uri()) == (None, None)
 
