@@ -59,7 +59,8 @@ def expand_conversations(
     firsts = F.expr(f"explode(sequence(0, size(targets) - 1, {_EXAMPLES_PER_SHARE})) AS first")
     shares = conversations.where("size(targets) > 0").select("*", firsts)
     own_targets = F.slice("targets", F.col("first") + 1, _EXAMPLES_PER_SHARE)
-    shares = shares.withColumn("targets", own_targets)
+    needed = F.expr("left(transcript, cast(element_at(targets, -1).stop AS int))")
+    shares = shares.withColumn("targets", own_targets).withColumn("transcript", needed)
     examples = shares.repartition("conv_id", "first").selectExpr(
         "conv_id", "total", "transcript", "first", "posexplode(targets) AS (place, target)"
     )
