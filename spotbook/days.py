@@ -46,10 +46,10 @@ def stretched_over_weekends(limit: timedelta, at: datetime) -> timedelta:
         start = midnight
 
 
-def periods_of(days: Iterable[date]) -> list[tuple[date, date]]:
-    """The first and last day of each unbroken run among the days."""
-    periods: list[tuple[date, date]] = []
-    for day in sorted(set(days)):
-        continues = periods and day - periods[-1][1] == DAY
-        periods.append((periods.pop()[0] if continues else day, day))
-    return periods
+def periods_of(days: Iterable[date], at_most: int = 64) -> list[tuple[date, date]]:
+    """First and last days of periods that cover the days; beyond ``at_most``, the nearest merge."""
+    days = sorted(set(days))
+    gaps = [(last, first) for last, first in itertools.pairwise(days) if first - last > DAY]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: at_most - 1])
+    edges = [*days[:1], *itertools.chain.from_iterable(widest), *days[-1:]]
+    return list(zip(edges[::2], edges[1::2]))

@@ -31,7 +31,8 @@ def _highest_id(transaction: Transaction, table: Table) -> int:
     if not ids:
         return 0
     used = functools.reduce(DataFrame.union, ids).toDF("id")
-    return used.agg(F.expr("greatest(max(id), 0)")).first()[0]
+    highest = used.where("id > 0").orderBy(F.desc("id")).first()
+    return highest.id if highest else 0
 
 
 def unseen(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
@@ -49,9 +50,10 @@ def append_unseen(transaction: Transaction, table: Table, rows: DataFrame) -> No
 
 def in_time_order(table: Table, rows: DataFrame) -> DataFrame:
     """Rows arranged for a table by day: few files per day, sorted, and a busy day in many tasks."""
-    time = table.layout.column
-    spread = rows.repartitionByRange(shuffle_partitions(rows), time)
-    return spread.sortWithinPartitions(table.layout.value(), time)
+    day, time = table.layout.value(), table.layout.column
+    # Days are shuffled like cards, or one task would open a file for every day of stragglers.
+    spread = rows.repartitionByRange(shuffle_partitions(rows), F.xxhash64(day), time)
+    return spread.sortWithinPartitions(day, time)
 
 
 def by_folder(table: Table, rows: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def rewrite(
     """
     if not touched:
         return
-    whole = transaction.imports(table)
+    whole = not transaction.is_split(table)
     rows = by_folder(table, change(transaction.read(table, None if whole else touched)))
     if whole:
         transaction.replace(table, rows)

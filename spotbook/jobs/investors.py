@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from spotbook.jobs.common import append_unseen, rewrite, unseen, with_fresh_ids
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
-from spotbook.operators.joins import upsert
+from spotbook.operators.joins import lookup, upsert
 from spotbook.operators.positions import spot_position_ids
 from spotbook.operators.requests import commands, decide_renames, name_problem
-from spotbook.operators.sizes import as_stored
+from spotbook.operators.sizes import Sized, checkpoint_sized
 from spotbook.sources.tables import (
     APPLIED_CLEARS,
     APPLIED_RENAMES,
@@ -30,15 +30,15 @@ def open_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     return transaction.commit()
 
 
-def stage_new_investors(transaction: Transaction, requests: DataFrame, time: str) -> DataFrame:
+def stage_new_investors(transaction: Transaction, requests: DataFrame, time: str) -> Sized:
     """Add and return an investor for each unknown ``investor_name``, dated by its first request."""
     newcomers = (
         requests.groupBy(F.col("investor_name").alias("full_name"))
         .agg(F.min(time).alias("created_at"), F.min(time).alias("updated_at"))
         .join(transaction.read(INVESTORS), "full_name", "anti")
     )
-    added = with_fresh_ids(transaction, INVESTORS, newcomers).rows
-    transaction.append(INVESTORS, added)
+    added = with_fresh_ids(transaction, INVESTORS, newcomers)
+    transaction.append(INVESTORS, added.rows)
     return added
 
 
@@ -72,20 +72,20 @@ def clear_investors(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     Each request acts once, so a rerun spares the positions that were opened since.
     """
     transaction = warehouse.begin()
-    new = checkpoint(unseen(transaction, APPLIED_CLEARS, commands(requests, "CLEAR")))
-    if new.isEmpty():
+    new = checkpoint_sized(unseen(transaction, APPLIED_CLEARS, commands(requests, "CLEAR")))
+    if not new.size:
         return RowCounts()
-    transaction.append(APPLIED_CLEARS, new)
+    transaction.append(APPLIED_CLEARS, new.rows)
     stage_deletion(transaction, held_by_named(transaction, new))
     return transaction.commit()
 
 
-def held_by_named(transaction: Transaction, requests: DataFrame) -> DataFrame:
+def held_by_named(transaction: Transaction, requests: Sized) -> DataFrame:
     """The ``id`` of every spot position of the investors that the requests name."""
-    investors = as_stored(transaction.read(INVESTORS))
-    names = requests.selectExpr("investor_name AS full_name").distinct()
-    named = investors.rows.join(names, "full_name", "semi").selectExpr("id AS investor_id")
-    return spot_position_ids(transaction.read(POSITIONS), investors.derive(named))
+    names = requests.derive(requests.rows.selectExpr("investor_name AS full_name").distinct())
+    named = lookup(transaction.read(INVESTORS), names, "full_name", "semi", spread_by="id")
+    ids = requests.derive(named.selectExpr("id AS investor_id"))
+    return spot_position_ids(transaction.read(POSITIONS), ids)
 
 
 def stage_deletion(transaction: Transaction, ids: DataFrame) -> None:

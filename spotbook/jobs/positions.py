@@ -13,7 +13,7 @@ from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import differences, lookup, upsert
 from spotbook.operators.positions import read_spot_positions, spot_positions
-from spotbook.operators.sizes import Sized, measured
+from spotbook.operators.sizes import Sized, as_stored, checkpoint_sized, measured
 from spotbook.operators.versions import position_versions
 from spotbook.sources.tables import (
     APPLIED_AMENDMENTS,
@@ -53,15 +53,15 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
     transaction = warehouse.begin()
     quoted = transaction.read(RATES).selectExpr("symbol", "true AS quoted").distinct()
     new = requests.where("position_id IS NULL").distinct()
-    checked = checkpoint(
+    submitted = checkpoint_sized(
         records.with_violations(
             lookup(new, quoted, "symbol", "left", spread_by="request_id"),
             unknown_pair=F.expr("symbol IS NOT NULL AND quoted IS NULL"),
             name_too_long=F.length("investor_name") > MAX_NAME_LENGTH,
         )
     )
-    accepted = records.accepted(checked)
-    outdated = held_by_named(transaction, accepted)
+    checked, accepted = submitted.rows, records.accepted(submitted.rows)
+    outdated = held_by_named(transaction, submitted.derive(accepted))
     if transaction.has(BOOKED_REQUESTS):
         key = list(BOOKED_REQUESTS.key)
         ledger = Arrivals.of(accepted, key, key[0]).counterparts(transaction.read(BOOKED_REQUESTS))
@@ -70,8 +70,9 @@ def load_portfolios(warehouse: Warehouse, requests: DataFrame) -> RowCounts:
         outdated = outdated.join(standing, "id", "anti")
         checked = checked.join(standing, key, "anti")
     stage_deletion(transaction, outdated)
-    stored = transaction.read(INVESTORS)
-    investors = stored.unionByName(stage_new_investors(transaction, accepted, "received_at"))
+    stored = as_stored(transaction.read(INVESTORS))
+    added = stage_new_investors(transaction, accepted, "received_at")
+    investors = Sized(stored.rows.unionByName(added.rows), stored.size + added.size)
     _stage_checked(transaction, records.with_investor_id(checked, investors))
     return transaction.commit()
 

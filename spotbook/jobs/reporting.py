@@ -94,7 +94,7 @@ class CurrentViews:
         with self._lock:
             snapshot = self._warehouse.snapshot()
             tables = (POSITIONS, FX_POSITIONS, *HISTORY_TABLES)
-            content = [(snapshot.imports(table), snapshot.folders(table)) for table in tables]
+            content = [(snapshot.is_split(table), snapshot.folders(table)) for table in tables]
             if content != self._shown:
                 register_latest_valuations_view(snapshot, f"_{self.valuations}")
                 register_positions_view(snapshot, f"_{self.positions}")

@@ -55,7 +55,7 @@ def _stage_new_figures(
     transaction: Transaction, totals: DataFrame, lines: DataFrame, days: list[date]
 ) -> None:
     """Rewrite the days that change, or the whole history while it is still an export."""
-    whole = any(map(transaction.imports, HISTORY_TABLES))
+    whole = not all(map(transaction.is_split, HISTORY_TABLES))
     history = [transaction.read(table, None if whole else days) for table in HISTORY_TABLES]
     changes = [
         totals.toDF("id", "total_value_usd"),

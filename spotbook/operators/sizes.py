@@ -10,6 +10,7 @@ from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 
 FIELD_BYTES = 12
 _DECIMAL_BYTES = 24
+_PARQUET_COMPRESSION = 4
 
 
 @dataclass(frozen=True)
@@ -32,14 +33,19 @@ class Sized:
 
 
 def as_stored(rows: DataFrame) -> Sized:
-    """A frame with the size that Spark derives from its files; this runs no job."""
-    return Sized(rows, int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """A frame with the size that its files should have once unpacked; this runs no job."""
+    packed = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return Sized(rows, packed * _PARQUET_COMPRESSION)
 
 
 def measured(rows: DataFrame) -> Sized:
     """A frame that is checkpointed and measured, unless its files already show it to be small."""
-    if (estimated := as_stored(rows)).fits_broadcast:
-        return estimated
+    estimated = as_stored(rows)
+    return estimated if estimated.fits_broadcast else checkpoint_sized(rows)
+
+
+def checkpoint_sized(rows: DataFrame) -> Sized:
+    """A frame that is checkpointed, and measured in the same pass."""
     rows, measures = checkpoint_with(rows, size=size_in_bytes(rows))
     return Sized(rows, measures["size"])
 

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Half a year of day folders is listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more plans than the default 100, and a stream needs them again for each batch.

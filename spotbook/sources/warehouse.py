@@ -111,19 +111,20 @@ class Snapshot:
             path = warehouse.version_path(self.version)
             self._state = json.loads(warehouse.files.read_text(path))
 
-    def imports(self, table: Table) -> bool:
-        """True while a table still includes the export that it started from."""
-        return table.name in self._state["imports"]
+    def is_split(self, table: Table) -> bool:
+        """False while any of a table's rows lie in an export or in a folder without partitions."""
+        folders = self._state["folders"].get(table.name, [])
+        return table.name not in self._state["imports"] and all(map(_partition_of, folders))
 
     def has(self, table: Table, only: Iterable | None = None) -> bool:
         """True if ``read`` has any file to read."""
-        return self.imports(table) or bool(self.folders(table, only))
+        return table.name in self._state["imports"] or bool(self.folders(table, only))
 
     def folders(self, table: Table, only: Iterable | None = None) -> list[str]:
         """The folders of a table's written rows, or those that may hold ``only`` some values."""
         folders = self._state["folders"].get(table.name, [])
         if only is not None and table.layout:
-            wanted = table.layout.folder_names(only)
+            wanted = table.layout.folder_names(only) | {""}
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return [f"{self.warehouse.root}/{table.name}/{folder}" for folder in folders]
 

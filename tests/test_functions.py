@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spotbook.days import DAY, HOUR, stretched_over_weekends, weekdays_of
+from spotbook.days import DAY, HOUR, periods_of, stretched_over_weekends, weekdays_of
 from spotbook.functions import money, pairs, times
 from spotbook.functions.documents import finite_number, json_object
 from spotbook.operators.backfill import converted_units
@@ -128,6 +128,16 @@ def test_only_one_complete_object_is_a_document(spark):
     assert {text for text, document in parsed.collect() if document is not None} == set(good)
 
 
+def test_periods_cover_their_days_and_bridge_the_narrowest_gaps_first():
+    def periods(days: list[int], **options) -> list[tuple[int, int]]:
+        found = periods_of((date(2025, 1, day) for day in days), **options)
+        return [(first.day, last.day) for first, last in found]
+
+    assert periods([]) == []
+    assert periods([20, 1, 2, 2, 5, 9]) == [(1, 2), (5, 5), (9, 9), (20, 20)]
+    assert periods([20, 1, 2, 2, 5, 9], at_most=2) == [(1, 9), (20, 20)]
+
+
 def test_only_finite_numbers_are_numbers(spark):
     numbers = {"1.5": 1.5, "-2e3": -2000.0, "+.5": 0.5, " 7 ": 7.0}
     others = dict.fromkeys(["NaN", "Infinity", "1e999", "1,5", "1.5d", "0x10", "1_0", ""])
