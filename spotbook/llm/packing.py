@@ -24,7 +24,6 @@ SEQUENCE_TOKENS = 2048
 OPEN_BINS = 2048
 
 _RUN_BYTES = 8 << 20
-_LEAST_TASK_BYTES = 2 << 20
 _SEQUENCES_PER_TASK = 1 << 32
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
@@ -101,7 +100,7 @@ def pack_documents(
                 yield pa.record_batch(pieces | places)
 
     # Each task ends on sequences that are not full, so very small partitions are read together.
-    tasks = min(max(math.ceil(as_stored(documents).size / _LEAST_TASK_BYTES), 1), 2**31 - 1)
+    tasks = min(max(math.ceil(as_stored(documents).size / _RUN_BYTES), 1), 2**31 - 1)
     rows = documents.select("doc_id", whole_text("text").alias("text")).coalesce(tasks)
     rows = rows.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
     return rows.mapInArrow(pack, f"doc_id {rows.dtypes[0][1]}, {_PIECE_COLUMNS}")

@@ -3,8 +3,9 @@
 Copies collapse into one fingerprint before the search. Two fingerprints within ``max_distance``
 bits agree on one of a few fixed sets of bits (Manku, Jain and Das Sarma, 2007), so each value of
 such a set, a *cell*, gets its own tree. Cells are packed into shards of bounded size, and crowded
-ones are split over several. A shard's trees are built once and sent to every shard that shares its
-cells. They travel through a join, so their total size is not limited by the memory of any machine.
+ones are split over several. A shard's trees are built once, and probed by every shard that shares
+its cells. They are broadcast if their measured size is within the session's limit for that. Beyond
+it they reach the same shards through a shuffle, so no machine ever has to hold them all.
 
 Texts are read whole. A null or blank text has the fingerprint zero and links like any other. Rows
 are told apart by their text, so ids may be null or repeated. Other columns are never read, whatever
@@ -29,6 +30,7 @@ from spotbook.llm.components import merge_roots, with_component_ids
 from spotbook.llm.texts import map_texts, whole_text
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.joins import lookup, shuffle_partitions
+from spotbook.operators.sizes import Sized, checkpoint_sized
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -132,13 +134,16 @@ def _group_fingerprints(
     distinct = rows.groupBy("node").agg(F.min(identity).alias("first_id"))
     nodes, found = checkpoint_with(distinct, count="count(*)")
     shards = _build_shards(nodes, found["count"], max_distance, shard_size)
-    trees = shards.selectExpr("zone", "explode(sequence(shard, shards - 1)) AS shard", "forest")
-    meetings = trees.join(shards.selectExpr("zone", "shard", "forest AS probes"), ["zone", "shard"])
+    trees = shards.rows.select("zone", "shard", "forest")
+    partners = "explode(sequence(shard, shards - 1)) AS shard"
+    probes = shards.rows.selectExpr("zone", partners, "forest AS probes")
+    trees = F.broadcast(trees) if shards.fits_broadcast else trees
+    meetings = probes.join(trees, ["zone", "shard"])
     links = meetings.mapInArrow(functools.partial(_search, radius=max_distance), "a long, b long")
     return with_component_ids(nodes, links)
 
 
-def _build_shards(nodes: DataFrame, count: int, max_distance: int, shard_size: int) -> DataFrame:
+def _build_shards(nodes: DataFrame, count: int, max_distance: int, shard_size: int) -> Sized:
     """A row of trees per shard. Cells are dealt to zones, each one shard unless it is crowded."""
     masks = cell_masks(max_distance, count)
     zones = max(shuffle_partitions(nodes), math.ceil(2 * count * len(masks) / shard_size))
@@ -155,7 +160,7 @@ def _build_shards(nodes: DataFrame, count: int, max_distance: int, shard_size: i
         return place.append_column("forest", pa.array([to_bytes(*forest)]))
 
     schema = "zone long, shard long, shards long, forest binary"
-    return checkpoint(entries.groupBy("zone", "shard").applyInArrow(build, schema))
+    return checkpoint_sized(entries.groupBy("zone", "shard").applyInArrow(build, schema))
 
 
 def _search(meetings: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

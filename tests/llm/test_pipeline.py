@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from spotbook.llm import queries
-from tests.llm.support import ODD_ROWS, column_of, documents, write_tables
+from tests.llm.support import ODD_ROWS, column_of, documents, prose, write_tables
 from tests.support import rows_of
 
 PER_DOCUMENT = [
@@ -18,18 +18,21 @@ PER_DOCUMENT = [
 ]
 
 
-def test_every_stage_acts_on_what_the_last_one_kept(spark, sample, tmp_path):
-    texts, quality = column_of(sample, "documents", "text"), column_of(sample, "labels", "quality")
-    good = sorted({texts[doc_id] for doc_id, label in quality.items() if label}, key=len)
-    first, second = good[-1], good[len(good) // 2]
-    # Corrupted on purpose: every word is doubled, which breaks no rule.
-    stammering = " ".join(f"{word} {word}" for word in second.split())
-    planted = [first, first, first + " again", second, second.upper(), stammering]
+def stammering(text: str) -> str:
+    """Corrupted on purpose for the test: every word is doubled, which breaks no rule."""
+    return " ".join(f"{word} {word}" for word in text.split())
+
+
+def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+    taught = [(n, prose(n, 80) if n % 2 else stammering(prose(n, 40))) for n in range(10, 70)]
+    folder = write_tables(tmp_path, taught, [(n, n % 2) for n, _ in taught])
+    first, second = prose(1, 20_000), prose(2, 80)
+    planted = [first, first, first + " again", second, second.upper(), stammering(second)]
     docs, kept = documents(spark, [*ODD_ROWS[:-4], *enumerate(planted, 100), (100, first)]), []
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        stage(spark, docs, sample).write.parquet(str(tmp_path / name))
+        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
     assert kept[:3] == [[100, 100, 101, 102, 103, 105], [100, 100, 101, 102, 103], [100, 103]]
@@ -51,5 +54,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_a_row_of_nulls_gives_a_row(spark, tmp_path, query):
-    [(doc_id, *results)] = rows_of(query(spark, write_tables(tmp_path, [()], [()])))
-    assert doc_id is None and None not in results
+    [row] = query(spark, write_tables(tmp_path, [()], [()])).toArrow().to_pylist()
+    ids = row.keys() & {"doc_id", "component_id"}
+    assert {name for name, value in row.items() if value is None} == ids
