@@ -91,6 +91,27 @@ def score_quotes(
     )
 
 
+def suggest_repairs(scored: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Add the likely ``slip`` behind an anomalous quote, and the ``repaired_rate`` that undoes it.
+
+    A wrong ``sign``, a ``reciprocal`` or a moved ``decimal_point`` is named only if the quote is
+    over twice ``tolerance`` from the expected rate and the repair comes within it.
+    """
+    repairs = {
+        "sign": "-rate",
+        "reciprocal": "try_divide(1, rate)",
+        "decimal_point": "rate * pow(10, round(log10(try_divide(expected_rate, rate))))",
+    }
+    offers = ", ".join(
+        f"struct(abs({rate} / expected_rate - 1) AS off, '{slip}' AS slip, {rate} AS repaired_rate)"
+        for slip, rate in repairs.items()
+    )
+    far_off = f"anomalous AND abs(rate / expected_rate - 1) > {2 * tolerance}"
+    fitting = f"filter(array({offers}), offer -> {far_off} AND offer.off <= {tolerance})"
+    chosen = scored.withColumn("best", F.array_min(F.expr(fitting)))
+    return chosen.select(*scored.columns, "best.slip", "best.repaired_rate")
+
+
 def _hourly_move(log_rate: Column, at: str) -> Column:
     """The distance from the level, scaled to an hour; a random walk spreads as the root of time."""
     return F.abs(log_rate - F.col("level")) / F.sqrt(hours_between("level_at", at))

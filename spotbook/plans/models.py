@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotbook.models.anomalies import score_quotes
+from spotbook.models.anomalies import score_quotes, suggest_repairs
 from spotbook.models.factors import return_factors
 from spotbook.models.forecast import forecast_closes
 from spotbook.models.garch import fit_garch
@@ -14,7 +14,7 @@ from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.quote_files import valid_quotes
 from spotbook.plans.defaults import HELD_OUT_FROM
 from spotbook.plans.inputs import read, read_rates, read_spot
-from spotbook.sources.tables import QUOTE_FILES
+from spotbook.sources.tables import QUOTE_FILES, RELAY_QUOTE_FILES, Table
 
 
 def forecast_daily_rates(
@@ -41,8 +41,17 @@ def segment_investors(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_anomalous_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Score each landed quote against its pair's usual behaviour before a valuation can use it."""
+    return _scored_files(spark, folder, QUOTE_FILES)
+
+
+def repair_relay_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the unreliable relay's quotes, and offer a repaired rate where the slip is evident."""
+    return suggest_repairs(_scored_files(spark, folder, RELAY_QUOTE_FILES))
+
+
+def _scored_files(spark: SparkSession, folder: str, files: Table) -> DataFrame:
     quotes = (
-        valid_quotes(*read(spark, folder, QUOTE_FILES))
+        valid_quotes(*read(spark, folder, files))
         .groupBy("symbol", "quoted_at", "rate")
         .agg(F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at"))
     )

@@ -63,6 +63,7 @@ FEED_RESPONSES = Table(
 QUOTE_FILES = Table(
     "quote_files", "file_name string, profile_name string, landed_at timestamp, body string"
 )
+RELAY_QUOTE_FILES = Table("relay_quote_files", QUOTE_FILES.schema)
 POSITION_REQUESTS = Table(
     "position_requests",
     """request_id bigint, received_at timestamp, position_id bigint, investor_name string,
@@ -121,7 +122,8 @@ VALUATION_DETAILS = Table(
 PORTFOLIO_TABLES = (INVESTORS, POSITIONS, FX_POSITIONS)
 HISTORY_TABLES = (VALUATION_HEADERS, VALUATION_LINES, VALUATION_DETAILS)
 BOOK_TABLES = (RATES, *PORTFOLIO_TABLES, *HISTORY_TABLES)
-INPUT_TABLES = (FEED_PROFILES, FEED_RESPONSES, QUOTE_FILES, POSITION_REQUESTS, INVESTOR_REQUESTS)
+FEED_TABLES = (FEED_PROFILES, FEED_RESPONSES, QUOTE_FILES, RELAY_QUOTE_FILES)
+INPUT_TABLES = (*FEED_TABLES, POSITION_REQUESTS, INVESTOR_REQUESTS)
 
 # Foreign keys: the referring table and column, and the table whose id it must be.
 FOREIGN_KEYS = (

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spotbook.models.anomalies import score_quotes
+from spotbook.models.anomalies import score_quotes, suggest_repairs
 from spotbook.models.factors import return_factors
 from spotbook.models.forecast import smallest_solution
 from spotbook.models.segments import segment_by_mix
@@ -148,3 +148,17 @@ def test_few_quotes_of_the_sample_are_flagged(spark, sample):
     verdicts = models.detect_anomalous_quotes(spark, sample).toPandas()["verdict"]
     assert 0 < (verdicts == "outlier").mean() < 0.01
     assert (verdicts == "normal").mean() > 0.97
+
+
+def test_only_evident_slips_are_repaired(spark):
+    rows = [(rate, 4.0, True) for rate in (-4.0, 0.0, 0.25, 5.0, 401.0)] + [(40.0, None, False)]
+    scored = frame(spark, "rate double, expected_rate double, anomalous boolean", rows)
+    repaired = suggest_repairs(scored).dropna().select("rate", "slip", "repaired_rate")
+    expected = [(-4.0, "sign", 4.0), (0.25, "reciprocal", 4.0), (401.0, "decimal_point", 4.01)]
+    assert_same_rows(repaired, expected)
+
+
+def test_about_one_relayed_quote_in_fifteen_is_flagged(spark, sample):
+    quotes = models.repair_relay_quotes(spark, sample).toPandas()
+    assert 0.04 < quotes["anomalous"].mean() < 0.09
+    assert set(quotes["slip"].dropna()) >= {"reciprocal", "decimal_point"}
