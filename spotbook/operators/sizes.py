@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 
@@ -62,7 +62,7 @@ def size_in_bytes(rows: DataFrame) -> str:
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = f"octet_length({value})"
     elif isinstance(kind, ArrayType):
         element = _value_bytes("element", kind.elementType)

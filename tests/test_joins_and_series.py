@@ -11,6 +11,7 @@ from spotbook.operators.ids import number_rows
 from spotbook.operators.joins import cluster_by, lookup, many_to_many
 from spotbook.operators.rates import latest_rates
 from spotbook.operators.series import as_of_join, running_totals, with_neighbours
+from spotbook.operators.sizes import checkpoint_sized
 from spotbook.plans.rates import daily_rate_bars, recent_rates_per_pair
 from spotbook.sources.tables import RATES
 from tests.support import frame, plan_of, rows_of
@@ -161,6 +162,11 @@ def test_the_latest_usable_rate_is_found_however_far_back(spark):
     ]
 
 
+def test_a_few_large_binary_values_are_too_much_to_broadcast(spark):
+    rows = spark.range(3).selectExpr("binary(repeat('x', 4000000 + int(id))) AS content")
+    assert not checkpoint_sized(rows).fits_broadcast
+
+
 def test_very_unequal_tasks_use_up_few_ids(spark):
     rows = spark.range(0, 1000, 1, 1).union(spark.range(0, 10, 1, 20))
     numbered = number_rows(rows, "fresh", after=5)
