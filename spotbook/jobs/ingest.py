@@ -9,6 +9,7 @@ from spotbook.functions.times import utc_day
 from spotbook.jobs.common import append_unseen, in_time_order
 from spotbook.operators.arrivals import Arrivals
 from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.joins import cluster_by
 from spotbook.operators.quote_files import (
     QUOTE_KEY,
     highest_per_key,
@@ -77,14 +78,18 @@ def stage_quarantine(transaction: Transaction, files: DataFrame) -> Arrivals:
 
 
 def archive_files(warehouse: Warehouse, files: DataFrame) -> RowCounts:
-    """Pack files into Parquet by profile and day of landing, replacing the days that they cover."""
+    """Pack files into Parquet by profile and day of landing, replacing the days that they cover.
+
+    A quiet day becomes one file, and a busy profile's day is written by many tasks.
+    """
     # Folder names cannot hold every text, nor tell an empty one from null, so they are escaped.
     folders = {
         "profile": F.expr("coalesce(nullif(url_encode(profile_name), ''), '%')"),
         "day": utc_day("landed_at"),
     }
-    # Unlike repartition, rebalancing splits a busy profile's day over several tasks.
-    packed = files.withColumns(folders).hint("rebalance", *folders)
+    # The task that read a row also parts copies of one file, and is the same when it is run again.
+    delivery = F.struct("file_name", "landed_at", F.spark_partition_id())
+    packed = cluster_by(files.withColumns(folders), *folders, spread_by=delivery)
     transaction = warehouse.begin()
     transaction.replace_partitions(FILE_ARCHIVE, packed)
     return transaction.commit()

@@ -59,11 +59,11 @@ def many_to_many(
     return left.join(right, cell).drop(rows.name, columns.name)
 
 
-def cluster_by(rows: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+def cluster_by(rows: DataFrame, *keys: str, spread_by: ColumnOrName) -> DataFrame:
     """Repartition so that each key's rows lie together, but a hot key's go to many tasks."""
-    salted = _Salting.of(rows, [key], spread_by).salt(rows)
-    spread = salted.repartition(shuffle_partitions(rows), key, "_salt").drop("_salt")
-    return spread.sortWithinPartitions(key)
+    salted = _Salting.of(rows, list(keys), spread_by).salt(rows)
+    spread = salted.repartition(shuffle_partitions(rows), *keys, "_salt").drop("_salt")
+    return spread.sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)

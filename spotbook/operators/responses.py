@@ -83,8 +83,8 @@ def response_quotes(parsed: DataFrame) -> DataFrame:
 def daily_feed_health(responses: DataFrame) -> DataFrame:
     """Calls, quotes, HTTP errors and the longest wait between quotes per profile, pair and day.
 
-    Waits are measured inside slices of time first and then between the slices, so that no task has
-    to sort a busy pair's whole day.
+    Responses are first counted per instant, however many share one. Waits are then measured inside
+    slices of time and between the slices, so that no task has to sort a busy pair's whole day.
     """
     feed_day = ["profile_name", "pair", "day"]
     within_slice = Window.partitionBy("slice", *feed_day).orderBy("quoted_at")
@@ -93,20 +93,26 @@ def daily_feed_health(responses: DataFrame) -> DataFrame:
     times = {
         "day": utc_day("received_at"),
         "slice": Slices.of(responses, "pair", "received_at").start("received_at"),
-        "quoted_at": F.expr("if(status = 'quote', received_at, NULL)"),
+        "quoted_at": F.expr("if(quotes > 0, received_at, NULL)"),
     }
-    slices = (
+    instants = (
         classify_responses(responses)
-        .withColumns(times)
-        .withColumn("wait", micros_between(previous_quote, "quoted_at"))
-        .groupBy("slice", *feed_day)
+        .groupBy("profile_name", "pair", "received_at")
         .agg(
             F.count("*").alias("responses"),
-            F.count("quoted_at").alias("quotes"),
+            F.expr("count_if(status = 'quote') AS quotes"),
             F.expr("count_if(NOT http_status <=> 200) AS http_errors"),
+        )
+    )
+    slices = (
+        instants.withColumns(times)
+        .withColumn("wait", micros_between(previous_quote, "quoted_at"))
+        .groupBy("slice", *feed_day)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("responses", "quotes", "http_errors")),
             F.min("quoted_at").alias("first_at"),
             F.max("quoted_at").alias("last_at"),
-            F.max("wait").alias("wait_within"),
+            F.expr("max(coalesce(wait, if(quotes > 1, 0, NULL))) AS wait_within"),
         )
     )
     return (

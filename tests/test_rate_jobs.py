@@ -17,6 +17,7 @@ from spotbook.sources import tables
 from spotbook.sources.landing import Landing, ObjectStore
 from spotbook.sources.rate_service import RateService, http_get
 from spotbook.sources.tables import FAILED_RESPONSES, FEED_RESPONSES, QUARANTINED_FILES, RATES
+from spotbook.sources.warehouse import Warehouse
 from tests.support import (
     answer,
     at,
@@ -266,3 +267,20 @@ def test_the_archive_returns_every_file_and_a_rerun_replaces_its_days(spark, war
     archive = warehouse.read(tables.FILE_ARCHIVE)
     assert rows_of(archive.drop("profile", "day")) == files + older
     assert len(warehouse.snapshot().folders(tables.FILE_ARCHIVE)) == 4
+
+
+def test_a_busy_day_of_copies_is_archived_by_many_tasks_without_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    files = session.range(3000, numPartitions=24).selectExpr(
+        "'a.json' AS file_name",
+        "'p' AS profile_name",
+        "timestamp_seconds(86400 * if(id % 100 < 3, id % 100, 3)) AS landed_at",
+        "'x' AS body",
+    )
+    warehouse = Warehouse(session, str(tmp_path))
+    assert ingest.archive_files(warehouse, files) == {tables.FILE_ARCHIVE.name: 3000}
+    days = [file.split("/")[-2] for file in warehouse.read(tables.FILE_ARCHIVE).inputFiles()]
+    *quiet, busy = (days.count(day) for day in sorted(set(days)))
+    assert quiet == [1, 1, 1] and busy > 4
