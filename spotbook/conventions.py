@@ -17,3 +17,6 @@ MAX_SYMBOL_LENGTH = 10
 MAX_POSITION_SYMBOL_LENGTH = 50
 MAX_NAME_LENGTH = 255
 CURRENCY_CODE_LENGTH = 3
+
+# Well above the 17,576 codes of three capitals; jobs that list currencies refuse a longer list.
+MAX_CURRENCIES = 50_000

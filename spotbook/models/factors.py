@@ -1,20 +1,30 @@
-"""Principal components of the symbols' daily returns."""
+"""Principal components of the symbols' daily returns.
 
-import json
+The covariance of the symbols has the same positive eigenvalues as the products of the days, whose
+matrix is only as large as the calendar. Tasks add that one up, and each symbol's loadings then
+follow from its own series, so the symbols never have to meet in one place.
+"""
+
+import functools
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotbook.functions.documents import constant
-from spotbook.operators.checkpoints import checkpoint_with
+from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.returns import return_series
 
 # Shares of the variance, and differences between loadings, that are only rounding error.
 _NEGLIGIBLE = 1e-12
-_FACTORS = "array<struct<factor int, explained_share double, loadings map<string,double>>>"
+_FACTORS = "array<struct<factor int, explained_share double, first_day int, weights array<double>>>"
+_LOADING = """aggregate(
+    zip_with(days, log_returns, (day, move) -> move * weights[day - first_day]),
+    0D, (total, term) -> total + term)"""
 
 
 def return_factors(rates: DataFrame, count: int = 3, min_returns: int = 30) -> DataFrame:
@@ -22,38 +32,71 @@ def return_factors(rates: DataFrame, count: int = 3, min_returns: int = 30) -> D
 
     A factor's sign is chosen so that its largest loading is positive.
     """
-    series, measures = checkpoint_with(
-        return_series(rates, min_returns), symbols="to_json(sort_array(collect_set(symbol)))"
-    )
-    symbols, factors = json.loads(measures["symbols"]), []
-    if symbols:
-        estimator = PCA(k=min(count, len(symbols)), inputCol="returns")
-        model = estimator.fit(_day_vectors(series, symbols))
-        components = zip(model.explainedVariance, model.pc.toArray().T)
-        factors = [
-            {"factor": place, "explained_share": share, "loadings": _signed(symbols, loadings)}
-            for place, (share, loadings) in enumerate(components, start=1)
-            if share > _NEGLIGIBLE
-        ]
-    return series.select("symbol", F.inline(constant(factors, _FACTORS))).selectExpr(
-        "factor", "symbol", "loadings[symbol] AS loading", "explained_share"
+    series = checkpoint(return_series(rates, min_returns))
+    days = series.select(F.explode("days").alias("day")).distinct()
+    calendar = np.sort(days.toArrow()["day"].to_numpy())
+    factors = _leading_factors(series, calendar, count) if len(calendar) else []
+    loadings = series.select("*", F.inline(constant(factors, _FACTORS))).selectExpr(
+        "factor", "symbol", f"{_LOADING} AS loading", "explained_share"
     )
+    return _signed(checkpoint(loadings))
 
 
-def _day_vectors(series: DataFrame, symbols: list[str]) -> DataFrame:
-    in_order = F.transform(
-        constant(symbols, "array<string>"),
-        lambda symbol: F.coalesce(F.col("by_symbol")[symbol], F.lit(0.0)),
-    )
-    return (
-        series.selectExpr("symbol", "inline(arrays_zip(days, log_returns)) AS (day, log_return)")
-        .groupBy("day")
-        .agg(F.expr("map_from_entries(collect_list(struct(symbol, log_return))) AS by_symbol"))
-        .select(array_to_vector(in_order).alias("returns"))
+def _leading_factors(series: DataFrame, calendar: np.ndarray, count: int) -> list[dict]:
+    """Per factor, the weight of each day's return in a loading.
+
+    The weights add up to zero, so returns need no centring before they are weighted.
+    """
+    values, vectors = np.linalg.eigh(_day_products(series, calendar))
+    factors = []
+    for place, value, vector in zip(range(1, count + 1), values[::-1], vectors.T[::-1]):
+        if value > _NEGLIGIBLE * values.sum():
+            weights = np.bincount(calendar - calendar[0], vector / np.sqrt(value))
+            factors.append(
+                {
+                    "factor": place,
+                    "explained_share": value / values.sum(),
+                    "first_day": int(calendar[0]),
+                    "weights": weights.tolist(),
+                }
+            )
+    return factors
+
+
+def _day_products(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """For each two days, the sum over all symbols of the product of their centred returns."""
+    subtotals = series.select("days", "log_returns").mapInArrow(
+        functools.partial(_add_products, calendar=calendar), "day int, products array<double>"
     )
+    total = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
+    rows = subtotals.groupBy("day").agg(total).toArrow().sort_by("day")
+    return np.stack(rows["products"].to_numpy())
+
+
+def _add_products(
+    batches: Iterator[pa.RecordBatch], calendar: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    products = np.zeros((len(calendar), len(calendar)))
+    for batch in batches:
+        symbol = batch["days"].value_parent_indices().to_numpy()
+        day = np.searchsorted(calendar, batch["days"].flatten().to_numpy())
+        returns = np.zeros((len(batch), len(calendar)))
+        returns[symbol, day] = batch["log_returns"].flatten().to_numpy()
+        returns -= returns.mean(axis=1, keepdims=True)
+        products += returns.T @ returns
+    yield pa.record_batch({"day": calendar, "products": list(products)})
 
 
-def _signed(symbols: list[str], loadings: np.ndarray) -> dict[str, float]:
-    sizes = np.abs(loadings)
-    first_of_largest = np.argmax(sizes > sizes.max() - _NEGLIGIBLE)
-    return dict(zip(symbols, loadings * np.sign(loadings[first_of_largest])))
+def _signed(loadings: DataFrame) -> DataFrame:
+    """Let the lowest of the symbols with the largest loading decide each factor's sign."""
+    # Both broadcasts hold one row per factor.
+    peaks = loadings.groupBy("factor").agg(F.max(F.abs("loading")).alias("peak"))
+    signs = (
+        loadings.join(F.broadcast(peaks), "factor")
+        .where(F.abs("loading") > F.col("peak") - _NEGLIGIBLE)
+        .groupBy("factor")
+        .agg(F.min_by(F.sign("loading"), "symbol").alias("sign"))
+    )
+    return loadings.join(F.broadcast(signs), "factor").selectExpr(
+        "factor", "symbol", "loading * sign AS loading", "explained_share"
+    )

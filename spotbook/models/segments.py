@@ -4,8 +4,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotbook.conventions import MAX_CURRENCIES
 from spotbook.functions.documents import constant
 from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.sizes import collect_at_most
 
 
 def currency_mixes(spot: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
 
     Lloyd's algorithm starts from a split by favourite currency, which it can only improve and
     which Spark ML's KMeans cannot be given. It ends once at most the share ``max_misplaced`` of
-    investors is nearer to another segment's mean.
+    investors is nearer to another segment's mean. The means are a small model that goes to every
+    task, so more than ``MAX_CURRENCIES`` codes per segment are an error.
     """
     investors = checkpoint(currency_mixes(spot))
     mixes = checkpoint(investors.groupBy("mix", "favourite").count())
@@ -38,7 +41,8 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
     favourites = constant([row.favourite for row in commonest], "array<string>")
     segment = F.array_position(favourites, F.col("favourite")).cast("int")
 
-    sums = _share_sums(mixes.withColumns({"nearest": segment, "misplaced": F.lit(False)}))
+    start = {"nearest": segment, "misplaced": F.lit(False)}
+    sums = _share_sums(mixes.withColumns(start), segments)
     while True:
         distances = _distances(sums, segments)
         placing = {"segment": segment, "distances": distances}
@@ -46,7 +50,7 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
             "nearest": _nearest(F.col("distances")),
             "misplaced": F.expr("array_min(distances) < distances[segment]"),
         }
-        sums = _share_sums(mixes.withColumns(placing).withColumns(verdict))
+        sums = _share_sums(mixes.withColumns(placing).withColumns(verdict), segments)
         if sums["misplaced"].sum() <= max_misplaced * sums["shares"].sum():
             return investors.withColumns(placing).selectExpr(
                 "investor_id", "position_count", "segment", "distances[segment] AS squared_distance"
@@ -54,7 +58,7 @@ def segment_by_mix(spot: DataFrame, segments: int = 6, max_misplaced: float = 0.
         segment = _nearest(distances)
 
 
-def _share_sums(mixes: DataFrame) -> pd.DataFrame:
+def _share_sums(mixes: DataFrame, segments: int) -> pd.DataFrame:
     """Investors' shares summed per ``nearest`` segment and currency; an investor adds 1 in all."""
     sums = (
         mixes.selectExpr("nearest", "misplaced", "count", "inline(mix)")
@@ -64,7 +68,8 @@ def _share_sums(mixes: DataFrame) -> pd.DataFrame:
             F.expr("sum(if(misplaced, count * share, 0)) AS misplaced"),
         )
     )
-    return pd.DataFrame(sums.collect(), columns=sums.columns)
+    found = collect_at_most(sums, segments * MAX_CURRENCIES, "currencies in the segments' means")
+    return pd.DataFrame(found, columns=sums.columns)
 
 
 def _distances(sums: pd.DataFrame, segments: int) -> Column:

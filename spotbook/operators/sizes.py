@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from spotbook.operators.checkpoints import checkpoint, checkpoint_with
@@ -55,6 +55,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if as_stored(rows).fits_broadcast else checkpoint(rows)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a frame that ought to be small. More than ``limit`` are an error, never cut."""
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"found more than {limit:,} {what}")
+    return found
+
+
 def size_in_bytes(rows: DataFrame) -> str:
     """A SQL aggregate that measures the frame, counting the real length of texts and arrays."""
     row = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)

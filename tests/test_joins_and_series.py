@@ -11,7 +11,7 @@ from spotbook.operators.ids import number_rows
 from spotbook.operators.joins import cluster_by, lookup, many_to_many
 from spotbook.operators.rates import latest_rates
 from spotbook.operators.series import as_of_join, running_totals, with_neighbours
-from spotbook.operators.sizes import checkpoint_sized
+from spotbook.operators.sizes import checkpoint_sized, collect_at_most
 from spotbook.plans.rates import daily_rate_bars, recent_rates_per_pair
 from spotbook.sources.tables import RATES
 from tests.support import frame, plan_of, rows_of
@@ -180,3 +180,9 @@ def test_the_rate_filter_reaches_the_scan(spark, sample):
 
 def test_recent_rates_are_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 3, Partial" in plan_of(recent_rates_per_pair(spark, sample))
+
+
+def test_a_list_that_outgrows_its_limit_is_refused_and_never_cut(spark):
+    assert len(collect_at_most(spark.range(5), 5, "codes")) == 5
+    with pytest.raises(ValueError, match="more than 4 codes"):
+        collect_at_most(spark.range(5), 4, "codes")

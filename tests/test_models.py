@@ -84,6 +84,24 @@ def test_a_pair_and_its_inverse_have_one_factor_signed_by_the_lower_symbol(spark
     )
 
 
+def test_factors_need_no_matrix_of_all_symbols(spark):
+    symbols = 70_000
+    rates = spark.range(1, symbols + 1).selectExpr("id", "explode(sequence(0, 4)) AS day")
+    rates = rates.selectExpr(
+        "id || '/USD' AS symbol",
+        "timestamp_seconds(day * 86400) AS quoted_at",
+        f"exp(id / {symbols} * (day * day % 3)) AS rate",
+    )
+    length = math.hypot(*range(1, symbols + 1))
+    expected = [(1, f"{number}/USD", number / length, 1.0) for number in range(1, symbols + 1)]
+    assert_same_rows(return_factors(rates, min_returns=4), expected)
+
+
+def test_rates_that_never_move_have_no_factor(spark):
+    rates = [("A/B", datetime(2025, 1, 1) + timedelta(days=n), 1.5) for n in range(40)]
+    assert return_factors(frame(spark, RATES, rates)).isEmpty()
+
+
 def test_segments_beat_a_split_by_favourite_currency_and_have_settled(spark, folder):
     spot = run_sql(folder, FX_POSITIONS_VIEW).to_pandas()
     mixes = pd.crosstab(spot["investor_id"], spot["base_currency"], normalize="index")
