@@ -7,14 +7,14 @@ computation. Its results equal those of ``pricing``, but tasks work with numpy o
 
 import math
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.conventions import MARKET_CLOSE, MAX_RATE_AGE, USD
+from spotbook.conventions import MARKET_CLOSE, MAX_CURRENCIES, MAX_RATE_AGE, USD
 from spotbook.days import weekdays_of
 from spotbook.functions import money, times
 from spotbook.functions.documents import constant
@@ -22,7 +22,7 @@ from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import cluster_by, lookup, shuffle_partitions
 from spotbook.operators.pricing import POSITION_COLUMNS, usd_legs, with_figures
 from spotbook.operators.rates import rates_at_cutoffs
-from spotbook.operators.sizes import reusable
+from spotbook.operators.sizes import collect_at_most, reusable
 
 _ONE = 10**8
 # Up to this size, a figure's floating-point estimate is near enough to be corrected in 64 bits.
@@ -51,7 +51,7 @@ def daily_totals(
     closes = times.weekday_count(opened, F.lit(last_day)).alias("closes")
     held = reusable(spot.select(*POSITION_COLUMNS, closes)).where("closes > 0")
     grouped = checkpoint(cluster_by(held, "investor_id", spread_by="position_id"))
-    book = checkpoint(rates_at_cutoffs(rates, MARKET_CLOSE, last_day, first_day))
+    book = _closing_book(rates, first_day, last_day, max_age)
     positions = _with_closing_rates(grouped, book, max_age)
 
     amount, price = "abs(double(position_amount))", "(coalesce(top_rate, 0) + abs(entry_rate))"
@@ -80,6 +80,27 @@ def daily_totals(
     )
 
 
+def _closing_book(
+    rates: DataFrame, first_day: date, last_day: date, max_age: timedelta
+) -> DataFrame:
+    """The rates that decide each close, without reading the history before the range.
+
+    An earlier rate is stale at every close, and so blocks a portfolio just as a missing one does.
+    Only an old ``C/USD`` matters, as it keeps ``USD/C`` from serving as the leg. Those symbols are
+    asked for by name, which lets the scan skip every row group that lacks them.
+    """
+
+    def at_closes(some_rates: DataFrame) -> DataFrame:
+        return checkpoint(rates_at_cutoffs(some_rates, MARKET_CLOSE, last_day, first_day))
+
+    horizon = times.instant(datetime.combine(first_day, time()) + MARKET_CLOSE - max_age)
+    book = at_closes(rates.where(F.col("quoted_at") >= horizon))
+    inverted = usd_legs(book, by=["cutoff_at"]).where("leg_inverted").select("currency").distinct()
+    direct = [f"{code}/{USD}" for (code,) in collect_at_most(inverted, MAX_CURRENCIES, "USD legs")]
+    older = rates.where((F.col("quoted_at") < horizon) & F.col("symbol").isin(direct))
+    return at_closes(book.unionByName(older, allowMissingColumns=True))
+
+
 def _with_closing_rates(positions: DataFrame, book: DataFrame, max_age: timedelta) -> DataFrame:
     """Add arrays of both rates by ``back``, null where stale, and the largest values in them."""
     fresh = ~times.longer_than("quoted_at", "cutoff_at", max_age)

@@ -5,10 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
-from spotbook.plans import history, market, positions, rates, risk, valuation
+from spotbook.operators.backfill import daily_totals
+from spotbook.operators.positions import read_spot_positions
+from spotbook.plans import feeds, history, market, positions, rates, risk, valuation
 from spotbook.sources import tables
+from spotbook.sources.dataset import Dataset
 from spotbook.sources.tables import FX_POSITIONS, INVESTORS, POSITIONS, RATES
-from tests.support import assert_same_rows, at, export, rows_of
+from tests.support import answer, assert_same_rows, at, export, recording_plans, rows_of
 
 FRESH, STALE = "2025-03-14 09:00", "2025-03-12 12:00"
 
@@ -166,3 +169,32 @@ def test_a_cross_rate_is_held_against_its_legs_while_they_are_fresh(spark, book)
     folder = book(legs + [("AAA/BBB", f"2025-03-{when}", rate) for when, rate in crosses.items()])
     expected = [("AAA/BBB", date(2025, 3, 10), 2, 1, 1.0, 1.1)]
     assert_same_rows(market.cross_rate_consistency(spark, folder), expected)
+
+
+def test_quotes_at_one_instant_all_count_and_are_no_time_apart(spark, tmp_path):
+    quote = answer("1.5")
+    calls = [("A/B", FRESH, 200, quote)] * 500 + [("A/B", FRESH, 503, quote)]
+    calls += [("C/D", FRESH, 200, quote)] * 2 + [("C/D", f"{FRESH}:01.5", 200, quote)]
+    calls += [("E/F", FRESH, 200, quote), ("E/F", FRESH, None, None)]
+    responses = [(number, "p", *call) for number, call in enumerate(calls)]
+    folder = export(tmp_path, {tables.FEED_RESPONSES: responses * 2})
+    figures = [row[3:] for row in rows_of(feeds.feed_health_daily(spark, folder))]
+    assert figures == [(501, 500, 1, 0.0), (3, 3, 0, 1.5), (2, 1, 1, None)]
+
+
+def test_a_backfill_reads_no_earlier_rates_but_the_direct_legs_that_block(spark, book):
+    quotes = [(symbol, FRESH, 2.0) for symbol in ("AAA/BBB", "USD/BBB", "AAA/CCC", "USD/CCC")]
+    quotes += [("CCC/USD", "2024-09-02", 0.5), ("BBB/USD", "2024-09-02", -1.0)]
+    quotes += [("DDD/USD", "2025-03-13 17:00", 3.0), ("EEE/USD", "2025-03-13 16:59:59", 3.0)]
+    held = enumerate(["AAA/BBB", "AAA/CCC", "DDD/USD", "EEE/USD"])
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    source = Dataset(session, book(quotes, *((owner, symbol, 10, 1) for owner, symbol in held)))
+    friday = date(2025, 3, 14)
+    with recording_plans(session) as plans:
+        totals = daily_totals(read_spot_positions(source), source.read(RATES), friday, friday)
+    assert rows_of(totals, "investor_id", "total_value_usd") == [(0, 10), (2, 30)]
+
+    scans = [line for plan in plans for line in plan.splitlines() if RATES.name in line]
+    recent, earlier = (scan.partition("PushedFilters")[2] for scan in scans)
+    assert "GreaterThanOrEqual(quoted_at" in recent and "In(symbol, [BBB/USD,CCC/USD])" in earlier
