@@ -30,6 +30,12 @@ def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def count_distinct(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct (owner, item) and how often it occurs; items are below ``2**32``."""
+    keys, counts = np.unique(owners.astype(np.int64) << 32 | items, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most; a larger item stands alone."""
     offsets, start = offsets_of(sizes), 0

@@ -26,6 +26,7 @@ _WINDOWS_AT_ONCE = 1000
 _TRAINING_WINDOW_BYTES = 32
 _TRAINING_WINDOWS = 128
 _LEARNING_RATE = 0.04
+_SPANS = "array<struct<start long, length long, lang string, score double>>"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,28 @@ class LanguageModel:
         names, scores = pa.array([*self.languages, UNDETERMINED]), known * probabilities.max(axis=0)
         return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
 
+    def spans(self, texts: pa.Array) -> pa.ListArray:
+        """Each text as runs of lines in one language, with the lines' mean probability."""
+        split = pc.split_pattern(texts, "\n")
+        lines, text = split.flatten(), owners_of(split.value_lengths().to_numpy())
+        names, scores = self.predict(lines).flatten()
+        language = names.dictionary_encode().indices.to_numpy()
+        opens_text, ends_text = np.diff(text, prepend=-1) != 0, np.diff(text, append=-1) != 0
+        firsts = np.flatnonzero(opens_text | (np.diff(language, prepend=-1) != 0))
+
+        sizes = pc.utf8_length(lines).to_numpy().astype(np.int64) + ~ends_text
+        places = offsets_of(sizes)[:-1]
+        lengths = np.add.reduceat(sizes, firsts)
+        fields = {
+            "start": (places - places[opens_text][text])[firsts],
+            "length": lengths,
+            "lang": names.take(firsts),
+            "score": np.add.reduceat(sizes * scores.to_numpy(), firsts) / np.maximum(lengths, 1),
+        }
+        spans = pa.record_batch(fields).to_struct_array().filter(pa.array(lengths > 0))
+        counts = np.bincount(text[firsts[lengths > 0]], minlength=len(texts))
+        return pa.ListArray.from_arrays(offsets_of(counts), spans)
+
 
 def train_language_model(
     documents: DataFrame, *, sample: SampleBound = SAMPLE, units: int = 8, steps: int = 200
@@ -80,6 +103,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
+def find_language_spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``spans``, which say where a text changes its language, replacing a column so named.
+
+    A span is a run of lines whose bytes are labelled with the same ``lang``, and has a ``start``
+    and ``length`` in code points and a ``score``. Spans cover the whole text without a gap; lines
+    without a letter are ``und``. A null or empty text has none. Ties, repeated rows and empty
+    tables are treated as by ``identify_languages``.
+    """
+    return documents.withColumn("spans", map_texts(model.spans, _SPANS, "text"))
+
+
 def fit(examples: pa.Table, units: int, steps: int) -> LanguageModel:
     """Train on windows drawn from anywhere in the texts, each byte with its text's ``label``."""
     random = np.random.default_rng(0)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotbook.llm.arrays import offsets_of, owners_of
+from spotbook.llm.arrays import count_distinct, offsets_of, owners_of
 from spotbook.llm.factorisation import FactorisationMachine, Features
 from spotbook.llm.hashing import RangeHasher
 from spotbook.llm.texts import Words, bytes_of, map_texts
@@ -122,7 +122,7 @@ def features_of(texts: pa.Array, metadata: pa.Array) -> Features:
     content, lengths = bytes_of(words.distinct)
     offsets = offsets_of(lengths)
     buckets = RangeHasher(content).buckets(offsets[:-1], offsets[1:], _WORD_BITS)
-    text, bucket, counts = _count_by_text(owners_of(words.counts), buckets[words.occurrences])
+    text, bucket, counts = count_distinct(owners_of(words.counts), buckets[words.occurrences])
 
     ramps = (_structure(texts, words).T[:, :, None] * _RAMPS - np.arange(_RAMPS)).clip(0, 1)
     ramps = ramps.reshape(len(texts), -1)
@@ -142,7 +142,7 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
     characters = words.totals(pc.utf8_length(words.distinct).to_numpy())
 
     def repeats(text: np.ndarray, items: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
-        text, item, counts = _count_by_text(text, items)
+        text, item, counts = count_distinct(text, items)
         return np.bincount(text, (counts - 1) * (1 if sizes is None else sizes[item]), size)
 
     inside = text_of_word[1:] == text_of_word[:-1]
@@ -172,12 +172,6 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
     return np.array(statistics)
 
 
-def _count_by_text(text: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each distinct (text, item) and how often it occurs."""
-    keys, counts = np.unique(text.astype(np.int64) << 32 | items, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts
-
-
 def _metadata_buckets(expressions: Sequence[str]) -> Column:
     hashes = (F.xxhash64(F.lit(sql), F.expr(sql).cast("string")) for sql in expressions)
     buckets = (F.pmod(value, F.lit(_METADATA_BUCKETS)) for value in hashes)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from spotbook.functions import ColumnOrName
-from spotbook.llm.arrays import offsets_of, ranges, sums_of
+from spotbook.llm.arrays import count_distinct, offsets_of, owners_of, ranges, sums_of
 from spotbook.llm.hashing import RangeHasher
 from spotbook.llm.texts import Words, bytes_of, map_texts
 from spotbook.llm.training import (
@@ -31,7 +31,7 @@ NGRAM_SIZES = (4, 5, 6)
 THRESHOLD = 0.5
 
 # Every bag also holds this many neutral n-grams, so that one chance match cannot sway a short text.
-_NEUTRAL_NGRAMS = 1_500
+_NEUTRAL_NGRAMS = 700
 # Telling n-grams are about a hundredth of a text, so embeddings must grow far larger than weights.
 _EMBEDDING_RATE = 10.0
 _SOFTMAX_RATE = 0.03
@@ -40,11 +40,15 @@ _SPARSITY = 1.2e-5
 
 
 class Subwords(NamedTuple):
-    """The hashed n-grams of the distinct words of some texts; ``sizes`` counts them per word."""
+    """The hashed n-grams of the distinct words of some texts.
+
+    ``sizes`` counts them per word, and ``bag_sizes`` per text, its neutral n-grams included.
+    """
 
     words: Words
     buckets: np.ndarray
     sizes: np.ndarray
+    bag_sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, bits: int) -> Self:
@@ -59,21 +63,29 @@ class Subwords(NamedTuple):
         counts = lengths - spans + 1
         firsts = ranges(np.repeat(offsets_of(lengths)[:-1], len(NGRAM_SIZES)), counts.ravel())
         ends = byte_at[firsts + np.repeat(spans.ravel(), counts.ravel())]
-        return cls(words, RangeHasher(content).buckets(byte_at[firsts], ends, bits), counts.sum(1))
+        buckets, sizes = RangeHasher(content).buckets(byte_at[firsts], ends, bits), counts.sum(1)
+        return cls(words, buckets, sizes, _bag_sizes(words, sizes))
 
     def means(self, table: np.ndarray) -> np.ndarray:
         """By (value, text), the mean over a text's n-grams of a table by (value, bucket)."""
         sums = self.words.totals(sums_of(table.take(self.buckets, axis=-1), self.sizes))
-        return sums / self._per_text()
+        return sums / self.bag_sizes
 
     def spread(self, by_text: np.ndarray, buckets: int) -> np.ndarray:
         """The transpose of ``means``: share a value per text out among its n-grams' buckets."""
-        shares = np.repeat(by_text / self._per_text(), self.words.counts)
+        shares = np.repeat(by_text / self.bag_sizes, self.words.counts)
         by_word = np.bincount(self.words.occurrences, shares, len(self.sizes))
         return np.bincount(self.buckets, np.repeat(by_word, self.sizes), buckets)
 
-    def _per_text(self) -> np.ndarray:
-        return self.words.totals(self.sizes) + _NEUTRAL_NGRAMS
+
+def _bag_sizes(words: Words, sizes: np.ndarray) -> np.ndarray:
+    """Each text's n-grams, plus the neutral ones as many times as it says its words on average.
+
+    So a text that is repeated scores as it does once, and repeats cannot inflate a chance match.
+    """
+    text, word, _ = count_distinct(owners_of(words.counts), words.occurrences)
+    said, said_once = words.totals(sizes), np.bincount(text, sizes[word], len(words.counts))
+    return said + _NEUTRAL_NGRAMS * np.maximum(said, 1) / np.maximum(said_once, 1)
 
 
 @dataclass(frozen=True)

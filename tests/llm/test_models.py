@@ -11,7 +11,7 @@ import pytest
 from spotbook.llm import queries
 from spotbook.llm.factorisation import FactorisationMachine, Features
 from spotbook.llm.gru import PADDING, BiGru
-from spotbook.llm.language import identify_languages, train_language_model
+from spotbook.llm.language import find_language_spans, identify_languages, train_language_model
 from spotbook.llm.quality_classifier import filter_by_quality, score_quality, train_quality_model
 from spotbook.llm.toxicity import Subwords, score_toxicity, train_toxicity_model
 from spotbook.llm.training import SampleBound, draw_examples, draw_labelled
@@ -82,6 +82,13 @@ def test_spreading_over_subwords_is_the_transpose_of_averaging():
     assert bags.sizes.tolist() == [3, 3, 6, 6] and (bags.buckets[6:12] == bags.buckets[12:]).all()
 
 
+def test_repeating_a_text_adds_no_evidence():
+    text, table = prose(1, 30), np.random.default_rng(0).random(256)
+    stuttered = " ".join(word for word in text.split() for _ in range(20))
+    once, *repeated = Subwords.of(pa.array([text, f"{text}\n" * 7, stuttered]), 8).means(table)
+    assert repeated == pytest.approx([once, once])
+
+
 def test_held_out_languages(spark, sample):
     truth = column_of(sample, "documents", "lang")
     pairs = held_out_pairs(queries.language_predictions(spark, sample), "lang_pred", truth, 4, 2)
@@ -122,6 +129,24 @@ def test_the_whole_text_decides_the_language_and_no_letter_means_none(spark):
     assert found[-1] == (99, "second", pytest.approx(0.6, abs=0.03))
 
 
+def test_spans_cover_each_text_and_end_where_its_language_changes(spark):
+    # Two made-up languages without a letter in common; some letters take two bytes.
+    other = str.maketrans("etaoinshrdlu", "éçfgjkmpqvwz")
+    taught = [(n, prose(n, 40), "first") for n in range(9)]
+    taught += [(n, prose(n, 40).translate(other), "second") for n in range(9)]
+    model = train_language_model(documents(spark, taught), steps=30)
+    parts = [(f"{prose(1, 9)}\n{prose(2, 90)}\n".translate(other), "second"), ("12\n\n", "und")]
+    parts += [(prose(3, 9), "first")]
+    rows = [*ODD_ROWS, (99, "".join(part for part, _ in parts))]
+
+    found = find_language_spans(documents(spark, rows), model).orderBy("doc_id").collect()
+    cut = [[(row.text[s.start :][: s.length], s.lang) for s in row.spans] for row in found]
+    assert ["".join(part for part, _ in each) for each in cut] == [row.text or "" for row in found]
+    assert len(found) == len(rows) and cut[-1] == parts
+    assert all(0 <= span.score <= 1 and span.length for row in found for span in row.spans)
+    assert find_language_spans(documents(spark, []), model).isEmpty()
+
+
 def test_an_unseen_misspelling_is_toxic_even_at_the_end_of_a_long_text(spark):
     # "blorgwump" is an insult made up for the test.
     taught = [(n, prose(n, 60) + " blorgwump blorgwump" * (n % 4 == 0)) for n in range(120)]
