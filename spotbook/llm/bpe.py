@@ -15,6 +15,7 @@ import base64
 import functools
 import heapq
 import itertools
+import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,11 +34,17 @@ from spotbook.llm.arrays import from_bytes, offsets_of, slices_within, to_bytes
 from spotbook.llm.texts import text_slices, whole_text
 from spotbook.operators.checkpoints import checkpoint
 from spotbook.operators.joins import shuffle_partitions
+from spotbook.operators.sizes import as_stored
 
 # The usual split for byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
+BUCKET_BYTES = 256 << 20
 
+# New words grow rare as a corpus grows; this many buckets hold some thirty billion of them.
+_MAX_BUCKETS = 1 << 14
+# Blocks are both checkpointed and shuffled, so a slower, tighter compression pays off twice.
+_COMPRESSION_LEVEL = 9
 _BLOCKS_PER_TASK = 1 << 32
 _WORDS_PER_BATCH = 1 << 17
 _LONG_CODE = 255
@@ -82,24 +89,32 @@ def merge_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def bucket_count(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Among how many buckets the words of some documents are shared out."""
+    size = as_stored(documents).size if documents.inputFiles() else 0
+    return max(shuffle_partitions(documents), min(math.ceil(size / bucket_bytes), _MAX_BUCKETS))
+
+
 def encode(
     documents: DataFrame,
     ranks: Ranks,
     *,
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Per row of (``doc_id``, ``text``): ``doc_id`` and ``ids``, without any special token.
 
-    Each match of ``pattern``, which must not capture groups, is encoded on its own. There is a
-    bucket per shuffle partition, and a task holds the distinct words of one bucket at a time.
+    Each match of ``pattern``, which must not capture groups, is encoded on its own. A task holds
+    the distinct words of one bucket at a time. There is a bucket for every ``bucket_bytes`` of the
+    documents' files once unpacked, and at least one per shuffle partition.
 
     A null or empty text has no ids. A text longer than ``block_bytes`` is a block of its own. Every
     row gives a row, even if its id is null or repeated. Other columns are never read, and an empty
     table gives an empty result.
     """
     rows = documents.select("doc_id", whole_text("text").alias("text"))
-    id_type, buckets = rows.dtypes[0][1], shuffle_partitions(rows)
+    id_type, buckets = rows.dtypes[0][1], bucket_count(documents, bucket_bytes)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = itertools.count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
@@ -250,7 +265,7 @@ def _pack(values: list[bytes]) -> bytes:
 
 
 def _compress(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(to_bytes(*arrays))
+    return zstandard.compress(to_bytes(*arrays), _COMPRESSION_LEVEL)
 
 
 def _decompress(value: bytes) -> list[np.ndarray]:

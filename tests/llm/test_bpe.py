@@ -7,9 +7,10 @@ import pytest
 import tiktoken
 
 from spotbook.llm import bpe
-from spotbook.llm.queries import BYTE_VOCABULARY, bpe_round_trip
+from spotbook.llm.queries import BYTE_VOCABULARY, bpe_round_trip, read_table
 from spotbook.llm.tokenizing import vocabulary_file
-from tests.llm.support import ODD_ROWS, column_of, documents
+from spotbook.operators.sizes import as_stored
+from tests.llm.support import ODD_ROWS, column_of, documents, write_tables
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -45,6 +46,14 @@ def test_odd_and_random_texts_survive_many_small_blocks(large_spark, ranks, plai
     assert_same_rows(bpe.decode(encoded, ranks), expected)
 
 
+def test_a_larger_corpus_gets_more_buckets_and_the_same_ids(spark, tmp_path, ranks, plain_ids):
+    source = read_table(spark, write_tables(tmp_path, ODD_ROWS), "documents")
+    bucket_bytes = as_stored(source).size // 20
+    assert bpe.bucket_count(source) == 4 and bpe.bucket_count(source, bucket_bytes) >= 20
+    expected = [(doc_id, plain_ids(text or "")) for doc_id, text in ODD_ROWS]
+    assert_same_rows(bpe.encode(source, ranks, bucket_bytes=bucket_bytes), expected)
+
+
 def test_a_block_without_any_word_keeps_its_rows(spark, ranks):
     assert rows_of(bpe.encode(documents(spark, [(1, None), (2, "")]), ranks)) == [(1, []), (2, [])]
 
