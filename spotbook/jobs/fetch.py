@@ -16,6 +16,7 @@ from spotbook.operators.polling import scheduled_calls, summarise_runs
 from spotbook.operators.profiles import base_rates_by_profile, unreadable_documents
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import parse_responses, response_quotes
+from spotbook.operators.sizes import collect_at_most
 from spotbook.sources.landing import Landing
 from spotbook.sources.rate_service import RateService
 from spotbook.sources.tables import (
@@ -35,6 +36,7 @@ DAILY_RATE_DECIMALS = 6
 POLLING_INTERVAL = timedelta(minutes=1)
 LONGEST_BACK_OFF = timedelta(hours=1)
 
+_MAX_PROFILES = 10_000
 _FEED_LABEL = "feed"
 _DAILY_LABEL = "daily"
 
@@ -97,18 +99,30 @@ def keep_polling(
     landing: Landing,
     every: timedelta | None = None,
 ) -> Iterator[RowCounts]:
-    """Poll without end, by default at the profiles' shortest ``polling_interval``.
+    """Poll each polled profile without end, by default at its own ``polling_interval``.
 
-    Each poll that the service answers with a notice, such as throttling, doubles the next pause.
+    A notice from the service, such as throttling, doubles the next pause of the profiles just due.
     """
-    if every is None:
-        seconds = profiles.where("polling_interval > 0").agg(F.min("polling_interval")).first()[0]
-        every = timedelta(seconds=seconds) if seconds else POLLING_INTERVAL
-    pause = every
-    while True:
-        yield (written := poll_service(warehouse, profiles, service, landing))
-        pause = max(every, min(2 * pause, LONGEST_BACK_OFF)) if written[NOTICES] else every
+    intervals = {name: every or own for name, own in _polling_intervals(profiles).items()}
+    pauses, waits = dict(intervals), dict.fromkeys(intervals, timedelta())
+    while waits:
+        due = [name for name, wait in waits.items() if not wait]
+        asked = profiles.where(F.col("profile_name").isin(due))
+        yield (written := poll_service(warehouse, asked, service, landing))
+        for name in due:
+            back_off = min(2 * pauses[name], LONGEST_BACK_OFF) if written[NOTICES] else timedelta()
+            waits[name] = pauses[name] = max(intervals[name], back_off)
+        pause = min(waits.values())
         time.sleep(pause.total_seconds())
+        waits = {name: wait - pause for name, wait in waits.items()}
+
+
+def _polling_intervals(profiles: DataFrame) -> dict[str, timedelta]:
+    """Per polled profile, the longest interval among its rows, or the default if it has none."""
+    longest = F.expr("max(polling_interval) FILTER (WHERE polling_interval > 0)")
+    polled = profiles.where("api_type = 'polled'").groupBy("profile_name").agg(longest)
+    found = collect_at_most(polled, _MAX_PROFILES, "polled profiles")
+    return {name: timedelta(seconds=own) if own else POLLING_INTERVAL for name, own in found}
 
 
 def newer_revisions(quotes: DataFrame, landed: DataFrame) -> DataFrame:

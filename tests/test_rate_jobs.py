@@ -228,6 +228,19 @@ def test_polling_follows_the_profile_and_backs_off_while_throttled(spark, wareho
     assert [call.args for call in clock.sleep.call_args_list] == [(60,), (120,), (30,)]
 
 
+def test_each_profile_is_polled_at_its_own_interval(spark, warehouse, inbox):
+    quote = answer("1.5")
+    service = RateService("https://rates.invalid", "k", 1, lambda url: (200, quote))
+    rows = [("fast", "polled", ["A/B"], NINE, 20), ("slow", "polled", ["C/D"], NINE, 30)]
+    profiles = frame(spark, tables.FEED_PROFILES, [*rows, ("never", "daily", ["E/F"], NINE, 1)])
+    polls = fetch.keep_polling(warehouse, profiles, service, Landing(str(inbox)))
+    with mock.patch.object(fetch, "time") as clock:
+        calls = [written[FEED_RESPONSES.name] for written in itertools.islice(polls, 3)]
+    assert calls == [2, 1, 1]
+    assert [call.args for call in clock.sleep.call_args_list] == [(20,), (10,)]
+    assert rows_of(warehouse.read(FEED_RESPONSES), "pair") == [("A/B",)] * 2 + [("C/D",)] * 2
+
+
 def test_a_connection_stops_calling_at_the_first_notice(spark):
     service = RateService("https://rates.invalid", "k", 1, lambda url: (200, '{"Note": "wait"}'))
     profiles = frame(spark, tables.FEED_PROFILES, [("live", "polled", ["A/B", "C/D"], NINE)])
