@@ -194,7 +194,9 @@ UNSENT_ROWS = Table("unsent_rows", "table_name string, id bigint, reason string"
 # Ledgers of work done, by which a rerun knows what to leave out.
 
 RATE_MARKS = Table("rate_marks", "symbol string, quoted_at timestamp")
-LANDED_RESPONSES = Table("landed_responses", "symbol string, quoted_at timestamp, revision bigint")
+LANDED_RESPONSES = Table(
+    "landed_responses", "symbol string, quoted_at timestamp, revision bigint", layout=RATES.layout
+)
 BOOKED_REQUESTS = Table(
     "booked_requests", "position_id bigint, request_id bigint, received_at timestamp", _RECORD_KEY
 )
@@ -272,6 +274,7 @@ FEED_ERRORS = Table(
     "feed_errors",
     "response_id bigint, profile_name string, pair string, received_at timestamp",
     key=_RESPONSE_KEY,
+    layout=ByDay("received_at"),
 )
 FEED_ERROR_SPANS = Table(
     "feed_error_spans",

@@ -1,7 +1,7 @@
 """Streams of the rate service's responses, which may come in any order and more than once.
 
-Copies are recognised by looking them up in what earlier batches stored, not in streaming state, so
-no response is ever too late.
+Copies are recognised by looking them up in what earlier batches stored for the same days, not in
+streaming state, so no response is ever too late.
 """
 
 from datetime import timedelta
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotbook.jobs.common import unseen
+from spotbook.jobs.common import by_folder, unseen
 from spotbook.jobs.fetch import newer_revisions
 from spotbook.operators.arrivals import Arrivals
-from spotbook.operators.checkpoints import checkpoint
+from spotbook.operators.checkpoints import checkpoint, checkpoint_with
 from spotbook.operators.quote_files import QUOTE_KEY
 from spotbook.operators.responses import (
     BURST_GAP,
@@ -45,7 +45,7 @@ def start_landing(
     def stage(transaction: Transaction, batch: DataFrame) -> None:
         parsed = checkpoint(parse_responses(batch))
         quotes = Arrivals.of(response_quotes(parsed), QUOTE_KEY, "quoted_at")
-        landed = quotes.counterparts(transaction.read(tables.LANDED_RESPONSES))
+        landed = quotes.counterparts(transaction.read(tables.LANDED_RESPONSES, quotes.days))
         fresh = checkpoint(newer_revisions(quotes.rows, landed))
         failed = parsed.where("status <> 'quote'").distinct()
         failed = unseen(transaction, tables.FAILED_RESPONSES, failed)
@@ -53,7 +53,7 @@ def start_landing(
         label = f"{name}-{transaction.counters[batch_counter(name)]}"
         attempted = landing.bundled_quotes(warehouse.spark, label)
         landing.add_bundle(fresh.join(attempted, [*QUOTE_KEY, "revision"], "anti"), label)
-        transaction.append(tables.LANDED_RESPONSES, fresh)
+        transaction.append(tables.LANDED_RESPONSES, by_folder(tables.LANDED_RESPONSES, fresh))
         transaction.append(tables.FAILED_RESPONSES, failed)
         status = _feed_status(transaction.read(tables.FEED_STATUS), fresh, failed)
         transaction.replace(tables.FEED_STATUS, status)
@@ -92,14 +92,18 @@ def start_error_bursts(
     """Keep ``feed_error_bursts`` current; ``gap`` must stay the same for the warehouse's life.
 
     Bursts are rebuilt from one summary row per pair and slice of time, never from the errors
-    themselves, so a late error can join two bursts at little cost.
+    themselves, so a late error can join two bursts at little cost. A batch without a new error
+    writes nothing.
     """
 
     def stage(transaction: Transaction, batch: DataFrame) -> None:
         turned_away = classify_responses(batch).where("turned_away")
-        errors = checkpoint(unseen(transaction, tables.FEED_ERRORS, turned_away))
+        errors = unseen(transaction, tables.FEED_ERRORS, turned_away)
+        errors, found = checkpoint_with(errors, count="count(*)")
+        if not found["count"]:
+            return
         spans = checkpoint(error_spans(errors, transaction.read(tables.FEED_ERROR_SPANS), gap))
-        transaction.append(tables.FEED_ERRORS, errors)
+        transaction.append(tables.FEED_ERRORS, by_folder(tables.FEED_ERRORS, errors))
         transaction.replace(tables.FEED_ERROR_SPANS, spans)
         transaction.replace(tables.FEED_ERROR_BURSTS, error_bursts(spans, gap))
 

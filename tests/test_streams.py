@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spotbook.jobs.fetch import land_responses
 from spotbook.plans import feeds_sql, streams_sql
 from spotbook.sources import tables
-from spotbook.sources.dataset import Dataset
+from spotbook.sources.dataset import Dataset, watch_parquet
 from spotbook.sources.landing import Landing
 from spotbook.sources.tables import FEED_RESPONSES, POSITION_REQUESTS, QUOTE_FILES, RATES, Table
 from spotbook.sources.warehouse import Transaction, Warehouse
@@ -226,3 +226,32 @@ def test_marking_takes_old_files_and_writes_nothing_without_a_newer_rate(warehou
     assert not tables_written_for(hour=4, modified=1.7e9)
     assert tables.PORTFOLIO_VALUES in tables_written_for(hour=6, modified=1e9)
     assert rows_of(warehouse.read(tables.PORTFOLIO_VALUES), "total_value_usd") == [(60,)]
+
+
+def test_response_streams_open_only_their_days_and_rebuild_no_bursts_in_vain(warehouse, tmp_path):
+    inbox = Dataset(warehouse.spark, str(tmp_path / "inbox"))
+    folder, landing = Path(inbox.path(FEED_RESPONSES)), Landing(str(tmp_path / "landing"))
+    folder.mkdir(parents=True)
+    responses = watch_parquet(warehouse.spark, str(folder), FEED_RESPONSES.schema)
+
+    def deliver(name: str, *rows: tuple) -> None:
+        pq.write_table(arrow_table(FEED_RESPONSES, rows), folder / f"{name}.parquet")
+        feeds.start_landing(warehouse, responses, landing).awaitTermination()
+        feeds.start_error_bursts(warehouse, responses).awaitTermination()
+
+    days = {1: "2025-03-01", 2: "2025-03-14"}
+    quoted = [(n, "p", "A/B", day, 200, answer("1.5")) for n, day in days.items()]
+    failed = [(n + 2, "p", "A/B", day, 503) for n, day in days.items()]
+    deliver("first", *quoted, *failed)
+    with mock.patch.object(
+        Transaction, "read_folders", autospec=True, side_effect=Transaction.read_folders
+    ) as read:
+        with recording_writes() as written:
+            deliver("again", quoted[1], failed[1])
+
+    ledgers = (tables.LANDED_RESPONSES, tables.FEED_ERRORS)
+    opened = [call.args[2] for call in read.call_args_list if call.args[1] in ledgers]
+    assert [[path[-10:] for path in paths] for paths in opened] == [[days[2]]] * 2
+    assert tables.FEED_ERROR_BURSTS not in dict(written)
+    assert rows_of(warehouse.read(tables.FEED_ERROR_BURSTS), "error_count") == [(1,), (1,)]
+    assert rows_of(warehouse.read(tables.FEED_STATUS), "landed_count", "failed_count") == [(2, 2)]
