@@ -1,9 +1,12 @@
 """What people read: the printed position report and the views for SQL users."""
 
+import logging
 import re
 import threading
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from spotbook.sources.tables import (
 )
 from spotbook.sources.warehouse import Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
 POSITIONS_VIEW = "v_fx_spot_positions"
 LATEST_VALUATIONS_VIEW = "v_fx_spot_latest_valuations"
 
@@ -107,7 +112,10 @@ class CurrentViews:
 
     def _keep_checking(self, every: timedelta) -> None:
         while not self._closed.wait(every.total_seconds()):
-            self.refresh()
+            try:
+                self.refresh()
+            except (Py4JJavaError, PySparkException):
+                logger.warning("The views keep their version until the next check", exc_info=True)
 
 
 def run_statement(snapshot: Snapshot, statement: str) -> DataFrame:
